@@ -1,0 +1,62 @@
+"""Small metadata operations on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file that appears whole or not at all. An existing file is never replaced."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(json.dumps(content).encode()))
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise FileExistsError(f"{target} was created by another writer")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a new folder in ``parent`` that is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

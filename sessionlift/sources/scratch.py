@@ -1,0 +1,69 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
+from weakref import WeakKeyDictionary
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from sessionlift.sources.files import create_temporary_folder
+
+_scratch_roots: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sessionlift-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
+
+
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """Where a job keeps its results: ``output`` if given, else a new folder in the shared one."""
+    return output.rstrip("/") if output else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the application."""
+    shared = shared_folder(spark)
+    roots = _scratch_roots.setdefault(spark.sparkContext, {})
+    if shared not in roots:
+        roots[shared] = create_temporary_folder(spark, shared, "scratch")
+    return f"{roots[shared]}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage. Later passes read only the columns that they need."""
+    path = scratch_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a few actions. Its lineage stays, so lost blocks are computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows of metadata, such as scores per fold, as a DataFrame that needs no Python worker."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -1,0 +1,184 @@
+"""Output folders that change all at once.
+
+Each write goes to a new subfolder, and then a numbered commit file says which subfolders make up the result.
+Readers follow the newest commit. So a stopped job leaves the old result or the new one, a rerun doubles nothing,
+and a job may read a table while it writes the next version. Nothing is ever overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sessionlift.functions.text import quoted
+from sessionlift.sources.files import create_json, list_names, read_json
+
+Notes = Mapping[str, Any]
+
+
+class VersionedFolder:
+    """A folder whose current content is named by its newest commit."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def version(self) -> int:
+        """The number of the newest commit, or 0 if nothing has been finished yet."""
+        names = list_names(self.spark, f"{self.path}/_commits")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self.version() > 0
+
+    def notes(self) -> dict[str, Any]:
+        """What the newest commit recorded."""
+        version = self.version()
+        if not version:
+            raise FileNotFoundError(f"Nothing finished is stored at {self.path}")
+        return read_json(self.spark, self._commit_file(version))
+
+    def begin(self) -> str:
+        """The name of an unused subfolder for the next version."""
+        return f"v{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, part: str, notes: Notes) -> None:
+        """Finish the version begun as ``part``. This fails if another writer finished one in between."""
+        version = int(part[1:].partition("-")[0])
+        create_json(self.spark, self._commit_file(version), {"parts": [part], **notes, "id": part})
+
+    def folders(self) -> list[str]:
+        """The subfolders that hold the current content."""
+        return [f"{self.path}/{part}" for part in self.notes()["parts"]]
+
+    def obsolete_folders(self) -> list[str]:
+        """Subfolders of replaced or abandoned versions, for a retention policy to remove."""
+        notes = self.notes()
+        live = {part.partition("/")[0] for part in notes["parts"]}
+        older = [name for name in list_names(self.spark, self.path) if "v" < name < notes["id"]]
+        return [f"{self.path}/{name}" for name in older if name not in live]
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:06d}.json"
+
+
+def write_document(spark: SparkSession, path: str, content: Notes) -> None:
+    """Store a few named values, such as feature lists; ``VersionedFolder.notes`` reads them back."""
+    folder = VersionedFolder(spark, path)
+    folder.commit(folder.begin(), {**content, "parts": []})
+
+
+class _ParquetFolder(VersionedFolder):
+    """A versioned folder of Parquet files whose commits record the schema."""
+
+    def read(self) -> DataFrame:
+        """The current rows. The result is not affected by later writes."""
+        notes = self.notes()
+        return self._scan(notes["parts"], StructType.fromJson(notes["schema"]))
+
+    def _write_part(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        part = self.begin()
+        df.write.partitionBy(list(partition_by)).parquet(f"{self.path}/{part}")
+        return part
+
+    def _commit_parts(self, part: str, parts: Sequence[str], schema: StructType, notes: Notes | None) -> None:
+        self.commit(part, {**(notes or {}), "parts": list(parts), "schema": schema.jsonValue()})
+
+    def _parts(self) -> list[str]:
+        return self.notes()["parts"] if self.exists() else []
+
+    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        folders = [f"{self.path}/{part}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*map(quoted, schema.names))
+
+
+class Table(_ParquetFolder):
+    """A table that is replaced whole or grows by whole batches."""
+
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None) -> DataFrame:
+        """Replace the table and return it as stored. ``notes`` are committed together with the rows."""
+        part = self._write_part(df, partition_by)
+        self._commit_parts(part, [part], df.schema, notes)
+        return self.read()
+
+    def append(self, df: DataFrame, notes: Notes | None = None) -> None:
+        """Add the rows of ``df``."""
+        part = self._write_part(df)
+        self._commit_parts(part, [*self._parts(), part], df.schema, notes)
+
+
+class KeyedTable(Table):
+    """A table with one row per key, where an upsert writes only the changed rows.
+
+    Changes are laid over the older rows on reading, and folded into them once ``max_layers`` have piled up.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16) -> None:
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.max_layers = max_layers
+
+    def upsert(self, changes: DataFrame, notes: Notes | None = None) -> None:
+        """Insert or replace the rows of ``changes``, which holds each key at most once."""
+        part = self._write_part(changes)
+        layers = [*self._parts(), part]
+        self._commit_parts(part, layers, changes.schema, notes)
+        if len(layers) > self.max_layers:
+            self.write(self.read(), notes=notes)
+
+    def read(self) -> DataFrame:
+        """The newest row of every key."""
+        notes = self.notes()
+        schema = StructType.fromJson(notes["schema"])
+        base, *layers = (self._scan([part], schema) for part in notes["parts"])
+        if not layers:
+            return base
+        changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
+        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*schema.names), "_layer").alias("_row"))
+        return untouched.union(newest.select("_row.*"))
+
+
+class PartitionedTable(_ParquetFolder):
+    """A table stored in one folder per value of a text column, such as the day, and replaced folder by folder."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+        super().__init__(spark, path)
+        value = F.col(column)
+        # Text that would make an unsafe or ambiguous folder name is stored under its digest.
+        self._label = F.when(value.rlike(r"\A[0-9-]{1,20}\z"), value).otherwise(F.md5(value))
+
+    def write(self, df: DataFrame) -> None:
+        """Replace every partition."""
+        self.replace_partitions(df, {_partition(part) for part in self._parts()})
+
+    def partitions_of(self, df: DataFrame) -> set[str]:
+        """The partitions that the rows of ``df`` belong to."""
+        return {row[0] for row in df.select(self._label).distinct().collect()}
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions; the other folders are not even listed."""
+        notes = self.notes()
+        parts = [part for part in notes["parts"] if _partition(part) in partitions]
+        return self._scan(parts, StructType.fromJson(notes["schema"]))
+
+    def replace_partitions(self, df: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Replace the partitions that ``df`` has rows for, and remove those of ``partitions`` that it has none for."""
+        # Rebalancing gives a small partition one file and splits a large one over several tasks.
+        labelled = df.withColumn("partition", self._label).hint("rebalance", "partition")
+        part = self._write_part(labelled, ["partition"])
+        written = [name for name in list_names(self.spark, f"{self.path}/{part}") if name.startswith("partition=")]
+        replaced = {*partitions, *map(_partition, written)}
+        kept = [old for old in self._parts() if _partition(old) not in replaced]
+        self._commit_parts(part, kept + [f"{part}/{name}" for name in written], df.schema, None)
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]
