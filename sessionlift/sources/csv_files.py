@@ -21,7 +21,10 @@ from sessionlift.sources.tables import VersionedFolder
 # The header of a final prediction file, and the columns that it stands for.
 SUBMISSION_HEADER = {"fullVisitorId": VISITOR, "PredictedLogRevenue": "predicted_log_revenue"}
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left at its default, the second option makes the parser swallow NUL characters.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_WRITER = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _OPTIONAL_EXPORT_COLUMNS = ("session_id", "hit_log")
 
 
@@ -29,7 +32,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), quote_
     """Publish ``df`` as CSV part files, written in parallel."""
     folder = VersionedFolder(df.sparkSession, path)
     part = folder.begin()
-    df.write.options(**_DIALECT, quoteAll=quote_all).partitionBy(list(partition_by)).csv(f"{folder.path}/{part}")
+    df.write.options(**_WRITER, quoteAll=quote_all).partitionBy(list(partition_by)).csv(f"{folder.path}/{part}")
     folder.commit(part, {})
 
 
@@ -55,7 +58,7 @@ def write_report_csv(df: DataFrame, path: str, per: Sequence[str] = ()) -> None:
 
 def _scan(reader: DataFrameReader, spark: SparkSession, path: str) -> DataFrame:
     folder = VersionedFolder(spark, path)
-    strict = reader.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    strict = reader.options(**DOUBLED_QUOTES, header=True, enforceSchema=False, mode="FAILFAST")
     return strict.csv(folder.folders() if folder.exists() else path)
 
 
@@ -73,8 +76,8 @@ def scan_csv_as_strings(
 
 
 def scan_predictions_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a prediction file with a declared schema, checking its header."""
-    return _scan(spark.read.schema(schema).option("multiLine", True), spark, path)
+    """Read a prediction file with a declared schema, checking its header. An empty id is an id, not a null."""
+    return _scan(spark.read.schema(schema).option("multiLine", True), spark, path).fillna("")
 
 
 def scan_submission(spark: SparkSession, path: str) -> DataFrame:

@@ -49,6 +49,11 @@ def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
     return df.select(*declared.names)
 
 
+def write_input(df: DataFrame, data_dir: str, name: str) -> None:
+    """Create an input table. One that exists already is an error, and is left as it is."""
+    check_schema(df, StructType.fromDDL(SCHEMAS[name]), name).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])

@@ -12,6 +12,7 @@ from sessionlift.functions.text import is_plain_digits, whole_number
 from sessionlift.operators.columns import project_sessions, sanitize_utf8
 from sessionlift.operators.nested import flatten_sessions, parse_cells
 from sessionlift.schema import CELLS, DAY, EXPORT_HEADER, START, VISITOR
+from sessionlift.sources.csv_files import DOUBLED_QUOTES
 
 _NUMBERS = ("visit_id", "visit_number", START)
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in EXPORT_HEADER.values())
@@ -28,7 +29,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     result before splitting it, or each side parses all lines again.
     """
     texts = sanitize_utf8(lines.where(F.col("line_no") != 1).withColumn("_text", F.col("raw_line")), ["_text"])
-    record = F.from_csv(F.when(F.col("_text").rlike(_RECORD), F.col("_text")), _RECORD_SCHEMA, {"escape": '"'})
+    record = F.from_csv(F.when(F.col("_text").rlike(_RECORD), F.col("_text")), _RECORD_SCHEMA, DOUBLED_QUOTES)
     parsed = parse_cells(texts.withColumn("_record", record).select("*", "_record.*"))
 
     bad_numbers = [F.col(START).isNull(), *(~is_plain_digits(F.col(name)) for name in _NUMBERS)]

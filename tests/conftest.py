@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from sessionlift.operators.joins import BROADCAST_BYTES
 from sessionlift.session import build_session
+from tests.awkward_data import write_awkward_inputs
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,8 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))

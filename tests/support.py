@@ -9,16 +9,25 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sessionlift.plans.sql import expected_sql
 from sessionlift.schema import CELLS, DECLARED_FIELDS
 from sessionlift.sources.inputs import SCHEMAS
 
+_ARROW_TYPES = {
+    "array<double>": pa.list_(pa.float64()),
+    "bigint": pa.int64(),
+    "binary": pa.binary(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def column(df: DataFrame, name: str, order: str | Sequence[str] = "id") -> list[Any]:
     """One column's values in the given order."""
@@ -57,6 +66,13 @@ def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_table(job: str, data_dir: Path) -> pd.DataFrame:
+    """The result of a job's SQL statement."""
+    cursor = database(data_dir).execute(expected_sql(job))
+    names = [description[0] for description in cursor.description]
+    return pd.DataFrame(cursor.fetchall(), columns=names)
+
+
 def assert_matches_sql(result: DataFrame, job: str, data_dir: Path) -> None:
     """A job's result equals its SQL statement's. Nested JSON may differ in spacing."""
     cursor = database(data_dir).execute(expected_sql(job))
@@ -90,7 +106,8 @@ def numbered(rows: Iterable[Mapping[str, Any]], name: str = "row_id") -> list[di
 def write_rows(path: Path, table: str, rows: Sequence[Mapping[str, Any]]) -> None:
     """One Parquet file in the schema of an input table; absent columns are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))), path)
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(", "))])
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
 def write_inputs(folder: Path, **tables: Sequence[Mapping[str, Any]]) -> Path:
