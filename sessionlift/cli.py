@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from sessionlift import plans
 from sessionlift.session import build_session
-from sessionlift.sources.tables import Table
+from sessionlift.storage.tables import Table
 
 _BUDGETS = ("max_rounds", "initial_trials", "guided_trials")
 
@@ -48,7 +48,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="sessionlift", description="From web sessions to visitor revenue predictions.")
+    parser = argparse.ArgumentParser(prog="sessionlift", description="From web sessions to revenue predictions.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)

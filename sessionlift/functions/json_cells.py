@@ -40,23 +40,19 @@ def _parse(cell: Column, kind: str, use: Callable[[Column], Column]) -> Column:
     )
 
 
-def _numbers_quoted(cell: Column, kind: str) -> Column:
-    return F.from_json(F.regexp_replace(cell, _STRING_OR_NUMBER, '"$1$2"'), kind)
-
-
-def _as_written(text: Column, with_numbers_quoted: Column) -> Column:
+def _as_written(cell: Column, key: Column, text: Column) -> Column:
+    numbers_quoted = F.from_json(F.regexp_replace(cell, _STRING_OR_NUMBER, '"$1$2"'), _TEXT_MAP)
     # Digits sort before ":", so the comparison spares most texts the pattern.
-    return F.when((text < ":") & text.rlike(_REPRINTED_NUMBER), with_numbers_quoted).otherwise(text)
+    return F.when((text < ":") & text.rlike(_REPRINTED_NUMBER), numbers_quoted[key]).otherwise(text)
 
 
 def json_fields(cell: Column, keys: Sequence[str]) -> Column:
     """The texts of some top-level keys as an array, or null if the cell is unreadable."""
     kind = "struct<" + ", ".join(f"{quoted(key)}: string" for key in [*keys, _MARKER]) + ">"
-    again = _numbers_quoted(cell, _TEXT_MAP)
     names = F.expr(f"array({', '.join(map(literal, keys))})")
 
     def texts(parsed: Column) -> Column:
-        return F.zip_with(F.array(*(parsed[key] for key in keys)), names, lambda text, key: _as_written(text, again[key]))
+        return F.zip_with(names, F.array([parsed[key] for key in keys]), lambda key, text: _as_written(cell, key, text))
 
     return _parse(cell, kind, texts)
 
@@ -66,12 +62,11 @@ def json_members(cell: Column) -> Column:
 
     ``opener`` is ``{`` for an object and ``[`` for an array, and never for a string that only looks like one.
     """
-    again = _numbers_quoted(cell, _TEXT_MAP)
     has_lookalike = cell.contains('"{') | cell.contains('"[') | cell.contains('"\\u00')
     without_lookalikes = F.from_json(F.regexp_replace(cell, _STRING_OPENING_WITH_BRACKET, '"_'), _TEXT_MAP)
 
     def member(entry: Column, shape: Column) -> Column:
-        text = _as_written(entry["value"], again[entry["key"]])
+        text = _as_written(cell, entry["key"], entry["value"])
         return F.struct(entry["key"].alias("key"), text.alias("text"), F.substring(shape, 1, 1).alias("opener"))
 
     def members(parsed: Column) -> Column:
@@ -81,14 +76,25 @@ def json_members(cell: Column) -> Column:
     return _parse(cell, _TEXT_MAP, members)
 
 
+def _has_inner_brace(cell: Column) -> Column:
+    return F.substr(cell.cast("binary"), F.lit(2)).cast("string").contains("{")
+
+
 def json_nested_keys(cell: Column) -> Column:
-    """The top-level keys whose value is an object or an array."""
-    has_inner_bracket = cell.contains("[") | (F.locate("{", cell, 2) > 0)
-    return F.when(has_inner_bracket, F.filter(json_members(cell), lambda item: item["opener"].isin("{", "["))["key"])
+    """The top-level keys whose value is an object or an array; null if there cannot be any."""
+    keys = F.filter(json_members(cell), lambda member: member["opener"].isin("{", "["))["key"]
+    return F.when(cell.contains("[") | _has_inner_brace(cell), keys)
 
 
 def json_leaves(cell: Column) -> Column:
-    """Like :func:`json_members`, with objects opened to any depth and the keys on the way joined by ``.``."""
+    """The ``paths`` and ``texts`` of all values that are not objects, at any depth. A path joins its keys by ``.``."""
+
+    def leaves(paths: Column, texts: Column) -> Column:
+        return F.struct(paths.alias("paths"), texts.alias("texts"))
+
+    def flat(parsed: Column) -> Column:
+        texts = F.transform_values(parsed, lambda key, text: _as_written(cell, key, text))
+        return leaves(F.map_keys(parsed), F.map_values(texts))
 
     def opened(parent: Column) -> Column:
         children = F.transform(
@@ -98,9 +104,10 @@ def json_leaves(cell: Column) -> Column:
         return F.when(parent["opener"] == "{", children).otherwise(F.array(parent))
 
     def open_one_level(members: Column, _: Column) -> Column:
-        has_object = F.exists(members, lambda member: member["opener"] == "{")
+        has_object = F.array_contains(members["opener"], "{")
         return F.when(has_object, F.flatten(F.transform(members, opened))).otherwise(members)
 
     # A cell cannot be nested deeper than it has opening braces.
-    inner_braces = F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit("{"))) - 1
-    return F.aggregate(F.array_repeat(F.lit(0), inner_braces), json_members(cell), open_one_level)
+    levels = F.array_repeat(F.lit(0), F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit("{"))) - 1)
+    deep = F.aggregate(levels, json_members(cell), open_one_level, lambda found: leaves(found["key"], found["text"]))
+    return F.when(_has_inner_brace(cell), deep).otherwise(_parse(cell, _TEXT_MAP, flat))

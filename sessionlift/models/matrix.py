@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlift.functions.text import quoted
-from sessionlift.sources.scratch import cached, shared_folder
+from sessionlift.storage.scratch import cached, shared_folder
 
 # MLlib takes no missing values. Below every real value, they can still be split off on their own.
 MISSING = -1e18
 
-_MIN_CELLS_PER_TASK = 1_000_000
+_MIN_CELLS_PER_TASK = 5_000_000
 _MAX_CELLS_PER_TASK = 16_000_000
 
 

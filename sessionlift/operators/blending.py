@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.functions.numeric import finite, log_rmse, scorable
 from sessionlift.schema import VISITOR
-from sessionlift.sources.scratch import materialize
+from sessionlift.storage.scratch import materialize
 
 _WEIGHT_STEPS = 1000
 _RATIO_BIN_WIDTH = 1 / 64

@@ -16,7 +16,7 @@ from sessionlift.operators.nested import claim_name
 from sessionlift.operators.windows import with_position
 from sessionlift.presets import CALENDAR_PAIRS
 from sessionlift.schema import ROW_KEY
-from sessionlift.sources.scratch import materialize
+from sessionlift.storage.scratch import materialize
 
 UNSEEN_CODE = -1
 MAX_INDICATOR_COLUMNS = 2_000
@@ -92,7 +92,7 @@ def sorted_dictionary(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def label_encode(df: DataFrame, features: Sequence[str], row_key: Sequence[str] = ROW_KEY) -> DataFrame:
-    """Replace columns by ``code_<feature>``, in sorted order. Null reads as ``nan``, a flag as ``True`` or ``False``."""
+    """Replace columns by ``code_<feature>``, in sorted order of their texts. Null reads as ``nan``."""
     kinds = dict(df.dtypes)
 
     def spelled(name: str) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.functions.calendar import CALENDAR_PARTS
+from sessionlift.functions.numeric import finite
 from sessionlift.functions.text import cross_name, quoted, whole_number
 from sessionlift.operators.aggregates import daily_totals, key_frequency, share_of_day, visitor_rollup
 from sessionlift.operators.columns import (
@@ -29,7 +30,8 @@ from sessionlift.operators.derive import (
     epoch_to_timestamp,
 )
 from sessionlift.operators.encoders import apply_codes, first_seen_dictionary, label_encode, target_encode
-from sessionlift.operators.nested import extract_json_keys, flatten_sessions, nested_fields
+from sessionlift.operators.joins import attach_by_row
+from sessionlift.operators.nested import extract_json_keys, flatten_sessions, mark_nested, nested_fields
 from sessionlift.operators.profile import flagged, infer_numeric_columns, zero_variance_columns
 from sessionlift.operators.rows import append_tables, filter_outliers, split_train_test
 from sessionlift.operators.windows import SplitWindow, gap_columns, session_gaps
@@ -48,8 +50,7 @@ from sessionlift.schema import (
     TOTALS,
     VISITOR,
 )
-from sessionlift.sources.scratch import materialize
-from sessionlift.sources.tables import Table
+from sessionlift.storage.scratch import materialize
 
 CATEGORIES_AND_CROSSES = (*TEXT_CATEGORIES, *map(cross_name, CROSSES))
 RATE_ENCODED = (
@@ -93,6 +94,15 @@ def crossed_categories(flat: DataFrame) -> DataFrame:
     return category_crosses(nullify_placeholders(flat, TEXT_CATEGORIES))
 
 
+def habit_columns(visits: SplitWindow) -> dict[str, Column]:
+    """How deep a visitor's sessions usually go, and how often they come."""
+    return {
+        "visitor_mean_hits": visits.mean("hits"),
+        "visitor_mean_pageviews": visits.mean("pageviews"),
+        "visitor_max_visit_number": visits.max("visit_number"),
+    }
+
+
 def build_session_features(raw: DataFrame) -> DataFrame:
     """The main table: purchase rates of 71 categories, the totals, and the context of visitor and day.
 
@@ -101,12 +111,7 @@ def build_session_features(raw: DataFrame) -> DataFrame:
     """
     sessions = materialize(clean_flat_sessions(project_sessions(flatten_sessions(raw), ROW_KEY)))
     visits = SplitWindow(key_frequency(sessions, "visit_id"), [VISITOR], [DAY, *ROW_KEY])
-    by_visitor = visits.with_columns(
-        **gap_columns(visits, START, NO_NEIGHBOUR_GAP),
-        visitor_mean_hits=visits.mean("hits"),
-        visitor_mean_pageviews=visits.mean("pageviews"),
-        visitor_max_visit_number=visits.max("visit_number"),
-    )
+    by_visitor = visits.with_columns(**gap_columns(visits, START, NO_NEIGHBOUR_GAP), **habit_columns(visits))
     by_day = share_of_day(by_visitor, [DAY], DAILY_MEASURES, daily_totals(sessions, [DAY], DAILY_MEASURES))
     context = materialize(id_time_mismatch(calendar_parts(epoch_to_timestamp(by_day))))
     crossed = category_crosses(context, CALENDAR_PAIRS + CROSSES)
@@ -114,19 +119,17 @@ def build_session_features(raw: DataFrame) -> DataFrame:
     return encoded.selectExpr(*BOOKKEEPING, *SESSION_VALUES)
 
 
-def checkpoint_features(spark: SparkSession, folder: str, raw: Callable[[], DataFrame], reuse: bool = False) -> Table:
-    """The stored session features of a run. ``raw`` is not called if ``reuse`` finds a finished table."""
-    table = Table(spark, f"{folder}/session_features")
-    if not (reuse and table.exists()):
-        table.write(build_session_features(raw()), [SPLIT], {"features": SESSION_FEATURES})
-    return table
-
-
 def build_visitor_features(predicted_sessions: DataFrame, features: Sequence[str] = SESSION_FEATURES) -> DataFrame:
     """One row per split and visitor: the rollup of the session features and of their linear ``prediction``."""
     return visitor_rollup(predicted_sessions, [SPLIT, VISITOR], [*features, "prediction"])
 
 
+def attach_recorded_predictions(sessions: DataFrame, recorded: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Add an earlier run's linear ``prediction``, which is missing where it is absent or not finite."""
+    usable = recorded.select(*row_key, finite(F.col("prediction")).alias("prediction"))
+    return attach_by_row(sessions, usable, row_key, "left")
+
+
 def _with_time_context(sessions: DataFrame, within: Sequence[str]) -> DataFrame:
     """Add clock parts, gaps and the share of the day's pageviews, separately for each value of ``within``."""
     order = [START, *(name for name in ROW_KEY if name not in within)]
@@ -151,15 +154,15 @@ def build_coded_features(raw: DataFrame) -> DataFrame:
     computed within each split. Codes are learned on the train rows, with -1 for null and unseen values.
     """
     fields = ["channel_grouping", *(name for name in DECLARED_FIELDS if name not in TOTALS)]
-    texts = sanitize_utf8(extract_json_keys(raw.drop("hit_log", "session_id")), ["channel_grouping"])
+    texts = sanitize_utf8(extract_json_keys(mark_nested(raw.drop("hit_log", "session_id"))), ["channel_grouping"])
     stored = materialize(texts.withColumns({name: whole_number(texts[name]) for name in TOTALS}))
-    typed = infer_numeric_columns(stored, fields)
-    dropped = flagged(zero_variance_columns(typed, [*fields, *MEASURES], nested_fields(raw)), "dropped")
+    typed = infer_numeric_columns(stored.drop("nested_keys"), fields)
+    dropped = flagged(zero_variance_columns(typed, [*fields, *MEASURES], nested_fields(stored)), "dropped")
     informative = typed.select(*MEASURES, *fields).drop(*dropped)
     numbers = select_by_role(informative, "numeric").columns
     categories = [*select_by_role(informative, "categorical").columns, *map(cross_name, CROSSES)]
 
-    train, test = split_train_test(typed)
+    train, test = split_train_test(typed.drop(*set(dropped) - {*TEXT_CATEGORIES, "pageviews"}))
     kept = append_tables([filter_outliers(train, REVENUE).drop("threshold"), test.drop(REVENUE)])
     families = {"browser": bucket_browser, "ad_content": bucket_ad_content, "source": bucket_source}
     timed = _with_time_context(kept, within=[SPLIT])

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.operators.joins import lookup_join
 from sessionlift.operators.windows import SplitWindow
-from sessionlift.sources.scratch import materialize
+from sessionlift.storage.scratch import materialize
 
 FOLD_SEED = 47
 
@@ -33,7 +33,14 @@ def shuffled_kfold(df: DataFrame, row_key: Sequence[str], k: int = 5, seed: int
     return stratified_kfold(df, [], row_key, k, seed)
 
 
-def group_kfold(df: DataFrame, keys: Sequence[str], k: int = 10, seed: int = FOLD_SEED) -> DataFrame:
-    """Add a ``fold`` that keeps each group's rows together, with equally many groups in each."""
-    groups = materialize(df.select(*keys).distinct())
-    return lookup_join(df, shuffled_kfold(groups, keys, k, seed), keys)
+def group_kfold(
+    df: DataFrame, keys: Sequence[str], k: int = 10, seed: int = FOLD_SEED, only: Column | None = None
+) -> DataFrame:
+    """Add a ``fold`` that keeps each group's rows together, with equally many groups in each.
+
+    Rows outside the condition ``only``, such as test rows, neither count nor get a fold.
+    """
+    included = F.lit(True) if only is None else only
+    groups = materialize(df.where(included).select(*keys).distinct())
+    assigned = lookup_join(df, shuffled_kfold(groups, keys, k, seed), keys)
+    return assigned.withColumn("fold", F.when(included, F.col("fold")))

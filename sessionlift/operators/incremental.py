@@ -15,8 +15,8 @@ from sessionlift.operators.aggregates import share_of_day, visitor_rollup
 from sessionlift.operators.joins import filter_by_keys
 from sessionlift.operators.rows import latest_rows
 from sessionlift.schema import DAY, ROW_ID, SESSION_KEY, VISITOR
-from sessionlift.sources.scratch import materialize
-from sessionlift.sources.tables import KeyedTable, PartitionedTable
+from sessionlift.storage.scratch import materialize
+from sessionlift.storage.tables import KeyedTable, PartitionedTable
 
 DELIVERY_ORDER = ("received_at", "delivery_id")
 ACTIVITY = ("hits", "pageviews")

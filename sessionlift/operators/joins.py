@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlift.operators.skew import hot_keys
-from sessionlift.sources.scratch import materialize
+from sessionlift.storage.scratch import materialize
 
 BROADCAST_BYTES = "spark.sessionlift.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20

@@ -101,8 +101,10 @@ def score_trial_curves(curves: DataFrame, trial: str = "trial_id", patience: int
     means = points.groupBy(trial, "_round").agg(
         F.count("*").alias("_folds"), (stable_sum(F.col("_error")) / F.count("*")).alias("_mean")
     )
+    # A trial's list is no longer than its longest input curve.
     trials = means.groupBy(trial).agg(
-        F.max("_folds").alias("folds"), F.sort_array(F.collect_list(F.struct("_round", "_folds", "_mean"))).alias("_all")
+        F.max("_folds").alias("folds"),
+        F.sort_array(F.collect_list(F.struct("_round", "_folds", "_mean"))).alias("_all"),
     )
     common = F.filter("_all", lambda point: (point["_round"] > 0) & (point["_folds"] == F.col("folds")))["_mean"]
     stopped = best_iteration(trials.withColumns({"rounds": F.size(common), "_curve": common}), "_curve", patience)

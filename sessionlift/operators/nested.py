@@ -47,17 +47,22 @@ def flatten_sessions(df: DataFrame, fields: Collection[str] = CORE_FIELDS) -> Da
     return texts.withColumns({name: readers[name](texts[name]) for name in fields if name in readers})
 
 
-def nested_fields(df: DataFrame, fields: Mapping[str, Field] = DECLARED_FIELDS) -> list[str]:
-    """The fields that hold an object or an array in any row."""
-    nested_keys = df.select(*(json_nested_keys(F.col(cell)).alias(cell) for cell in _keys_by_cell(fields)))
-    tests = (f"any(array_contains({quoted(cell)}, {literal(key)}))" for cell, key in fields.values())
-    return [name for name, is_nested in zip(fields, nested_keys.selectExpr(*tests).first()) if is_nested]
+def mark_nested(df: DataFrame, fields: Mapping[str, Field] = DECLARED_FIELDS) -> DataFrame:
+    """Add ``nested_keys``, which says for each cell what its texts no longer show: which values were nested."""
+    marks = (json_nested_keys(F.col(cell)).alias(cell) for cell in _keys_by_cell(fields))
+    return df.withColumn("nested_keys", F.struct(*marks))
+
+
+def nested_fields(marked: DataFrame, fields: Mapping[str, Field] = DECLARED_FIELDS) -> list[str]:
+    """The fields that, by :func:`mark_nested`, hold an object or an array in any row."""
+    tests = (f"any(array_contains(nested_keys.{quoted(cell)}, {literal(key)}))" for cell, key in fields.values())
+    return [name for name, is_nested in zip(fields, marked.selectExpr(*tests).first()) if is_nested]
 
 
 def json_paths(df: DataFrame, cells: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(cell, path)`` row, with the ``keep`` columns, for every distinct leaf path of every input row."""
     texts = df.unpivot(list(keep), list(cells), "cell", "_json")
-    paths = F.array_distinct(json_leaves(F.col("_json"))["key"])
+    paths = F.array_distinct(json_leaves(F.col("_json"))["paths"])
     return texts.select(*keep, "cell", F.explode(paths).alias("path"))
 
 
@@ -71,16 +76,13 @@ def flatten_json(df: DataFrame, cells: Sequence[str], paths: DataFrame | None =
     if len(found) > MAX_FLAT_COLUMNS:
         raise ValueError(f"The cells have over {MAX_FLAT_COLUMNS} paths, too many for columns; keep them as leaves")
     leaves = df.withColumns({cell: json_leaves(F.col(cell)) for cell in cells})
-    lists = leaves.withColumns(
-        {cell: F.struct(leaves[cell]["key"].alias("key"), leaves[cell]["text"].alias("text")) for cell in cells}
-    )
     taken = {name.lower() for name in df.columns}
     columns = {claim_name(f"{cell}_{path}", taken): _leaf_text(F.col(cell), path) for cell, path in found}
-    return lists.withColumns(columns).drop(*cells)
+    return leaves.withColumns(columns).drop(*cells)
 
 
 def _leaf_text(leaves: Column, path: str) -> Column:
-    return F.get(leaves["text"], (F.array_position(leaves["key"], path) - 1).cast("int"))
+    return F.get(leaves["texts"], (F.array_position(leaves["paths"], path) - 1).cast("int"))
 
 
 def claim_name(wanted: str, taken: set[str]) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from sessionlift.operators.windows import with_position
 from sessionlift.schema import SPLIT
+from sessionlift.storage.scratch import materialize
 
 
 def append_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -37,7 +38,7 @@ def head_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
 
 def sort_sessions(df: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """Add ``sorted_position``, by ``keys`` and then input order, and ``input_position``, the way back."""
-    in_input_order = with_position(df, row_key, "input_position")
+    in_input_order = materialize(with_position(df, row_key, "input_position"))
     numbered = with_position(in_input_order, [*keys, *row_key], "sorted_position")
     return numbered.select(*df.columns, "sorted_position", "input_position")
 

@@ -39,7 +39,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class RangeBlocks:
-    """A sort order cut into near-equal consecutive blocks, at most :func:`piece_count` of them.
+    """A sort order cut into about :func:`piece_count` near-equal consecutive blocks.
 
     The cut points become constants of the plan. A row's block therefore depends on the row alone, and stays the
     same in every pass over the table and when a lost task is repeated.
@@ -49,23 +49,25 @@ class RangeBlocks:
         pieces = piece_count(df)
         sample = _sample(df, order).orderBy(*order).limit(2 * _SAMPLE_ROWS_PER_PIECE * pieces)
         points = [row[0] for row in sample.select(F.to_json(F.struct(*order))).collect()]
-        stride = len(points) // pieces + 1
-        cuts = points[stride::stride]
+        self._halvings = (pieces - 1).bit_length() if points else 0
+        blocks = 2**self._halvings
+        self._cuts = [points[n * len(points) // blocks] for n in range(1, blocks)]
+        self._schema = sample.schema
         self._spark = df.sparkSession
-        self._order = list(order)
-        self._count = len(cuts)
-        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema))
 
-    def block(self) -> Column:
-        """The row's block number: how many cut points are at or before it, by binary search."""
-        row = F.struct(*self._order)
-        steps = F.array(*(F.lit(2**bit) for bit in range(self._count.bit_length(), -1, -1)))
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + step - 1) <= row, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+    def assign(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the row's block number, found by a binary search with one compiled step per halving."""
+        row, block = F.struct(*self._schema.names), F.col(name)
+        df = df.withColumn(name, F.lit(0))
+        for remaining in range(self._halvings, 0, -1):
+            width = 2**remaining
+            middles = self._constant(self._cuts[width // 2 - 1 :: width])
+            df = df.withColumn(name, 2 * block + (middles[block] <= row).cast("int"))
+        return df
 
     def cut_points(self) -> DataFrame:
         """The first position of every block but the first."""
-        return self._spark.range(1, numPartitions=1).select(F.inline(self._cuts))
+        return self._spark.range(1, numPartitions=1).select(F.inline(self._constant(self._cuts)))
+
+    def _constant(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._schema))

@@ -69,13 +69,13 @@ class SplitWindow:
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The table with ``columns`` added."""
-        rows = self._df.withColumn("_block", self._blocks.block())
+        rows = self._blocks.assign(self._df, "_block")
         # Each block has at most two groups that continue outside it, which bounds everything broadcast here.
         cut_groups = self._df
         if self._keys:
             cut_keys = F.broadcast(self._blocks.cut_points().select(*self._keys))
             cut_groups = null_safe_join(cut_groups, cut_keys, self._keys, "left_semi")
-        summaries = cut_groups.groupBy(self._blocks.block().alias("_block"), *self._keys).agg(*self._summaries)
+        summaries = self._blocks.assign(cut_groups, "_block").groupBy("_block", *self._keys).agg(*self._summaries)
         carries = summaries.select("_block", *self._keys, *self._carries)
         completed = null_safe_join(rows, F.broadcast(carries), ["_block", *self._keys]).withColumns(columns)
         return completed.select(*dict.fromkeys([*self._df.columns, *columns]))

@@ -11,8 +11,8 @@ from sessionlift.operators.joins import attach_by_row
 from sessionlift.schema import REVENUE, ROW_ID, VISITOR
 from sessionlift.sources.csv_files import scan_submission, write_predictions_csv, write_submission
 from sessionlift.sources.inputs import read_input
-from sessionlift.sources.scratch import cached, materialize, output_folder
 from sessionlift.sources.sessions import TEST, TRAIN, read_sessions
+from sessionlift.storage.scratch import cached, materialize, output_folder
 
 _MODELS = ("a", "b")
 

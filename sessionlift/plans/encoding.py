@@ -10,9 +10,9 @@ from sessionlift.operators.columns import conversion_label
 from sessionlift.operators.feature_tables import CATEGORIES_AND_CROSSES, crossed_categories
 from sessionlift.schema import REVENUE, ROW_ID, ROW_KEY, SESSION_KEY, TEXT_CATEGORIES
 from sessionlift.sources.csv_files import write_csv
-from sessionlift.sources.scratch import materialize, output_folder
 from sessionlift.sources.sessions import TEST, TRAIN, read_sessions
-from sessionlift.sources.tables import Table
+from sessionlift.storage.scratch import materialize, output_folder
+from sessionlift.storage.tables import Table
 
 
 def target_encoding_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlift.operators.columns import conversion_label
 from sessionlift.operators.folds import FOLD_SEED, group_kfold, shuffled_kfold, stratified_kfold
 from sessionlift.schema import REVENUE, ROW_ID, VISITOR
-from sessionlift.sources.scratch import materialize
 from sessionlift.sources.sessions import TRAIN, read_sessions
+from sessionlift.storage.scratch import materialize
 
 
 def visitor_group_folds(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = FOLD_SEED) -> DataFrame:

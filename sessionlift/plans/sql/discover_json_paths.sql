@@ -4,7 +4,9 @@ WITH RECURSIVE walked AS (
     UNPIVOT (text FOR cell IN (device, geo_network, totals, traffic_source))
     WHERE json_valid(text)
     UNION ALL
-    SELECT is_test, row_id, cell, concat_ws('.', path, key), node -> ('/' || replace(replace(key, '~', '~0'), '/', '~1'))
+    SELECT
+        is_test, row_id, cell, concat_ws('.', path, key),
+        node -> ('/' || replace(replace(key, '~', '~0'), '/', '~1'))
     FROM (SELECT *, unnest(json_keys(node)) AS key FROM walked)
 )
 SELECT

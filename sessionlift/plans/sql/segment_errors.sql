@@ -3,7 +3,8 @@ SELECT
     avg(actual) AS mean_actual, avg(predicted) AS mean_predicted, sqrt(avg((actual - predicted) ** 2)) AS rmse
 FROM (
     SELECT * REPLACE (CASE
-        WHEN visit_date NOT IN ('not available in demo dataset', '(not set)', '(not provided)', '(none)') THEN visit_date
+        WHEN visit_date NOT IN ('not available in demo dataset', '(not set)', '(not provided)', '(none)')
+        THEN visit_date
     END AS visit_date)
     FROM predicted_sessions
 )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from sessionlift.operators import incremental
 from sessionlift.operators.incremental import ACTIVITY, DELIVERY_ORDER
 from sessionlift.schema import DAY, FLAT_COLUMNS, REVENUE, ROW_ID, SESSION_KEY, VISITOR
-from sessionlift.sources.scratch import output_folder
 from sessionlift.sources.sessions import FEED, TRAIN, read_sessions
-from sessionlift.sources.tables import KeyedTable, PartitionedTable
+from sessionlift.storage.scratch import output_folder
+from sessionlift.storage.tables import KeyedTable, PartitionedTable
 
 
 def _exported(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -30,9 +30,9 @@ def merge_session_feed(spark: SparkSession, data_dir: str, output: str | None =
     if not sessions.exists():
         sessions.write(_exported(spark, data_dir, list(FLAT_COLUMNS)))
     incremental.merge_feed(sessions, _feed(spark, data_dir, list(FLAT_COLUMNS)))
-    outcome = F.when(F.col("delivery_id").isNull(), "kept").when(F.col(ROW_ID).isNull(), "inserted").otherwise("updated")
+    outcome = F.when(F.col("delivery_id").isNull(), "kept").when(F.col(ROW_ID).isNull(), "inserted")
     shown = [ROW_ID, "delivery_id", DAY, "channel_grouping", *ACTIVITY, REVENUE]
-    return sessions.read().select(*SESSION_KEY, outcome.alias("outcome"), *shown)
+    return sessions.read().select(*SESSION_KEY, outcome.otherwise("updated").alias("outcome"), *shown)
 
 
 def refresh_visitor_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

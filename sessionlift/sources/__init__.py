@@ -1 +1 @@
-"""Readers and writers: input tables, CSV files, versioned tables and scratch space."""
+"""Readers and writers of the data formats: input tables, CSV files, raw lines and checkpoints."""

@@ -15,8 +15,8 @@ from sessionlift.functions.text import whole_number
 from sessionlift.operators.windows import with_position
 from sessionlift.schema import EXPORT_HEADER, ROW_ID, SPLIT, VISITOR
 from sessionlift.sources.inputs import SCHEMAS, SchemaError
-from sessionlift.sources.scratch import materialize
-from sessionlift.sources.tables import VersionedFolder
+from sessionlift.storage.scratch import materialize
+from sessionlift.storage.tables import VersionedFolder
 
 # The header of a final prediction file, and the columns that it stands for.
 SUBMISSION_HEADER = {"fullVisitorId": VISITOR, "PredictedLogRevenue": "predicted_log_revenue"}

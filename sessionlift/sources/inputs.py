@@ -62,8 +62,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path) if has_zone else table
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose rows are costly to parse.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows take much work, such as parsing.
 
     A file too small to give the cores a split each is spread over them first. Large inputs are never shuffled.
     """

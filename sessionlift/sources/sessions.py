@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlift.operators.nested import flatten_sessions
 from sessionlift.operators.rows import head_rows, union_train_test
 from sessionlift.schema import CORE_FIELDS, ROW_ID
-from sessionlift.sources.inputs import read_for_parsing, read_input
+from sessionlift.sources.inputs import read_input, read_spread
 
 TRAIN = "sessions_train"
 TEST = "sessions_test"
 FEED = "session_feed"
+LINES = "session_lines"
 DEBUG_ROWS = 10_000
 
 
 def raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports, stacked under ``is_test``, ready for parsing."""
-    return union_train_test(read_for_parsing(spark, data_dir, TRAIN), read_for_parsing(spark, data_dir, TEST))
+    return union_train_test(read_spread(spark, data_dir, TRAIN), read_spread(spark, data_dir, TEST))
 
 
 def first_raw_sessions(spark: SparkSession, data_dir: str, rows: int = DEBUG_ROWS) -> DataFrame:
@@ -30,7 +31,7 @@ def first_raw_sessions(spark: SparkSession, data_dir: str, rows: int = DEBUG_ROW
     heads = []
     for name in (TRAIN, TEST):
         ids = head_rows(read_input(spark, data_dir, name).select(ROW_ID), rows, [ROW_ID])
-        export = read_for_parsing(spark, data_dir, name)
+        export = read_spread(spark, data_dir, name)
         heads.append(export.where(export[ROW_ID] <= ids.groupBy().max().first()[0]))
     return union_train_test(*heads)
 
@@ -42,7 +43,7 @@ def select_flat(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def read_sessions(spark: SparkSession, data_dir: str, columns: Sequence[str], table: str | None = None) -> DataFrame:
     """:func:`select_flat` on one table of raw sessions or, by default, on both exports under ``is_test``."""
-    read = read_for_parsing if any(name in CORE_FIELDS for name in columns) else read_input
+    read = read_spread if any(name in CORE_FIELDS for name in columns) else read_input
     if table:
         return select_flat(read(spark, data_dir, table), columns)
     return select_flat(union_train_test(read(spark, data_dir, TRAIN), read(spark, data_dir, TEST)), columns)

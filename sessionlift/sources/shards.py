@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlift.operators.windows import with_position
-from sessionlift.sources.tables import Table
+from sessionlift.storage.tables import Table
 
 
 def write_sharded(df: DataFrame, path: str, shards: int, order: Sequence[str]) -> None:

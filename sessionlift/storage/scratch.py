@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sessionlift.sources.files import create_temporary_folder
+from sessionlift.storage.files import create_temporary_folder
 
 _scratch_roots: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and context.master.partition("[")[0] != "local":
+    if not folder and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sessionlift-"))

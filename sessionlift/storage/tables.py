@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionlift.functions.text import quoted
-from sessionlift.sources.files import create_json, list_names, read_json
+from sessionlift.storage.files import create_json, list_names, read_json
 
 Notes = Mapping[str, Any]
 
@@ -45,6 +45,10 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing finished is stored at {self.path}")
         return read_json(self.spark, self._commit_file(version))
 
+    def has_notes(self, notes: Notes) -> bool:
+        """Whether there is a finished version, and its commit recorded all of ``notes``."""
+        return self.exists() and notes.items() <= self.notes().items()
+
     def begin(self) -> str:
         """The name of an unused subfolder for the next version."""
         return f"v{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}"

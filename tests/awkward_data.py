@@ -108,7 +108,10 @@ def write_awkward_inputs(folder: Path) -> Path:
         return [{"full_visitor_id": v, "model_name": model, name: pick.choice(values)} for v, model in pairs]
 
     scores = by_visitor(test, "predicted_log_revenue", [0.0, 2.0, 17.5, 9.0, -0.25, math.nan, math.inf, None])
-    settings = [{"leaves": 16.9, "row_share": 1.2, "l1": -0.1, "split_gain": -0.5}, {"leaves": math.nan, "l2": math.inf}]
+    settings = [
+        {"leaves": 16.9, "row_share": 1.2, "l1": -0.1, "split_gain": -0.5},
+        {"leaves": math.nan, "l2": math.inf},
+    ]
     return write_inputs(
         folder,
         sessions_train=train,
@@ -121,7 +124,8 @@ def write_awkward_inputs(folder: Path) -> Path:
         visitor_oof=by_visitor(train, "oof_pred", PREDICTIONS + [1.0, 5e6] * 6),
         visitor_scores=scores + scores[::4],
         fold_gains=[
-            {"model_name": model, "model_level": "session", "fold": fold, "feature": f"f{n}", "gain": pick.randrange(3) / 4}
+            {"model_name": model, "model_level": "session", "fold": fold, "feature": f"f{n}"}
+            | {"gain": pick.randrange(3) / 4}
             for model in ("a", "", "x/y")
             for n in range(45)
             for fold in range(1, pick.randrange(2, 5))

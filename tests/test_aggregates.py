@@ -20,7 +20,8 @@ def test_a_day_that_totals_zero_has_no_shares(spark):
 
 
 def test_daily_counts_are_attached_to_every_row(spark):
-    df = spark.createDataFrame([(0, "a", "7"), (1, "a", "7"), (2, "a", "07"), (3, "b", "7")], "id long, day string, v string")
+    rows = [(0, "a", "7"), (1, "a", "7"), (2, "a", "07"), (3, "b", "7")]
+    df = spark.createDataFrame(rows, "id long, day string, v string")
     assert column(aggregates.daily_sessions(df, ["day"]), "daily_sessions") == [3, 3, 3, 1]
     assert column(aggregates.daily_visitors(df, ["day"], "v"), "daily_visitors") == [2, 2, 2, 1]
 
@@ -37,7 +38,8 @@ def test_a_rollup_of_missing_values_sums_to_zero(spark):
 
 
 def test_rmse(spark):
-    assert metrics.rmse(spark.createDataFrame([(0, 3), (0, 4)], "y long, p long"), "y", "p").first()[0] == math.sqrt(12.5)
+    df = spark.createDataFrame([(0, 3), (0, 4)], "y long, p long")
+    assert metrics.rmse(df, "y", "p").first()[0] == math.sqrt(12.5)
 
 
 def test_stable_sums_do_not_depend_on_order(spark):
@@ -50,7 +52,8 @@ def test_stable_sums_do_not_depend_on_order(spark):
 
 def test_blends_average_revenue_and_never_overflow(spark):
     rows = [(0, 0.0, math.log(9)), (1, 800.0, 800.0), (2, -60.0, -60.0), (3, 1.0, None)]
-    blended = blending.blend_predictions(spark.createDataFrame(rows, "id long, a double, b double"), {"a": 0.5, "b": 0.5})
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    blended = blending.blend_predictions(df, {"a": 0.5, "b": 0.5})
     assert column(blended, "predicted_log_revenue") == [pytest.approx(math.log(5)), 800, -60, None]
 
 

@@ -16,8 +16,8 @@ from sessionlift.models import boosting, ensemble, tuning
 from sessionlift.models.matrix import MISSING, FeatureLayout, assemble_features, categorical_layout, training_set
 from sessionlift.models.settings import LEAFWISE, SINGLE_LEVEL, TreeSettings
 from sessionlift.operators.metrics import best_iteration, fold_log_rmse
-from sessionlift.sources.scratch import materialize
-from sessionlift.sources.tables import VersionedFolder
+from sessionlift.storage.scratch import materialize
+from sessionlift.storage.tables import VersionedFolder
 from tests.support import column, keyed
 
 LAYOUT = FeatureLayout(["signal", "noise", "constant"])
@@ -47,7 +47,8 @@ def pooled_error(rows, models):
 
 
 def test_the_matrix_fills_missing_values_and_pools_rare_codes(spark):
-    df = spark.createDataFrame([(0, None, 7, None), (1, math.nan, 7, 0), (2, 2.0, 5, 1)], "id long, x double, c long, y long")
+    rows = [(0, None, 7, None), (1, math.nan, 7, 0), (2, 2.0, 5, 1)]
+    df = spark.createDataFrame(rows, "id long, x double, c long, y long")
     matrix = assemble_features(df, categorical_layout(df, ["x", "c"], ["c"], bins=2), "y", ["id"])
     assert [list(vector) for vector in column(matrix, "features")] == [[MISSING, 1], [MISSING, 1], [2, 0]]
     assert column(matrix, "label") == [0, 0, math.log(2)]
@@ -162,6 +163,7 @@ def test_a_search_repeats_and_prefers_what_works(rows):
 @settings(database=None)
 def test_guided_draws_stay_in_range(seed):
     ranges, generator = tuning.SESSION_LEAFWISE.ranges, random.Random(seed)
-    trials = [tuning.Trial(generator.random(), n, "initial", tuning.draw_settings(ranges, generator), 1) for n in range(6)]
+    draws = [tuning.draw_settings(ranges, generator) for _ in range(6)]
+    trials = [tuning.Trial(generator.random(), n, "initial", draw, 1) for n, draw in enumerate(draws)]
     for name, value in tuning.draw_settings(tuning.promising_ranges(ranges, trials), generator).items():
         assert ranges[name][0] <= value <= ranges[name][1]

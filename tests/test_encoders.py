@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.operators import encoders
 from sessionlift.operators.joins import BROADCAST_BYTES
-from sessionlift.sources.scratch import materialize
+from sessionlift.storage.scratch import materialize
 from tests.support import column
 
 

@@ -41,7 +41,7 @@ def test_broken_cells_are_unreadable(spark):
 
 def test_a_string_that_looks_nested_is_not(spark):
     texts = ['{"a": "{\\"x\\": 1}", "b": "x"}', '{"a": "\\u005b]"}', '{"b": []}']
-    assert nested.nested_fields(cells(spark, texts), FIELDS) == ["b"]
+    assert nested.nested_fields(nested.mark_nested(cells(spark, texts), FIELDS), FIELDS) == ["b"]
 
 
 def test_flattening_gives_every_path_its_own_column(spark):

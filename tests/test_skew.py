@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.operators import joins, windows
 from sessionlift.operators.skew import hot_keys
-from sessionlift.sources.scratch import materialize
+from sessionlift.storage.scratch import materialize
 from tests.support import assert_same_rows, column
 
 ROWS = 12_000
@@ -51,7 +51,11 @@ def test_split_window_equals_a_plain_window(skewed):
     )
     split = windows.SplitWindow(skewed, ["key"], ["time", "id"])
     actual = split.with_columns(
-        n=split.position(), lag=split.lag("value"), lead=split.lead("value"), max=split.max("value"), mean=split.mean("value")
+        n=split.position(),
+        lag=split.lag("value"),
+        lead=split.lead("value"),
+        max=split.max("value"),
+        mean=split.mean("value"),
     )
     assert_same_rows(actual.collect(), expected.collect())
 
@@ -73,7 +77,8 @@ def test_gaps_round_down(spark):
 
 
 def test_visitor_statistics_skip_nulls(spark):
-    df = spark.createDataFrame([(0, "v", 1), (1, "v", None), (2, "v", 4), (3, "w", None)], "id long, key string, x long")
+    rows = [(0, "v", 1), (1, "v", None), (2, "v", 4), (3, "w", None)]
+    df = spark.createDataFrame(rows, "id long, key string, x long")
     assert column(windows.visitor_mean(df, ["key"], ["x"], ["id"]), "visitor_mean_x") == [2.5, 2.5, 2.5, None]
     assert column(windows.visitor_max(df, ["key"], ["x"], ["id"]), "visitor_max_x") == [4, 4, 4, None]
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from sessionlift.plans import loading
 from sessionlift.schema import EXPORT_HEADER
-from sessionlift.sources import csv_files, scratch
+from sessionlift.sources import csv_files
 from sessionlift.sources.inputs import SchemaError, read_input
 from sessionlift.sources.shards import read_sharded, write_sharded
-from sessionlift.sources.tables import KeyedTable, PartitionedTable, Table
+from sessionlift.storage import scratch
+from sessionlift.storage.tables import KeyedTable, PartitionedTable, Table
 from tests.awkward_data import csv_line
 from tests.support import column, keyed, numbered, session, write_inputs
 
@@ -89,7 +90,8 @@ def test_a_checkpoint_replaces_one_with_more_shards(spark, tmp_path, rows, sizes
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     pieces = ["", "007", " ", '"', ",", "\\", "\n", "\r", "\0", "#", "é", "﻿"]
     texts = [a + b + c for a in pieces for b in pieces for c in pieces]
-    df = spark.createDataFrame([(text, str(n), text) for n, text in enumerate(texts)], "first string, id string, last string")
+    rows = [(text, str(n), text) for n, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "first string, id string, last string")
     csv_files.write_csv(df, str(tmp_path), quote_all=True)
     restored = csv_files.scan_csv_as_strings(spark, str(tmp_path), df.columns)
     assert keyed(restored, "id", "first", "last") == {str(n): (text or None,) * 2 for n, text in enumerate(texts)}
@@ -136,7 +138,8 @@ def test_unreadable_cells_are_reported(spark, tmp_path):
     rows = [session("v", 1, device="[]"), session("v", 2, device=None, totals="{")]
     loading.flat_sessions(spark, str(write_inputs(tmp_path / "in", sessions_train=numbered(rows))), str(tmp_path))
     report = csv_files.scan_csv_as_strings(spark, f"{tmp_path}/unreadable_cells")
-    assert keyed(report, "cell", "unreadable") == {"device": "2", "geo_network": "0", "totals": "1", "traffic_source": "0"}
+    counts = keyed(report, "cell", "unreadable")
+    assert counts == {"device": "2", "geo_network": "0", "totals": "1", "traffic_source": "0"}
 
 
 def test_the_head_is_the_lowest_row_ids(spark, awkward_dir):

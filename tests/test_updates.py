@@ -8,7 +8,7 @@ import pytest
 
 from sessionlift.plans import updates
 from sessionlift.schema import DAY, SESSION_KEY
-from sessionlift.sources.tables import KeyedTable, PartitionedTable, VersionedFolder
+from sessionlift.storage.tables import KeyedTable, PartitionedTable, VersionedFolder
 from tests.support import keyed, numbered, session, write_inputs
 
 EXPORT = numbered(
@@ -43,7 +43,8 @@ def test_resent_and_older_deliveries_commit_nothing(spark, run):
     version = table.version()
     merged = run(updates.merge_session_feed, delivery(5, hits="3"), delivery(4, hits="7"))
     assert table.version() == version
-    assert keyed(merged, "visit_start_time", "outcome", "row_id", "hits", "transaction_revenue")[1] == ("updated", 0, 3, None)
+    by_start = keyed(merged, "visit_start_time", "outcome", "row_id", "hits", "transaction_revenue")
+    assert by_start[1] == ("updated", 0, 3, None)
 
 
 def test_a_merge_that_stops_leaves_the_old_table(spark, run, monkeypatch):
