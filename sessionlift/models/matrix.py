@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlift.functions.text import quoted
-from sessionlift.storage.scratch import cached, shared_folder
+from sessionlift.storage.scratch import cached, checkpoint
 
 # MLlib takes no missing values. Below every real value, they can still be split off on their own.
 MISSING = -1e18
@@ -23,26 +23,37 @@ _MAX_CELLS_PER_TASK = 16_000_000
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The features of a model in order and, for those that are unordered categories, the codes that it knows."""
+    """A model's numeric features, and its unordered categories with the codes that it knows of each."""
 
-    features: Sequence[str]
+    numeric: Sequence[str]
     categories: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
+    @property
+    def features(self) -> list[str]:
+        """All features, in the order of the vector."""
+        return [*self.numeric, *self.categories]
+
     def vector(self, df: DataFrame) -> Column:
-        """The ``features`` column for the rows of ``df``. Codes outside a category's list share slot 0."""
+        """The ``features`` column for the rows of ``df``. A category's unknown codes share its slot 0."""
         missing = set(self.features) - set(df.columns)
         if missing:
             raise ValueError(f"The table lacks the model's features {sorted(missing)}")
-        values, nominal = [], []
-        for index, name in enumerate(self.features):
-            if name in self.categories:
-                codes = ", ".join(f"{code}L" for code in self.categories[name])
-                values.append(f"double(coalesce(array_position(array({codes}), {quoted(name)}), 0))")
-                nominal.append({"idx": index, "num_vals": max(len(self.categories[name]), 1) + 1})
-            else:
-                values.append(f"nanvl(coalesce(double({quoted(name)}), {MISSING}), {MISSING})")
-        attributes = {"ml_attr": {"num_attrs": len(values), "attrs": {"nominal": nominal} if nominal else {}}}
-        return array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features", metadata=attributes)
+        values = _array(f"nanvl(coalesce(double({quoted(name)}), {MISSING}), {MISSING})" for name in self.numeric)
+        attributes = {}
+        if self.categories:
+            known = _array(_array(f"{code}L" for code in codes) for codes in self.categories.values())
+            slot = "(known, code) -> double(coalesce(array_position(known, code), 0))"
+            values += f" || zip_with({known}, {_array(map(quoted, self.categories))}, {slot})"
+            attributes["nominal"] = [
+                {"idx": index, "num_vals": max(len(codes), 1) + 1}
+                for index, codes in enumerate(self.categories.values(), len(self.numeric))
+            ]
+        metadata = {"ml_attr": {"num_attrs": len(self.features), "attrs": attributes}}
+        return array_to_vector(F.expr(values)).alias("features", metadata=metadata)
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def categorical_layout(df: DataFrame, features: Sequence[str], categorical: Sequence[str], bins: int) -> FeatureLayout:
@@ -50,8 +61,10 @@ def categorical_layout(df: DataFrame, features: Sequence[str], categorical: Sequ
     counts = df.unpivot([], list(categorical), "feature", "code").dropna().groupBy("feature", "code").count()
     rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "code"))
     common = counts.withColumn("rank", rank).where(F.col("rank") < bins)
-    codes = dict(common.groupBy("feature").agg(F.sort_array(F.collect_list("code"))).collect())
-    return FeatureLayout(list(features), {name: codes.get(name, []) for name in categorical})
+    commonest_first = F.sort_array(F.collect_list(F.struct("rank", "code")))["code"]
+    codes = dict(common.groupBy("feature").agg(commonest_first).collect())
+    numeric = [name for name in features if name not in categorical]
+    return FeatureLayout(numeric, {name: codes.get(name, []) for name in categorical})
 
 
 def assemble_features(df: DataFrame, layout: FeatureLayout, revenue: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +94,9 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Prepare rows with a ``fold`` from 1 to ``folds`` for training. ``df`` should read from a stored table.
 
-    Rows are spread and sorted by their key. Tasks are then even whatever the input's layout, a fit can be repeated
-    exactly, and a partition that is lost in mid-fit comes back with the same rows in the same order.
+    Rows are spread and sorted by their key, so tasks are even and a fit repeats exactly whatever the input's
+    layout. They are then checkpointed: a partition lost in mid-fit comes back as it was, and none of the thousands
+    of jobs that follow carries the feature plan along.
     """
     label = F.log1p(F.coalesce(revenue, F.lit(0)))
     summary = {row[0]: row[1:] for row in df.rollup("fold").agg(F.count("*"), F.stddev_pop(label)).collect()}
@@ -93,9 +107,7 @@ def training_set(
 
     cells, cores = rows * len(layout.features), df.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(math.ceil(cells / _MIN_CELLS_PER_TASK), cores))
-    # MLlib cuts the lineage of long fits with checkpoints, but only once their folder is set.
-    shared_folder(df.sparkSession)
     spread = assemble_features(df, layout, revenue, [*row_key, "fold"]).repartition(tasks, *row_key)
-    with cached(spread.sortWithinPartitions(*row_key).drop(*row_key)) as matrix:
+    with cached(checkpoint(spread.sortWithinPartitions(*row_key).drop(*row_key))) as matrix:
         matrix.count()
         yield TrainingSet(matrix, layout, fold_rows, tasks, baseline)

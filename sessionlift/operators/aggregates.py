@@ -13,7 +13,13 @@ from sessionlift.operators.columns import finalize_predictions
 from sessionlift.operators.joins import lookup_join
 from sessionlift.schema import DAY, REVENUE, VISITOR
 
-_ROLLUP_STATISTICS = {"sum": "coalesce(sum({}), 0)", "max": "max({})", "min": "min({})", "mean": "avg({})"}
+_ROLLUP_STATISTICS = {
+    "sum": "coalesce(sum({0}), 0)",
+    "max": "max({0})",
+    "min": "min({0})",
+    # Unlike avg, this reuses the sum, which makes the shuffled rows a fifth smaller.
+    "mean": "try_divide(sum({0}), count({0}))",
+}
 
 
 def total(column: str, name: str | None = None) -> Column:

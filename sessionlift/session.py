@@ -6,11 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These only affect speed and memory: every job gives the same result on any session.
+# These only affect speed, memory and disk use: every job gives the same result on any session.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep every key's state for good, which does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
