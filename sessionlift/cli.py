@@ -43,6 +43,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
     if parameters.keys() & _BUDGETS:
         command.add_argument("--full", action="store_true", help="use the full budget of rounds and trials")
+    command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
     command.add_argument("--save", metavar="TABLE", help="store the result here instead of showing its first rows")
 
 
@@ -67,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sessionlift").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.pop("conf")))
     result = job(spark, **options)
     if save:
         Table(spark, save).write(result)

@@ -4,7 +4,7 @@ A value's *text* is its JSON string unescaped, a number or Boolean as written, o
 A cell that is not exactly one valid JSON object is *unreadable*.
 
 ``from_json`` alone falls short of this twice. It ignores whatever follows the first value, so a cell is parsed
-as the first item of an array that must end in a marker. And it prints bare numbers anew (1.50 as 1.5), so the
+as an array item that must be followed directly by a null. And it prints bare numbers anew (1.50 as 1.5), so the
 rare values that may have been changed are read again from a copy of the cell with its numbers quoted.
 """
 
@@ -15,11 +15,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sessionlift.functions.text import literal, quoted
+from sessionlift.functions.text import quoted, text_array
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TEXT_MAP = "map<string,string>"
-_MARKER = "end of cell"
 
 _REPRINTED_NUMBER = r'\A(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|0|"-?Infinity")\z'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
@@ -33,11 +32,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _parse(cell: Column, kind: str, use: Callable[[Column], Column]) -> Column:
     """``use`` applied to the cell parsed as the SQL type ``kind``, or null if the cell is unreadable."""
-    marked = F.concat(F.lit("["), cell, F.lit(f',{{"{_MARKER}":""}}]'))
-    return _once(
-        F.from_json(marked, f"array<{kind}>", _STRICT),
-        lambda items: F.when((F.size(items) == 2) & items[0].isNotNull() & (items[1][_MARKER] == ""), use(items[0])),
-    )
+    followed = F.from_json(F.concat(F.lit("["), cell, F.lit(",null]")), f"array<{kind}>", _STRICT)
+
+    def if_whole(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & items[0].isNotNull() & items[1].isNull(), use(items[0]))
+
+    return _once(followed, if_whole)
 
 
 def _as_written(cell: Column, key: Column, text: Column) -> Column:
@@ -48,8 +48,8 @@ def _as_written(cell: Column, key: Column, text: Column) -> Column:
 
 def json_fields(cell: Column, keys: Sequence[str]) -> Column:
     """The texts of some top-level keys as an array, or null if the cell is unreadable."""
-    kind = "struct<" + ", ".join(f"{quoted(key)}: string" for key in [*keys, _MARKER]) + ">"
-    names = F.expr(f"array({', '.join(map(literal, keys))})")
+    kind = "struct<" + ", ".join(f"{quoted(key)}: string" for key in keys) + ">"
+    names = text_array(keys)
 
     def texts(parsed: Column) -> Column:
         return F.zip_with(names, F.array([parsed[key] for key in keys]), lambda key, text: _as_written(cell, key, text))
@@ -111,3 +111,15 @@ def json_leaves(cell: Column) -> Column:
     levels = F.array_repeat(F.lit(0), F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit("{"))) - 1)
     deep = F.aggregate(levels, json_members(cell), open_one_level, lambda found: leaves(found["key"], found["text"]))
     return F.when(_has_inner_brace(cell), deep).otherwise(_parse(cell, _TEXT_MAP, flat))
+
+
+def json_leaf_texts(cell: Column, paths: Sequence[str]) -> Column:
+    """Like :func:`json_fields`, for paths of any depth."""
+
+    def texts(leaves: Column) -> Column:
+        def text(path: Column) -> Column:
+            return F.get(leaves["texts"], (F.array_position(leaves["paths"], path) - 1).cast("int"))
+
+        return F.transform(text_array(paths), text)
+
+    return _once(json_leaves(cell), texts)

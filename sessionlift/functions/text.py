@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -37,6 +38,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of texts."""
+    return F.expr(f"array({', '.join(map(literal, texts))})")
+
+
 def is_plain_digits(text: Column) -> Column:
     """Whether the text is 1 to 15 ASCII digits and nothing else."""
     return text.rlike(_PLAIN_DIGITS)
@@ -61,15 +67,14 @@ def family(text: Column, rules: Sequence[Rule], default: str = "others") -> Colu
     """The family given by the first rule that the text matches."""
     choices = []
     for rule in rules:
-        matches = text.isin(*rule.texts) if rule.whole else _contains_any(text, rule.texts)
+        matches = text.isin(*rule.texts) if rule.whole else contains_any(text, rule.texts)
         choices.append(F.when(matches, text if rule.family is None else rule.family))
     return F.coalesce(*choices, F.lit(default))
 
 
-def _contains_any(text: Column, fragments: Sequence[str]) -> Column:
-    if len(fragments) == 1:
-        return text.contains(fragments[0])
-    return text.rlike("|".join(map(re.escape, fragments)))
+def contains_any(text: Column, fragments: Collection[str]) -> Column:
+    """Whether any of the fragments is a literal part of the text."""
+    return reduce(operator.or_, map(text.contains, fragments)) if fragments else F.lit(False)
 
 
 def cross_name(operands: Sequence[str]) -> str:

@@ -1,4 +1,9 @@
-"""Fitting one boosted model per fold, with early stopping. Every fit is a distributed MLlib job over all rows."""
+"""Fitting one boosted model per fold, with early stopping. Every fit is a distributed MLlib job over all rows.
+
+MLlib can neither wait out a patience nor continue a model, but a longer fit begins with the same trees. So a fit
+that is still improving at its end is repeated with twice the rounds, and the last one is cut at its best round.
+One fold goes ahead to find a length that the others are unlikely to outgrow.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +11,20 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionlift.models.matrix import TrainingSet
 from sessionlift.models.settings import TreeSettings
 
 T = TypeVar("T")
 _TASKS_IN_FLIGHT_PER_CORE = 10
+_LENGTH_MARGIN = 1.25
 
 
 class Stop(NamedTuple):
@@ -28,6 +34,21 @@ class Stop(NamedTuple):
     out_of_patience: bool
 
 
+@dataclass(frozen=True)
+class CrossValidation:
+    """The errors after each round: per fold on its held-out and training rows, and their held-out mean."""
+
+    valid: list[list[float]]
+    train: list[list[float]]
+    mean: list[float]
+    best_round: int
+
+    @property
+    def score(self) -> float:
+        """The mean held-out error at the best round that the folds have in common."""
+        return self.mean[self.best_round - 1]
+
+
 def stop_early(curve: Sequence[float], patience: int) -> Stop:
     """The earliest lowest round before ``patience`` rounds in a row brought nothing lower."""
     best = 0
@@ -43,7 +64,33 @@ def concurrently(spark: SparkSession, work: Callable[[int], T], folds: Iterable[
     """``work`` for every fold, with the Spark jobs of up to ``width`` folds in flight."""
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), fold) for fold in folds]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def fit_each_fold(data: TrainingSet, settings: TreeSettings) -> list[GBTRegressionModel]:
+    """For each fold, a model of the other folds' rows, cut at its best round on the rows held out."""
+    return _for_each_fold(data, partial(_fit_to_best_round, data, settings, _likely_length(data, settings)))
+
+
+def cv_score(data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False) -> CrossValidation:
+    """Boost all folds equally far, until their mean held-out error stops improving."""
+
+    def curves(rounds: int, fold: int) -> tuple[list[float], list[float]]:
+        model = _fit(data, settings, rounds, fold)
+        valid = _errors(model, data.held_out(fold)) if data.fold_rows[fold] else []
+        return valid, _errors(model, data.without(fold)) if with_train_errors else []
+
+    for rounds in _lengths(_likely_length(data, settings), settings.max_rounds):
+        valid, train = zip(*_for_each_fold(data, partial(curves, rounds)))
+        mean = [fmean(errors) for errors in zip(*filter(None, valid))]
+        stop = stop_early(mean, settings.patience)
+        if stop.out_of_patience:
+            break
+    end = stop.best_round + settings.patience
+    return CrossValidation([fold[:end] for fold in valid], [fold[:end] for fold in train], mean[:end], stop.best_round)
 
 
 def _for_each_fold(data: TrainingSet, work: Callable[[int], T]) -> list[T]:
@@ -53,89 +100,45 @@ def _for_each_fold(data: TrainingSet, work: Callable[[int], T]) -> list[T]:
     return concurrently(spark, work, data.fold_rows, width)
 
 
-def _round_budgets(settings: TreeSettings) -> Iterator[int]:
-    """Ever longer fits, up to the round limit.
+def _lengths(first: int, limit: int) -> Iterator[int]:
+    while first < limit:
+        yield first
+        first *= 2
+    yield limit
 
-    MLlib can neither wait out a patience nor continue a model. Doubling the length until the patience runs out
-    costs at most twice the last fit, and a longer fit begins with the same trees.
-    """
-    rounds = 2 * settings.patience
-    while rounds < settings.max_rounds:
-        yield rounds
-        rounds *= 2
-    yield settings.max_rounds
 
+def _likely_length(data: TrainingSet, settings: TreeSettings) -> int:
+    shortest = 2 * settings.patience
+    if settings.max_rounds <= shortest:
+        return settings.max_rounds
+    scout = _fit_to_best_round(data, settings, shortest, max(data.fold_rows, key=data.fold_rows.get))
+    return math.ceil(_LENGTH_MARGIN * scout.getNumTrees) + settings.patience
 
-def _fit(data: TrainingSet, settings: TreeSettings, fold: int, rounds: int) -> GBTRegressionModel:
-    learner = settings.estimator(data.rows - data.fold_rows[fold], seed=2 ** ((fold - 1) % 62))
-    return learner.setMaxIter(rounds).fit(_training_rows(data, fold))
+
+def _fit_to_best_round(data: TrainingSet, settings: TreeSettings, first_length: int, fold: int) -> GBTRegressionModel:
+    for rounds in _lengths(first_length, settings.max_rounds):
+        model = _fit(data, settings, rounds, fold)
+        if not data.fold_rows[fold]:
+            return model
+        stop = stop_early(_errors(model, data.held_out(fold)), settings.patience)
+        if stop.out_of_patience:
+            break
+    return _first_trees(data.matrix.sparkSession, model, stop.best_round)
 
 
-def _training_rows(data: TrainingSet, fold: int) -> DataFrame:
-    return data.matrix.where(F.col("fold") != fold)
+def _fit(data: TrainingSet, settings: TreeSettings, rounds: int, fold: int) -> GBTRegressionModel:
+    learner = settings.estimator(data.rows - data.fold_rows[fold], seed=2 ** ((fold - 1) % 62))
+    return learner.setMaxIter(rounds).fit(data.without(fold))
 
 
 def _errors(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
     return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
 
 
-def _validation_errors(data: TrainingSet, model: GBTRegressionModel, fold: int) -> list[float]:
-    return _errors(model, data.matrix.where(F.col("fold") == fold)) if data.fold_rows[fold] else []
-
-
-def first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
     """The model as it was after ``rounds`` rounds. Only MLlib's JVM side can cut a model short without a refit."""
     if rounds >= model.getNumTrees:
         return model
     whole, build = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
     trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
     return GBTRegressionModel(build(whole.uid(), trees, weights, whole.numFeatures()))
-
-
-def fit_each_fold(data: TrainingSet, settings: TreeSettings) -> list[GBTRegressionModel]:
-    """For each fold, a model of the other folds' rows, cut at its best round on the rows held out."""
-
-    def fit(fold: int) -> GBTRegressionModel:
-        for rounds in _round_budgets(settings):
-            model = _fit(data, settings, fold, rounds)
-            if not data.fold_rows[fold]:
-                return model
-            stop = stop_early(_validation_errors(data, model, fold), settings.patience)
-            if stop.out_of_patience:
-                break
-        return first_trees(data.matrix.sparkSession, model, stop.best_round)
-
-    return _for_each_fold(data, fit)
-
-
-@dataclass(frozen=True)
-class CrossValidation:
-    """The errors after each round: per fold on its held-out and training rows, and their held-out mean."""
-
-    valid: list[list[float]]
-    train: list[list[float]]
-    mean: list[float]
-    best_round: int
-
-    @property
-    def score(self) -> float:
-        """The mean held-out error at the best round that the folds have in common."""
-        return self.mean[self.best_round - 1]
-
-
-def cv_score(data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False) -> CrossValidation:
-    """Boost all folds equally far, until their mean held-out error stops improving."""
-
-    def curves(fold: int) -> tuple[list[float], list[float]]:
-        model = _fit(data, settings, fold, rounds)
-        train = _errors(model, _training_rows(data, fold)) if with_train_errors else []
-        return _validation_errors(data, model, fold), train
-
-    for rounds in _round_budgets(settings):
-        valid, train = zip(*_for_each_fold(data, curves))
-        mean = [fmean(errors) for errors in zip(*filter(None, valid))]
-        stop = stop_early(mean, settings.patience)
-        if stop.out_of_patience:
-            break
-    end = stop.best_round + settings.patience
-    return CrossValidation([fold[:end] for fold in valid], [fold[:end] for fold in train], mean[:end], stop.best_round)

@@ -87,6 +87,14 @@ class TrainingSet:
         """The number of rows in all folds together."""
         return sum(self.fold_rows.values())
 
+    def held_out(self, fold: int) -> DataFrame:
+        """The rows that validate a fold's model."""
+        return self.matrix.where(F.col("fold") == fold)
+
+    def without(self, fold: int) -> DataFrame:
+        """The rows that a fold's model learns from."""
+        return self.matrix.where(F.col("fold") != fold)
+
 
 @contextmanager
 def training_set(

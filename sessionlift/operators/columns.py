@@ -36,8 +36,9 @@ def select_by_role(df: DataFrame, role: str, numeric_prefix: str | None = None)
 
 def nullify_placeholders(df: DataFrame, columns: Sequence[str], values: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """Turn texts that equal one of ``values`` exactly into nulls."""
-    placeholders = [F.lit(value) for value in values]
-    return df.withColumns({name: F.when(~df[name].isin(placeholders), df[name]) for name in columns})
+    # A test per column would generate a method too large for the JVM to compile; one lambda serves them all.
+    cleaned = df.withColumn("_texts", F.transform(F.array(*columns), lambda text: F.when(~text.isin(*values), text)))
+    return cleaned.withColumns({name: F.expr(f"get(_texts, {n})") for n, name in enumerate(columns)}).drop("_texts")
 
 
 def fill_missing(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:

@@ -3,56 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlift.functions.text import literal, quoted
-from sessionlift.operators.joins import attach_by_row, broadcast_limit, row_bytes, salted_join
+from sessionlift.functions.text import literal, quoted, text_array
+from sessionlift.operators.joins import attach_by_row, broadcast_limit, null_safe_join, row_bytes
+from sessionlift.operators.skew import hot_keys
+from sessionlift.storage.scratch import materialize
+
+ENTRY_KEY = ("feature", "category")
 
 
 def category_values(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(feature, category)`` row, with the ``keep`` columns, per input row and feature."""
     texts = ", ".join(f"{literal(feature)}, string({quoted(feature)})" for feature in features)
     packed = df.select(*keep, F.expr(f"named_struct({texts}) AS _texts"))
-    return packed.unpivot(list(keep), [f"_texts.{quoted(feature)}" for feature in features], "feature", "category")
+    return packed.unpivot(list(keep), [f"_texts.{quoted(feature)}" for feature in features], *ENTRY_KEY)
 
 
 class Dictionary:
     """A stored table with one ``value`` per ``feature`` and ``category``, in which null is a category too.
 
     Each feature's entries are measured once. The smallest features share one broadcast, up to the broadcast
-    limit, so looking them up shuffles nothing. The long-tailed rest share one salted shuffle join.
+    limit, so looking them up shuffles nothing. Of a larger feature only the hot categories join the broadcast.
+    The remaining long tails, which are free of skew, share one shuffle join.
     """
 
     def __init__(self, table: DataFrame, value: str) -> None:
-        self._entries = table.select("feature", "category", F.col(value).alias("_value"))
+        self._entries = table.select(*ENTRY_KEY, F.col(value).alias("_value"))
         self._bytes = dict(self._entries.groupBy("feature").agg(F.sum(row_bytes(self._entries))).collect())
 
     def apply(self, df: DataFrame, features: Sequence[str], prefix: str, row_key: Sequence[str]) -> DataFrame:
         """Add ``<prefix><feature>`` for each feature, null where the dictionary lacks the row's category."""
-        small, room = [], broadcast_limit(df.sparkSession)
-        for feature in sorted(features, key=lambda name: self._bytes.get(name, 0)):
-            room -= self._bytes.get(feature, 0)
-            if room >= 0:
-                small.append(feature)
-        large = [feature for feature in features if feature not in small]
-        result = attach_by_row(df, self._shuffled(df, large, prefix, row_key), row_key) if large else df
-        result = self._broadcast(result, small, prefix) if small else result
-        return result.selectExpr(*map(quoted, [*df.columns, *(prefix + feature for feature in features)]))
-
-    def _broadcast(self, df: DataFrame, features: Sequence[str], prefix: str) -> DataFrame:
-        # With feature and category in a single key, every join has the same build side and reuses one broadcast.
-        key = F.concat_ws("=", F.array_position(F.lit(list(features)), F.col("feature")), "category")
-        entries = self._entries.where(F.col("feature").isin(*features)).select(key.alias("_key"), "_value")
-        entries = F.broadcast(entries)
-        for n, feature in enumerate(features, 1):
-            matches = F.expr(f"_key_{n} = concat_ws('=', '{n}', {quoted(feature)})")
-            df = df.join(entries.toDF(f"_key_{n}", prefix + feature), matches, "left")
-        return df
-
-    def _shuffled(self, df: DataFrame, features: Sequence[str], prefix: str, row_key: Sequence[str]) -> DataFrame:
-        entries = self._entries.where(F.col("feature").isin(*features))
-        matched = salted_join(category_values(df, features, row_key), entries, ["feature", "category"])
-        wide = matched.groupBy(*row_key).pivot("feature", list(features)).agg(F.max("_value"))
-        return wide.withColumnsRenamed({feature: prefix + feature for feature in features})
+        large = self._beyond(broadcast_limit(df.sparkSession), features)
+        small_entries = self._entries_of([feature for feature in features if feature not in large])
+        values = {feature: f"_value_{n}" for n, feature in enumerate(features, 1)}
+        if large:
+            wanted, entries = category_values(df, large, row_key), self._entries_of(large)
+            hot = F.broadcast(materialize(hot_keys(wanted, ENTRY_KEY)))
+            hot_entries = null_safe_join(entries, hot, ENTRY_KEY, "left_semi")
+            found = _broadcast_lookup(df, features, small_entries.union(hot_entries))
+            tails = null_safe_join(null_safe_join(wanted, hot, ENTRY_KEY, "left_anti"), entries, ENTRY_KEY, "inner")
+            by_row = tails.groupBy(*row_key).pivot("feature", large).agg(F.max("_value"))
+            found = attach_by_row(found, by_row.select(*row_key, F.struct(*large).alias("_tail")), row_key, "left")
+            values |= {feature: f"coalesce({values[feature]}, _tail.{quoted(feature)})" for feature in large}
+        else:
+            found = _broadcast_lookup(df, features, small_entries)
+        added = (f"{value} AS {quoted(prefix + feature)}" for feature, value in values.items())
+        return found.selectExpr(*map(quoted, df.columns), *added)
+
+    def _beyond(self, limit: int, features: Sequence[str]) -> list[str]:
+        """The features that are left over when the smallest ones have filled ``limit`` bytes."""
+        smallest_first = sorted(features, key=lambda feature: self._bytes.get(feature, 0))
+        running = accumulate(self._bytes.get(feature, 0) for feature in smallest_first)
+        return [feature for feature, size in zip(smallest_first, running) if size > limit]
+
+    def _entries_of(self, features: list[str]) -> DataFrame:
+        return self._entries.where(F.col("feature").isin(features))
+
+
+def _broadcast_lookup(df: DataFrame, features: Sequence[str], entries: DataFrame) -> DataFrame:
+    """Add ``_value_<n>`` for the n-th feature.
+
+    With the feature and the category in a single key, every join has the same build side, which Spark sends once.
+    """
+    key = F.concat_ws("=", F.array_position(text_array(features), F.col("feature")), "category")
+    keyed = F.broadcast(entries.select(key, "_value"))
+    for n, feature in enumerate(features, 1):
+        matches = F.expr(f"_key_{n} = concat_ws('=', '{n}', {quoted(feature)})")
+        df = df.join(keyed.toDF(f"_key_{n}", f"_value_{n}"), matches, "left")
+    return df

@@ -16,7 +16,7 @@ from sessionlift.operators.nested import claim_name
 from sessionlift.operators.windows import with_position
 from sessionlift.presets import CALENDAR_PAIRS
 from sessionlift.schema import ROW_KEY
-from sessionlift.storage.scratch import materialize
+from sessionlift.storage.scratch import materialize, small_table
 
 UNSEEN_CODE = -1
 MAX_INDICATOR_COLUMNS = 2_000
@@ -108,7 +108,7 @@ def one_hot_layout(df: DataFrame, features: Sequence[str], null_category: bool =
     """The ``position`` and ``name`` of one indicator per category: by feature name, then category, then null."""
     values = category_values(df, features).where(F.col("category").isNotNull())
     if null_category:
-        nulls = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(features))), F.lit(None))
+        nulls = small_table(df.sparkSession, ((name, None) for name in features), "feature string, category string")
         values = values.union(nulls)
     indicators = materialize(values.distinct().withColumn("_is_null", F.col("category").isNull()))
     name = F.concat_ws("_", "feature", F.coalesce("category", F.lit(MISSING_TEXT)))

@@ -12,20 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.operators.joins import lookup_join
-from sessionlift.operators.windows import SplitWindow
+from sessionlift.operators.windows import with_position
 from sessionlift.storage.scratch import materialize
 
 FOLD_SEED = 47
 
 
+def _dealt(number: Column, k: int) -> Column:
+    if k < 2:
+        raise ValueError(f"Validation needs at least two folds, not {k}")
+    return (F.pmod(number, F.lit(k)) + 1).cast("int")
+
+
 def stratified_kfold(
     df: DataFrame, strata: Sequence[str], row_key: Sequence[str], k: int = 5, seed: int = FOLD_SEED
 ) -> DataFrame:
     """Add a random ``fold`` that is balanced within every combination of ``strata``."""
-    if k < 2:
-        raise ValueError(f"Validation needs at least two folds, not {k}")
-    deck = SplitWindow(df.withColumn("_draw", F.xxhash64(F.lit(seed), *row_key)), strata, ["_draw", *row_key])
-    return deck.with_columns(fold=(deck.position() % k + 1).cast("int")).drop("_draw")
+    drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), *row_key))
+    deck = with_position(drawn, ["_draw", *row_key], "_position", keys=strata)
+    return deck.withColumn("fold", _dealt(F.col("_position"), k)).drop("_draw", "_position")
 
 
 def shuffled_kfold(df: DataFrame, row_key: Sequence[str], k: int = 5, seed: int = FOLD_SEED) -> DataFrame:
@@ -34,13 +39,21 @@ def shuffled_kfold(df: DataFrame, row_key: Sequence[str], k: int = 5, seed: int
 
 
 def group_kfold(
-    df: DataFrame, keys: Sequence[str], k: int = 10, seed: int = FOLD_SEED, only: Column | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    k: int = 10,
+    seed: int = FOLD_SEED,
+    only: Column | None = None,
+    exact: bool = True,
 ) -> DataFrame:
     """Add a ``fold`` that keeps each group's rows together, with equally many groups in each.
 
-    Rows outside the condition ``only``, such as test rows, neither count nor get a fold.
+    Rows outside the condition ``only``, such as test rows, neither count nor get a fold. Without ``exact``, the
+    fold is just a hash of the key: only roughly balanced, but free of any shuffle and stable as groups are added.
     """
     included = F.lit(True) if only is None else only
+    if not exact:
+        return df.withColumn("fold", F.when(included, _dealt(F.xxhash64(F.lit(seed), *keys), k)))
     groups = materialize(df.where(included).select(*keys).distinct())
     assigned = lookup_join(df, shuffled_kfold(groups, keys, k, seed), keys)
     return assigned.withColumn("fold", F.when(included, F.col("fold")))

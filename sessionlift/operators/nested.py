@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlift.functions.json_cells import json_fields, json_leaves, json_nested_keys
+from sessionlift.functions.json_cells import json_fields, json_leaf_texts, json_leaves, json_nested_keys
 from sessionlift.functions.text import flag, literal, quoted, whole_number
 from sessionlift.schema import CORE_FIELDS, DECLARED_FIELDS, FLAGS, TOTALS, Field
 
@@ -36,7 +36,7 @@ def extract_json_keys(df: DataFrame, fields: Mapping[str, Field] = DECLARED_FIEL
     fields is used later.
     """
     keys = _keys_by_cell(fields)
-    texts = (f"{quoted(cell)}[{keys[cell].index(key)}] AS {quoted(name)}" for name, (cell, key) in fields.items())
+    texts = (f"get({quoted(cell)}, {keys[cell].index(key)}) AS {quoted(name)}" for name, (cell, key) in fields.items())
     return parse_cells(df, fields).selectExpr("*", *texts).drop(*keys)
 
 
@@ -75,14 +75,10 @@ def flatten_json(df: DataFrame, cells: Sequence[str], paths: DataFrame | None =
     found = paths.orderBy("cell", "path").limit(MAX_FLAT_COLUMNS + 1).collect()
     if len(found) > MAX_FLAT_COLUMNS:
         raise ValueError(f"The cells have over {MAX_FLAT_COLUMNS} paths, too many for columns; keep them as leaves")
-    leaves = df.withColumns({cell: json_leaves(F.col(cell)) for cell in cells})
     taken = {name.lower() for name in df.columns}
-    columns = {claim_name(f"{cell}_{path}", taken): _leaf_text(F.col(cell), path) for cell, path in found}
-    return leaves.withColumns(columns).drop(*cells)
-
-
-def _leaf_text(leaves: Column, path: str) -> Column:
-    return F.get(leaves["texts"], (F.array_position(leaves["paths"], path) - 1).cast("int"))
+    fields = {claim_name(f"{cell}_{path}", taken): Field(cell, path) for cell, path in found}
+    texts = {cell: json_leaf_texts(F.col(cell), wanted) for cell, wanted in _keys_by_cell(fields).items()}
+    return extract_json_keys(df.withColumns(texts), fields).drop(*cells)
 
 
 def claim_name(wanted: str, taken: set[str]) -> str:

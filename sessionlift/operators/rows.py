@@ -13,7 +13,8 @@ from pyspark.sql.types import IntegralType
 
 from sessionlift.operators.windows import with_position
 from sessionlift.schema import SPLIT
-from sessionlift.storage.scratch import materialize
+
+_PLAIN_HEAD_RATIO = 100
 
 
 def append_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -32,13 +33,23 @@ def split_train_test(df: DataFrame, flag: str = SPLIT) -> tuple[DataFrame, DataF
 
 
 def head_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in ``order``. Each task keeps its own first ``n``, so the table is not sorted."""
+    """Exactly the first ``n`` rows in ``order``.
+
+    A plain ``limit`` sends every task's first ``n`` to a single task. The n-th row of a sample cannot come before
+    the n-th of the table, so on a large table it first serves as a filter that leaves few candidates.
+    """
+    rows, leading = df.count(), F.col(order[0])
+    if rows > _PLAIN_HEAD_RATIO * n:
+        sampled = df.sample(math.sqrt(n / rows), seed=0).orderBy(leading).limit(n)
+        found, bound = sampled.agg(F.count("*"), F.max(leading)).first()
+        if found == n:
+            df = df.where(leading.isNull() | (leading <= bound))
     return df.orderBy(*order).limit(n)
 
 
 def sort_sessions(df: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """Add ``sorted_position``, by ``keys`` and then input order, and ``input_position``, the way back."""
-    in_input_order = materialize(with_position(df, row_key, "input_position"))
+    in_input_order = with_position(df, row_key, "input_position")
     numbered = with_position(in_input_order, [*keys, *row_key], "sorted_position")
     return numbered.select(*df.columns, "sorted_position", "input_position")
 

@@ -9,7 +9,9 @@ The input is read several times, a few columns each; store it first if it is cos
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,16 +71,13 @@ class SplitWindow:
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The table with ``columns`` added."""
-        rows = self._blocks.assign(self._df, "_block")
         # Each block has at most two groups that continue outside it, which bounds everything broadcast here.
-        cut_groups = self._df
-        if self._keys:
-            cut_keys = F.broadcast(self._blocks.cut_points().select(*self._keys))
-            cut_groups = null_safe_join(cut_groups, cut_keys, self._keys, "left_semi")
-        summaries = self._blocks.assign(cut_groups, "_block").groupBy("_block", *self._keys).agg(*self._summaries)
-        carries = summaries.select("_block", *self._keys, *self._carries)
-        completed = null_safe_join(rows, F.broadcast(carries), ["_block", *self._keys]).withColumns(columns)
-        return completed.select(*dict.fromkeys([*self._df.columns, *columns]))
+        cut_keys = F.broadcast(self._blocks.cut_points().select(*self._keys))
+        cut_groups = self._blocks.assign(null_safe_join(self._df, cut_keys, self._keys, "left_semi"), "_block")
+        summaries = cut_groups.groupBy("_block", *self._keys).agg(*self._summaries)
+        carries = F.broadcast(summaries.select("_block", *self._keys, *self._carries))
+        rows = null_safe_join(self._blocks.assign(self._df, "_block"), carries, ["_block", *self._keys])
+        return rows.withColumns(columns).drop(*set(carries.columns) - set(self._keys))
 
     def _summary(self, aggregate: Column) -> Column:
         name = f"_summary_{len(self._summaries)}"
@@ -97,8 +96,15 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def with_position(df: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 0, without gaps, in ``order``: over the whole table or within each group of ``keys``."""
-    window = SplitWindow(df, keys, order)
-    return window.with_columns(**{name: window.position()})
+    if keys:
+        groups = SplitWindow(df, keys, order)
+        return groups.with_columns(**{name: groups.position()})
+    rows = RangeBlocks(df, order).assign(df, "_block")
+    sizes = dict(rows.groupBy("_block").count().collect())
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_block")]
+    within = F.row_number().over(Window.partitionBy("_block").orderBy(*order)) - 1
+    return rows.withColumn(name, start + within).drop("_block")
 
 
 def gap_columns(visits: SplitWindow, time: str, fill: int | None = None) -> dict[str, Column]:

@@ -8,8 +8,10 @@ and a job may read a table while it writes the next version. Nothing is ever ove
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionlift.functions.text import quoted
-from sessionlift.storage.files import create_json, list_names, read_json
+from sessionlift.storage.files import create_json, exists, list_names, read_json
 
 Notes = Mapping[str, Any]
 
@@ -31,12 +33,17 @@ class VersionedFolder:
 
     def version(self) -> int:
         """The number of the newest commit, or 0 if nothing has been finished yet."""
-        names = list_names(self.spark, f"{self.path}/_commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._commit_file(number))
+
+        # Commits are numbered without gaps, so a long-running stream's history need not be listed.
+        limit = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.version() > 0
+        return exists(self.spark, self._commit_file(1))
 
     def notes(self) -> dict[str, Any]:
         """What the newest commit recorded."""

@@ -46,3 +46,11 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def fixed_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep small inputs from being merged into one task, and show plans as they will run."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")

@@ -124,6 +124,13 @@ def test_overfitting_models_stop_long_before_the_limit_and_keep_their_best_round
     assert [errors[fold] for fold in models.folds] == pytest.approx([min(curve) for curve in result.valid])
 
 
+def test_a_longer_fit_begins_with_the_same_trees(rows):
+    sampled = replace(SETTINGS, row_share=0.5, column_share=0.5)
+    with training_set(rows, LAYOUT, "revenue", ["id"], 3) as data:
+        short, long = (boosting.cv_score(data, sampled.limited(rounds)).mean for rounds in (2, 4))
+    assert short == long[:2]
+
+
 def test_improving_models_are_boosted_up_to_the_limit(rows):
     models = fit(rows, TreeSettings(rate=0.1, max_rounds=5, patience=1, tree_depth=1))
     assert [model.getNumTrees for model in models.models] == [5, 5, 5]

@@ -54,6 +54,12 @@ def test_more_rows_of_known_groups_change_no_fold(spark, no_broadcast):
     assert keyed(group_kfold(few, ["id"], 3), "id", "fold") == keyed(group_kfold(many, ["id"], 3), "id", "fold")
 
 
+def test_hashed_folds_do_not_move_when_groups_are_added(spark):
+    few, many = (keyed(group_kfold(spark.range(n), ["id"], exact=False), "id", "fold") for n in (50, 500))
+    assert few.items() <= many.items()
+    assert set(many.values()) == set(range(1, 11))
+
+
 def test_one_fold_is_refused(spark):
     with pytest.raises(ValueError, match="two folds"):
         shuffled_kfold(spark.range(5), ["id"], k=1)

@@ -27,13 +27,6 @@ def skewed(spark):
     )
 
 
-@pytest.fixture
-def fixed_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.enabled")
-
-
 def largest_task_share(df):
     tasks = [row[0] for row in df.select(F.spark_partition_id(), "*").collect()]
     return max(map(tasks.count, set(tasks))) / len(tasks)

@@ -50,6 +50,13 @@ def test_rewriting_deletes_nothing_and_names_what_is_obsolete(spark, tmp_path):
     assert table.obsolete_folders() == replaced
 
 
+def test_the_newest_of_many_commits_is_found(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(1, 20):
+        table.commit(table.begin(), {"number": number})
+        assert table.version() == table.notes()["number"] == number
+
+
 def test_of_two_concurrent_writers_only_one_commits(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     first, second = table.begin(), table.begin()
