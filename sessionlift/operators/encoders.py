@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sessionlift.functions.text import MISSING_TEXT, cross_name
 from sessionlift.operators.columns import fill_missing
 from sessionlift.operators.derive import category_crosses
-from sessionlift.operators.dictionary import Dictionary, category_values
+from sessionlift.operators.dictionary import ENTRY_KEY, Dictionary, category_values
 from sessionlift.operators.joins import null_safe_join
 from sessionlift.operators.nested import claim_name
 from sessionlift.operators.windows import with_position
@@ -24,7 +24,7 @@ MAX_INDICATOR_COLUMNS = 2_000
 
 def target_dictionary(df: DataFrame, features: Sequence[str], target: str = "converted") -> DataFrame:
     """Each category's ``sessions``, ``conversions`` and unsmoothed ``rate``. Null is a category too."""
-    values = category_values(df, features, [target]).groupBy("feature", "category")
+    values = category_values(df, features, [target]).groupBy(*ENTRY_KEY)
     counts = values.agg(F.count("*").alias("sessions"), F.sum(target).alias("conversions"))
     return counts.withColumn("rate", F.col("conversions") / F.col("sessions"))
 
@@ -41,17 +41,11 @@ def target_encode(
 
 
 def first_seen_dictionary(df: DataFrame, features: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each non-null category's ``code``, from 0 by first appearance in ``order``, and its ``first_row_id``.
-
-    ``order`` ends in the row id. The rows are numbered first: the smallest number per category is a hash aggregate,
-    whereas the smallest sort key would make Spark sort every row once per feature.
-    """
-    numbered = with_position(df, order, "_position")
-    values = category_values(numbered, features, ["_position", order[-1]]).groupBy("feature", "category")
-    firsts = values.agg(F.min("_position").alias("_first"), F.min_by(order[-1], "_position").alias("first_row_id"))
-    present = materialize(firsts).where(F.col("category").isNotNull())
-    codes = with_position(present, ["_first"], "code", keys=["feature"])
-    return codes.select("feature", "category", "code", "first_row_id")
+    """Each non-null category's ``code``, from 0 by first appearance in ``order``, which ends in the row id."""
+    values = category_values(df, features, order).groupBy(*ENTRY_KEY)
+    firsts = materialize(values.agg(F.min(F.struct(*order)).alias("_first"))).where(F.col("category").isNotNull())
+    codes = with_position(firsts, ["_first"], "code", keys=["feature"])
+    return codes.select(*ENTRY_KEY, "code", F.col("_first")[order[-1]].alias("first_row_id"))
 
 
 def apply_codes(
@@ -77,11 +71,10 @@ def calendar_crosses(
     The calendar bounds both the windows and the broadcast: its parts combine in fewer than 130,000 ways.
     """
     parts = list(dict.fromkeys(part for pair in pairs for part in pair))
-    hours = df.groupBy(*parts).agg(F.min(F.struct(*order)).alias("_first"))
-    hours = materialize(category_crosses(hours, pairs))
+    hours = category_crosses(df.groupBy(*parts).agg(F.min(F.struct(*order)).alias("_first")), pairs)
     names = [cross_name(pair) for pair in pairs]
     values = category_values(hours, names, [*parts, "_first"])
-    firsts = values.withColumn("_first", F.min("_first").over(Window.partitionBy("feature", "category")))
+    firsts = values.withColumn("_first", F.min("_first").over(Window.partitionBy(*ENTRY_KEY)))
     codes = firsts.withColumn("_code", F.dense_rank().over(Window.partitionBy("feature").orderBy("_first")) - 1)
     return null_safe_join(df, F.broadcast(codes.groupBy(*parts).pivot("feature", names).max("_code")), parts)
 

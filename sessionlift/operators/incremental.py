@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.operators.aggregates import share_of_day, visitor_rollup
-from sessionlift.operators.joins import filter_by_keys
+from sessionlift.operators.joins import filter_by_keys, fits_broadcast
 from sessionlift.operators.rows import latest_rows
 from sessionlift.schema import DAY, ROW_ID, SESSION_KEY, VISITOR
 from sessionlift.storage.scratch import materialize
@@ -33,8 +33,13 @@ def newer_versions(stored: DataFrame, feed: DataFrame, carry: Sequence[str] = ()
 
     ``previous`` is null for a new session. Both sides of the join hold a session once, so it cannot be skewed.
     """
+    latest = materialize(latest_rows(feed, SESSION_KEY, DELIVERY_ORDER))
+    delivered = latest.select(*SESSION_KEY)
+    if fits_broadcast(delivered):
+        # The usual small feed then costs a scan of the stored keys, but no shuffle of them.
+        stored = stored.join(F.broadcast(delivered), list(SESSION_KEY), "left_semi")
     previous = stored.select(*SESSION_KEY, F.struct(*DELIVERY_ORDER, *carry).alias("previous"))
-    paired = latest_rows(feed, SESSION_KEY, DELIVERY_ORDER).join(previous, list(SESSION_KEY), "left")
+    paired = latest.join(previous, list(SESSION_KEY), "left")
     return paired.where(F.struct(*DELIVERY_ORDER) > F.struct(*(f"previous.{name}" for name in DELIVERY_ORDER)))
 
 

@@ -29,6 +29,11 @@ def row_bytes(df: DataFrame) -> Column:
     return size
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table, measured in one pass, is within :func:`broadcast_limit`."""
+    return (stored.agg(F.sum(row_bytes(stored))).first()[0] or 0) <= broadcast_limit(stored.sparkSession)
+
+
 def null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null matches null, keeping the key columns of ``df``."""
     aliases = {key: f"_other_{key}" for key in keys}
@@ -53,7 +58,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     through :func:`salted_join` otherwise. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     lookup = materialize(lookup)
-    if (lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0) <= broadcast_limit(df.sparkSession):
+    if fits_broadcast(lookup):
         return null_safe_join(df, F.broadcast(lookup), keys, how)
     return salted_join(df, lookup, keys, how)
 

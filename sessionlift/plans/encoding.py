@@ -25,7 +25,7 @@ def target_encoding_dictionary(spark: SparkSession, data_dir: str, output: str |
 def first_seen_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store codes for the train split's categories, by first appearance in visitor and time order."""
     order = [*SESSION_KEY, ROW_ID]
-    train = materialize(read_sessions(spark, data_dir, [*order, *TEXT_CATEGORIES], TRAIN))
+    train = read_sessions(spark, data_dir, [*order, *TEXT_CATEGORIES], TRAIN)
     codes = Table(spark, f"{output_folder(spark, output, 'encoding')}/category_codes")
     return codes.write(encoders.first_seen_dictionary(train, TEXT_CATEGORIES, order))
 
