@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressor
 
+Overrides = Mapping[str, Mapping[str, float]]
+
 _MLLIB_MAX_DEPTH = 30
 
 
@@ -74,9 +77,12 @@ class TwoLevelPreset:
     visitor: TreeSettings
     folds: int = 10
 
-    def limited(self, max_rounds: int | None) -> TwoLevelPreset:
-        """The preset with a lower round limit at both levels."""
-        return replace(self, session=self.session.limited(max_rounds), visitor=self.visitor.limited(max_rounds))
+    def adjusted(self, max_rounds: int | None, overrides: Overrides | None = None) -> TwoLevelPreset:
+        """The preset with a lower round limit at both levels, and with some settings, such as tuned ones, replaced."""
+        levels = {"session": self.session.limited(max_rounds), "visitor": self.visitor.limited(max_rounds)}
+        for level, settings in (overrides or {}).items():
+            levels[level] = replace(levels[level], **settings)
+        return replace(self, **levels)
 
 
 # The tuned settings of the three shipped models.

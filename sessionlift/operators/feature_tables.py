@@ -1,4 +1,4 @@
-"""The model-ready tables, each built from the raw sessions of both splits stacked under ``is_test``."""
+"""The session and visitor tables of the stacked models, built from the raw sessions of both splits."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.functions.calendar import CALENDAR_PARTS
 from sessionlift.functions.numeric import finite
-from sessionlift.functions.text import cross_name, quoted, whole_number
+from sessionlift.functions.text import cross_name
 from sessionlift.operators.aggregates import daily_totals, key_frequency, share_of_day, visitor_rollup
 from sessionlift.operators.columns import (
     conversion_label,
@@ -18,38 +18,14 @@ from sessionlift.operators.columns import (
     id_time_mismatch,
     nullify_placeholders,
     project_sessions,
-    sanitize_utf8,
-    select_by_role,
 )
-from sessionlift.operators.derive import (
-    bucket_ad_content,
-    bucket_browser,
-    bucket_source,
-    calendar_parts,
-    category_crosses,
-    epoch_to_timestamp,
-)
-from sessionlift.operators.encoders import apply_codes, first_seen_dictionary, label_encode, target_encode
+from sessionlift.operators.derive import calendar_parts, category_crosses, epoch_to_timestamp
+from sessionlift.operators.encoders import target_encode
 from sessionlift.operators.joins import attach_by_row
-from sessionlift.operators.nested import extract_json_keys, flatten_sessions, mark_nested, nested_fields
-from sessionlift.operators.profile import flagged, infer_numeric_columns, zero_variance_columns
-from sessionlift.operators.rows import append_tables, filter_outliers, split_train_test
-from sessionlift.operators.windows import SplitWindow, gap_columns, session_gaps
+from sessionlift.operators.nested import flatten_sessions
+from sessionlift.operators.windows import SplitWindow, gap_columns
 from sessionlift.presets import CALENDAR_PAIRS, CROSSES, NO_NEIGHBOUR_GAP
-from sessionlift.schema import (
-    DAY,
-    DECLARED_FIELDS,
-    FLAGS,
-    MEASURES,
-    REVENUE,
-    ROW_ID,
-    ROW_KEY,
-    SPLIT,
-    START,
-    TEXT_CATEGORIES,
-    TOTALS,
-    VISITOR,
-)
+from sessionlift.schema import DAY, FLAGS, REVENUE, ROW_KEY, SPLIT, START, TEXT_CATEGORIES, TOTALS, VISITOR
 from sessionlift.storage.scratch import materialize
 
 CATEGORIES_AND_CROSSES = (*TEXT_CATEGORIES, *map(cross_name, CROSSES))
@@ -79,9 +55,6 @@ SESSION_VALUES = (
 )
 SESSION_FEATURES = tuple(name for name in SESSION_VALUES if name != REVENUE)
 
-_CLOCK_PARTS = ("hour", "day", "weekday")
-_TIME_CONTEXT = (*_CLOCK_PARTS, "prev_gap", "next_gap", "daily_pageviews", "share_pageviews")
-
 
 def clean_flat_sessions(flat: DataFrame) -> DataFrame:
     """Turn placeholders into nulls, add the purchase label, and only then fill missing numbers with 0."""
@@ -106,12 +79,15 @@ def habit_columns(visits: SplitWindow) -> dict[str, Column]:
 def build_session_features(raw: DataFrame) -> DataFrame:
     """The main table: purchase rates of 71 categories, the totals, and the context of visitor and day.
 
-    Rates are learned on the train rows; every other statistic spans both splits. Rows are shuffled once, for the
-    visitor context, while they are still narrow. The crosses exist only on their way into the rate lookup.
+    Rates are learned on the train rows; every other statistic spans both splits. The context is added while rows
+    are still narrow, and the crosses exist only on their way into the rate lookup. As long as the lookups can be
+    broadcast, the rows are shuffled once.
     """
     sessions = materialize(clean_flat_sessions(project_sessions(flatten_sessions(raw), ROW_KEY)))
-    visits = SplitWindow(key_frequency(sessions, "visit_id"), [VISITOR], [DAY, *ROW_KEY])
-    by_visitor = visits.with_columns(**gap_columns(visits, START, NO_NEIGHBOUR_GAP), **habit_columns(visits))
+    visits = SplitWindow(sessions, [VISITOR], [DAY, *ROW_KEY])
+    by_visitor = visits.with_columns(
+        key_frequency(sessions, "visit_id"), **gap_columns(visits, START, NO_NEIGHBOUR_GAP), **habit_columns(visits)
+    )
     by_day = share_of_day(by_visitor, [DAY], DAILY_MEASURES, daily_totals(sessions, [DAY], DAILY_MEASURES))
     context = materialize(id_time_mismatch(calendar_parts(epoch_to_timestamp(by_day))))
     crossed = category_crosses(context, CALENDAR_PAIRS + CROSSES)
@@ -128,48 +104,3 @@ def attach_recorded_predictions(sessions: DataFrame, recorded: DataFrame, row_ke
     """Add an earlier run's linear ``prediction``, which is missing where it is absent or not finite."""
     usable = recorded.select(*row_key, finite(F.col("prediction")).alias("prediction"))
     return attach_by_row(sessions, usable, row_key, "left")
-
-
-def _with_time_context(sessions: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add clock parts, gaps and the share of the day's pageviews, separately for each value of ``within``."""
-    order = [START, *(name for name in ROW_KEY if name not in within)]
-    gaps = session_gaps(sessions, [*within, VISITOR], START, order, NO_NEIGHBOUR_GAP)
-    day = [*within, DAY]
-    shares = share_of_day(gaps, day, ["pageviews"], daily_totals(sessions, day, ["pageviews"]))
-    return calendar_parts(epoch_to_timestamp(shares), parts=_CLOCK_PARTS)
-
-
-def build_label_coded_features(flat: DataFrame) -> DataFrame:
-    """The simple table, from stored flat sessions: totals, time context and categories coded in sorted order."""
-    categories = [*TEXT_CATEGORIES, *FLAGS]
-    timed = materialize(_with_time_context(fill_missing(flat, {REVENUE: 0}), within=[]))
-    codes = [f"code_{name}" for name in categories]
-    return label_encode(timed, categories).select(*ROW_KEY, VISITOR, *TOTALS, *_TIME_CONTEXT, *codes)
-
-
-def build_coded_features(raw: DataFrame) -> DataFrame:
-    """The table for models that split on categories: all informative fields and crosses as first-seen codes.
-
-    Nested and unvarying fields are dropped, and so are the train split's revenue outliers. Time context is
-    computed within each split. Codes are learned on the train rows, with -1 for null and unseen values.
-    """
-    fields = ["channel_grouping", *(name for name in DECLARED_FIELDS if name not in TOTALS)]
-    texts = sanitize_utf8(extract_json_keys(mark_nested(raw.drop("hit_log", "session_id"))), ["channel_grouping"])
-    stored = materialize(texts.withColumns({name: whole_number(texts[name]) for name in TOTALS}))
-    typed = infer_numeric_columns(stored.drop("nested_keys"), fields)
-    dropped = flagged(zero_variance_columns(typed, [*fields, *MEASURES], nested_fields(stored)), "dropped")
-    informative = typed.select(*MEASURES, *fields).drop(*dropped)
-    numbers = select_by_role(informative, "numeric").columns
-    categories = [*select_by_role(informative, "categorical").columns, *map(cross_name, CROSSES)]
-
-    train, test = split_train_test(typed.drop(*set(dropped) - {*TEXT_CATEGORIES, "pageviews"}))
-    kept = append_tables([filter_outliers(train, REVENUE).drop("threshold"), test.drop(REVENUE)])
-    families = {"browser": bucket_browser, "ad_content": bucket_ad_content, "source": bucket_source}
-    timed = _with_time_context(kept, within=[SPLIT])
-    for name in select_by_role(typed.select(*families), "categorical").columns:
-        timed = families[name](timed)
-    crossed = category_crosses(materialize(timed), spell_missing=())
-    codes = materialize(first_seen_dictionary(crossed.where(~F.col(SPLIT)), categories, [VISITOR, START, ROW_ID]))
-    columns = [*ROW_KEY, VISITOR, DAY, "visit_number", REVENUE, *numbers, *_TIME_CONTEXT]
-    coded = apply_codes(crossed, codes, categories)
-    return coded.selectExpr(*map(quoted, [*columns, *(f"code_{name}" for name in categories)]))

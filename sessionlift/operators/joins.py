@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from sessionlift.operators.skew import hot_keys
 from sessionlift.storage.scratch import materialize
@@ -45,7 +46,9 @@ def salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     """A shuffle join in which the rows of each hot key are dealt out over several copies of its lookup row."""
     hot = F.broadcast(materialize(hot_keys(df, keys)))
     salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*(name for name, kind in df.dtypes if "map<" not in kind))
+    # A row must get the same salt when its task is repeated, which a recomputed double does not promise.
+    exact = (field.name for field in df.schema if isinstance(field.dataType, IntegralType | StringType))
+    row_hash = F.xxhash64(*keys, *exact)
     dealt = null_safe_join(df, hot, keys).withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
     copies = null_safe_join(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(dealt.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

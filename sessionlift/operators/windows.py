@@ -69,15 +69,19 @@ class SplitWindow:
         count = F.sum(self._summary(F.count(column))).over(_whole(self._pieces))
         return F.coalesce(self._carry(F.try_divide(total, count)), F.avg(column).over(_whole(self._piece)))
 
-    def with_columns(self, **columns: Column) -> DataFrame:
-        """The table with ``columns`` added."""
+    def with_columns(self, widened: DataFrame | None = None, /, **columns: Column) -> DataFrame:
+        """The table with ``columns`` added.
+
+        ``widened`` is the same rows with further columns. It is read only once, so it may be costly to compute.
+        """
         # Each block has at most two groups that continue outside it, which bounds everything broadcast here.
         cut_keys = F.broadcast(self._blocks.cut_points().select(*self._keys))
         cut_groups = self._blocks.assign(null_safe_join(self._df, cut_keys, self._keys, "left_semi"), "_block")
         summaries = cut_groups.groupBy("_block", *self._keys).agg(*self._summaries)
         carries = F.broadcast(summaries.select("_block", *self._keys, *self._carries))
-        rows = null_safe_join(self._blocks.assign(self._df, "_block"), carries, ["_block", *self._keys])
-        return rows.withColumns(columns).drop(*set(carries.columns) - set(self._keys))
+        rows = self._blocks.assign(self._df if widened is None else widened, "_block")
+        completed = null_safe_join(rows, carries, ["_block", *self._keys])
+        return completed.withColumns(columns).drop(*set(carries.columns) - set(self._keys))
 
     def _summary(self, aggregate: Column) -> Column:
         name = f"_summary_{len(self._summaries)}"

@@ -157,6 +157,12 @@ def test_trees_keep_the_leaf_limit_and_runs_the_round_limit():
         SINGLE_LEVEL.limited(1001)
 
 
+def test_tuned_settings_replace_only_their_own():
+    preset = LEAFWISE.adjusted(7, {"visitor": {"tree_depth": 2}})
+    assert preset.session == replace(LEAFWISE.session, max_rounds=7)
+    assert preset.visitor == replace(LEAFWISE.visitor, max_rounds=7, tree_depth=2)
+
+
 def test_a_search_repeats_and_prefers_what_works(rows):
     search = tuning.Search("depth", {"tree_depth": (1, 3), "l1": (0, 1)}, initial_trials=4, guided_trials=1)
     with training_set(rows, LAYOUT, "revenue", ["id"], 3) as data:
