@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams keep every key's state for good, which does not fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # These only affect speed, memory and disk use: every job gives the same result on any session.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams keep every key's state for good, which does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site per expression takes seconds on tables with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_ON_DISK,
 }
 
 
@@ -32,3 +37,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is spread over."""
     fixed = spark.conf.get("spark.sql.shuffle.partitions")
     return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", fixed))
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for a while, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key, value in settings.items() if spark.conf.get(key, None) != value}
+    for key in before:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

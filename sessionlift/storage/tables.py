@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionlift.functions.text import quoted
+from sessionlift.session import shuffle_partitions
 from sessionlift.storage.files import create_json, exists, list_names, read_json
 
 Notes = Mapping[str, Any]
@@ -182,9 +183,10 @@ class PartitionedTable(_ParquetFolder):
 
     def replace_partitions(self, df: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that ``df`` has rows for, and remove those of ``partitions`` that it has none for."""
-        # Rebalancing gives a small partition one file and splits a large one over several tasks.
-        labelled = df.withColumn("partition", self._label).hint("rebalance", "partition")
-        part = self._write_part(labelled, ["partition"])
+        # Ranges give a small partition one file, and split a large one over several tasks.
+        labelled = df.withColumn("partition", self._label)
+        spread = labelled.repartitionByRange(shuffle_partitions(self.spark), "partition", F.xxhash64(*df.columns))
+        part = self._write_part(spread, ["partition"])
         written = [name for name in list_names(self.spark, f"{self.path}/{part}") if name.startswith("partition=")]
         replaced = {*partitions, *map(_partition, written)}
         kept = [old for old in self._parts() if _partition(old) not in replaced]

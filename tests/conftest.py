@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sessionlift.operators.joins import BROADCAST_BYTES
-from sessionlift.session import build_session
+from sessionlift.session import build_session, using_settings
 from tests.awkward_data import write_awkward_inputs
 
 
@@ -35,12 +35,8 @@ def data_root() -> Path:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every lookup table count as too large to broadcast, as it would be on a large data set."""
-    settings = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with using_settings(spark, {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +47,5 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
 @pytest.fixture
 def fixed_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep small inputs from being merged into one task, and show plans as they will run."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.enabled")
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.operators import encoders
 from sessionlift.operators.joins import BROADCAST_BYTES
+from sessionlift.session import using_settings
 from sessionlift.storage.scratch import materialize
 from tests.support import column
 
@@ -25,11 +26,8 @@ def test_rates_come_from_the_fitted_rows_alone(spark):
 
 def test_small_features_are_broadcast_while_large_ones_are_shuffled(spark):
     df = spark.range(300).selectExpr("id", "id % 2 AS few", "IF(id < 100, NULL, id) AS many", "int(id % 4 = 0) AS y")
-    spark.conf.set(BROADCAST_BYTES, "1000")
-    try:
+    with using_settings(spark, {BROADCAST_BYTES: "1000"}):
         encoded = encoders.target_encode(df, ["many", "few"], "y", fit_on=F.lit(True), row_key=["id"])
-    finally:
-        spark.conf.unset(BROADCAST_BYTES)
     assert encoded.columns == [*df.columns, "te_many", "te_few"]
     assert column(encoded, "te_few") == [0.5, 0] * 150
     assert column(encoded, "te_many") == [0.25] * 100 + [1, 0, 0, 0] * 50
