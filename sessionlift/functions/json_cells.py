@@ -3,9 +3,9 @@
 A value's *text* is its JSON string unescaped, a number or Boolean as written, or an object or array as JSON.
 A cell that is not exactly one valid JSON object is *unreadable*.
 
-``from_json`` alone falls short of this twice. It ignores whatever follows the first value, so a cell is parsed
-as an array item that must be followed directly by a null. And it prints bare numbers anew (1.50 as 1.5), so the
-rare values that may have been changed are read again from a copy of the cell with its numbers quoted.
+``from_json`` alone is more lenient. It ignores whatever follows the first value and skips over some damage, so a
+cell is parsed inside an envelope that exposes both. It also prints bare numbers anew (1.50 as 1.5), so the rare
+values that may have been changed are read again from a copy of the cell with its numbers quoted.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.functions.text import quoted, text_array
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _TEXT_MAP = "map<string,string>"
 
 _REPRINTED_NUMBER = r'\A(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|0|"-?Infinity")\z'
@@ -32,12 +32,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _parse(cell: Column, kind: str, use: Callable[[Column], Column]) -> Column:
     """``use`` applied to the cell parsed as the SQL type ``kind``, or null if the cell is unreadable."""
-    followed = F.from_json(F.concat(F.lit("["), cell, F.lit(",null]")), f"array<{kind}>", _STRICT)
+    envelope = F.concat(F.lit('{"items":['), cell, F.lit(",null]}"))
 
-    def if_whole(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & items[0].isNotNull() & items[1].isNull(), use(items[0]))
+    def if_whole(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["damaged"].isNull() & (F.size(items) == 2) & items[0].isNotNull() & items[1].isNull()
+        return F.when(is_whole, use(items[0]))
 
-    return _once(followed, if_whole)
+    return _once(F.from_json(envelope, f"items array<{kind}>, damaged string", _STRICT), if_whole)
 
 
 def _as_written(cell: Column, key: Column, text: Column) -> Column:

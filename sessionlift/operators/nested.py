@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,23 @@ from sessionlift.functions.json_cells import json_fields, json_leaf_texts, json_
 from sessionlift.functions.text import flag, literal, quoted, whole_number
 from sessionlift.schema import CORE_FIELDS, DECLARED_FIELDS, FLAGS, TOTALS, Field
 
-MAX_FLAT_COLUMNS = 5_000
-
 
 def _keys_by_cell(fields: Mapping[str, Field]) -> dict[str, list[str]]:
-    return {cell: [field.key for field in fields.values() if field.cell == cell] for cell, _ in fields.values()}
+    keys: dict[str, list[str]] = {}
+    for cell, key in fields.values():
+        keys.setdefault(cell, []).append(key)
+    return keys
 
 
-def parse_cells(df: DataFrame, fields: Mapping[str, Field] = CORE_FIELDS) -> DataFrame:
-    """Replace each cell by the array of its fields' texts, or by null if it is unreadable.
+def _unpack(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    keys = _keys_by_cell(fields)
+    texts = (f"get({quoted(cell)}, {keys[cell].index(key)}) AS {quoted(name)}" for name, (cell, key) in fields.items())
+    return parsed.selectExpr("*", *texts).drop(*keys)
 
-    Cells that are parsed already are left alone, so a caller can inspect them and then extract the same fields.
-    """
-    kinds = dict(df.dtypes)
-    unparsed = {cell: keys for cell, keys in _keys_by_cell(fields).items() if kinds[cell] == "string"}
-    return df.withColumns({cell: json_fields(F.col(cell), keys) for cell, keys in unparsed.items()})
+
+def parse_cells(df: DataFrame, fields: Mapping[str, Field] = CORE_FIELDS) -> DataFrame:
+    """Replace each cell by the array of its fields' texts, or by null if it is unreadable."""
+    return df.withColumns({cell: json_fields(F.col(cell), keys) for cell, keys in _keys_by_cell(fields).items()})
 
 
 def extract_json_keys(df: DataFrame, fields: Mapping[str, Field] = DECLARED_FIELDS) -> DataFrame:
@@ -35,18 +37,21 @@ def extract_json_keys(df: DataFrame, fields: Mapping[str, Field] = DECLARED_FIEL
     An absent key, a JSON null and an unreadable cell all give null. A cell is not read at all if none of its
     fields is used later.
     """
-    keys = _keys_by_cell(fields)
-    texts = (f"get({quoted(cell)}, {keys[cell].index(key)}) AS {quoted(name)}" for name, (cell, key) in fields.items())
-    return parse_cells(df, fields).selectExpr("*", *texts).drop(*keys)
+    return _unpack(parse_cells(df, fields), fields)
 
 
-def flatten_sessions(df: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
-    """Replace the cells of raw sessions by core fields, with totals as numbers and flags as Booleans."""
-    texts = extract_json_keys(df, {name: CORE_FIELDS[name] for name in fields})
+def flatten_parsed(parsed: DataFrame, fields: Mapping[str, Field] = CORE_FIELDS) -> DataFrame:
+    """Finish :func:`flatten_sessions` for a caller that first looked at the result of :func:`parse_cells`."""
+    texts = _unpack(parsed, fields)
     readers = dict.fromkeys(TOTALS, whole_number) | dict.fromkeys(FLAGS, flag)
     return texts.withColumns({name: readers[name](texts[name]) for name in fields if name in readers})
 
 
+def flatten_sessions(df: DataFrame, fields: Mapping[str, Field] = CORE_FIELDS) -> DataFrame:
+    """Replace the cells of raw sessions by their fields, with totals as numbers and flags as Booleans."""
+    return flatten_parsed(parse_cells(df, fields), fields)
+
+
 def mark_nested(df: DataFrame, fields: Mapping[str, Field] = DECLARED_FIELDS) -> DataFrame:
     """Add ``nested_keys``, which says for each cell what its texts no longer show: which values were nested."""
     marks = (json_nested_keys(F.col(cell)).alias(cell) for cell in _keys_by_cell(fields))
@@ -66,19 +71,23 @@ def json_paths(df: DataFrame, cells: Sequence[str], keep: Sequence[str] = ()) ->
     return texts.select(*keep, "cell", F.explode(paths).alias("path"))
 
 
-def flatten_json(df: DataFrame, cells: Sequence[str], paths: DataFrame | None = None) -> DataFrame:
+def flatten_json(
+    df: DataFrame, cells: Sequence[str], paths: DataFrame | None = None, max_columns: int = 2_000
+) -> DataFrame:
     """Replace cells by one text column per leaf path, named ``<cell>_<path>`` with ``_`` for punctuation.
 
-    ``paths`` holds the distinct ``(cell, path)`` pairs to extract; by default they are found in ``df``.
+    ``paths`` holds each ``cell`` and ``path`` with its ``count``; by default they are found in ``df``. Keys that are
+    really data can give more paths than a table can have columns. The commonest ``max_columns`` then get one, and
+    the cells themselves are kept in ``whole_cells``, so that no value is lost.
     """
-    paths = json_paths(df, cells).distinct() if paths is None else paths.select("cell", "path")
-    found = paths.orderBy("cell", "path").limit(MAX_FLAT_COLUMNS + 1).collect()
-    if len(found) > MAX_FLAT_COLUMNS:
-        raise ValueError(f"The cells have over {MAX_FLAT_COLUMNS} paths, too many for columns; keep them as leaves")
+    paths = json_paths(df, cells).groupBy("cell", "path").count() if paths is None else paths
+    found = paths.orderBy(F.desc("count"), "cell", "path").limit(max_columns + 1).select("cell", "path").collect()
+    if len(found) > max_columns:
+        df = df.withColumn("whole_cells", F.struct(*cells))
     taken = {name.lower() for name in df.columns}
-    fields = {claim_name(f"{cell}_{path}", taken): Field(cell, path) for cell, path in found}
+    fields = {claim_name(f"{cell}_{path}", taken): Field(cell, path) for cell, path in sorted(found[:max_columns])}
     texts = {cell: json_leaf_texts(F.col(cell), wanted) for cell, wanted in _keys_by_cell(fields).items()}
-    return extract_json_keys(df.withColumns(texts), fields).drop(*cells)
+    return _unpack(df.withColumns(texts), fields).drop(*cells)
 
 
 def claim_name(wanted: str, taken: set[str]) -> str:

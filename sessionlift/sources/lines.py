@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.functions.text import is_plain_digits, whole_number
 from sessionlift.operators.columns import project_sessions, sanitize_utf8
-from sessionlift.operators.nested import flatten_sessions, parse_cells
+from sessionlift.operators.nested import flatten_parsed, parse_cells
 from sessionlift.schema import CELLS, DAY, EXPORT_HEADER, START, VISITOR
 from sessionlift.sources.csv_files import DOUBLED_QUOTES
 
@@ -40,8 +40,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .when(reduce(operator.or_, bad_numbers), "number")
         .when(reduce(operator.or_, (F.col(cell).isNull() for cell in CELLS)), "json")
     )
-    judged = parsed.withColumns({"reason": reason, **{name: whole_number(F.col(name)) for name in _NUMBERS}})
-    flat = project_sessions(flatten_sessions(judged), ["line_id", "file_name", "line_no", "reason", "raw_line"])
+    checked = parsed.withColumns({"reason": reason, **{name: whole_number(F.col(name)) for name in _NUMBERS}})
+    flat = project_sessions(flatten_parsed(checked), ["line_id", "file_name", "line_no", "reason", "raw_line"])
     return flat.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
 
 

@@ -38,7 +38,7 @@ def first_raw_sessions(spark: SparkSession, data_dir: str, rows: int = DEBUG_ROW
 
 def select_flat(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some scalar columns and typed core fields of raw sessions. Only the cells that hold them are parsed."""
-    return flatten_sessions(raw, [name for name in columns if name in CORE_FIELDS]).select(*columns)
+    return flatten_sessions(raw, {name: CORE_FIELDS[name] for name in columns if name in CORE_FIELDS}).select(*columns)
 
 
 def read_sessions(spark: SparkSession, data_dir: str, columns: Sequence[str], table: str | None = None) -> DataFrame:

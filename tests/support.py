@@ -89,6 +89,15 @@ def _respaced(text: str | None) -> str | None:
     return json.dumps(json.loads(text)) if text and text[0] in "{[" else text
 
 
+def strictly_parsed(text: str) -> dict[str, Any] | None:
+    """What the standard library makes of a cell, with numbers left as they are written."""
+    try:
+        value = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def session(visitor: str, start: int, **values: Any) -> dict[str, Any]:
     """A raw session row. Declared fields among ``values`` are packed into their cells."""
     cells = {cell: {} for cell in CELLS}

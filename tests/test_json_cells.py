@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
+from itertools import product
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sessionlift.operators import nested
 from sessionlift.schema import Field
-from tests.support import column
+from tests.support import column, strictly_parsed
 
 FIELDS = {"a": Field("cell", "a"), "b": Field("cell", "b")}
 
@@ -51,9 +51,29 @@ def test_flattening_gives_every_path_its_own_column(spark):
     assert sorted(flat.collect()) == [(0, "[1]", "1.0", "{}"), (1, None, None, None), (2, None, None, None)]
 
 
-def test_flattening_refuses_keys_that_are_really_data(spark):
-    with pytest.raises(ValueError, match="too many for columns"):
-        nested.flatten_json(cells(spark, [json.dumps(dict.fromkeys(range(nested.MAX_FLAT_COLUMNS + 1)))]), ["cell"])
+def test_paths_beyond_the_column_limit_stay_in_their_cells(spark):
+    texts = ['{"common": 1, "a": 2}', '{"common": 3, "b": 4}']
+    flat = nested.flatten_json(cells(spark, texts), ["cell"], max_columns=1)
+    assert flat.columns == ["id", "whole_cells", "cell_common"]
+    assert (column(flat, "cell_common"), column(flat, "whole_cells.cell")) == (["1", "3"], texts)
+
+
+def test_damaged_cells_are_readable_exactly_when_they_are_still_json(spark):
+    # Made up for this test: every cut of two cells, and every way to insert or replace one character.
+    whole = ['{"a": "x\\"y", "c": [1, {"d": "e"}], "b": -1.50}', '{"c":"z","b":{"k":["v",null]},"a":"w"}']
+    texts = [text[:n] for text in whole for n in range(len(text))]
+    texts += [
+        text[:n] + character + text[n + skip :]
+        for text, character, skip in product(whole, ["", *'"\\{}[],:0e. \t\0'], (0, 1))
+        for n in range(len(text) + 1)
+    ]
+    df = cells(spark, texts)
+    with_paths = set(column(nested.json_paths(df, ["cell"], ["id"]), "id"))
+    for n, (text, fields) in enumerate(zip(texts, column(nested.parse_cells(df, FIELDS), "cell"), strict=True)):
+        expected = strictly_parsed(text)
+        assert (fields is not None) == (n in with_paths) == (expected is not None), text
+        for key, found in zip(FIELDS, fields or []):
+            assert found == expected.get(key) or isinstance(expected[key], dict | list), text
 
 
 def leaf_paths(value, above=()):
