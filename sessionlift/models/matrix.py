@@ -38,7 +38,9 @@ class FeatureLayout:
         missing = set(self.features) - set(df.columns)
         if missing:
             raise ValueError(f"The table lacks the model's features {sorted(missing)}")
-        values = _array(f"nanvl(coalesce(double({quoted(name)}), {MISSING}), {MISSING})" for name in self.numeric)
+        # Single precision hides the last bits of a sum, which vary with row order and must not decide a split.
+        numbers = (f"double(float({quoted(name)}))" for name in self.numeric)
+        values = _array(f"nanvl(coalesce({number}, {MISSING}), {MISSING})" for number in numbers)
         attributes = {}
         if self.categories:
             known = _array(_array(f"{code}L" for code in codes) for codes in self.categories.values())

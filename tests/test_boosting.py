@@ -54,6 +54,12 @@ def test_the_matrix_fills_missing_values_and_pools_rare_codes(spark):
     assert column(matrix, "label") == [0, 0, math.log(2)]
 
 
+def test_the_order_of_a_sum_does_not_reach_the_model(spark):
+    df = spark.createDataFrame([(0, 0.1 + 0.2 + 0.3), (1, 0.3 + 0.2 + 0.1)], "id long, x double")
+    first, second = column(assemble_features(df, FeatureLayout(["x"]), "id", ["id"]), "features")
+    assert first == second
+
+
 def test_held_out_predictions_find_the_signal(rows, models):
     scored, error = pooled_error(rows, models)
     assert scored == 600
