@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.operators.aggregates import share_of_day, visitor_rollup
-from sessionlift.operators.joins import filter_by_keys, fits_broadcast
+from sessionlift.operators.joins import filter_by_keys, may_match
 from sessionlift.operators.rows import latest_rows
 from sessionlift.schema import DAY, ROW_ID, SESSION_KEY, VISITOR
 from sessionlift.storage.scratch import materialize
@@ -28,16 +28,13 @@ def exported_versions(sessions: DataFrame) -> DataFrame:
     return latest_rows(sessions, SESSION_KEY, [ROW_ID]).withColumns(never_delivered)
 
 
-def newer_versions(stored: DataFrame, feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def newer_versions(table: KeyedTable | PartitionedTable, feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The deliveries that supersede what is stored, each with the ``carry`` columns of its ``previous`` version.
 
     ``previous`` is null for a new session. Both sides of the join hold a session once, so it cannot be skewed.
     """
     latest = materialize(latest_rows(feed, SESSION_KEY, DELIVERY_ORDER))
-    delivered = latest.select(*SESSION_KEY)
-    if fits_broadcast(delivered):
-        # The usual small feed then costs a scan of the stored keys, but no shuffle of them.
-        stored = stored.join(F.broadcast(delivered), list(SESSION_KEY), "left_semi")
+    stored = table.read(may_match(latest, SESSION_KEY)) if table.exists() else latest.limit(0)
     previous = stored.select(*SESSION_KEY, F.struct(*DELIVERY_ORDER, *carry).alias("previous"))
     paired = latest.join(previous, list(SESSION_KEY), "left")
     return paired.where(F.struct(*DELIVERY_ORDER) > F.struct(*(f"previous.{name}" for name in DELIVERY_ORDER)))
@@ -45,9 +42,8 @@ def newer_versions(stored: DataFrame, feed: DataFrame, carry: Sequence[str] = ()
 
 def merge_feed(sessions: KeyedTable, feed: DataFrame) -> None:
     """Upsert a feed into a table of :func:`exported_versions`. A feed with nothing new commits nothing."""
-    stored = sessions.read()
-    newer = newer_versions(stored, feed, [ROW_ID]).withColumn(ROW_ID, F.col("previous")[ROW_ID])
-    changes = materialize(newer.select(*stored.columns))
+    newer = newer_versions(sessions, feed, [ROW_ID]).withColumn(ROW_ID, F.col("previous")[ROW_ID])
+    changes = materialize(newer.select(*sessions.read().columns))
     if not changes.isEmpty():
         sessions.upsert(changes)
 
@@ -63,7 +59,8 @@ def refresh_visitors(visitors: KeyedTable, sessions: KeyedTable, feed: DataFrame
     The visitors are taken from the whole feed, so a rerun also completes a run that stopped after the merge.
     """
     merge_feed(sessions, feed)
-    concerned = filter_by_keys(sessions.read(), feed, [VISITOR])
+    touched = materialize(feed.select(VISITOR).distinct())
+    concerned = filter_by_keys(sessions.read(may_match(touched, [VISITOR])), touched, [VISITOR])
     visitors.upsert(visitor_rollup(concerned, [VISITOR], ACTIVITY).withColumn("refreshed", F.lit(True)))
 
 
@@ -74,7 +71,7 @@ def store_shares(shares: PartitionedTable, sessions: DataFrame) -> None:
 
 def refresh_shares(shares: PartitionedTable, feed: DataFrame) -> None:
     """Rewrite, in one commit, the days that a feed adds sessions to or takes sessions from."""
-    changes = materialize(newer_versions(shares.read(), feed, [DAY]))
+    changes = materialize(newer_versions(shares, feed, [DAY]))
     days = shares.partitions_of(changes.select(F.explode(F.array(DAY, f"previous.{DAY}")).alias(DAY)).dropna())
     if not days:
         return

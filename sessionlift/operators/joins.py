@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from sessionlift.operators.skew import hot_keys
 from sessionlift.storage.scratch import materialize
+from sessionlift.storage.tables import RowFilter, all_rows
 
 BROADCAST_BYTES = "spark.sessionlift.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -71,6 +72,17 @@ def filter_by_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> Da
     return lookup_join(df, keys_df.select(*keys).distinct(), keys, "left_semi")
 
 
+def may_match(stored: DataFrame, keys: Sequence[str]) -> RowFilter:
+    """A filter ahead of a join with ``stored``: it drops the rows of other keys, if those of ``stored`` are few.
+
+    A small batch against a large table then costs a scan of the table, but no shuffle of it.
+    """
+    wanted = stored.select(*keys)
+    if not fits_broadcast(wanted):
+        return all_rows
+    return lambda df: null_safe_join(df, F.broadcast(wanted), keys, "left_semi")
+
+
 def attach_by_row(df: DataFrame, other: DataFrame, row_key: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``other`` row for row. The key is unique on both sides, so it cannot be skewed."""
     return df.join(other, list(row_key), how)

@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training run generates several hundred classes, many of which recur for each level, preset and trial.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site per expression takes seconds on tables with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **STATE_ON_DISK,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from itertools import count
 from typing import Any
@@ -23,6 +23,12 @@ from sessionlift.session import shuffle_partitions
 from sessionlift.storage.files import create_json, exists, list_names, read_json
 
 Notes = Mapping[str, Any]
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def all_rows(df: DataFrame) -> DataFrame:
+    """The filter that keeps everything."""
+    return df
 
 
 class VersionedFolder:
@@ -90,10 +96,10 @@ def write_document(spark: SparkSession, path: str, content: Notes) -> None:
 class _ParquetFolder(VersionedFolder):
     """A versioned folder of Parquet files whose commits record the schema."""
 
-    def read(self) -> DataFrame:
-        """The current rows. The result is not affected by later writes."""
+    def read(self, narrow: RowFilter = all_rows) -> DataFrame:
+        """The current rows that pass ``narrow``. The result is not affected by later writes."""
         notes = self.notes()
-        return self._scan(notes["parts"], StructType.fromJson(notes["schema"]))
+        return narrow(self._scan(notes["parts"], StructType.fromJson(notes["schema"])))
 
     def _write_part(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = self.begin()
@@ -145,11 +151,11 @@ class KeyedTable(Table):
         if len(layers) > self.max_layers:
             self.write(self.read(), notes=notes)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
+    def read(self, narrow: RowFilter = all_rows) -> DataFrame:
+        """The newest row of every key. ``narrow`` may look at keys only, as it runs before the layers are merged."""
         notes = self.notes()
         schema = StructType.fromJson(notes["schema"])
-        base, *layers = (self._scan([part], schema) for part in notes["parts"])
+        base, *layers = (narrow(self._scan([part], schema)) for part in notes["parts"])
         if not layers:
             return base
         changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlift.operators.feature_tables import RATE_ENCODED, build_session_features
-from sessionlift.operators.joins import lookup_join
+from sessionlift.operators.joins import lookup_join, may_match
 from sessionlift.operators.rows import head_rows
 from sessionlift.plans import evaluation, features, loading
+from sessionlift.session import using_settings
 from sessionlift.sources.sessions import raw_sessions
+from sessionlift.storage.tables import KeyedTable
 
 
 @pytest.fixture
@@ -31,7 +33,7 @@ def test_only_the_needed_cell_is_read_and_it_is_parsed_once_per_split(spark, dat
     text = plan(features.daily_traffic(spark, data_dir))
     assert "totals" in text
     assert not re.search("device|geo_network|traffic_source|hit_log", text)
-    assert text.count("from_json(ArrayType") == 2
+    assert text.count("from_json(StructField(items") == 2
 
 
 def test_gaps_shuffle_the_sessions_once(spark, data_dir):
@@ -51,6 +53,17 @@ def test_a_lookup_beyond_the_limit_is_shuffled(spark, no_broadcast):
     assert "SortMergeJoin" in plan(lookup_join(spark.range(9), spark.range(9).withColumn("x", F.lit(1)), ["id"]))
 
 
+def test_a_small_batch_filters_a_layered_table_before_any_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for layer in range(2):
+        table.upsert(spark.range(5 * layer, 9).withColumn("layer", F.lit(layer)))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = table.read(may_match(spark.range(4, 6), ["id"]))
+        down_to_the_base = plan(narrowed).partition("FileScan")[0]
+    assert down_to_the_base.rindex("LeftSemi") > down_to_the_base.rindex("Exchange")
+    assert sorted(narrowed.collect()) == [(4, 0), (5, 1)]
+
+
 def test_one_split_of_the_flat_table_is_read_alone(spark, data_dir):
     test_split = loading.flat_sessions(spark, data_dir).where("is_test")
     assert re.search(r"PartitionFilters: \[[^\]]*is_test", plan(test_split))
