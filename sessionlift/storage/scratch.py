@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sessionlift.storage.files import create_temporary_folder
+from sessionlift.storage.files import create_temporary_folder, temporary_folder
 
 _scratch_roots: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,22 +38,43 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output.rstrip("/") if output else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts as long as the application."""
+def _scratch_folder(spark: SparkSession) -> str:
+    if scope := _open_scope.get():
+        return scope
     shared = shared_folder(spark)
     roots = _scratch_roots.setdefault(spark.sparkContext, {})
     if shared not in roots:
         roots[shared] = create_temporary_folder(spark, shared, "scratch")
-    return f"{roots[shared]}/{uuid.uuid4().hex}"
+    return roots[shared]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage. Later passes read only the columns that they need."""
-    path = scratch_path(df.sparkSession)
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the innermost :func:`scratch_scope`, or else as the application."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables that a block makes when it ends. Yields a :func:`materialize` whose tables stay."""
+    outer = _scratch_folder(spark)
+    with temporary_folder(spark, outer, "scope") as folder:
+        token = _open_scope.set(folder)
+        try:
+            yield lambda df: _store(df, f"{outer}/{uuid.uuid4().hex}")
+        finally:
+            _open_scope.reset(token)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage. Later passes read only the columns that they need."""
+    return _store(df, scratch_path(df.sparkSession))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for rows whose partitions and order must stay exactly as they are."""
     shared_folder(df.sparkSession)
