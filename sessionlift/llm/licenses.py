@@ -61,10 +61,10 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 def _passage_matches(work: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
     """The best template of each passage that is similar enough to any."""
     passages = work.select(*DOCUMENT_KEY, F.posexplode(_passages(F.col("text"))).alias("passage", "text"))
-    # The outer explode keeps the optimizer from computing the bigrams again just to test whether there are any.
-    bigrams = passages.withColumn("bigrams", _bigrams(F.col("text"))).select(
-        *DOCUMENT_KEY, "passage", F.size("bigrams").alias("found"), F.explode_outer("bigrams").alias("bigram")
-    )
+    passages = passages.withColumn("bigrams", _bigrams(F.col("text")))
+    # With a nullable size or an inner explode, the optimizer computes the bigrams again just to filter on them.
+    found = F.coalesce(F.size("bigrams"), F.lit(0)).alias("found")
+    bigrams = passages.select(*DOCUMENT_KEY, "passage", found, F.explode_outer("bigrams").alias("bigram"))
     sizes = F.col("found").cast("long") + F.col("expected")
     sizes_allow = 200 * F.least("found", "expected").cast("long") >= min_percent * sizes
     hits = bigrams.join(F.broadcast(index), "bigram").where(sizes_allow)
