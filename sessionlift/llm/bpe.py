@@ -14,12 +14,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from sessionlift.llm.arrays import as_lists, offsets_of
+from sessionlift.llm.arrays import as_lists, from_blobs, offsets_of
 from sessionlift.llm.documents import utf8, with_results, working_copy
 from sessionlift.llm.shards import Columns, arrow_schema, as_batch, map_shards
 from sessionlift.llm.steps import join_bytes, let
@@ -27,10 +28,11 @@ from sessionlift.llm.steps import join_bytes, let
 # Contractions; runs of letters, digits or other marks with one leading space; runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 16 * 2**20
+_BLOCK_BYTES = 32 * 2**20
 _ROWS_PER_BATCH = 256
-_LONG_WORD_TOKENS = 64
-_BUCKET_MULTIPLIER = 251
+_SHORT_WORD_BYTES = 128
+_BUCKET_SHIFT, _POSITION_SHIFT, _RANK_SHIFT = 7, 24, 32
+_MAX_ID, _NO_RANK = 2**_POSITION_SHIFT - 1, 2**62
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,16 @@ class Vocabulary:
     pieces: dict[int, bytes]
     merges: dict[tuple[int, int], int]
 
+    @property
+    def id_mask(self) -> int:
+        """All the bits that an id can have."""
+        return 2 ** max(self.pieces).bit_length() - 1
+
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int]) -> Vocabulary:
         """Recover the merges: a token comes from the two parts that the lower ranks leave of its bytes."""
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("Every single byte needs a rank")
+        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) > _MAX_ID:
+            raise ValueError(f"Every single byte needs a rank, and no rank may exceed {_MAX_ID}")
         merges = {}
         for piece, rank in ranks.items():
             parts = [piece[index : index + 1] for index in range(len(piece))]
@@ -70,84 +77,136 @@ def _literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-class _RankMap:
-    """The merges as a literal hash table, because Spark searches a map value entry by entry.
+class _Merger:
+    """The merges of one word, over an array of cells: ``rank with the next token | position | id`` in one long each.
 
-    There are more buckets than ids, so within a bucket the left id tells the pairs apart.
+    The smallest cell is therefore the next merge. ``table`` is the rank map that :meth:`rank_map` builds.
     """
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._mask = 2 ** max(vocabulary.pieces).bit_length() - 1
-        lefts, ranks = defaultdict(list), defaultdict(lambda: [None])
+    def __init__(self, table: Column, vocabulary: Vocabulary) -> None:
+        self._table, self._mask = table, vocabulary.id_mask
+
+    @staticmethod
+    def rank_map(vocabulary: Vocabulary) -> Column:
+        """The ranks as a literal array of tiny maps, because Spark searches one large map entry by entry.
+
+        There is a bucket for every id, so within a bucket the left id tells the pairs apart.
+        """
+        lefts, ranks, mask = defaultdict(list), defaultdict(list), vocabulary.id_mask
         for (left, right), rank in vocabulary.merges.items():
-            bucket = (left * _BUCKET_MULTIPLIER + right) & self._mask
+            bucket = (left << _BUCKET_SHIFT ^ right) & mask
             lefts[bucket].append(left)
-            ranks[bucket].append(rank)
-        buckets = range(self._mask + 1)
-        table = {"lefts": list(map(lefts.get, buckets)), "ranks": list(map(ranks.get, buckets))}
-        self.literal = _literal(table, "lefts array<array<int>>, ranks array<array<int>>")
+            ranks[bucket].append(rank << _RANK_SHIFT)
+        sides = (_literal(list(map(side.get, range(mask + 1))), "array<array<long>>") for side in (lefts, ranks))
+        return F.zip_with(*sides, lambda keys, values: F.map_from_arrays(keys, values))
+
+    def _rank(self, left: Column, right: Column) -> Column:
+        return self._table[F.shiftleft(left, _BUCKET_SHIFT).bitwiseXOR(right).bitwiseAND(self._mask)][left]
+
+    def _cell(self, token: Column, position: Column, following: Column) -> Column:
+        rank = F.coalesce(self._rank(token, following), F.lit(_NO_RANK))
+        return rank.bitwiseOR(F.shiftleft(position, _POSITION_SHIFT)).bitwiseOR(token)
+
+    def _merge_at(self, cells: Column, at: Column) -> Column:
+        merged = F.shiftright(cells[at], _RANK_SHIFT)
+
+        def update(cell: Column, position: Column) -> Column:
+            return (
+                F.when(position > at, cell - 2**_POSITION_SHIFT)
+                .when(position < at - 1, cell)
+                .when(position < at, self._cell(cell.bitwiseAND(_MAX_ID), position, merged))
+                .otherwise(self._cell(merged, at, F.get(cells, at + 2).bitwiseAND(_MAX_ID)))
+            )
+
+        shorter = F.filter(cells, lambda _, position: position != at)
+        return F.when(cells[at] < _NO_RANK, F.transform(shorter, update)).otherwise(cells)
+
+    def fold_short(self, ids: Column) -> Column:
+        """One merge per step, after which only the two ranks beside it are looked up again."""
 
-    def rank(self, table: Column, left: Column, right: Column) -> Column:
-        """The rank of a pair of ids in ``table``, which is :attr:`literal`; null if they do not merge."""
-        bucket = (left * _BUCKET_MULTIPLIER + right).bitwiseAND(self._mask)
-        return table["ranks"][bucket][F.array_position(table["lefts"][bucket], left)]
+        def step(cells: Column, _: Column) -> Column:
+            lowest = F.shiftright(F.array_min(cells), _POSITION_SHIFT).bitwiseAND(_SHORT_WORD_BYTES - 1)
+            return let(lowest.cast("int"), lambda at: self._merge_at(cells, at))
 
+        start = F.transform(ids, lambda token, position: self._cell(token, position, F.get(ids, position + 1)))
+        return F.aggregate(ids, start, step, lambda cells: F.transform(cells, lambda cell: cell.bitwiseAND(_MAX_ID)))
 
-def _fold(word: Column, byte_ids: Column, rank_map: _RankMap, table: Column) -> Column:
-    """The token ids of an array of byte values. The state is the ids so far and each one's rank with the next."""
+    def fold_long(self, ids: Column) -> Column:
+        """All occurrences of a pair per step, by replacing text, which goes from left to right as merges do."""
 
-    def state_of(ids: Column) -> Column:
-        ranks = F.transform(ids, lambda left, index: rank_map.rank(table, left, F.get(ids, index + 1)))
-        return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+        def state_of(tokens: Column) -> Column:
+            def pair(left: Column, position: Column) -> Column:
+                return self._rank(left, F.get(tokens, position + 1)).bitwiseOR(position)
 
-    def merge_first(ids: Column, ranks: Column, best: Column, at: Column) -> Column:
-        before, after = rank_map.rank(table, ids[at - 2], best), rank_map.rank(table, best, F.get(ids, at + 1))
-        merged = F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
-        head = F.when(at > 1, F.concat(F.slice(ranks, 1, at - 2), F.array(before, after))).otherwise(F.array(after))
-        return F.struct(merged.alias("ids"), F.concat(head, F.slice(ranks, at + 2, F.size(ids))).alias("ranks"))
+            return F.struct(tokens.alias("ids"), F.array_min(F.transform(tokens, pair)).alias("best"))
 
-    def merge_all(ids: Column, best: Column, at: Column) -> Column:
-        """Replacing text goes from left to right without overlaps, as merges do, and takes one step for all of them."""
-        spelled = F.concat(F.lit("<"), F.array_join(ids.cast("array<string>"), "><"), F.lit(">"))
-        merged = F.replace(spelled, F.format_string("<%s><%s>", ids[at - 1], ids[at]), F.format_string("<%s>", best))
-        return let(F.split(F.btrim(merged, F.lit("<>")), "><").cast("array<int>"), state_of)
+        def step(state: Column, _: Column) -> Column:
+            return F.when(state["done"], state).otherwise(let(let(parse(state["text"]), state_of), replace))
 
-    def step(state: Column, _: Column) -> Column:
-        ids, ranks = state["ids"], state["ranks"]
+        def replace(ranked: Column) -> Column:
+            tokens, best = ranked["ids"], ranked["best"]
+            pair = F.slice(tokens, best.bitwiseAND(2**31 - 1).cast("int") + 1, 2)
+            merged = F.replace(spell(tokens), spell(pair), spell(F.array(F.shiftright(best, _RANK_SHIFT))))
+            return F.struct(F.coalesce(merged, spell(tokens)).cast("binary").alias("text"), best.isNull().alias("done"))
 
-        def merge(at: Column) -> Column:
-            best, finished = ranks[at - 1], F.struct(ids.alias("ids"), F.lit(None).cast("array<int>").alias("ranks"))
-            cases = F.when(at.isNull(), finished).when(F.size(ids) > _LONG_WORD_TOKENS, merge_all(ids, best, at))
-            return cases.otherwise(merge_first(ids, ranks, best, at))
+        def spell(tokens: Column) -> Column:
+            return F.concat(F.lit("<"), F.array_join(tokens.cast("array<string>"), "><"), F.lit(">"))
 
-        lowest = F.array_position(ranks, F.array_min(ranks)).cast("int")
-        return F.when(ranks.isNull(), state).otherwise(let(lowest, merge))
+        def parse(text: Column) -> Column:
+            return F.regexp_extract_all(text.cast("string"), F.lit("[0-9]+"), 0).cast("array<long>")
 
-    start = let(F.transform(word, lambda value: F.get(byte_ids, value)), state_of)
-    return F.aggregate(word, start, step, lambda state: state["ids"])
+        # Spark copies a fold's state at every step, unless it is binary.
+        start = F.struct(spell(ids).cast("binary").alias("text"), F.lit(False).alias("done"))
+        return F.aggregate(ids, start, step, lambda state: parse(state["text"]))
 
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of each word in an array of words, each of which is an array of its byte values."""
-    rank_map, ids = _RankMap(vocabulary), {piece: token for token, piece in vocabulary.pieces.items()}
-    byte_ids = _literal([ids[bytes([value])] for value in range(256)], "array<int>")
-    return let(rank_map.literal, lambda table: F.transform(words, lambda word: _fold(word, byte_ids, rank_map, table)))
+    tokens = {piece: token for token, piece in vocabulary.pieces.items()}
+    byte_ids = _literal([tokens[bytes([value])] for value in range(256)], "array<long>")
+
+    def encode(word: Column, merger: _Merger) -> Column:
+        def fold(ids: Column) -> Column:
+            return F.when(F.size(ids) <= _SHORT_WORD_BYTES, merger.fold_short(ids)).otherwise(merger.fold_long(ids))
+
+        return let(F.transform(word, lambda value: byte_ids[value]), fold)
+
+    def encode_all(table: Column) -> Column:
+        return F.transform(words, lambda word: encode(word, _Merger(table, vocabulary)))
+
+    return let(_Merger.rank_map(vocabulary), encode_all).cast("array<array<int>>")
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts cut before each space that follows a visible ASCII character, and the number of stretches per text.
+
+    No match of the split pattern crosses such a cut, so the pattern has to see each distinct stretch only once.
+    """
+    joined, bounds = from_blobs(texts, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[1:-1] = (joined[1:] == ord(" ")) & (joined[:-1].view(np.int8) > ord(" "))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, joined))])
+    return stretches.dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
 
 
-def _split(shard: pa.RecordBatch, pattern: str) -> Columns:
+def _split(shard: pa.RecordBatch) -> Columns:
     """One row for a block of texts: its distinct ``words``, which of them each match is, and the matches per text."""
-    numbers, matches, counts = defaultdict(count().__next__), array("i"), array("i")
-    find_words = regex.compile(pattern).findall
-    for text in shard["text"]:
-        found = find_words(text.as_py().decode(errors="replace"), concurrent=False)
-        matches.fromlist(list(map(numbers.__getitem__, found)))
-        counts.append(len(found))
+    stretches, per_text = _stretches(shard["text"])
+    numbers, found, sizes = defaultdict(count().__next__), array("i"), array("i")
+    find_words = regex.compile(SPLIT_PATTERN).findall
+    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
+        parts = find_words(stretch.decode(errors="replace"), concurrent=False)
+        found.extend(map(numbers.__getitem__, parts))
+        sizes.append(len(parts))
+    matches = as_lists(np.asarray(found), np.asarray(sizes)).take(stretches.indices)
     values = np.frombuffer("".join(numbers).encode(), np.uint8)
     words = as_lists(values, np.fromiter((len(word.encode()) for word in numbers), np.int64))
     return {
         "words": as_lists(words, np.array([len(words)])),
-        "matches": [matches.tobytes()],
-        "counts": [counts.tobytes()],
+        "matches": [matches.flatten().to_numpy().tobytes()],
+        "counts": [np.diff(matches.offsets.to_numpy()[offsets_of(per_text)]).tobytes()],
         "rows": as_lists(shard.drop_columns("text").to_struct_array(), np.array([len(shard)])),
     }
 
@@ -164,8 +223,8 @@ def _assemble(block: Mapping[str, pa.Scalar]) -> Iterator[Columns]:
         yield {**dict(zip(rows.type.names, rows.flatten())), "token_ids": token_ids}
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Replace ``text`` by its ``token_ids``. Each match of ``pattern`` is encoded by itself, without special tokens.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` by its ``token_ids``. Matches of :data:`SPLIT_PATTERN` are encoded apart; no token is special.
 
     Texts are split in blocks of some megabytes, and Spark folds the merges once over each distinct word of a block.
     Nothing is shuffled. A null or empty text has no ids; repeated rows and other columns follow :mod:`sessionlift.llm`.
@@ -182,7 +241,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_P
             for block in batch.to_struct_array():
                 yield from (as_batch(columns, declared) for columns in _assemble(block))
 
-    blocks = map_shards(work, lambda shard: _split(shard, pattern), block_schema, shard_bytes=_BLOCK_BYTES)
+    blocks = map_shards(work, _split, block_schema, shard_bytes=_BLOCK_BYTES)
     encoded = blocks.withColumn("words", encode_words(F.col("words"), vocabulary)).mapInArrow(assemble, row_schema)
     return with_results(docs, encoded, {"token_ids": F.col("token_ids")})
 
