@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from sessionlift.llm.arrays import as_lists, from_blobs, offsets_of
-from sessionlift.llm.documents import utf8, with_results, working_copy
+from sessionlift.llm.documents import text_bytes, utf8, with_results, working_copy
 from sessionlift.llm.shards import Columns, arrow_schema, as_batch, map_shards
 from sessionlift.llm.steps import join_bytes, let
 
 # Contractions; runs of letters, digits or other marks with one leading space; runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 32 * 2**20
+_BLOCK_BYTES = 12 * 2**20
+_COMMON_WORD_BYTES, _SAMPLE_BYTES_PER_COMMON_WORD, _MAX_COMMON_WORD_TASKS = 32, 200, 64
 _ROWS_PER_BATCH = 256
 _SHORT_WORD_BYTES = 128
 _BUCKET_SHIFT, _POSITION_SHIFT, _RANK_SHIFT = 7, 24, 32
@@ -191,9 +192,9 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return stretches.dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
 
 
-def _split(shard: pa.RecordBatch) -> Columns:
-    """One row for a block of texts: its distinct ``words``, which of them each match is, and the matches per text."""
-    stretches, per_text = _stretches(shard["text"])
+def _matches(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words that the split pattern finds, which of them each match is, and the matches per text."""
+    stretches, per_text = _stretches(texts)
     numbers, found, sizes = defaultdict(count().__next__), array("i"), array("i")
     find_words = regex.compile(SPLIT_PATTERN).findall
     for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
@@ -201,35 +202,75 @@ def _split(shard: pa.RecordBatch) -> Columns:
         found.extend(map(numbers.__getitem__, parts))
         sizes.append(len(parts))
     matches = as_lists(np.asarray(found), np.asarray(sizes)).take(stretches.indices)
-    values = np.frombuffer("".join(numbers).encode(), np.uint8)
-    words = as_lists(values, np.fromiter((len(word.encode()) for word in numbers), np.int64))
+    counts = np.diff(matches.offsets.to_numpy()[offsets_of(per_text)])
+    return pa.array(list(numbers), pa.string()).cast(pa.binary()), matches.flatten().to_numpy(), counts
+
+
+def _one_row(values: pa.Array) -> pa.ListArray:
+    return as_lists(values, np.array([len(values)]))
+
+
+def _byte_arrays(words: pa.Array) -> pa.ListArray:
+    return _one_row(as_lists(from_blobs(words, np.uint8), pc.binary_length(words).to_numpy()))
+
+
+def _common_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[pa.Array, pa.Array]:
+    """Up to ``limit`` short words that are common in a sample of the texts, and their token ids."""
+
+    def tally(shard: pa.RecordBatch) -> Columns:
+        words, matches, _ = _matches(shard["text"])
+        return {"word": words, "seen": np.bincount(matches)}
+
+    def gather(shard: pa.RecordBatch) -> Columns:
+        return {"words": _one_row(shard["word"]), "bytes": _byte_arrays(shard["word"])}
+
+    sample = texts.sample(min(1.0, _SAMPLE_BYTES_PER_COMMON_WORD * limit / max(text_bytes(texts), 1)), seed=0)
+    tallies = map_shards(sample, tally, "word binary, seen long", shard_bytes=_BLOCK_BYTES)
+    counted = tallies.where(F.length("word") <= _COMMON_WORD_BYTES).groupBy("word").agg(F.sum("seen").alias("seen"))
+    common = counted.orderBy(F.desc("seen"), "word").limit(limit)
+    spread = common.repartition(min(texts.sparkSession.sparkContext.defaultParallelism, _MAX_COMMON_WORD_TASKS))
+    groups = map_shards(spread, gather, "words array<binary>, bytes array<array<smallint>>", "word")
+    encoded = groups.select("words", encode_words(F.col("bytes"), vocabulary).alias("ids")).toArrow()
+    return encoded["words"].combine_chunks().flatten(), encoded["ids"].combine_chunks().flatten()
+
+
+def _split(shard: pa.RecordBatch, common_words: pa.Array) -> Columns:
+    """One row for a block of texts. Its ``matches`` index the common words followed by the block's other ``words``."""
+    words, matches, counts = _matches(shard["text"])
+    slots = pc.index_in(words, common_words).fill_null(-1).to_numpy().copy()
+    others = np.flatnonzero(slots < 0)
+    slots[others] = len(common_words) + np.arange(len(others))
     return {
-        "words": as_lists(words, np.array([len(words)])),
-        "matches": [matches.flatten().to_numpy().tobytes()],
-        "counts": [np.diff(matches.offsets.to_numpy()[offsets_of(per_text)]).tobytes()],
-        "rows": as_lists(shard.drop_columns("text").to_struct_array(), np.array([len(shard)])),
+        "words": _byte_arrays(words.take(others)),
+        "matches": [slots[matches].tobytes()],
+        "counts": [counts.tobytes()],
+        "rows": _one_row(shard.drop_columns("text").to_struct_array()),
     }
 
 
-def _assemble(block: Mapping[str, pa.Scalar]) -> Iterator[Columns]:
+def _assemble(block: Mapping[str, pa.Scalar], common_ids: pa.Array) -> Iterator[Columns]:
     """The rows of a block again, each with the ids of its matches in order."""
     matches, counts = (np.frombuffer(block[name].as_buffer(), np.int32) for name in ("matches", "counts"))
-    offsets = offsets_of(counts)
+    offsets, word_ids = offsets_of(counts), pa.concat_arrays([common_ids, block["words"].values.cast(common_ids.type)])
     for start in range(0, len(counts), _ROWS_PER_BATCH):
         rows = block["rows"].values.slice(start, _ROWS_PER_BATCH)
         bounds = offsets[start : start + _ROWS_PER_BATCH + 1]
-        ids = block["words"].values.take(matches[bounds[0] : bounds[-1]])
+        ids = word_ids.take(matches[bounds[0] : bounds[-1]])
         token_ids = as_lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[bounds - bounds[0]]))
         yield {**dict(zip(rows.type.names, rows.flatten())), "token_ids": token_ids}
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 400_000) -> DataFrame:
     """Replace ``text`` by its ``token_ids``. Matches of :data:`SPLIT_PATTERN` are encoded apart; no token is special.
 
-    Texts are split in blocks of some megabytes, and Spark folds the merges once over each distinct word of a block.
-    Nothing is shuffled. A null or empty text has no ids; repeated rows and other columns follow :mod:`sessionlift.llm`.
+    Spark folds the merges over distinct words only. Up to ``common_words`` short ones are folded once and broadcast,
+    which changes no result. All others are folded once per block of some megabytes, so no text is shuffled.
+
+    A null or empty text has no ids. Repeated rows and other columns follow :mod:`sessionlift.llm`.
     """
     work = working_copy(docs).withColumn("text", utf8())
+    common = _common_words(work.select("text"), vocabulary, common_words)
+    words, ids = map(docs.sparkSession.sparkContext.broadcast, common)
     others = work.drop("text").schema.toNullable()
     block_schema = StructType.fromDDL("words array<array<smallint>>, matches binary, counts binary")
     block_schema.add("rows", ArrayType(others))
@@ -239,9 +280,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
-                yield from (as_batch(columns, declared) for columns in _assemble(block))
+                yield from (as_batch(columns, declared) for columns in _assemble(block, ids.value))
 
-    blocks = map_shards(work, _split, block_schema, shard_bytes=_BLOCK_BYTES)
+    blocks = map_shards(work, lambda shard: _split(shard, words.value), block_schema, shard_bytes=_BLOCK_BYTES)
     encoded = blocks.withColumn("words", encode_words(F.col("words"), vocabulary)).mapInArrow(assemble, row_schema)
     return with_results(docs, encoded, {"token_ids": F.col("token_ids")})
 

@@ -27,7 +27,8 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark):
     docs = frame(spark, [*enumerate(texts), *ODD_ROWS]).withColumn("original", F.col("text"))
     ids = F.col("token_ids")
     spelled = {"decoded": decode_ids(ids, vocabulary), "packed": pack_ids(ids, vocabulary)}
-    found, encode = collected(encode_texts(docs, vocabulary).withColumns(spelled)), library_encoder(vocabulary)
+    found = collected(encode_texts(docs, vocabulary, common_words=1000).withColumns(spelled))
+    encode = library_encoder(vocabulary)
     assert len(found) == len(texts) + len(ODD_ROWS)
     for row in found:
         expected = encode(row["original"] or "")
