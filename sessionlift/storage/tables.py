@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 from typing import Any
@@ -126,10 +126,37 @@ class Table(_ParquetFolder):
         self._commit_parts(part, [part], df.schema, notes)
         return self.read()
 
-    def append(self, df: DataFrame, notes: Notes | None = None) -> None:
-        """Add the rows of ``df``."""
-        part = self._write_part(df)
-        self._commit_parts(part, [*self._parts(), part], df.schema, notes)
+    def append(self, df: DataFrame, notes: Notes | None = None, merge_parts: int = 16) -> None:
+        """Add the rows of ``df``.
+
+        Once ``merge_parts`` parts hold equally many batches they are merged into one. The number of parts, and of
+        times that a row is rewritten, therefore grows only with the logarithm of the number of batches.
+        """
+        before = self.notes() if self.exists() else {"parts": []}
+        parts = [*before["parts"], self._write_part(df)]
+        sizes = [*before.get("part_batches", [0] * len(before["parts"])), 1]
+        while True:
+            self._commit_parts(parts[-1], parts, df.schema, {**(notes or {}), "part_batches": sizes})
+            if merge_parts < 2 or sizes[-merge_parts:] != sizes[-1:] * merge_parts:
+                return
+            parts[-merge_parts:] = [self._write_part(self._scan(parts[-merge_parts:], df.schema))]
+            sizes[-merge_parts:] = [sum(sizes[-merge_parts:])]
+
+
+class ColumnGroups(VersionedFolder):
+    """A table of any width, stored as narrower tables that share a row key and are replaced together."""
+
+    def write(self, groups: Iterable[DataFrame]) -> None:
+        """Replace all groups."""
+        part, written = self.begin(), []
+        for number, group in enumerate(groups):
+            written.append(f"{part}/columns-{number:05d}")
+            group.write.parquet(f"{self.path}/{written[-1]}")
+        self.commit(part, {"parts": written})
+
+    def read(self) -> list[DataFrame]:
+        """The groups in the order in which they were written."""
+        return [self.spark.read.parquet(folder) for folder in self.folders()]
 
 
 class KeyedTable(Table):
