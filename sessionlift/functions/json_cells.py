@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sessionlift.functions.text import quoted, text_array
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+_SEAL = "__seal__"
 _TEXT_MAP = "map<string,string>"
 
 _REPRINTED_NUMBER = r'\A(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|0|"-?Infinity")\z'
@@ -32,12 +33,15 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _parse(cell: Column, kind: str, use: Callable[[Column], Column]) -> Column:
     """``use`` applied to the cell parsed as the SQL type ``kind``, or null if the cell is unreadable."""
-    envelope = F.concat(F.lit('{"items":['), cell, F.lit(",null]}"))
+    # The cell lies between two seals. To close or reopen the envelope unnoticed, it would have to hold its own hash.
+    seal = F.xxhash64(cell).cast("string")
+    sealed = F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}')
+    envelope = F.concat(F.lit('{"items":['), *sealed, F.lit(","), cell, F.lit(","), *sealed, F.lit("]}"))
 
     def if_whole(parsed: Column) -> Column:
         items = parsed["items"]
-        is_whole = parsed["damaged"].isNull() & (F.size(items) == 2) & items[0].isNotNull() & items[1].isNull()
-        return F.when(is_whole, use(items[0]))
+        is_whole = parsed["damaged"].isNull() & (F.size(items) == 3) & items[1].isNotNull()
+        return F.when(is_whole & (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal), use(items[1]))
 
     return _once(F.from_json(envelope, f"items array<{kind}>, damaged string", _STRICT), if_whole)
 
@@ -50,7 +54,7 @@ def _as_written(cell: Column, key: Column, text: Column) -> Column:
 
 def json_fields(cell: Column, keys: Sequence[str]) -> Column:
     """The texts of some top-level keys as an array, or null if the cell is unreadable."""
-    kind = "struct<" + ", ".join(f"{quoted(key)}: string" for key in keys) + ">"
+    kind = "struct<" + ", ".join(f"{quoted(key)}: string" for key in (*keys, _SEAL)) + ">"
     names = text_array(keys)
 
     def texts(parsed: Column) -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,22 +73,33 @@ def json_paths(df: DataFrame, cells: Sequence[str], keep: Sequence[str] = ()) ->
 
 
 def flatten_json(
-    df: DataFrame, cells: Sequence[str], paths: DataFrame | None = None, max_columns: int = 2_000
-) -> DataFrame:
+    df: DataFrame,
+    cells: Sequence[str],
+    row_key: Sequence[str],
+    paths: DataFrame | None = None,
+    group_columns: int = 500,
+) -> Iterator[DataFrame]:
     """Replace cells by one text column per leaf path, named ``<cell>_<path>`` with ``_`` for punctuation.
 
-    ``paths`` holds each ``cell`` and ``path`` with its ``count``; by default they are found in ``df``. Keys that are
-    really data can give more paths than a table can have columns. The commonest ``max_columns`` then get one, and
-    the cells themselves are kept in ``whole_cells``, so that no value is lost.
+    ``paths`` holds each ``cell`` and ``path``; by default they are found in ``df``. Keys that are really data can give
+    more paths than one table can have columns, so the columns come in groups of ``group_columns``. The first group also
+    has the other columns of ``df``, and each further one has the ``row_key``.
     """
-    paths = json_paths(df, cells).groupBy("cell", "path").count() if paths is None else paths
-    found = paths.orderBy(F.desc("count"), "cell", "path").limit(max_columns + 1).select("cell", "path").collect()
-    if len(found) > max_columns:
-        df = df.withColumn("whole_cells", F.struct(*cells))
+    paths = json_paths(df, cells).distinct() if paths is None else paths
+    remaining = paths.select("cell", "path").orderBy("cell", "path").toLocalIterator()
     taken = {name.lower() for name in df.columns}
-    fields = {claim_name(f"{cell}_{path}", taken): Field(cell, path) for cell, path in sorted(found[:max_columns])}
-    texts = {cell: json_leaf_texts(F.col(cell), wanted) for cell, wanted in _keys_by_cell(fields).items()}
-    return _unpack(df.withColumns(texts), fields).drop(*cells)
+
+    def next_fields() -> dict[str, Field]:
+        group = islice(remaining, group_columns)
+        return {claim_name(f"{cell}_{path}", taken): Field(cell, path) for cell, path in group}
+
+    def flatten(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+        texts = {cell: json_leaf_texts(F.col(cell), wanted) for cell, wanted in _keys_by_cell(fields).items()}
+        return _unpack(rows.withColumns(texts), fields).drop(*cells)
+
+    yield flatten(df, next_fields())
+    while fields := next_fields():
+        yield flatten(df.select(*row_key, *cells), fields)
 
 
 def claim_name(wanted: str, taken: set[str]) -> str:

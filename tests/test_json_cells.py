@@ -46,16 +46,23 @@ def test_a_string_that_looks_nested_is_not(spark):
 
 def test_flattening_gives_every_path_its_own_column(spark):
     texts = ['{"a": {"b": 1.0}, "A": {"b": [1]}, "a_b": "{}"}', '{"a": {}}', "x"]
-    flat = nested.flatten_json(cells(spark, texts), ["cell"])
+    (flat,) = nested.flatten_json(cells(spark, texts), ["cell"], ["id"])
     assert flat.columns == ["id", "cell_A_b", "cell_a_b_2", "cell_a_b_3"]
     assert sorted(flat.collect()) == [(0, "[1]", "1.0", "{}"), (1, None, None, None), (2, None, None, None)]
 
 
-def test_paths_beyond_the_column_limit_stay_in_their_cells(spark):
-    texts = ['{"common": 1, "a": 2}', '{"common": 3, "b": 4}']
-    flat = nested.flatten_json(cells(spark, texts), ["cell"], max_columns=1)
-    assert flat.columns == ["id", "whole_cells", "cell_common"]
-    assert (column(flat, "cell_common"), column(flat, "whole_cells.cell")) == (["1", "3"], texts)
+def test_thousands_of_paths_each_get_a_column(spark):
+    texts = [json.dumps({f"k{n}": n for n in range(2500)}), '{"k7": "other"}']
+    groups = [group.orderBy("id").collect() for group in nested.flatten_json(cells(spark, texts), ["cell"], ["id"])]
+    first, second = ({k: v for row in rows for k, v in row.asDict().items() if v is not None} for rows in zip(*groups))
+    assert first == {"id": 0} | {f"cell_k{n}": str(n) for n in range(2500)}
+    assert second == {"id": 1, "cell_k7": "other"}
+
+
+def test_a_cell_cannot_close_its_envelope(spark):
+    # Corrupted on purpose: each cell ends as the envelope around it does.
+    texts = ['{"a":"3"},null]}', '{"a":"3"},null],"seal":0}', '{"a":"3"},null],"x":[1', '1],"items":[{"a":"3"}']
+    assert column(nested.parse_cells(cells(spark, texts), FIELDS), "cell") == [None] * len(texts)
 
 
 def test_damaged_cells_are_readable_exactly_when_they_are_still_json(spark):
