@@ -16,8 +16,6 @@ from sessionlift import plans
 from sessionlift.session import build_session
 from sessionlift.storage.tables import Table
 
-_BUDGETS = ("max_rounds", "initial_trials", "guided_trials")
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of :mod:`sessionlift.plans`, by name."""
@@ -41,8 +39,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(option, type=parse, required=True)
         else:
             command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
-    if parameters.keys() & _BUDGETS:
-        command.add_argument("--full", action="store_true", help="use the full budget of rounds and trials")
     command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
     command.add_argument("--save", metavar="TABLE", help="store the result here instead of showing its first rows")
 
@@ -63,8 +59,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
-    if options.pop("full", False):
-        options |= {name: None for name in _BUDGETS if name in options}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sessionlift").setLevel(logging.INFO)
 

@@ -2,7 +2,7 @@
 
 MLlib can neither wait out a patience nor continue a model, but a longer fit begins with the same trees. So a fit
 that is still improving at its end is repeated with twice the rounds, and the last one is cut at its best round.
-One fold goes ahead to find a length that the others are unlikely to outgrow.
+One fold goes ahead to find a length that the others are unlikely to outgrow, and its model is kept.
 """
 
 from __future__ import annotations
@@ -72,18 +72,26 @@ def concurrently(spark: SparkSession, work: Callable[[int], T], folds: Iterable[
 
 def fit_each_fold(data: TrainingSet, settings: TreeSettings) -> list[GBTRegressionModel]:
     """For each fold, a model of the other folds' rows, cut at its best round on the rows held out."""
-    return _for_each_fold(data, partial(_fit_to_best_round, data, settings, _likely_length(data, settings)))
+    scouted = _scout(data, settings)
+    length = _likely_length(settings, [model.getNumTrees for model in scouted.values()])
+    return _for_each_fold(data, lambda fold: scouted.get(fold) or _fit_to_best_round(data, settings, length, fold))
 
 
-def cv_score(data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False) -> CrossValidation:
-    """Boost all folds equally far, until their mean held-out error stops improving."""
+def cv_score(
+    data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False, likely_best_round: int | None = None
+) -> CrossValidation:
+    """Boost all folds equally far, until their mean held-out error stops improving.
+
+    A ``likely_best_round``, such as that of earlier trials, saves sending a fold ahead and changes no result.
+    """
 
     def curves(rounds: int, fold: int) -> tuple[list[float], list[float]]:
         model = _fit(data, settings, rounds, fold)
         valid = _errors(model, data.held_out(fold)) if data.fold_rows[fold] else []
         return valid, _errors(model, data.without(fold)) if with_train_errors else []
 
-    for rounds in _lengths(_likely_length(data, settings), settings.max_rounds):
+    known = [likely_best_round] if likely_best_round else [m.getNumTrees for m in _scout(data, settings).values()]
+    for rounds in _lengths(_likely_length(settings, known), settings.max_rounds):
         valid, train = zip(*_for_each_fold(data, partial(curves, rounds)))
         mean = [fmean(errors) for errors in zip(*filter(None, valid))]
         stop = stop_early(mean, settings.patience)
@@ -107,12 +115,14 @@ def _lengths(first: int, limit: int) -> Iterator[int]:
     yield limit
 
 
-def _likely_length(data: TrainingSet, settings: TreeSettings) -> int:
-    shortest = 2 * settings.patience
-    if settings.max_rounds <= shortest:
-        return settings.max_rounds
-    scout = _fit_to_best_round(data, settings, shortest, max(data.fold_rows, key=data.fold_rows.get))
-    return math.ceil(_LENGTH_MARGIN * scout.getNumTrees) + settings.patience
+def _scout(data: TrainingSet, settings: TreeSettings) -> dict[int, GBTRegressionModel]:
+    """The finished model of the largest fold, unless the round limit is too low for going ahead to pay."""
+    shortest, fold = 2 * settings.patience, max(data.fold_rows, key=data.fold_rows.get)
+    return {fold: _fit_to_best_round(data, settings, shortest, fold)} if settings.max_rounds > shortest else {}
+
+
+def _likely_length(settings: TreeSettings, best_rounds: Sequence[int]) -> int:
+    return math.ceil(_LENGTH_MARGIN * max(best_rounds)) + settings.patience if best_rounds else settings.max_rounds
 
 
 def _fit_to_best_round(data: TrainingSet, settings: TreeSettings, first_length: int, fold: int) -> GBTRegressionModel:

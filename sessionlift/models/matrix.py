@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.functions.text import quoted
+from sessionlift.operators.dictionary import Dictionary
 from sessionlift.storage.scratch import cached, checkpoint
 
 # MLlib takes no missing values. Below every real value, they can still be split off on their own.
@@ -19,59 +21,76 @@ MISSING = -1e18
 
 _MIN_CELLS_PER_TASK = 5_000_000
 _MAX_CELLS_PER_TASK = 16_000_000
+_FEW_TASKS = 8
 
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """A model's numeric features, and its unordered categories with the codes that it knows of each."""
+    """A model's numeric features, and its unordered categories, which enter as each value's mean label.
+
+    For the model that holds out one of the ``folds``, a row's mean comes from neither that fold nor the row's own.
+    Every value keeps a number of its own, however rare it is, and no label shapes a feature that is judged by it.
+    """
 
     numeric: Sequence[str]
-    categories: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    categories: Sequence[str] = ()
+    folds: int = 0
+    row_key: Sequence[str] = ()
 
     @property
     def features(self) -> list[str]:
         """All features, in the order of the vector."""
         return [*self.numeric, *self.categories]
 
-    def vector(self, df: DataFrame) -> Column:
-        """The ``features`` column for the rows of ``df``. A category's unknown codes share its slot 0."""
+    @property
+    def fold_pairs(self) -> list[tuple[int, int]]:
+        """The folds that each of a category's means leaves out."""
+        return list(combinations_with_replacement(range(1, self.folds + 1), 2))
+
+    def with_means(self, df: DataFrame, means: DataFrame | None) -> DataFrame:
+        """Add the means that :meth:`vectors` needs, from a stored table with one for each of :attr:`fold_pairs`."""
         missing = set(self.features) - set(df.columns)
         if missing:
             raise ValueError(f"The table lacks the model's features {sorted(missing)}")
-        # Single precision hides the last bits of a sum, which vary with row order and must not decide a split.
-        numbers = (f"double(float({quoted(name)}))" for name in self.numeric)
-        values = _array(f"nanvl(coalesce({number}, {MISSING}), {MISSING})" for number in numbers)
-        attributes = {}
+        return Dictionary(means, "means").apply(df, self.categories, "means_", self.row_key) if self.categories else df
+
+    def vector_name(self, fold: int) -> str:
+        """The column of :meth:`vectors` that a fold's model takes."""
+        return f"features_{fold}" if self.categories else "features"
+
+    def vectors(self, df: DataFrame) -> list[Column]:
+        """One feature vector for all models or, if there are categories, one for each."""
+        numbers = _array(_number(quoted(name)) for name in self.numeric)
+        values = {"features": numbers}
         if self.categories:
-            known = _array(_array(f"{code}L" for code in codes) for codes in self.categories.values())
-            slot = "(known, code) -> double(coalesce(array_position(known, code), 0))"
-            values += f" || zip_with({known}, {_array(map(quoted, self.categories))}, {slot})"
-            attributes["nominal"] = [
-                {"idx": index, "num_vals": max(len(codes), 1) + 1}
-                for index, codes in enumerate(self.categories.values(), len(self.numeric))
-            ]
-        metadata = {"ml_attr": {"num_attrs": len(self.features), "attrs": attributes}}
-        return array_to_vector(F.expr(values)).alias("features", metadata=metadata)
+            values = {self.vector_name(n): f"{numbers} || {self._means(df, n)}" for n in range(1, self.folds + 1)}
+        metadata = {"ml_attr": {"num_attrs": len(self.features), "attrs": {}}}
+        return [array_to_vector(F.expr(sql)).alias(name, metadata=metadata) for name, sql in values.items()]
+
+    def _means(self, df: DataFrame, held_out: int) -> str:
+        slots = _array(str(slot) for slot, pair in enumerate(self.fold_pairs) if held_out in pair)
+        own = f"coalesce(fold, {held_out})" if "fold" in df.columns else held_out
+        mean = _number(f"get(means, element_at({slots}, {own}))")
+        return f"transform({_array(quoted(f'means_{name}') for name in self.categories)}, means -> {mean})"
+
+
+def _number(value: str) -> str:
+    # Single precision hides the last bits of a sum, which vary with row order and must not decide a split.
+    return f"nanvl(coalesce(double(float({value})), {MISSING}), {MISSING})"
 
 
 def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def categorical_layout(df: DataFrame, features: Sequence[str], categorical: Sequence[str], bins: int) -> FeatureLayout:
-    """A layout in which each coded column's ``bins - 1`` commonest codes have a bin each and the rest share one."""
-    counts = df.unpivot([], list(categorical), "feature", "code").dropna().groupBy("feature", "code").count()
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "code"))
-    common = counts.withColumn("rank", rank).where(F.col("rank") < bins)
-    commonest_first = F.sort_array(F.collect_list(F.struct("rank", "code")))["code"]
-    codes = dict(common.groupBy("feature").agg(commonest_first).collect())
-    numeric = [name for name in features if name not in categorical]
-    return FeatureLayout(numeric, {name: codes.get(name, []) for name in categorical})
+def log_label(revenue: str) -> Column:
+    """What the models predict: ``ln(1 + revenue)``, with missing revenue as 0."""
+    return F.log1p(F.coalesce(revenue, F.lit(0)))
 
 
 def assemble_features(df: DataFrame, layout: FeatureLayout, revenue: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The model matrix: the ``keep`` columns, ``features``, and the log revenue as ``label``."""
-    return df.select(*keep, layout.vector(df), F.log1p(F.coalesce(revenue, F.lit(0))).alias("label"))
+    """The model matrix: the ``keep`` columns, the layout's vectors, and the log revenue as ``label``."""
+    return df.select(*keep, *layout.vectors(df), log_label(revenue).alias("label"))
 
 
 @dataclass(frozen=True)
@@ -91,11 +110,14 @@ class TrainingSet:
 
     def held_out(self, fold: int) -> DataFrame:
         """The rows that validate a fold's model."""
-        return self.matrix.where(F.col("fold") == fold)
+        return self._inputs_of(fold).where(F.col("fold") == fold)
 
     def without(self, fold: int) -> DataFrame:
         """The rows that a fold's model learns from."""
-        return self.matrix.where(F.col("fold") != fold)
+        return self._inputs_of(fold).where(F.col("fold") != fold)
+
+    def _inputs_of(self, fold: int) -> DataFrame:
+        return self.matrix.select("fold", F.col(self.layout.vector_name(fold)).alias("features"), "label")
 
 
 @contextmanager
@@ -108,15 +130,16 @@ def training_set(
     layout. They are then checkpointed: a partition lost in mid-fit comes back as it was, and none of the thousands
     of jobs that follow carries the feature plan along.
     """
-    label = F.log1p(F.coalesce(revenue, F.lit(0)))
+    label = log_label(revenue)
     summary = {row[0]: row[1:] for row in df.rollup("fold").agg(F.count("*"), F.stddev_pop(label)).collect()}
     rows, baseline = summary.pop(None, (0, None))
     if len(summary) < 2 or not set(summary) <= set(range(1, folds + 1)):
         raise ValueError(f"Training needs rows in at least two of the folds 1 to {folds}, not in {sorted(summary)}")
     fold_rows = {fold: summary.get(fold, (0,))[0] for fold in range(1, folds + 1)}
 
-    cells, cores = rows * len(layout.features), df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(math.ceil(cells / _MIN_CELLS_PER_TASK), cores))
+    # MLlib draws its samples per task, so their number must follow from the data and not from the cluster.
+    cells = rows * len(layout.features) * max(layout.folds, 1)
+    tasks = max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(math.ceil(cells / _MIN_CELLS_PER_TASK), _FEW_TASKS))
     spread = assemble_features(df, layout, revenue, [*row_key, "fold"]).repartition(tasks, *row_key)
     with cached(checkpoint(spread.sortWithinPartitions(*row_key).drop(*row_key))) as matrix:
         matrix.count()

@@ -24,7 +24,7 @@ class TreeSettings:
     rate: float = 0.01
     max_rounds: int = 10_000
     patience: int = 200
-    tree_depth: int = _MLLIB_MAX_DEPTH
+    tree_depth: int | None = None
     leaves: int | None = None
     row_share: float = 1.0
     column_share: float = 1.0
@@ -46,8 +46,10 @@ class TreeSettings:
 
     @property
     def depth(self) -> int:
-        """The deepest that a tree can grow while keeping both the depth limit and the leaf limit."""
-        return self.tree_depth if self.leaves is None else min(self.tree_depth, int(math.log2(self.leaves)))
+        """The stated depth. MLlib has no leaf limit, so without one it is the least that has room for ``leaves``."""
+        if self.tree_depth is not None:
+            return self.tree_depth
+        return _MLLIB_MAX_DEPTH if self.leaves is None else math.ceil(math.log2(self.leaves))
 
     def estimator(self, rows: int, seed: int) -> GBTRegressor:
         """The learner for a training set of ``rows`` rows with ``features`` and ``label``."""
@@ -101,6 +103,3 @@ DEPTHWISE = TwoLevelPreset(
     ),
 )
 SINGLE_LEVEL = TreeSettings(rate=0.03, max_rounds=1_000, patience=50, leaves=31, column_share=0.9, leaf_rows=20)
-
-# The round limit that jobs use unless told otherwise; ``max_rounds=None`` asks for a preset's full budget.
-QUICK_ROUNDS = 5

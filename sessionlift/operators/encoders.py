@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +12,12 @@ from sessionlift.operators.columns import fill_missing
 from sessionlift.operators.derive import category_crosses
 from sessionlift.operators.dictionary import ENTRY_KEY, Dictionary, category_values
 from sessionlift.operators.joins import null_safe_join
-from sessionlift.operators.nested import claim_name
 from sessionlift.operators.windows import with_position
 from sessionlift.presets import CALENDAR_PAIRS
 from sessionlift.schema import ROW_KEY
 from sessionlift.storage.scratch import materialize, small_table
 
 UNSEEN_CODE = -1
-MAX_INDICATOR_COLUMNS = 2_000
 
 
 def target_dictionary(df: DataFrame, features: Sequence[str], target: str = "converted") -> DataFrame:
@@ -30,16 +28,53 @@ def target_dictionary(df: DataFrame, features: Sequence[str], target: str = "con
 
 
 def target_encode(
-    df: DataFrame, features: Sequence[str], target: str, fit_on: Column, row_key: Sequence[str] = ROW_KEY
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    fit_on: Column,
+    row_key: Sequence[str] = ROW_KEY,
+    stored_rates: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add ``te_<feature>``: the category's mean target over the ``fit_on`` rows, null if they lack the category.
 
     A fitted row's own label is part of its rate, so cross-validation on these columns is optimistic.
+    ``stored_rates`` gets the rates as an unevaluated plan and returns the table to encode with: those rates once it
+    has stored them, or the ones that an earlier run stored.
     """
-    rates = materialize(target_dictionary(df.where(fit_on), features, target))
+    rates = stored_rates(target_dictionary(df.where(fit_on), features, target))
     return Dictionary(rates, "rate").apply(df, features, "te_", row_key)
 
 
+def held_out_means(
+    df: DataFrame, features: Sequence[str], label: Column, left_out: Sequence[Sequence[int]]
+) -> DataFrame:
+    """Each category's ``means`` of ``label``: one for each set of folds in ``left_out``, over the other folds' rows.
+
+    A mean is null if those rows lack the category. Rows without a ``fold`` never count, and null is a category too.
+    """
+    labelled = df.where(F.col("fold").isNotNull()).withColumn("_label", label)
+    values = category_values(labelled, features, ["fold", "_label"])
+    by_fold = values.groupBy(*ENTRY_KEY, "fold").agg(F.sum("_label").alias("total"), F.count("*").alias("rows"))
+
+    def mean_without(folds: Sequence[int]) -> Column:
+        counts = ~F.col("fold").isin(list(folds))
+        return F.sum(F.when(counts, F.col("total"))) / F.sum(F.when(counts, F.col("rows")))
+
+    return by_fold.groupBy(*ENTRY_KEY).agg(F.array(*map(mean_without, left_out)).alias("means"))
+
+
+def out_of_fold_means(
+    df: DataFrame, features: Sequence[str], label: Column, row_key: Sequence[str] = ROW_KEY
+) -> DataFrame:
+    """Add ``mean_<feature>``: the mean ``label`` of the row's category in all folds but the row's own."""
+    folds = sorted(row[0] for row in df.select("fold").dropna().distinct().collect())
+    means = materialize(held_out_means(df, features, label, [[], *([fold] for fold in folds)]))
+    slots = (F.when(F.col("fold") == fold, slot) for slot, fold in enumerate(folds, 1))
+    found = Dictionary(means, "means").apply(df, features, "mean_", row_key)
+    found = found.withColumn("_slot", F.coalesce(*slots, F.lit(0)))
+    return found.withColumns({f"mean_{name}": F.get(f"mean_{name}", "_slot") for name in features}).drop("_slot")
+
+
 def first_seen_dictionary(df: DataFrame, features: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each non-null category's ``code``, from 0 by first appearance in ``order``, which ends in the row id."""
     values = category_values(df, features, order).groupBy(*ENTRY_KEY)
@@ -84,17 +119,23 @@ def sorted_dictionary(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return with_position(materialize(category_values(df, features).distinct()), ["category"], "code", keys=["feature"])
 
 
-def label_encode(df: DataFrame, features: Sequence[str], row_key: Sequence[str] = ROW_KEY) -> DataFrame:
-    """Replace columns by ``code_<feature>``, in sorted order of their texts. Null reads as ``nan``."""
+def label_encode(
+    df: DataFrame, features: Sequence[str], row_key: Sequence[str] = ROW_KEY, learn_from: DataFrame | None = None
+) -> DataFrame:
+    """Replace columns by ``code_<feature>``, in sorted order of their texts. Null reads as ``nan``.
+
+    ``learn_from`` is for callers that have a cheaper source of the same categories than ``df``.
+    """
     kinds = dict(df.dtypes)
 
     def spelled(name: str) -> Column:
-        text = df[name].cast("string")
-        text = F.when(df[name], "True").when(~df[name], "False") if kinds[name] == "boolean" else text
+        text = F.col(name).cast("string")
+        text = F.when(F.col(name), "True").when(~F.col(name), "False") if kinds[name] == "boolean" else text
         return F.coalesce(text, F.lit(MISSING_TEXT))
 
-    texts = df.withColumns({name: spelled(name) for name in features})
-    return apply_codes(texts, materialize(sorted_dictionary(texts, features)), features, row_key).drop(*features)
+    texts = {name: spelled(name) for name in features}
+    codes = materialize(sorted_dictionary((df if learn_from is None else learn_from).withColumns(texts), features))
+    return apply_codes(df.withColumns(texts), codes, features, row_key).drop(*features)
 
 
 def one_hot_layout(df: DataFrame, features: Sequence[str], null_category: bool = True) -> DataFrame:
@@ -116,18 +157,3 @@ def one_hot_positions(
     found = Dictionary(layout, "position").apply(df, features, "_position_", row_key)
     positions = [f"_position_{feature}" for feature in features]
     return found.withColumn("ones", F.sort_array(F.array_compact(F.array(*positions)))).drop(*features, *positions)
-
-
-def one_hot_encode(
-    df: DataFrame, features: Sequence[str], null_category: bool = True
-) -> tuple[DataFrame, list[str]]:
-    """Replace few-valued columns by a 0/1 column per category; also return the new columns' names."""
-    layout = one_hot_layout(df, features, null_category).orderBy("position").limit(MAX_INDICATOR_COLUMNS + 1).collect()
-    if len(layout) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"Over {MAX_INDICATOR_COLUMNS} indicators are too many for columns; use one_hot_positions")
-    taken = {name.lower() for name in df.columns}
-    indicators = {
-        claim_name(row["name"], taken): df[row.feature].cast("string").eqNullSafe(row.category).cast("int")
-        for row in layout
-    }
-    return df.withColumns(indicators).drop(*features), list(indicators)

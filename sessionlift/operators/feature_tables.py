@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from sessionlift.functions.numeric import finite
 from sessionlift.functions.text import cross_name
 from sessionlift.operators.aggregates import daily_totals, key_frequency, share_of_day, visitor_rollup
 from sessionlift.operators.columns import (
+    cast_columns,
     conversion_label,
     fill_missing,
     flag_to_int,
@@ -76,12 +77,12 @@ def habit_columns(visits: SplitWindow) -> dict[str, Column]:
     }
 
 
-def build_session_features(raw: DataFrame) -> DataFrame:
+def build_session_features(raw: DataFrame, stored_rates: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The main table: purchase rates of 71 categories, the totals, and the context of visitor and day.
 
     Rates are learned on the train rows; every other statistic spans both splits. The context is added while rows
     are still narrow, and the crosses exist only on their way into the rate lookup. As long as the lookups can be
-    broadcast, the rows are shuffled once.
+    broadcast, the rows are shuffled once. For ``stored_rates``, see :func:`target_encode`.
     """
     sessions = materialize(clean_flat_sessions(project_sessions(flatten_sessions(raw), ROW_KEY)))
     visits = SplitWindow(sessions, [VISITOR], [DAY, *ROW_KEY])
@@ -91,13 +92,19 @@ def build_session_features(raw: DataFrame) -> DataFrame:
     by_day = share_of_day(by_visitor, [DAY], DAILY_MEASURES, daily_totals(sessions, [DAY], DAILY_MEASURES))
     context = materialize(id_time_mismatch(calendar_parts(epoch_to_timestamp(by_day))))
     crossed = category_crosses(context, CALENDAR_PAIRS + CROSSES)
-    encoded = target_encode(crossed, RATE_ENCODED, "converted", fit_on=~F.col(SPLIT))
+    encoded = target_encode(crossed, RATE_ENCODED, "converted", fit_on=~F.col(SPLIT), stored_rates=stored_rates)
     return encoded.selectExpr(*BOOKKEEPING, *SESSION_VALUES)
 
 
-def build_visitor_features(predicted_sessions: DataFrame, features: Sequence[str] = SESSION_FEATURES) -> DataFrame:
-    """One row per split and visitor: the rollup of the session features and of their linear ``prediction``."""
-    return visitor_rollup(predicted_sessions, [SPLIT, VISITOR], [*features, "prediction"])
+def build_visitor_features(
+    predicted_sessions: DataFrame, features: Sequence[str] = SESSION_FEATURES, keys: Sequence[str] = (SPLIT, VISITOR)
+) -> DataFrame:
+    """One row per split and visitor: the rollup of the session features and of their linear ``prediction``.
+
+    Features are rolled up as doubles: a busy visitor's sum of daily totals grows with the square of the data.
+    """
+    whole = {name: "double" for name, kind in predicted_sessions.dtypes if name in features and kind != "double"}
+    return visitor_rollup(cast_columns(predicted_sessions, whole), keys, [*features, "prediction"])
 
 
 def attach_recorded_predictions(sessions: DataFrame, recorded: DataFrame, row_key: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from sessionlift.operators.skew import hot_keys
+from sessionlift.schema import ROW_ID
 from sessionlift.storage.scratch import materialize
 from sessionlift.storage.tables import RowFilter, all_rows
 
@@ -49,7 +50,8 @@ def salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     salts = F.coalesce("_salts", F.lit(1))
     # A row must get the same salt when its task is repeated, which a recomputed double does not promise.
     exact = (field.name for field in df.schema if isinstance(field.dataType, IntegralType | StringType))
-    row_hash = F.xxhash64(*keys, *exact)
+    # Where rows have an id, salting on it alone leaves the other columns free to be pruned.
+    row_hash = F.xxhash64(ROW_ID) if ROW_ID in df.columns and ROW_ID not in keys else F.xxhash64(*keys, *exact)
     dealt = null_safe_join(df, hot, keys).withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
     copies = null_safe_join(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(dealt.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

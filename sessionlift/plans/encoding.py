@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlift.models.matrix import log_label
 from sessionlift.operators import encoders
 from sessionlift.operators.columns import conversion_label
 from sessionlift.operators.feature_tables import CATEGORIES_AND_CROSSES, crossed_categories
-from sessionlift.schema import REVENUE, ROW_ID, ROW_KEY, SESSION_KEY, TEXT_CATEGORIES
+from sessionlift.operators.joins import attach_by_row
+from sessionlift.schema import REVENUE, ROW_ID, ROW_KEY, SESSION_KEY, SPLIT, TEXT_CATEGORIES
 from sessionlift.sources.csv_files import write_csv
+from sessionlift.sources.inputs import read_input
 from sessionlift.sources.sessions import TEST, TRAIN, read_sessions
 from sessionlift.storage.scratch import materialize, output_folder
 from sessionlift.storage.tables import Table
@@ -47,3 +50,12 @@ def one_hot_sessions(spark: SparkSession, data_dir: str, output: str | None = No
     layout = indicators.write(encoders.one_hot_layout(sessions, TEXT_CATEGORIES))
     encoded = encoders.one_hot_positions(sessions, layout, TEXT_CATEGORIES)
     return encoded.select(*ROW_KEY, F.lit(layout.count()).cast("long").alias("width"), "ones")
+
+
+def out_of_fold_category_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every category and cross value, however rare, its mean log revenue in the other folds of an earlier run."""
+    flat = read_sessions(spark, data_dir, [*ROW_KEY, REVENUE, *TEXT_CATEGORIES])
+    folds = read_input(spark, data_dir, "session_oof").select(F.lit(False).alias(SPLIT), ROW_ID, "fold")
+    crossed = crossed_categories(materialize(attach_by_row(flat, folds, ROW_KEY, "left")))
+    encoded = encoders.out_of_fold_means(crossed, CATEGORIES_AND_CROSSES, log_label(REVENUE))
+    return encoded.select(*ROW_KEY, "fold", *(f"mean_{name}" for name in CATEGORIES_AND_CROSSES))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sessionlift.operators.feature_tables import SESSION_FEATURES, build_session_features
 from sessionlift.schema import SPLIT
@@ -10,6 +10,18 @@ from sessionlift.sources.sessions import first_raw_sessions, raw_sessions
 from sessionlift.storage.tables import Table
 
 
+def write_features(raw: DataFrame, table: Table) -> None:
+    """Store the features of raw sessions, and beside them the purchase rates that they are encoded with."""
+    rates = Table(table.spark, f"{table.path}_rates")
+    features = build_session_features(raw, rates.write)
+    table.write(features, [SPLIT], {"features": SESSION_FEATURES, "rates": rates.notes()["id"]})
+
+
+def purchase_rates_of(features: Table) -> DataFrame:
+    """The version of the purchase rates that a stored feature table was encoded with."""
+    return features.spark.read.parquet(f"{features.path}_rates/{features.notes()['rates']}")
+
+
 def checkpoint_features(
     spark: SparkSession, data_dir: str, folder: str, reuse: bool = False, debug: bool = False
 ) -> Table:
@@ -20,5 +32,5 @@ def checkpoint_features(
     table = Table(spark, f"{folder}/session_features")
     if not (reuse and table.exists()):
         raw = first_raw_sessions(spark, data_dir) if debug else raw_sessions(spark, data_dir)
-        table.write(build_session_features(raw), [SPLIT], {"features": SESSION_FEATURES})
+        write_features(raw, table)
     return table

@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sessionlift.models import boosting, ensemble, tuning
-from sessionlift.models.matrix import MISSING, FeatureLayout, assemble_features, categorical_layout, training_set
+from sessionlift.models.matrix import MISSING, FeatureLayout, assemble_features, training_set
 from sessionlift.models.settings import LEAFWISE, SINGLE_LEVEL, TreeSettings
+from sessionlift.models.trees import number_nodes
 from sessionlift.operators.metrics import best_iteration, fold_log_rmse
 from sessionlift.storage.scratch import materialize
 from sessionlift.storage.tables import VersionedFolder
@@ -46,11 +47,10 @@ def pooled_error(rows, models):
     return keyed(fold_log_rmse(ensemble.predict_out_of_fold(rows, models), "revenue"), "fold", "scored", "rmse")[None]
 
 
-def test_the_matrix_fills_missing_values_and_pools_rare_codes(spark):
-    rows = [(0, None, 7, None), (1, math.nan, 7, 0), (2, 2.0, 5, 1)]
-    df = spark.createDataFrame(rows, "id long, x double, c long, y long")
-    matrix = assemble_features(df, categorical_layout(df, ["x", "c"], ["c"], bins=2), "y", ["id"])
-    assert [list(vector) for vector in column(matrix, "features")] == [[MISSING, 1], [MISSING, 1], [2, 0]]
+def test_the_matrix_fills_missing_values(spark):
+    df = spark.createDataFrame([(0, None, None), (1, math.nan, 0), (2, 2.0, 1)], "id long, x double, y long")
+    matrix = assemble_features(df, FeatureLayout(["x"]), "y", ["id"])
+    assert [list(vector) for vector in column(matrix, "features")] == [[MISSING], [MISSING], [2]]
     assert column(matrix, "label") == [0, 0, math.log(2)]
 
 
@@ -86,11 +86,22 @@ def test_models_are_averaged_on_the_revenue_scale(rows, models):
         assert row.prediction == pytest.approx(np.expm1(row.fold_outputs).mean())
 
 
-def test_importances_are_shares_led_by_the_signal(spark, models):
+def test_gains_add_up_to_the_drop_in_training_error(spark, rows, models):
     gains = ensemble.fold_importances(spark, models).toPandas().pivot(index="fold", columns="feature", values="gain")
-    assert list(gains.sum(axis=1)) == pytest.approx([1, 1, 1])
-    assert (gains.signal > 0.9).all()
+    nodes = number_nodes(ensemble.tree_nodes(spark, models)).toPandas().set_index(["fold", "tree", "node"])
+    scored = ensemble.predict_fold_average(rows, models).collect()
+    for fold in models.folds:
+        learned_from = [row for row in scored if row.fold != fold]
+        labels, outputs = np.array([(math.log1p(row.revenue), row.fold_outputs[fold - 1]) for row in learned_from]).T
+        left = ((labels - outputs) ** 2).sum()
+        assert gains.loc[fold].sum() == pytest.approx(labels.var() * len(labels) - left)
+        assert nodes.query("fold == @fold and tree == 4 and feature.isna()").squared_error.sum() == pytest.approx(left)
+    assert (gains.signal > 0.9 * gains.sum(axis=1)).all()
     assert (gains.constant == 0).all()
+    for (fold, tree, node), split in nodes.dropna().iterrows():
+        children = nodes.loc[[(fold, tree, 2 * node), (fold, tree, 2 * node + 1)]]
+        assert split.sessions == children.sessions.sum()
+        assert split.gain == pytest.approx(split.squared_error - children.squared_error.sum())
 
 
 def test_reloaded_models_score_the_same(spark, rows, models, tmp_path):
@@ -116,6 +127,42 @@ def test_codes_are_split_as_unordered_sets(spark):
     assert pooled_error(df, models)[1] == pytest.approx(0, abs=1e-9)
 
 
+def test_rare_codes_are_learned_without_the_held_out_labels(spark):
+    df = spark.range(15_000).selectExpr("id", "int(id % 3 + 1) AS fold", "IF(id < 9000, id div 9, id % 100) AS code")
+    df = df.withColumn("revenue", F.expr("IF(code >= 100, code % 2, 0)"))
+    altered = df.withColumn("revenue", F.expr("IF(fold = 2, id, revenue)"))
+    stump = TreeSettings(max_rounds=1, tree_depth=1)
+    honest, other = (
+        ensemble.fit_categorical_models(table, ["code"], ["code"], "revenue", ["id"], 3, stump)
+        for table in (df, altered)
+    )
+    assert pooled_error(df, honest)[1] == pytest.approx(0, abs=1e-9)
+    before, after = (ensemble.predict_out_of_fold(df.where("fold = 2"), models) for models in (honest, other))
+    assert column(before, "prediction") == column(after, "prediction")
+
+
+def test_a_stopped_search_resumes_and_fits_the_depths_that_it_reports(spark, rows, tmp_path, monkeypatch):
+    search, depths = tuning.SESSION_LEAFWISE.adjusted(None, 2, 1), []
+
+    def score_or_crash(data, tree_settings, **hints):
+        depths.append(tree_settings.estimator(1, 0).getMaxDepth())
+        if len(depths) == 3:
+            raise RuntimeError("power cut")
+        return boosting.cv_score(data, tree_settings, **hints)
+
+    def run(data):
+        journal = tuning.TrialJournal(VersionedFolder(spark, str(tmp_path)), "v1")
+        return tuning.search_parameters(data, search, SETTINGS.limited(1), journal=journal).collect()
+
+    monkeypatch.setattr(tuning, "cv_score", score_or_crash)
+    with training_set(rows, LAYOUT, "revenue", ["id"], 3) as data:
+        with pytest.raises(RuntimeError, match="power cut"):
+            run(data)
+        trials = run(data)
+    assert depths == [trial.tree_depth for trial in (*trials, trials[-1])]
+    assert {trial.leaves for trial in trials} == {None}
+
+
 def test_overfitting_models_stop_long_before_the_limit_and_keep_their_best_round(rows):
     noise, impatient = FeatureLayout(["noise"]), TreeSettings(rate=1.0, patience=2, tree_depth=4)
     with training_set(rows, noise, "revenue", ["id"], 3) as data:
@@ -156,9 +203,9 @@ def test_live_and_recorded_curves_stop_at_the_same_round(spark, curves, patience
     assert column(best_iteration(recorded, patience=patience), "best_round") == expected
 
 
-def test_trees_keep_the_leaf_limit_and_runs_the_round_limit():
-    for preset in (LEAFWISE.session, LEAFWISE.visitor, SINGLE_LEVEL):
-        assert 2**preset.depth <= preset.leaves
+def test_trees_have_the_stated_depth_and_runs_keep_the_round_limit(rows):
+    for preset, depth in ((LEAFWISE.session, 8), (LEAFWISE.visitor, 8), (SINGLE_LEVEL, 5)):
+        assert {model.getMaxDepth() for model in fit(rows, preset.limited(1)).models} == {depth}
     with pytest.raises(ValueError, match="At most 1000"):
         SINGLE_LEVEL.limited(1001)
 

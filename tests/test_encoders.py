@@ -46,17 +46,13 @@ def test_labels_follow_code_points_with_null_as_nan(spark):
     assert column(encoders.label_encode(df, ["x"], ["id"]), "code_x") == [2, 1, 3, 3, 5, 4, 0]
 
 
-def test_indicator_columns_drop_no_level(spark):
-    encoded, names = encoders.one_hot_encode(categories(spark, "a", "A", None, "nan"), ["x"])
-    assert names == ["x_A", "x_a_2", "x_nan", "x_nan_2"]
-    assert sorted(encoded.collect()) == [(0, 0, 1, 0, 0), (1, 1, 0, 0, 0), (2, 0, 0, 0, 1), (3, 0, 0, 1, 0)]
+def test_indicators_drop_no_level(spark):
+    df = categories(spark, "a", "A", None, "nan")
+    encoded = encoders.one_hot_positions(df, encoders.one_hot_layout(df, ["x"]), ["x"], ["id"])
+    assert column(encoded, "ones") == [[1], [0], [3], [2]]
 
 
-def test_indicator_columns_without_null(spark):
-    encoded, names = encoders.one_hot_encode(categories(spark, "a", None), ["x"], null_category=False)
-    assert (names, column(encoded, "x_a")) == (["x_a"], [1, 0])
-
-
-def test_long_tails_need_positions_instead_of_columns(spark):
-    with pytest.raises(ValueError, match="one_hot_positions"):
-        encoders.one_hot_encode(spark.range(encoders.MAX_INDICATOR_COLUMNS), ["id"])
+def test_indicators_without_null(spark):
+    df = categories(spark, "a", None)
+    layout = encoders.one_hot_layout(df, ["x"], null_category=False)
+    assert column(encoders.one_hot_positions(df, layout, ["x"], ["id"]), "ones") == [[0], []]

@@ -77,3 +77,9 @@ def test_the_head_of_a_large_table_is_ranked_among_few_candidates(spark):
     head = head_rows(spark.range(10**6), 100, ["id"])
     assert int(re.search(r"Filter \(id#\w+ <= (\d+)", plan(head))[1]) < 20_000
     assert [row.id for row in head.collect()] == list(range(100))
+
+
+def test_a_salted_join_reads_only_the_row_id_besides_what_is_asked_for(spark, data_dir, no_broadcast):
+    raw = raw_sessions(spark, data_dir)
+    joined = lookup_join(raw, raw.groupBy("full_visitor_id").count(), ["full_visitor_id"])
+    assert not re.search("visit_date|totals|hit_log", plan(joined.select("count")))
