@@ -74,7 +74,7 @@ def test_pruned_sessions_and_their_feature_lists_are_stored(spark, data_dir, tmp
     lists = VersionedFolder(spark, f"{tmp_path}/pruned_features").notes()
     assert keyed(pruned, "row_id", "hits") == {0: 1, 1: 9, 2: 2, 7: 4, 8: 3}
     assert "country" not in pruned.columns
-    assert lists["categorical"] == ["browser"] and "hits" in lists["numeric"]
+    assert lists["categorical"] == ["browser", "city_id"] and "hits" in lists["numeric"]
 
 
 def test_sessions_are_stored_with_a_column_per_path(spark, data_dir, tmp_path):
