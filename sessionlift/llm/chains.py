@@ -22,7 +22,7 @@ class Lattice:
     """All state paths through sequences of ``symbols`` that lie end to end and have the given ``lengths``.
 
     A path weighs ``start[first state]`` times ``transition[from, to]`` per step and ``emission[state, symbol]`` per
-    token. ``log_totals`` is the natural logarithm of each sequence's total weight.
+    token, and all of these are positive. ``log_totals`` is the natural logarithm of each sequence's total weight.
 
     Sequences are cut into lanes that all advance together, so a very long one costs no more Python steps than a short
     one. Nothing is approximated: each lane starts from the exact message that the lanes before it pass on.
@@ -31,7 +31,7 @@ class Lattice:
     def __init__(
         self, start: np.ndarray, transition: np.ndarray, emission: np.ndarray, symbols: np.ndarray, lengths: np.ndarray
     ) -> None:
-        self._transition, self._emission, self._symbols = transition, emission, symbols
+        self._transition, self._by_symbol, self._symbols = transition, np.ascontiguousarray(emission.T), symbols
         pieces = -(-lengths // _LANE_TOKENS)
         owners, skipped = owners_of(pieces), ranges(np.zeros_like(pieces), pieces) * _LANE_TOKENS
         firsts, sizes = offsets_of(lengths)[owners] + skipped, np.minimum(lengths[owners] - skipped, _LANE_TOKENS)
@@ -50,11 +50,12 @@ class Lattice:
             priors[:, lanes] = transition.T @ self._arriving[:, lanes]
 
         self._tokens = _steps(firsts[self._by_size], sizes[self._by_size])
-        lane_logs = self._forward(priors[:, self._by_size])
-        self.log_totals = np.bincount(owners[self._by_size], lane_logs, len(lengths))
+        self._priors = np.ascontiguousarray(priors[:, self._by_size])
+        self.log_totals = np.bincount(owners[self._by_size], self._forward(), len(lengths))
 
     def _emitted(self, tokens: np.ndarray) -> np.ndarray:
-        return self._emission.take(self._symbols[tokens], axis=1)
+        # A symbol's weights share a cache line, so fetching rows and turning them beats fetching columns.
+        return self._by_symbol.take(self._symbols.take(tokens), axis=0).T.copy()
 
     def _transfer_matrices(self, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Up to a factor, the weight of each lane's paths by ``[last state, first state, lane]``."""
@@ -71,39 +72,43 @@ class Lattice:
             running = running[:, :, : len(following)]
         return result
 
-    def _forward(self, prior: np.ndarray) -> np.ndarray:
-        logs = np.zeros(prior.shape[1])
-        self._alphas, self._scaled = [], []
+    def _forward(self) -> np.ndarray:
+        prior, logs, start = self._priors, np.zeros(self._priors.shape[1]), 0
+        self._beliefs, self._alphas = np.empty((len(prior), len(self._symbols))), []
         for tokens in self._tokens:
-            prior, emitted = prior[:, : len(tokens)], self._emitted(tokens)
-            scale = np.einsum("il,il->l", prior, emitted)
-            emitted /= scale
-            logs[: len(tokens)] += np.log(scale)
-            self._scaled.append(emitted)
-            self._alphas.append(prior * emitted)
-            prior = self._transition.T @ self._alphas[-1]
+            joint, width = self._emitted(tokens), len(tokens)
+            joint *= prior[:, :width]
+            scale = joint.sum(axis=0)
+            joint *= 1 / scale
+            logs[:width] += np.log(scale)
+            self._alphas.append(self._beliefs[:, start : start + width])
+            self._alphas[-1][:] = joint
+            prior, start = self._transition.T @ joint, start + width
         return logs
 
     def posteriors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All token positions in some order, each state's probability at them, and the expected transition counts."""
+        """All token positions in some order, each state's probability at them, and the expected transition counts.
+
+        The result takes the place of the forward pass in memory, so it can be asked for only once.
+        """
         beta = np.ones_like(self._arriving)
         for lanes in reversed(self._later_lanes):
             rest = self._transition @ np.einsum("ijl,il->jl", self._transfers[:, :, lanes], beta[:, lanes])
             beta[:, lanes - 1] = rest / rest.sum(axis=0)
         beta = np.ascontiguousarray(beta[:, self._by_size])
 
-        before = [self._arriving[:, self._by_size], *self._alphas]
-        marginals, flows = np.empty((len(beta), len(self._symbols))), np.zeros_like(self._transition)
-        end, begun = len(self._symbols), 0
+        alphas, flows, begun = [self._arriving[:, self._by_size], *self._alphas], np.zeros_like(self._transition), 0
+        del self._alphas
         for step in reversed(range(len(self._tokens))):
-            alpha, width = self._alphas[step], len(self._tokens[step])
-            beta[:, begun:width] /= (alpha[:, begun:] * beta[:, begun:width]).sum(axis=0)
-            np.multiply(alpha, beta[:, :width], out=marginals[:, end - width : end])
-            pull = self._scaled[step] * beta[:, :width]
-            flows += before[step][:, :width] @ pull.T
-            beta[:, :width] = self._transition @ pull
-            end, begun = end - width, width
-        return np.concatenate([np.zeros(0, np.int64), *self._tokens]), marginals, flows * self._transition
+            width = len(self._tokens[step])
+            before, belief = alphas[step][:, :width], alphas[step + 1]
+            belief *= beta[:, :width]
+            if begun < width:
+                belief[:, begun:] /= belief[:, begun:].sum(axis=0)
+            pull = belief / (self._transition.T @ before if step else self._priors)
+            flows += before @ pull.T
+            beta[:, :width], begun = self._transition @ pull, width
+        return np.concatenate([np.zeros(0, np.int64), *self._tokens]), self._beliefs, flows * self._transition
 
 
 def sum_by(groups: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
