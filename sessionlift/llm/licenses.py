@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from sessionlift.llm.documents import DOCUMENT_KEY, keyed, with_results
 from sessionlift.llm.license_templates import TEMPLATES
 from sessionlift.llm.steps import let
-from sessionlift.storage.scratch import small_table
 
 MAX_TEMPLATE_CHARS = 8 * 2**20
 
@@ -22,8 +22,8 @@ _COPYRIGHT_STATEMENT = r"copyright (?:\(c\)|©|\d{4})[^\n.]{0,80}?(?=all rights
 _MATCHES_TYPE = "array<struct<license: string, dice: double, shared_bigrams: long>>"
 
 
-def _bigrams(text: Column) -> Column:
-    """The distinct hashed word pairs of a text without case, punctuation, copyright holders and spelling variants."""
+def _bigrams(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """The distinct word pairs of a text without case, punctuation, copyright holders and spelling variants."""
     plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
 
     def words_of(plain: Column) -> Column:
@@ -31,7 +31,7 @@ def _bigrams(text: Column) -> Column:
         return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
     def pairs_of(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, index: F.xxhash64(words[index], word))
+        return F.transform(F.slice(words, 2, F.size(words)), lambda word, index: pair(words[index], word))
 
     return F.array_distinct(let(let(plain, words_of), pairs_of))
 
@@ -42,7 +42,11 @@ def _passages(text: Column) -> Column:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """A row per template and bigram. A long paragraph that only one licence has is a template too."""
+    """A row per template and bigram, ranked longest first. A long paragraph of only one licence is a template too."""
+
+    def with_length(first: Column, second: Column) -> Column:
+        return F.struct(F.length(first) + F.length(second), F.xxhash64(first, second).alias("hash"))
+
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates are broadcast, and may have {MAX_TEMPLATE_CHARS} characters in all")
     holders = defaultdict(set)
@@ -51,13 +55,25 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
             if len(paragraph.split()) >= _MIN_PARAGRAPH_WORDS:
                 holders[paragraph].add(license_id)
     telling = [(*licenses, paragraph) for paragraph, licenses in holders.items() if len(licenses) == 1]
-    rows = [(number, *template) for number, template in enumerate(sorted({*templates, *telling}))]
-    table = small_table(spark, rows, "template int, license string, text string")
-    return table.withColumn("bigrams", _bigrams(F.col("text"))).select(
-        "template", "license", F.size("bigrams").alias("expected"), F.explode("bigrams").alias("bigram")
+    entries = F.from_json(F.lit(json.dumps(sorted({*templates, *telling}))), "array<array<string>>")
+    table = spark.range(1, numPartitions=1).select(F.posexplode(entries).alias("template", "entry"))
+    longest_first = F.sort_array(_bigrams(F.col("entry")[1], with_length), asc=False)["hash"]
+    return table.withColumns({"license": F.col("entry")[0], "bigrams": longest_first}).select(
+        "template", "license", F.size("bigrams").alias("expected"), F.posexplode("bigrams").alias("rank", "bigram")
     )
 
 
+def _candidates(work: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
+    """The documents in which some passage may match, found in one pass that loses none.
+
+    The size bound says how many bigrams of a template a match must share, and so how many it may lack. It has at
+    least one of any more than that. The longest are taken, as the least likely to occur by chance.
+    """
+    fewest_shared = F.ceil(F.col("expected") * min_percent / (200 - min_percent))
+    signature = index.where(F.col("rank") <= F.col("expected") - fewest_shared).agg(F.collect_set("bigram")).first()[0]
+    return work.where(F.exists(_bigrams(F.col("text")), lambda bigram: bigram.isin(signature)))
+
+
 def _passage_matches(work: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
     """The best template of each passage that is similar enough to any."""
     passages = work.select(*DOCUMENT_KEY, F.posexplode(_passages(F.col("text"))).alias("passage", "text"))
@@ -81,15 +97,18 @@ def scan_licenses(
     """Compare each text as a whole, by paragraph and by line with ``templates``: pairs of a licence id and a text.
 
     A passage matches the template with the highest Dice coefficient, if that is ``min_percent`` or more. Templates
-    whose number of bigrams rules this out are pruned before any overlap is counted, and no text is shuffled.
+    whose number of bigrams rules this out are pruned before any overlap is counted, and a document is cut into
+    passages only if it has a bigram that a match cannot do without.
 
     Adds ``license_matches``, which lists each licence found with its best ``dice`` and its most ``shared_bigrams``,
     and the ``license`` and ``dice`` of the first of them. Longer matches come first, and ties go by licence id. A text
     that is null, empty or matches nothing has an empty list, a null licence and 0. Repeated rows and other columns
     follow :mod:`sessionlift.llm`.
     """
-    work = keyed(docs)
-    matches = _passage_matches(work, _template_index(docs.sparkSession, templates), min_percent)
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be from 1 to 100")
+    work, index = keyed(docs), _template_index(docs.sparkSession, templates)
+    matches = _passage_matches(_candidates(work, index, min_percent), index, min_percent)
     by_license = matches.groupBy(*DOCUMENT_KEY, "license").agg(
         (-F.min("negated")).alias("dice"), (-F.max("shared")).alias("shortness")
     )

@@ -47,6 +47,13 @@ def test_size_bounds_prune_no_template_that_would_match(spark):
         assert (row["license"], row["dice"]) == (max(scores, key=scores.get), pytest.approx(max(scores.values())))
 
 
+def test_a_match_may_lack_the_longest_bigrams_of_its_template(spark):
+    templates = [("L", "longestword longword c d e f g")]
+    rows = [(1, "c d e f g"), (2, "d e f g")]
+    found = {row["doc_id"]: row["dice"] for row in collected(scan_licenses(frame(spark, rows), templates))}
+    assert found == {1: pytest.approx(0.8), 2: 0}
+
+
 def test_an_empty_table_gives_no_rows_and_no_python_runs(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
     plan = physical_plan(scan_licenses(frame(spark, ODD_ROWS)))
