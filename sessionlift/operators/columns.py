@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from sessionlift.functions.numeric import clamped_log
+from sessionlift.functions.text import literal, quoted
 from sessionlift.schema import FLAT_COLUMNS, PLACEHOLDERS, REVENUE, START
 
 _ROLE_TYPES = {"numeric": NumericType, "categorical": StringType}
@@ -36,9 +37,9 @@ def select_by_role(df: DataFrame, role: str, numeric_prefix: str | None = None)
 
 def nullify_placeholders(df: DataFrame, columns: Sequence[str], values: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """Turn texts that equal one of ``values`` exactly into nulls."""
-    # A test per column would generate a method too large for the JVM to compile; one lambda serves them all.
-    cleaned = df.withColumn("_texts", F.transform(F.array(*columns), lambda text: F.when(~text.isin(*values), text)))
-    return cleaned.withColumns({name: F.expr(f"get(_texts, {n})") for n, name in enumerate(columns)}).drop("_texts")
+    # Plain comparisons would generate a method too large for the JVM to compile; lambdas stay out of it.
+    is_kept = f"text -> NOT array_contains(array({', '.join(map(literal, values))}), text)"
+    return df.withColumns({name: F.expr(f"get(filter(array({quoted(name)}), {is_kept}), 0)") for name in columns})
 
 
 def fill_missing(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:

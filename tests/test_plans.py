@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sessionlift.operators.feature_tables import RATE_ENCODED, build_session_features
 from sessionlift.operators.joins import lookup_join, may_match
 from sessionlift.operators.rows import head_rows
-from sessionlift.plans import evaluation, features, loading
+from sessionlift.plans import cleaning, evaluation, features, loading
 from sessionlift.session import using_settings
 from sessionlift.sources.sessions import raw_sessions
 from sessionlift.storage.tables import KeyedTable
@@ -36,6 +36,12 @@ def test_only_the_needed_cell_is_read_and_it_is_parsed_once_per_split(spark, dat
     assert text.count("from_json(StructField(items") == 2
 
 
+def test_one_cleaned_field_reads_only_its_own_cell(spark, data_dir):
+    text = plan(cleaning.clean_sessions(spark, data_dir).select("browser"))
+    assert "device" in text
+    assert not re.search("totals|geo_network|traffic_source", text)
+
+
 def test_gaps_shuffle_the_sessions_once(spark, data_dir):
     rows_side = plan(features.session_gaps(spark, data_dir)).partition("BroadcastExchange")[0]
     assert re.findall(r"Exchange (\w+)\((\w+)", rows_side) == [("hashpartitioning", "_block")]
