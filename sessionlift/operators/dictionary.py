@@ -28,7 +28,8 @@ class Dictionary:
 
     Each feature's entries are measured once. The smallest features share one broadcast, up to the broadcast
     limit, so looking them up shuffles nothing. Of a larger feature only the hot categories join the broadcast.
-    The remaining long tails, which are free of skew, share one shuffle join.
+    The remaining long tails, which are free of skew, share one shuffle join. They are attached first, so the rows
+    are shuffled before the other values widen them.
     """
 
     def __init__(self, table: DataFrame, value: str) -> None:
@@ -38,21 +39,18 @@ class Dictionary:
     def apply(self, df: DataFrame, features: Sequence[str], prefix: str, row_key: Sequence[str]) -> DataFrame:
         """Add ``<prefix><feature>`` for each feature, null where the dictionary lacks the row's category."""
         large = self._beyond(broadcast_limit(df.sparkSession), features)
-        small_entries = self._entries_of([feature for feature in features if feature not in large])
+        rows, in_memory = df, self._entries_of([feature for feature in features if feature not in large])
         values = {feature: f"_value_{n}" for n, feature in enumerate(features, 1)}
         if large:
             wanted, entries = category_values(df, large, row_key), self._entries_of(large)
             hot = F.broadcast(materialize(hot_keys(wanted, ENTRY_KEY)))
-            hot_entries = null_safe_join(entries, hot, ENTRY_KEY, "left_semi")
-            found = _broadcast_lookup(df, features, small_entries.union(hot_entries))
+            in_memory = in_memory.union(null_safe_join(entries, hot, ENTRY_KEY, "left_semi"))
             tails = null_safe_join(null_safe_join(wanted, hot, ENTRY_KEY, "left_anti"), entries, ENTRY_KEY, "inner")
             by_row = tails.groupBy(*row_key).pivot("feature", large).agg(F.max("_value"))
-            found = attach_by_row(found, by_row.select(*row_key, F.struct(*large).alias("_tail")), row_key, "left")
+            rows = attach_by_row(df, by_row.select(*row_key, F.struct(*large).alias("_tail")), row_key, "left")
             values |= {feature: f"coalesce({values[feature]}, _tail.{quoted(feature)})" for feature in large}
-        else:
-            found = _broadcast_lookup(df, features, small_entries)
         added = (f"{value} AS {quoted(prefix + feature)}" for feature, value in values.items())
-        return found.selectExpr(*map(quoted, df.columns), *added)
+        return _broadcast_lookup(rows, features, in_memory).selectExpr(*map(quoted, df.columns), *added)
 
     def _beyond(self, limit: int, features: Sequence[str]) -> list[str]:
         """The features that are left over when the smallest ones have filled ``limit`` bytes."""
