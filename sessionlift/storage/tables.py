@@ -7,6 +7,7 @@ and a job may read a table while it writes the next version. Nothing is ever ove
 
 from __future__ import annotations
 
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
@@ -20,11 +21,14 @@ from pyspark.sql.types import StructType
 
 from sessionlift.functions.text import quoted
 from sessionlift.session import shuffle_partitions
-from sessionlift.storage.files import create_json, exists, list_names, read_json
+from sessionlift.storage.files import create_json, exists, list_names, read_json, stored_bytes
 
 Notes = Mapping[str, Any]
 RowFilter = Callable[[DataFrame], DataFrame]
 
+_OWN_ENTRY = re.compile(r"_commits|v\d+-[0-9a-f]{8}")
+_FOLDED_SHARE = 0.25
+
 
 def all_rows(df: DataFrame) -> DataFrame:
     """The filter that keeps everything."""
@@ -52,6 +56,10 @@ class VersionedFolder:
         """Whether any write has finished."""
         return exists(self.spark, self._commit_file(1))
 
+    def is_foreign(self) -> bool:
+        """Whether the path is a file, or a folder without commits that something else has written to."""
+        return not self.exists() and not all(map(_OWN_ENTRY.fullmatch, list_names(self.spark, self.path)))
+
     def notes(self) -> dict[str, Any]:
         """What the newest commit recorded."""
         version = self.version()
@@ -162,7 +170,8 @@ class ColumnGroups(VersionedFolder):
 class KeyedTable(Table):
     """A table with one row per key, where an upsert writes only the changed rows.
 
-    Changes are laid over the older rows on reading, and folded into them once ``max_layers`` have piled up.
+    Changes are laid over the older rows on reading. Once ``max_layers`` have piled up they are merged with each other,
+    and the older rows are rewritten only when the changes have reached a quarter of their size.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16) -> None:
@@ -176,7 +185,7 @@ class KeyedTable(Table):
         layers = [*self._parts(), part]
         self._commit_parts(part, layers, changes.schema, notes)
         if len(layers) > self.max_layers:
-            self.write(self.read(), notes=notes)
+            self._compact(layers[0], layers[1:], changes.schema, notes)
 
     def read(self, narrow: RowFilter = all_rows) -> DataFrame:
         """The newest row of every key. ``narrow`` may look at keys only, as it runs before the layers are merged."""
@@ -185,10 +194,22 @@ class KeyedTable(Table):
         base, *layers = (narrow(self._scan([part], schema)) for part in notes["parts"])
         if not layers:
             return base
-        changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
+        changes = reduce(DataFrame.union, layers)
         untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*schema.names), "_layer").alias("_row"))
-        return untouched.union(newest.select("_row.*"))
+        return untouched.union(self._newest(layers))
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
+        newest = F.max_by(F.struct(*layers[0].columns), "_layer").alias("_row")
+        return rows.groupBy(*self.keys).agg(newest).select("_row.*")
+
+    def _compact(self, base: str, layers: Sequence[str], schema: StructType, notes: Notes | None) -> None:
+        base_bytes, *layer_bytes = (stored_bytes(self.spark, f"{self.path}/{part}") for part in (base, *layers))
+        if self.max_layers < 2 or sum(layer_bytes) >= _FOLDED_SHARE * base_bytes:
+            self.write(self.read(), notes=notes)
+        else:
+            merged = self._write_part(self._newest([self._scan([layer], schema) for layer in layers]))
+            self._commit_parts(merged, [base, merged], schema, notes)
 
 
 class PartitionedTable(_ParquetFolder):

@@ -77,6 +77,16 @@ def test_upserts_replace_rows_whole_and_are_compacted(spark, tmp_path):
     assert table.notes()["batch"] == 4
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_layers=2)
+    table.upsert(spark.range(50_000).withColumn("batch", F.lit(0)))
+    [base] = table.folders()
+    for batch in (1, 2, 3):
+        table.upsert(spark.range(batch, batch + 2, 1, 1).withColumn("batch", F.lit(batch)), {"batch": batch})
+    assert (table.folders()[:-1], table.notes()["batch"], table.read().count()) == ([base], 3, 50_000)
+    assert keyed(table.read().where("batch > 0"), "id", "batch") == {1: 1, 2: 2, 3: 3, 4: 3}
+
+
 def test_partitions_are_replaced_kept_and_removed(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "key")
     table.write(pairs(spark, ("01", 1), ("1", 2), ("", 3), ("../x", 4)))
