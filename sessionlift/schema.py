@@ -77,3 +77,6 @@ EXPORT_HEADER = {
     "visitNumber": "visit_number",
     "visitStartTime": START,
 }
+
+# Whole exports end with the page trail, which can hold line breaks.
+FULL_EXPORT_HEADER = EXPORT_HEADER | {"hitLog": "hit_log"}

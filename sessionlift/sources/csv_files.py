@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionlift.functions.text import whole_number
 from sessionlift.operators.windows import with_position
-from sessionlift.schema import EXPORT_HEADER, ROW_ID, SPLIT, VISITOR
+from sessionlift.schema import FULL_EXPORT_HEADER, ROW_ID, SPLIT, VISITOR
 from sessionlift.sources.inputs import SCHEMAS, SchemaError
 from sessionlift.storage.scratch import materialize
 from sessionlift.storage.tables import VersionedFolder
@@ -93,7 +93,7 @@ def scan_sessions_csv(spark: SparkSession, path: str, multiline: bool = False) -
     records aside instead.
     """
     export = scan_csv_as_strings(spark, path, multiline=multiline)
-    headers = {name: header for header, name in EXPORT_HEADER.items() if header in export.columns}
+    headers = {name: header for header, name in FULL_EXPORT_HEADER.items() if header in export.columns}
     columns = []
     for field in StructType.fromDDL(SCHEMAS["sessions_train"])[1:]:
         if field.name not in headers and field.name not in _OPTIONAL_EXPORT_COLUMNS:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sessionlift.storage.tables import Table
+
 _SESSION_COLUMNS = (
     "channel_grouping string, visit_date string, device string, full_visitor_id string, geo_network string, "
     "session_id string, totals string, traffic_source string, visit_id bigint, visit_number bigint, "
@@ -50,13 +52,18 @@ def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
 
 
 def write_input(df: DataFrame, data_dir: str, name: str) -> None:
-    """Create an input table. One that exists already is an error, and is left as it is."""
-    check_schema(df, StructType.fromDDL(SCHEMAS[name]), name).write.parquet(f"{data_dir}/{name}.parquet")
+    """Create an input table or publish its next version. One that another tool wrote is an error, and stays."""
+    table = Table(df.sparkSession, f"{data_dir}/{name}.parquet")
+    if table.is_foreign():
+        raise FileExistsError(f"{table.path} holds files that were not imported")
+    table.write(check_schema(df, StructType.fromDDL(SCHEMAS[name]), name))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
+    """One input table: plain Parquet, or the newest version that :func:`write_input` published."""
     path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
+    if (imported := Table(spark, path)).exists():
+        return check_schema(imported.read(), declared, name)
     table = check_schema(spark.read.parquet(path), declared, name)
     has_zone = any(kind == "timestamp" for _, kind in table.dtypes)
     return spark.read.schema(declared).parquet(path) if has_zone else table
