@@ -14,18 +14,24 @@ from pyspark.sql.types import ArrayType
 from sessionlift.session import shuffle_partitions
 
 _PIECES_PER_TASK = 4
-_MAX_PIECES = 16_384
+_CHEAP_PIECES = 16_384
+_ROWS_PER_PIECE = 2**22
 _SAMPLE_ROWS_PER_PIECE = 16
 
 
-def piece_count(df: DataFrame) -> int:
-    """How many near-equal pieces to aim for: a few per shuffle task, so that hashing evens them out."""
-    return min(_PIECES_PER_TASK * shuffle_partitions(df.sparkSession), _MAX_PIECES)
+def piece_count(rows: int, tasks: int) -> int:
+    """How many near-equal pieces to aim for: a few per shuffle task, so that hashing evens them out.
+
+    Each piece adds a constant to the plan, so very many are used only if there are rows to fill them.
+    """
+    return min(_PIECES_PER_TASK * tasks, max(_CHEAP_PIECES, rows // _ROWS_PER_PIECE))
 
 
-def _sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    wanted = _SAMPLE_ROWS_PER_PIECE * piece_count(df)
-    return df.select(*columns).sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
+def _sample(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """A few rows per piece, and the number of pieces."""
+    rows = df.count()
+    pieces = piece_count(rows, shuffle_partitions(df.sparkSession))
+    return df.select(*columns).sample(min(1.0, _SAMPLE_ROWS_PER_PIECE * pieces / max(rows, 1)), seed=0), pieces
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,8 +40,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     There are at most :func:`piece_count` rows.
     """
     salts = F.ceil(F.count("*") / _SAMPLE_ROWS_PER_PIECE).cast("int").alias("_salts")
-    counted = _sample(df, keys).groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
-    return counted.orderBy(F.desc("_salts")).limit(piece_count(df))
+    sample, pieces = _sample(df, keys)
+    counted = sample.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
+    return counted.orderBy(F.desc("_salts")).limit(pieces)
 
 
 class RangeBlocks:
@@ -46,8 +53,8 @@ class RangeBlocks:
     """
 
     def __init__(self, df: DataFrame, order: Sequence[str]) -> None:
-        pieces = piece_count(df)
-        sample = _sample(df, order).orderBy(*order).limit(2 * _SAMPLE_ROWS_PER_PIECE * pieces)
+        sample, pieces = _sample(df, order)
+        sample = sample.orderBy(*order).limit(2 * _SAMPLE_ROWS_PER_PIECE * pieces)
         points = [row[0] for row in sample.select(F.to_json(F.struct(*order))).collect()]
         self._halvings = (pieces - 1).bit_length() if points else 0
         blocks = 2**self._halvings

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sessionlift.operators.feature_tables import RATE_ENCODED, build_session_features
 from sessionlift.operators.joins import lookup_join, may_match
 from sessionlift.operators.rows import head_rows
+from sessionlift.operators.skew import piece_count
 from sessionlift.plans import cleaning, evaluation, features, loading
 from sessionlift.session import using_settings
 from sessionlift.sources.sessions import raw_sessions
@@ -42,6 +43,11 @@ def test_one_cleaned_field_reads_only_its_own_cell(spark, data_dir):
     assert not re.search("totals|geo_network|traffic_source", text)
 
 
+def test_pieces_follow_the_tasks_and_on_large_clusters_the_rows():
+    assert piece_count(rows=2**40, tasks=8) == 32
+    assert [piece_count(rows, tasks=100_000) for rows in (0, 2**38, 2**40)] == [2**14, 2**16, 2**18]
+
+
 def test_gaps_shuffle_the_sessions_once(spark, data_dir):
     rows_side = plan(features.session_gaps(spark, data_dir)).partition("BroadcastExchange")[0]
     assert re.findall(r"Exchange (\w+)\((\w+)", rows_side) == [("hashpartitioning", "_block")]
