@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -60,11 +60,12 @@ def salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach the other columns of ``lookup``, which has one row per key; null matches null.
 
-    The lookup is stored and measured first. It is broadcast if it is within :func:`broadcast_limit`, and goes
+    The lookup is measured while it is stored. It is broadcast if it is within :func:`broadcast_limit`, and goes
     through :func:`salted_join` otherwise. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    size = Observation()
+    lookup = materialize(lookup.observe(size, F.sum(row_bytes(lookup)).alias("bytes")))
+    if (size.get["bytes"] or 0) <= broadcast_limit(lookup.sparkSession):
         return null_safe_join(df, F.broadcast(lookup), keys, how)
     return salted_join(df, lookup, keys, how)
 

@@ -65,6 +65,23 @@ def test_a_lookup_beyond_the_limit_is_shuffled(spark, no_broadcast):
     assert "SortMergeJoin" in plan(lookup_join(spark.range(9), spark.range(9).withColumn("x", F.lit(1)), ["id"]))
 
 
+def test_a_lookup_is_measured_by_the_job_that_stores_it(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "lookup")
+    try:
+        joined = lookup_join(spark.range(9), spark.range(9).withColumn("x", F.lit(1)), ["id"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("lookup")) <= 1
+    assert "BroadcastHashJoin" in plan(joined)
+
+
+def test_an_empty_lookup_is_measured_too(spark):
+    for empty in (spark.range(9).limit(0), spark.range(9).where("hash(id) = 0")):
+        joined = lookup_join(spark.range(2), empty.groupBy("id").count(), ["id"])
+        assert sorted(joined.collect()) == [(0, None), (1, None)]
+
+
 def test_a_small_batch_filters_a_layered_table_before_any_shuffle(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     for layer in range(2):
