@@ -20,12 +20,18 @@ from sessionlift.operators.columns import (
     nullify_placeholders,
     project_sessions,
 )
-from sessionlift.operators.derive import calendar_parts, category_crosses, epoch_to_timestamp
+from sessionlift.operators.derive import (
+    calendar_parts,
+    category_crosses,
+    epoch_to_timestamp,
+    grid_crosses,
+    triple_crosses,
+)
 from sessionlift.operators.encoders import target_encode
 from sessionlift.operators.joins import attach_by_row
 from sessionlift.operators.nested import flatten_sessions
 from sessionlift.operators.windows import SplitWindow, gap_columns
-from sessionlift.presets import CALENDAR_PAIRS, CROSSES, NO_NEIGHBOUR_GAP
+from sessionlift.presets import CALENDAR_PAIRS, CROSSES, NAMED_PAIRS, NO_NEIGHBOUR_GAP
 from sessionlift.schema import DAY, FLAGS, REVENUE, ROW_KEY, SPLIT, START, TEXT_CATEGORIES, TOTALS, VISITOR
 from sessionlift.storage.scratch import materialize
 
@@ -65,7 +71,8 @@ def clean_flat_sessions(flat: DataFrame) -> DataFrame:
 
 def crossed_categories(flat: DataFrame) -> DataFrame:
     """Turn the text categories' placeholders into nulls and add their crosses."""
-    return category_crosses(nullify_placeholders(flat, TEXT_CATEGORIES))
+    pairs = category_crosses(nullify_placeholders(flat, TEXT_CATEGORIES), NAMED_PAIRS)
+    return triple_crosses(grid_crosses(pairs))
 
 
 def habit_columns(visits: SplitWindow) -> dict[str, Column]:
