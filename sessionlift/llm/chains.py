@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +24,7 @@ class Lattice:
     """All state paths through sequences of ``symbols`` that lie end to end and have the given ``lengths``.
 
     A path weighs ``start[first state]`` times ``transition[from, to]`` per step and ``emission[state, symbol]`` per
-    token, and all of these are positive. ``log_totals`` is the natural logarithm of each sequence's total weight.
+    token, and all of these are positive.
 
     Sequences are cut into lanes that all advance together, so a very long one costs no more Python steps than a short
     one. Nothing is approximated: each lane starts from the exact message that the lanes before it pass on.
@@ -51,7 +53,12 @@ class Lattice:
 
         self._tokens = _steps(firsts[self._by_size], sizes[self._by_size])
         self._priors = np.ascontiguousarray(priors[:, self._by_size])
-        self.log_totals = np.bincount(owners[self._by_size], self._forward(), len(lengths))
+        self._owners, self._sequences = owners[self._by_size], len(lengths)
+
+    @cached_property
+    def log_totals(self) -> np.ndarray:
+        """The natural logarithm of each sequence's total weight. This alone keeps no beliefs in memory."""
+        return self._sum_logs([scale for _, scale in self._forward()])
 
     def _emitted(self, tokens: np.ndarray) -> np.ndarray:
         # A symbol's weights share a cache line, so fetching rows and turning them beats fetching columns.
@@ -72,33 +79,43 @@ class Lattice:
             running = running[:, :, : len(following)]
         return result
 
-    def _forward(self) -> np.ndarray:
-        prior, logs, start = self._priors, np.zeros(self._priors.shape[1]), 0
-        self._beliefs, self._alphas = np.empty((len(prior), len(self._symbols))), []
+    def _forward(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per step, each lane's belief given its tokens so far, and the factor that it was scaled down by."""
+        prior = self._priors
         for tokens in self._tokens:
-            joint, width = self._emitted(tokens), len(tokens)
-            joint *= prior[:, :width]
+            joint = self._emitted(tokens)
+            joint *= prior[:, : len(tokens)]
             scale = joint.sum(axis=0)
             joint *= 1 / scale
-            logs[:width] += np.log(scale)
-            self._alphas.append(self._beliefs[:, start : start + width])
-            self._alphas[-1][:] = joint
-            prior, start = self._transition.T @ joint, start + width
-        return logs
+            prior = self._transition.T @ joint
+            yield joint, scale
+
+    def _sum_logs(self, scales: list[np.ndarray]) -> np.ndarray:
+        logs = np.zeros(len(self._owners))
+        for scale in scales:
+            logs[: len(scale)] += np.log(scale)
+        return np.bincount(self._owners, logs, self._sequences)
 
     def posteriors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All token positions in some order, each state's probability at them, and the expected transition counts.
 
-        The result takes the place of the forward pass in memory, so it can be asked for only once.
+        Its forward pass also gives :attr:`log_totals`, which costs nothing afterwards.
         """
+        marginals, beliefs, scales, start = np.empty((len(self._transition), len(self._symbols))), [], [], 0
+        for belief, scale in self._forward():
+            beliefs.append(marginals[:, start : start + len(scale)])
+            beliefs[-1][:] = belief
+            scales.append(scale)
+            start += len(scale)
+        self.log_totals = self._sum_logs(scales)
+
         beta = np.ones_like(self._arriving)
         for lanes in reversed(self._later_lanes):
             rest = self._transition @ np.einsum("ijl,il->jl", self._transfers[:, :, lanes], beta[:, lanes])
             beta[:, lanes - 1] = rest / rest.sum(axis=0)
         beta = np.ascontiguousarray(beta[:, self._by_size])
 
-        alphas, flows, begun = [self._arriving[:, self._by_size], *self._alphas], np.zeros_like(self._transition), 0
-        del self._alphas
+        alphas, flows, begun = [self._arriving[:, self._by_size], *beliefs], np.zeros_like(self._transition), 0
         for step in reversed(range(len(self._tokens))):
             width = len(self._tokens[step])
             before, belief = alphas[step][:, :width], alphas[step + 1]
@@ -108,7 +125,7 @@ class Lattice:
             pull = belief / (self._transition.T @ before if step else self._priors)
             flows += before @ pull.T
             beta[:, :width], begun = self._transition @ pull, width
-        return np.concatenate([np.zeros(0, np.int64), *self._tokens]), self._beliefs, flows * self._transition
+        return np.concatenate([np.zeros(0, np.int64), *self._tokens]), marginals, flows * self._transition
 
 
 def sum_by(groups: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:

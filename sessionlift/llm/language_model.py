@@ -65,7 +65,12 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _ranks(vocabulary: pa.Array, frequent: pa.Table) -> np.ndarray:
     """Each word's row in ``frequent``, or the number of its rows for a word that it lacks."""
-    return pc.index_in(vocabulary, frequent["word"]).fill_null(len(frequent)).to_numpy()
+    if len(frequent) <= len(vocabulary):
+        return pc.index_in(vocabulary, frequent["word"]).fill_null(len(frequent)).to_numpy()
+    # Building the hash table costs more than probing it, so it is built from the shorter list.
+    ranks = np.full(len(vocabulary) + 1, len(frequent), np.int32)
+    ranks[pc.index_in(frequent["word"], vocabulary).fill_null(len(vocabulary)).to_numpy()] = np.arange(len(frequent))
+    return ranks[:-1]
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def _symbol_sequences(texts: DataFrame, frequent: Broadcast, pool: int) -> DataF
 
     def encode(shard: pa.RecordBatch) -> Columns:
         vocabulary, ids, lengths = _tokens(shard["text"])
-        symbols = np.minimum(_ranks(vocabulary, frequent.value), pool).astype(np.min_scalar_type(pool))[ids]
+        symbols = _ranks(vocabulary, frequent.value[:pool]).astype(np.min_scalar_type(pool))[ids]
         return {"symbols": [symbols.tobytes()], "lengths": [lengths.tobytes()]}
 
     return map_shards(texts, encode, "symbols binary, lengths binary")
