@@ -34,6 +34,8 @@ from sessionlift.session import shuffle_partitions
 from sessionlift.storage.scratch import materialize
 
 _PREFIXES_PER_GROUP = 4
+# Groups reach tasks by hash. With just one each, a third of the tasks would get none and others several.
+_MIN_GROUPS_PER_TASK = 6
 _MAX_SPLIT_PREFIXES_PER_DEPTH = 2**20
 _MIN_WAVE_BYTES = 256 * 2**20
 _PASSAGE_SHARD_BYTES = 2 * 2**20
@@ -216,7 +218,7 @@ def _repeated_windows(work: DataFrame, window: int, group_suffixes: int, wave_by
     split = spark.sparkContext.broadcast(_split_prefixes(passages, window, group_suffixes // _PREFIXES_PER_GROUP))
     waves = math.ceil(suffixes * _leaf_type(window).itemsize / (wave_bytes or max(corpus_bytes, _MIN_WAVE_BYTES)))
     for wave in range(waves):
-        width = max(math.ceil(suffixes / waves / group_suffixes), shuffle_partitions(spark))
+        width = max(math.ceil(suffixes / waves / group_suffixes), _MIN_GROUPS_PER_TASK * shuffle_partitions(spark))
         groups = range(wave * width, (wave + 1) * width)
         found.append(materialize(_later_leaves(passages, window, split, waves * width, groups)))
     runs = F.flatten(F.collect_set("runs")).alias("runs")
