@@ -35,6 +35,15 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     return rows.join(totals, F.bitwise_not(key) == F.col("complement"), how).drop("complement")
 
 
+def tile_numbers(draw: Column, across: Column, down: Column) -> tuple[Column, Column]:
+    """The tiles of a grid that a row goes to: a column of them on one side of a join, and a line on the other.
+
+    Any column and line share exactly one tile, so two sides of any size meet in pieces of bounded size.
+    """
+    line_start = F.pmod(draw, down) * across
+    return F.sequence(F.pmod(draw, across), across * down - 1, across), F.sequence(line_start, line_start + across - 1)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), body)[0]
