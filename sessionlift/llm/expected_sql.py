@@ -89,6 +89,39 @@ SELECT id AS doc_id, len(parts) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(
 FROM split LEFT JOIN totals USING (id) WHERE NOT is_item
 """
 
+MINED_NEGATIVES = """
+WITH usable AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+        list_transform(embedding, lambda entry: floor(256 * entry::DOUBLE)) AS vector
+    FROM embeddings WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_same,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id % 50 = 0 AND a.vec_id != b.vec_id
+),
+positives AS (
+    FROM scored WHERE is_same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INTEGER AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+EXACT_NEIGHBOURS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+)
+SELECT q.vec_id AS query_id, r.vec_id, list_inner_product(q.vector, r.vector) AS score
+FROM usable q JOIN usable r ON q.vec_id % 20 = 0 AND q.vec_id != r.vec_id
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, r.vec_id) <= 20
+"""
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages

@@ -1,6 +1,6 @@
 """Each corpus operator applied to a data folder, with counts and digests in place of long texts.
 
-The folder holds the Parquet tables ``documents``, ``benchmark`` and ``pages``.
+The folder holds the Parquet tables ``documents``, ``benchmark``, ``pages`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from sessionlift.llm.bpe import Vocabulary, decode_ids, encode_texts, pack_ids
 from sessionlift.llm.decontamination import decontaminate
 from sessionlift.llm.documents import read_table
+from sessionlift.llm.hard_negatives import MiningRule, mine_hard_negatives
 from sessionlift.llm.language_id import fit_language_tagger, identify_languages
 from sessionlift.llm.language_model import fit_language_model, score_texts
 from sessionlift.llm.licenses import scan_licenses
 from sessionlift.llm.line_dedup import dedup_lines
 from sessionlift.llm.near_duplicates import jaccard_components
+from sessionlift.llm.neighbours import build_index, nearest_neighbours
 from sessionlift.llm.quality import judge_repetition
 from sessionlift.llm.substring_dedup import dedup_substrings
+from sessionlift.llm.vectors import is_usable, quantized
 from sessionlift.llm.warc import read_warc, resolve_revisits, write_warc
-from sessionlift.storage.scratch import scratch_path
+from sessionlift.llm.whitening import fit_whitening, identity_error, whiten
+from sessionlift.storage.scratch import materialize, scratch_path
 
 
 @cache
@@ -119,3 +123,49 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(pack_ids(ids, vocabulary), 256).alias("ids_sha256"),
         F.sha2(decode_ids(ids, vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def _exact_deviation(fit_list: DataFrame, size: int) -> Column:
+    """The squared length of ``size`` times a vector minus the sum of the fit list; null if a long cannot hold it."""
+    totals = fit_list.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).orderBy("pos").collect()
+    sums, zero = F.array(*(F.lit(total) for _, total in totals)).cast("array<long>"), F.lit(0).cast("long")
+
+    def squared(entry: Column, total: Column) -> Column:
+        difference = F.try_subtract(F.try_multiply(F.coalesce(entry, zero), F.lit(size)), total)
+        return F.try_multiply(difference, difference)
+
+    return F.aggregate(F.zip_with("embedding", sums, squared), zero, lambda total, term: F.try_add(total, term))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantized embedding on the four leading components of the distinct ones, with the quality of that fit."""
+    usable = read_table(spark, data_dir, "embeddings").where(is_usable())
+    rows = usable.select("vec_id", quantized(256).alias("embedding"))
+    fit_list = materialize(rows.select("embedding").distinct())
+    model = fit_whitening(fit_list, components=4)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    whitened = whiten(rows, model).select("vec_id", "whitened", _exact_deviation(fit_list, model.rows).alias("deviation"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "index").alias("explained"),
+        F.lit(identity_error(whiten(fit_list, model))).alias("identity_error"),
+    )
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, where every seventh row counts under the next of ten labels."""
+    number, label = F.col("vec_id"), F.col("label").cast("long")
+    rows = read_table(spark, data_dir, "embeddings")
+    rows = rows.withColumn("label", F.when(number % 7 == 0, (label + 1) % 10).otherwise(label))
+    rule = MiningRule(positives=5, negatives=3, min_percent=50, max_percent=95)
+    return mine_hard_negatives(rows, rows.where(number % 50 == 0), rule, scale=256)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings found to have the largest inner product with every twentieth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(rows, max_neighbours=20), rows.where(F.col("vec_id") % 20 == 0), neighbours=20)
