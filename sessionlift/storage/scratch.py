@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sessionlift.functions.text import quoted
+from sessionlift.session import shuffle_partitions
 from sessionlift.storage.files import create_temporary_folder, temporary_folder
 
+_MAX_BUCKETS = 100_000
+
 _scratch_roots: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -53,26 +57,65 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _scratch_in(folder: str) -> Iterator[None]:
+    token = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free the scratch tables that a block makes when it ends. Yields a :func:`materialize` whose tables stay."""
     outer = _scratch_folder(spark)
-    with temporary_folder(spark, outer, "scope") as folder:
-        token = _open_scope.set(folder)
-        try:
-            yield lambda df: _store(df, f"{outer}/{uuid.uuid4().hex}")
-        finally:
-            _open_scope.reset(token)
+    with temporary_folder(spark, outer, "scope") as folder, _scratch_in(folder):
+        yield lambda df: _store(df, f"{outer}/{uuid.uuid4().hex}")
+
 
+@contextmanager
+def rolling_scope(spark: SparkSession) -> Iterator[Callable[[], AbstractContextManager[None]]]:
+    """For loops of any length. Yields ``step``, a block whose scratch tables are freed when the next one has ended."""
+    outer = _scratch_folder(spark)
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    @contextmanager
+    def step() -> Iterator[None]:
+        with ExitStack() as current:
+            with _scratch_in(current.enter_context(temporary_folder(spark, outer, "step"))):
+                yield
+            previous.close()
+            previous.push(current.pop_all())
 
+    with ExitStack() as previous:
+        yield step
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage. Later passes read only the columns that they need."""
-    return _store(df, scratch_path(df.sparkSession))
+
+def _store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.partitionBy(list(partition_by)).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once and cut its lineage. Later passes read only the columns and partitions that they need."""
+    return _store(df, scratch_path(df.sparkSession), partition_by)
+
+
+def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Like :func:`materialize`, with the rows dealt out and sorted by ``keys``, one file per bucket.
+
+    Tables with the same keys and number of buckets, by default that of a shuffle's tasks, are joined without a shuffle.
+    Spark keeps such a layout only for a table of its catalog, so there is an entry until the files have been opened.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    buckets = min(buckets or shuffle_partitions(spark), _MAX_BUCKETS)
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    try:
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark))
+        return spark.table(name).selectExpr(*map(quoted, df.columns))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

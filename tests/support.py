@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -39,6 +42,13 @@ def keyed(df: DataFrame, key: str, *values: str) -> dict[Any, Any]:
     return {row[0]: row[1] if len(values) == 1 else row[1:] for row in df.select(key, *values).collect()}
 
 
+def plan(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def _same(left: Any, right: Any) -> bool:
     if left is not None and right is not None and (isinstance(left, float) or isinstance(right, float)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
@@ -89,6 +99,20 @@ def _respaced(text: str | None) -> str | None:
     return json.dumps(json.loads(text)) if text and text[0] in "{[" else text
 
 
+def walk_trees(nodes: pd.DataFrame, rows: pd.DataFrame) -> Iterator[tuple[Any, Any, np.ndarray]]:
+    """Every exported node, tree by tree and from the top, with its parent and a mask of the rows that reach it."""
+    for _, tree in nodes.groupby(["fold", "tree"]):
+        arriving = {1: (None, np.ones(len(rows), bool))}
+        for node in tree.sort_values("node").itertuples():
+            parent, reached = arriving.pop(node.node)
+            yield node, parent, reached
+            if not pd.isna(node.feature):
+                values = rows[node.feature].to_numpy(float)
+                left = np.where(np.isnan(values), node.missing_left, values <= node.threshold)
+                arriving |= {2 * node.node: (node, reached & left), 2 * node.node + 1: (node, reached & ~left)}
+        assert not arriving
+
+
 def strictly_parsed(text: str) -> dict[str, Any] | None:
     """What the standard library makes of a cell, with numbers left as they are written."""
     try:
