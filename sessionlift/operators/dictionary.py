@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sessionlift.functions.text import literal, quoted, text_array
 from sessionlift.operators.joins import attach_by_row, broadcast_limit, null_safe_join, row_bytes
 from sessionlift.operators.skew import hot_keys
-from sessionlift.storage.scratch import materialize
+from sessionlift.storage.scratch import bucketed, materialize
 
 ENTRY_KEY = ("feature", "category")
 
@@ -28,7 +28,8 @@ class Dictionary:
 
     Each feature's entries are measured once. The smallest features share one broadcast, up to the broadcast
     limit, so looking them up shuffles nothing. Of a larger feature only the hot categories join the broadcast.
-    The remaining long tails, which are free of skew, share one shuffle join.
+    The remaining long tails, which are free of skew, share one shuffle join of row keys and categories alone. What it
+    finds is stored by row key, so rows that come from a :func:`~sessionlift.storage.scratch.bucketed` table never move.
     """
 
     def __init__(self, table: DataFrame, value: str) -> None:
@@ -38,21 +39,23 @@ class Dictionary:
     def apply(self, df: DataFrame, features: Sequence[str], prefix: str, row_key: Sequence[str]) -> DataFrame:
         """Add ``<prefix><feature>`` for each feature, null where the dictionary lacks the row's category."""
         large = self._beyond(broadcast_limit(df.sparkSession), features)
-        small_entries = self._entries_of([feature for feature in features if feature not in large])
-        values = {feature: f"_value_{n}" for n, feature in enumerate(features, 1)}
+        shared = self._entries_of([feature for feature in features if feature not in large])
+        rows, values = df, {feature: f"_value_{n}" for n, feature in enumerate(features, 1)}
         if large:
-            wanted, entries = category_values(df, large, row_key), self._entries_of(large)
-            hot = F.broadcast(materialize(hot_keys(wanted, ENTRY_KEY)))
-            hot_entries = null_safe_join(entries, hot, ENTRY_KEY, "left_semi")
-            found = _broadcast_lookup(df, features, small_entries.union(hot_entries))
-            tails = null_safe_join(null_safe_join(wanted, hot, ENTRY_KEY, "left_anti"), entries, ENTRY_KEY, "inner")
-            by_row = tails.groupBy(*row_key).pivot("feature", large).agg(F.max("_value"))
-            found = attach_by_row(found, by_row.select(*row_key, F.struct(*large).alias("_tail")), row_key, "left")
-            values |= {feature: f"coalesce({values[feature]}, _tail.{quoted(feature)})" for feature in large}
-        else:
-            found = _broadcast_lookup(df, features, small_entries)
+            hot_entries, tails = self._split_large(df, large, row_key)
+            shared, rows = materialize(shared.union(hot_entries)), attach_by_row(df, tails, row_key, "left")
+            values |= {feature: f"coalesce({values[feature]}, _tail[{n}])" for n, feature in enumerate(large, 1)}
         added = (f"{value} AS {quoted(prefix + feature)}" for feature, value in values.items())
-        return found.selectExpr(*map(quoted, df.columns), *added)
+        return _broadcast_lookup(rows, features, shared).selectExpr(*map(quoted, df.columns), *added)
+
+    def _split_large(self, df: DataFrame, large: list[str], row_key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The entries of the hot categories, and per row a ``_tail`` with its other values by feature number."""
+        wanted, entries = category_values(df, large, row_key), self._entries_of(large)
+        hot = F.broadcast(materialize(hot_keys(wanted, ENTRY_KEY)))
+        found = null_safe_join(null_safe_join(wanted, hot, ENTRY_KEY, "left_anti"), entries, ENTRY_KEY, "inner")
+        numbered = F.struct(F.array_position(text_array(large), F.col("feature")).cast("int"), "_value")
+        tails = found.groupBy(*row_key).agg(F.map_from_entries(F.collect_set(numbered)).alias("_tail"))
+        return null_safe_join(entries, hot, ENTRY_KEY, "left_semi"), bucketed(tails, row_key)
 
     def _beyond(self, limit: int, features: Sequence[str]) -> list[str]:
         """The features that are left over when the smallest ones have filled ``limit`` bytes."""

@@ -33,7 +33,7 @@ from sessionlift.operators.nested import flatten_sessions
 from sessionlift.operators.windows import SplitWindow, gap_columns
 from sessionlift.presets import CALENDAR_PAIRS, CROSSES, NAMED_PAIRS, NO_NEIGHBOUR_GAP
 from sessionlift.schema import DAY, FLAGS, REVENUE, ROW_KEY, SPLIT, START, TEXT_CATEGORIES, TOTALS, VISITOR
-from sessionlift.storage.scratch import materialize
+from sessionlift.storage.scratch import bucketed, materialize
 
 CATEGORIES_AND_CROSSES = (*TEXT_CATEGORIES, *map(cross_name, CROSSES))
 RATE_ENCODED = (
@@ -88,8 +88,8 @@ def build_session_features(raw: DataFrame, stored_rates: Callable[[DataFrame], D
     """The main table: purchase rates of 71 categories, the totals, and the context of visitor and day.
 
     Rates are learned on the train rows; every other statistic spans both splits. The context is added while rows
-    are still narrow, and the crosses exist only on their way into the rate lookup. As long as the lookups can be
-    broadcast, the rows are shuffled once. For ``stored_rates``, see :func:`target_encode`.
+    are still narrow and is stored by row key, so rows that carry crosses or rates are never shuffled, however large the
+    dictionaries grow. For ``stored_rates``, see :func:`target_encode`.
     """
     sessions = materialize(clean_flat_sessions(project_sessions(flatten_sessions(raw), ROW_KEY)))
     visits = SplitWindow(sessions, [VISITOR], [DAY, *ROW_KEY])
@@ -97,7 +97,7 @@ def build_session_features(raw: DataFrame, stored_rates: Callable[[DataFrame], D
         key_frequency(sessions, "visit_id"), **gap_columns(visits, START, NO_NEIGHBOUR_GAP), **habit_columns(visits)
     )
     by_day = share_of_day(by_visitor, [DAY], DAILY_MEASURES, daily_totals(sessions, [DAY], DAILY_MEASURES))
-    context = materialize(id_time_mismatch(calendar_parts(epoch_to_timestamp(by_day))))
+    context = bucketed(id_time_mismatch(calendar_parts(epoch_to_timestamp(by_day))), ROW_KEY)
     crossed = category_crosses(context, CALENDAR_PAIRS + CROSSES)
     encoded = target_encode(crossed, RATE_ENCODED, "converted", fit_on=~F.col(SPLIT), stored_rates=stored_rates)
     return encoded.selectExpr(*BOOKKEEPING, *SESSION_VALUES)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -17,6 +15,7 @@ from sessionlift.plans import cleaning, evaluation, features, loading
 from sessionlift.session import using_settings
 from sessionlift.sources.sessions import raw_sessions
 from sessionlift.storage.tables import KeyedTable
+from tests.support import plan
 
 
 @pytest.fixture
@@ -24,12 +23,6 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
-def plan(df):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
-
-
 def test_only_the_needed_cell_is_read_and_it_is_parsed_once_per_split(spark, data_dir):
     text = plan(features.daily_traffic(spark, data_dir))
     assert "totals" in text
@@ -61,6 +54,12 @@ def test_all_rate_lookups_share_one_broadcast_and_one_compiled_stage(spark, data
     assert not re.search(r"\+- Exchange|Python|Cartesian|NestedLoop", text)
 
 
+def test_rows_with_rates_are_not_shuffled_when_no_dictionary_fits(spark, data_dir, no_broadcast, fixed_tasks):
+    text = plan(build_session_features(raw_sessions(spark, data_dir)))
+    assert text.count("SortMergeJoin") == 1 and text.count("Bucketed: true") == 2
+    assert not re.search(r"\bExchange", text)
+
+
 def test_a_lookup_beyond_the_limit_is_shuffled(spark, no_broadcast):
     assert "SortMergeJoin" in plan(lookup_join(spark.range(9), spark.range(9).withColumn("x", F.lit(1)), ["id"]))
 
