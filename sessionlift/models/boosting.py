@@ -1,30 +1,35 @@
-"""Fitting one boosted model per fold, with early stopping. Every fit is a distributed MLlib job over all rows.
+"""Boosting one model per fold until early stopping ends it. Every tree is a distributed MLlib fit, and is fitted once.
 
-MLlib can neither wait out a patience nor continue a model, but a longer fit begins with the same trees. So a fit
-that is still improving at its end is repeated with twice the rounds, and the last one is cut at its best round.
-One fold goes ahead to find a length that the others are unlikely to outgrow, and its model is kept.
+The folds advance together, a chunk of rounds at a time. MLlib's booster cannot take a model up again, so it fits only
+the first chunk. What that leaves of each label is stored as a narrow table of residuals, and every later tree is fitted
+to those, just as the booster would have gone on. A later chunk holds only rounds that the patience is sure to ask for.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import count
 from statistics import fmean
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sessionlift.models.matrix import TrainingSet
+from sessionlift.models.chunks import Chunk, FitJournal, concurrently, first_trees, spliced, with_output
+from sessionlift.models.matrix import TrainingSet, residual_name
 from sessionlift.models.settings import TreeSettings
+from sessionlift.storage.scratch import rolling_scope
+
+logger = logging.getLogger(__name__)
 
-T = TypeVar("T")
 _TASKS_IN_FLIGHT_PER_CORE = 10
-_LENGTH_MARGIN = 1.25
+# The booster bins the features once for all its trees, which makes a long first chunk the cheaper bet.
+_FIRST_CHUNK_PATIENCES = 2
+_MAX_LATER_CHUNK_ROUNDS = 50
 
 
 class Stop(NamedTuple):
@@ -34,6 +39,16 @@ class Stop(NamedTuple):
     out_of_patience: bool
 
 
+class FoldFit(NamedTuple):
+    """A fold's ``model`` as it was when it stopped, and its held-out and training errors after each round."""
+
+    model: GBTRegressionModel
+    valid: list[float]
+    train: list[float]
+    best_round: int
+    stop_round: int
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """The errors after each round: per fold on its held-out and training rows, and their held-out mean."""
@@ -60,95 +75,119 @@ def stop_early(curve: Sequence[float], patience: int) -> Stop:
     return Stop(best + 1, False)
 
 
-def concurrently(spark: SparkSession, work: Callable[[int], T], folds: Iterable[int], width: int = 10) -> list[T]:
-    """``work`` for every fold, with the Spark jobs of up to ``width`` folds in flight."""
-    with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), fold) for fold in folds]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+def boost(
+    data: TrainingSet,
+    settings: TreeSettings,
+    common_stop: bool = False,
+    with_train_errors: bool = False,
+    journal: FitJournal | None = None,
+) -> list[FoldFit]:
+    """For each fold, boost a model of the other folds' rows until its held-out error has stopped improving.
 
-
-def fit_each_fold(data: TrainingSet, settings: TreeSettings) -> list[GBTRegressionModel]:
-    """For each fold, a model of the other folds' rows, cut at its best round on the rows held out."""
-    scouted = _scout(data, settings)
-    length = _likely_length(settings, [model.getNumTrees for model in scouted.values()])
-    return _for_each_fold(data, lambda fold: scouted.get(fold) or _fit_to_best_round(data, settings, length, fold))
-
-
-def cv_score(
-    data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False, likely_best_round: int | None = None
-) -> CrossValidation:
-    """Boost all folds equally far, until their mean held-out error stops improving.
-
-    A ``likely_best_round``, such as that of earlier trials, saves sending a fold ahead and changes no result.
+    With ``common_stop``, the mean error of all folds decides for all of them. A fold that holds no row out goes as far
+    as the others. With a ``journal``, a fit that was stopped goes on from its last chunk, to the same result.
     """
+    spark, fitted, residuals = data.matrix.sparkSession, {}, None
+    wanted = dict.fromkeys(data.fold_rows, min(_FIRST_CHUNK_PATIENCES * settings.patience, settings.max_rounds))
+    with rolling_scope(spark) as step:
+        for number in count():
+            with data.inputs(list(wanted), residuals) as inputs:
+                recalled = journal and journal.recall(number)
+                chunks = recalled or _fit_chunks(data, inputs, settings, fitted, wanted, with_train_errors)
+                fitted |= {fold: _joined(data, fitted.get(fold), chunk) for fold, chunk in chunks.items()}
+                best = _best_rounds(fitted, settings.patience, common_stop)
+                stops = {fold: min(own + settings.patience, settings.max_rounds) for fold, own in best.items()}
+                left = {fold: stops[fold] - fitted[fold].trees.getNumTrees for fold in chunks}
+                wanted = {fold: min(rounds, _MAX_LATER_CHUNK_ROUNDS) for fold, rounds in left.items() if rounds > 0}
+                if not wanted:
+                    return [_stopped(data, fitted[fold], best[fold], stops[fold]) for fold in data.fold_rows]
+                logger.info("The best rounds so far are %s; folds %s go on", list(best.values()), list(wanted))
+                if journal and not recalled:
+                    journal.record(chunks)
+                with step():
+                    residuals = data.store_residuals(_after(data, inputs, chunks, list(wanted)), list(wanted))
+
+
+def cv_score(data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False) -> CrossValidation:
+    """Boost all folds in step, until their mean held-out error stops improving."""
+    fits = boost(data, settings, common_stop=True, with_train_errors=with_train_errors)
+    valid = [fit.valid for fit in fits]
+    return CrossValidation(valid, [fit.train for fit in fits], _mean_curve(valid), fits[0].best_round)
+
+
+def _mean_curve(curves: Sequence[Sequence[float]]) -> list[float]:
+    return [fmean(errors) for errors in zip(*filter(None, curves))]
+
+
+def _best_rounds(fitted: Mapping[int, Chunk], patience: int, common_stop: bool) -> dict[int, int]:
+    if common_stop:
+        mean = _mean_curve([so_far.valid for so_far in fitted.values()])
+        return dict.fromkeys(fitted, stop_early(mean, patience).best_round)
+    judged = {fold: stop_early(so_far.valid, patience).best_round for fold, so_far in fitted.items() if so_far.valid}
+    return {fold: judged.get(fold, max(judged.values())) for fold in fitted}
+
+
+def _joined(data: TrainingSet, earlier: Chunk | None, later: Chunk) -> Chunk:
+    if earlier is None:
+        return later
+    trees = spliced(data.matrix.sparkSession, [earlier.trees, later.trees])
+    return Chunk(trees, earlier.valid + later.valid, earlier.train + later.train)
+
+
+def _stopped(data: TrainingSet, whole: Chunk, best_round: int, stop_round: int) -> FoldFit:
+    stop = min(stop_round, whole.trees.getNumTrees)
+    model = first_trees(data.matrix.sparkSession, whole.trees, stop)
+    return FoldFit(model, whole.valid[:stop], whole.train[:stop], min(best_round, stop), stop)
+
+
+def _fit_chunks(
+    data: TrainingSet,
+    inputs: DataFrame,
+    settings: TreeSettings,
+    fitted: Mapping[int, Chunk],
+    wanted: Mapping[int, int],
+    with_train_errors: bool,
+) -> dict[int, Chunk]:
+    """The ``wanted`` number of further trees for each of some folds."""
+
+    def fit(fold: int) -> Chunk:
+        vector, residual = F.col(data.layout.vector_name(fold)), F.col(residual_name(fold))
+        rows = inputs.select("fold", vector.alias("features"), residual.alias("label"))
+        train, held_out = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        learner = settings.estimator(data.rows - data.fold_rows[fold], seed=2 ** ((fold - 1) % 62))
+        if fold in fitted:
+            trees = _continued(learner, train, fitted[fold].trees.getNumTrees, wanted[fold])
+        else:
+            trees = learner.setMaxIter(wanted[fold]).fit(train)
+        valid = _errors(trees, held_out) if data.fold_rows[fold] else []
+        return Chunk(trees, valid, _errors(trees, train) if with_train_errors else [])
 
-    def curves(rounds: int, fold: int) -> tuple[list[float], list[float]]:
-        model = _fit(data, settings, rounds, fold)
-        valid = _errors(model, data.held_out(fold)) if data.fold_rows[fold] else []
-        return valid, _errors(model, data.without(fold)) if with_train_errors else []
-
-    known = [likely_best_round] if likely_best_round else [m.getNumTrees for m in _scout(data, settings).values()]
-    for rounds in _lengths(_likely_length(settings, known), settings.max_rounds):
-        valid, train = zip(*_for_each_fold(data, partial(curves, rounds)))
-        mean = [fmean(errors) for errors in zip(*filter(None, valid))]
-        stop = stop_early(mean, settings.patience)
-        if stop.out_of_patience:
-            break
-    end = stop.best_round + settings.patience
-    return CrossValidation([fold[:end] for fold in valid], [fold[:end] for fold in train], mean[:end], stop.best_round)
-
-
-def _for_each_fold(data: TrainingSet, work: Callable[[int], T]) -> list[T]:
     # A fit caches a binned copy of its rows, so folds overlap only while one alone cannot fill the cluster.
-    spark = data.matrix.sparkSession
+    spark = inputs.sparkSession
     width = math.ceil(_TASKS_IN_FLIGHT_PER_CORE * spark.sparkContext.defaultParallelism / data.tasks)
-    return concurrently(spark, work, data.fold_rows, width)
-
-
-def _lengths(first: int, limit: int) -> Iterator[int]:
-    while first < limit:
-        yield first
-        first *= 2
-    yield limit
-
+    return dict(zip(wanted, concurrently(spark, fit, wanted, width)))
 
-def _scout(data: TrainingSet, settings: TreeSettings) -> dict[int, GBTRegressionModel]:
-    """The finished model of the largest fold, unless the round limit is too low for going ahead to pay."""
-    shortest, fold = 2 * settings.patience, max(data.fold_rows, key=data.fold_rows.get)
-    return {fold: _fit_to_best_round(data, settings, shortest, fold)} if settings.max_rounds > shortest else {}
 
+def _continued(learner: GBTRegressor, train: DataFrame, done: int, rounds: int) -> GBTRegressionModel:
+    """The trees that follow ``done`` others, whose residual is the ``label``.
 
-def _likely_length(settings: TreeSettings, best_rounds: Sequence[int]) -> int:
-    return math.ceil(_LENGTH_MARGIN * max(best_rounds)) + settings.patience if best_rounds else settings.max_rounds
-
-
-def _fit_to_best_round(data: TrainingSet, settings: TreeSettings, first_length: int, fold: int) -> GBTRegressionModel:
-    for rounds in _lengths(first_length, settings.max_rounds):
-        model = _fit(data, settings, rounds, fold)
-        if not data.fold_rows[fold]:
-            return model
-        stop = stop_early(_errors(model, data.held_out(fold)), settings.patience)
-        if stop.out_of_patience:
-            break
-    return _first_trees(data.matrix.sparkSession, model, stop.best_round)
+    As within the booster, a tree is fitted to twice the residual, with the next seed, and is weighted by the step size.
+    """
+    spark, seed, chunk = train.sparkSession, learner.getSeed() + done, []
+    for number in range(rounds):
+        scored = chunk[0].transform(train) if chunk else train.withColumn("prediction", F.lit(0.0))
+        gradients = scored.selectExpr("features", "2 * (label - prediction) AS label")
+        tree = learner.setMaxIter(1).setSeed(seed + number).fit(gradients)
+        chunk = [spliced(spark, [*chunk, tree], weight=learner.getStepSize())]
+    return chunk[0]
 
 
-def _fit(data: TrainingSet, settings: TreeSettings, rounds: int, fold: int) -> GBTRegressionModel:
-    learner = settings.estimator(data.rows - data.fold_rows[fold], seed=2 ** ((fold - 1) % 62))
-    return learner.setMaxIter(rounds).fit(data.without(fold))
+def _after(data: TrainingSet, inputs: DataFrame, chunks: Mapping[int, Chunk], folds: Sequence[int]) -> DataFrame:
+    """The inputs with the residuals that are left once each of the folds has added its chunk."""
+    for fold in folds:
+        inputs = with_output(inputs, chunks[fold].trees, data.layout.vector_name(fold), f"added_{fold}")
+    return inputs.withColumns({residual_name(n): F.col(residual_name(n)) - F.col(f"added_{n}") for n in folds})
 
 
 def _errors(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
     return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
-    """The model as it was after ``rounds`` rounds. Only MLlib's JVM side can cut a model short without a refit."""
-    if rounds >= model.getNumTrees:
-        return model
-    whole, build = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
-    return GBTRegressionModel(build(whole.uid(), trees, weights, whole.numFeatures()))

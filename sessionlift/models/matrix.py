@@ -6,15 +6,16 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.functions.text import quoted
 from sessionlift.operators.dictionary import Dictionary
-from sessionlift.storage.scratch import cached, checkpoint
+from sessionlift.operators.encoders import held_out_mean
+from sessionlift.operators.joins import attach_by_row
+from sessionlift.storage.scratch import bucketed, cached, scratch_scope
 
 # MLlib takes no missing values. Below every real value, they can still be split off on their own.
 MISSING = -1e18
@@ -30,6 +31,7 @@ class FeatureLayout:
 
     For the model that holds out one of the ``folds``, a row's mean comes from neither that fold nor the row's own.
     Every value keeps a number of its own, however rare it is, and no label shapes a feature that is judged by it.
+    Rows carry a sum and a count per category and fold, from which a model's vector is built when it is needed.
     """
 
     numeric: Sequence[str]
@@ -42,36 +44,40 @@ class FeatureLayout:
         """All features, in the order of the vector."""
         return [*self.numeric, *self.categories]
 
-    @property
-    def fold_pairs(self) -> list[tuple[int, int]]:
-        """The folds that each of a category's means leaves out."""
-        return list(combinations_with_replacement(range(1, self.folds + 1), 2))
-
-    def with_means(self, df: DataFrame, means: DataFrame | None) -> DataFrame:
-        """Add the means that :meth:`vectors` needs, from a stored table with one for each of :attr:`fold_pairs`."""
+    def with_totals(self, df: DataFrame, totals: DataFrame | None) -> DataFrame:
+        """Add what :meth:`shared_columns` needs from a stored table of the categories' totals per fold."""
         missing = set(self.features) - set(df.columns)
         if missing:
             raise ValueError(f"The table lacks the model's features {sorted(missing)}")
-        return Dictionary(means, "means").apply(df, self.categories, "means_", self.row_key) if self.categories else df
+        if not self.categories:
+            return df
+        return Dictionary(totals, "totals").apply(df, self.categories, "totals_", self.row_key)
+
+    def shared_columns(self) -> list[Column]:
+        """What all folds' models have in common: the numeric ``features`` and the ``totals`` of any categories."""
+        numbers = F.expr(_array(_number(quoted(name)) for name in self.numeric)).cast("array<double>")
+        totals = F.expr(_array(quoted(f"totals_{name}") for name in self.categories)).alias("totals")
+        return [_vector(numbers, len(self.numeric), "features"), *([totals] if self.categories else [])]
 
     def vector_name(self, fold: int) -> str:
         """The column of :meth:`vectors` that a fold's model takes."""
         return f"features_{fold}" if self.categories else "features"
 
-    def vectors(self, df: DataFrame) -> list[Column]:
-        """One feature vector for all models or, if there are categories, one for each."""
-        numbers = _array(_number(quoted(name)) for name in self.numeric)
-        values = {"features": numbers}
-        if self.categories:
-            values = {self.vector_name(n): f"{numbers} || {self._means(df, n)}" for n in range(1, self.folds + 1)}
-        metadata = {"ml_attr": {"num_attrs": len(self.features), "attrs": {}}}
-        return [array_to_vector(F.expr(sql)).alias(name, metadata=metadata) for name, sql in values.items()]
+    def vectors(self, folds: Iterable[int], own_fold: str = "fold") -> list[Column]:
+        """From the :meth:`shared_columns`, one vector for the models of all ``folds`` or, with categories, one each."""
+        if not self.categories:
+            return [F.col("features")]
+
+        def vector(fold: int) -> Column:
+            mean = _number(held_out_mean("own_totals", range(1, self.folds + 1), own_fold, fold))
+            values = F.concat(vector_to_array(F.col("features")), F.expr(f"transform(totals, own_totals -> {mean})"))
+            return _vector(values, len(self.features), self.vector_name(fold))
 
-    def _means(self, df: DataFrame, held_out: int) -> str:
-        slots = _array(str(slot) for slot, pair in enumerate(self.fold_pairs) if held_out in pair)
-        own = f"coalesce(fold, {held_out})" if "fold" in df.columns else held_out
-        mean = _number(f"get(means, element_at({slots}, {own}))")
-        return f"transform({_array(quoted(f'means_{name}') for name in self.categories)}, means -> {mean})"
+        return list(map(vector, folds))
+
+
+def _vector(values: Column, size: int, name: str) -> Column:
+    return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size, "attrs": {}}})
 
 
 def _number(value: str) -> str:
@@ -89,16 +95,17 @@ def log_label(revenue: str) -> Column:
 
 
 def assemble_features(df: DataFrame, layout: FeatureLayout, revenue: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The model matrix: the ``keep`` columns, the layout's vectors, and the log revenue as ``label``."""
-    return df.select(*keep, *layout.vectors(df), log_label(revenue).alias("label"))
+    """The model matrix: the ``keep`` columns, the layout's shared columns, and the log revenue as ``label``."""
+    return df.select(*keep, *layout.shared_columns(), log_label(revenue).alias("label"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A cached model matrix with a ``fold`` column, shared by all folds and trials that learn from it."""
+    """A stored model matrix with a ``fold`` column, shared by all folds and trials that learn from it."""
 
     matrix: DataFrame
     layout: FeatureLayout
+    row_key: Sequence[str]
     fold_rows: Mapping[int, int]
     tasks: int
     baseline_rmse: float | None
@@ -108,16 +115,26 @@ class TrainingSet:
         """The number of rows in all folds together."""
         return sum(self.fold_rows.values())
 
-    def held_out(self, fold: int) -> DataFrame:
-        """The rows that validate a fold's model."""
-        return self._inputs_of(fold).where(F.col("fold") == fold)
+    @contextmanager
+    def inputs(self, folds: Sequence[int], residuals: DataFrame | None = None) -> Iterator[DataFrame]:
+        """The cached row keys, ``fold``, vectors and ``residual_<fold>`` for the models of some folds.
+
+        ``residuals`` come from :meth:`store_residuals`. Without them, every residual is still the whole label.
+        """
+        rows = self.matrix if residuals is None else attach_by_row(self.matrix, residuals, self.row_key, "left")
+        targets = (F.col("label" if residuals is None else name).alias(name) for name in map(residual_name, folds))
+        with cached(rows.select(*self.row_key, "fold", *self.layout.vectors(folds), *targets)) as inputs:
+            inputs.count()
+            yield inputs
+
+    def store_residuals(self, inputs: DataFrame, folds: Sequence[int]) -> DataFrame:
+        """Store the residuals of some folds, and no feature, in the same buckets as the matrix."""
+        return bucketed(inputs.select(*self.row_key, *map(residual_name, folds)), self.row_key, self.tasks)
 
-    def without(self, fold: int) -> DataFrame:
-        """The rows that a fold's model learns from."""
-        return self._inputs_of(fold).where(F.col("fold") != fold)
 
-    def _inputs_of(self, fold: int) -> DataFrame:
-        return self.matrix.select("fold", F.col(self.layout.vector_name(fold)).alias("features"), "label")
+def residual_name(fold: int) -> str:
+    """The column that holds what a fold's model has left of each label."""
+    return f"residual_{fold}"
 
 
 @contextmanager
@@ -126,9 +143,8 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Prepare rows with a ``fold`` from 1 to ``folds`` for training. ``df`` should read from a stored table.
 
-    Rows are spread and sorted by their key, so tasks are even and a fit repeats exactly whatever the input's
-    layout. They are then checkpointed: a partition lost in mid-fit comes back as it was, and none of the thousands
-    of jobs that follow carries the feature plan along.
+    Rows are stored in sorted buckets of their key, one per task. So tasks are even, a fit repeats exactly whatever the
+    input's layout, a partition lost in mid-fit comes back as it was, and residuals are attached without a shuffle.
     """
     label = log_label(revenue)
     summary = {row[0]: row[1:] for row in df.rollup("fold").agg(F.count("*"), F.stddev_pop(label)).collect()}
@@ -140,7 +156,6 @@ def training_set(
     # MLlib draws its samples per task, so their number must follow from the data and not from the cluster.
     cells = rows * len(layout.features) * max(layout.folds, 1)
     tasks = max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(math.ceil(cells / _MIN_CELLS_PER_TASK), _FEW_TASKS))
-    spread = assemble_features(df, layout, revenue, [*row_key, "fold"]).repartition(tasks, *row_key)
-    with cached(checkpoint(spread.sortWithinPartitions(*row_key).drop(*row_key))) as matrix:
-        matrix.count()
-        yield TrainingSet(matrix, layout, fold_rows, tasks, baseline)
+    with scratch_scope(df.sparkSession):
+        matrix = bucketed(assemble_features(df, layout, revenue, [*row_key, "fold"]), row_key, tasks)
+        yield TrainingSet(matrix, layout, row_key, fold_rows, tasks, baseline)

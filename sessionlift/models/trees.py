@@ -14,6 +14,7 @@ from sessionlift.models.matrix import MISSING
 def read_tree_nodes(spark: SparkSession, folder: str, steps: Mapping[int, float], features: Sequence[str]) -> DataFrame:
     """Each node's split, its rows, what it adds to the output, its ``squared_error`` and its split's ``gain``.
 
+    A tree's nodes have a depth-first ``id`` from 0, so a split's left child comes next; its other one is ``right_id``.
     ``steps`` is the weight of each fold's later trees. MLlib fits the first tree to the label at weight 1, and the
     others to twice the residual, so their statistics are converted to errors of the model itself.
     """
@@ -30,6 +31,7 @@ def read_tree_nodes(spark: SparkSession, folder: str, steps: Mapping[int, float]
         "fold",
         "tree",
         "id",
+        F.col("rightChild").alias("right_id"),
         F.get(text_array(features), F.when(is_split, F.col("split.featureIndex"))).alias("feature"),
         threshold.alias("threshold"),
         (threshold >= MISSING).alias("missing_left"),
@@ -50,4 +52,4 @@ def number_nodes(nodes: DataFrame) -> DataFrame:
     before = Window.partitionBy("fold", "tree").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     walk = F.collect_list(F.col("feature").isNotNull()).over(before)
     numbered = nodes.withColumn("id", walk).withColumn("id", F.aggregate("id", F.lit(1).cast("long"), successor))
-    return numbered.withColumnRenamed("id", "node")
+    return numbered.withColumnRenamed("id", "node").drop("right_id")

@@ -45,22 +45,29 @@ def target_encode(
     return Dictionary(rates, "rate").apply(df, features, "te_", row_key)
 
 
-def held_out_means(
-    df: DataFrame, features: Sequence[str], label: Column, left_out: Sequence[Sequence[int]]
-) -> DataFrame:
-    """Each category's ``means`` of ``label``: one for each set of folds in ``left_out``, over the other folds' rows.
+def fold_totals(df: DataFrame, features: Sequence[str], label: Column, folds: Sequence[int]) -> DataFrame:
+    """Each category's ``totals``: the sum of ``label`` and the number of rows in each of the ``folds``, in turn.
 
-    A mean is null if those rows lack the category. Rows without a ``fold`` never count, and null is a category too.
+    Rows without a ``fold`` never count, and null is a category too.
     """
     labelled = df.where(F.col("fold").isNotNull()).withColumn("_label", label)
     values = category_values(labelled, features, ["fold", "_label"])
-    by_fold = values.groupBy(*ENTRY_KEY, "fold").agg(F.sum("_label").alias("total"), F.count("*").alias("rows"))
+    sums = (f"sum(IF(fold = {fold}, double({term}), 0))" for fold in folds for term in ("_label", 1))
+    return values.groupBy(*ENTRY_KEY).agg(F.expr(f"cast(array({', '.join(sums)}) AS array<double>) AS totals"))
+
 
-    def mean_without(folds: Sequence[int]) -> Column:
-        counts = ~F.col("fold").isin(list(folds))
-        return F.sum(F.when(counts, F.col("total"))) / F.sum(F.when(counts, F.col("rows")))
+def held_out_mean(totals: str, folds: Sequence[int], own_fold: str, held_out: int | None = None) -> str:
+    """SQL for the mean label in some :func:`fold_totals` without the row's ``own_fold`` and without ``held_out``.
 
-    return by_fold.groupBy(*ENTRY_KEY).agg(F.array(*map(mean_without, left_out)).alias("means"))
+    The other folds are added up and nothing is subtracted, so not even a rounding error of a left-out label gets in.
+    The mean is null if those folds lack the category.
+    """
+    counted = [(2 * slot, fold) for slot, fold in enumerate(folds) if fold != held_out]
+    total, rows = (
+        " + ".join(["0", *(f"IF({own_fold} <=> {fold}, 0, {totals}[{slot + part}])" for slot, fold in counted)])
+        for part in (0, 1)
+    )
+    return f"try_divide({total}, {rows})"
 
 
 def out_of_fold_means(
@@ -68,7 +75,8 @@ def out_of_fold_means(
 ) -> DataFrame:
     """Add ``mean_<feature>``: the mean ``label`` of the row's category in all folds but the row's own."""
     folds = sorted(row[0] for row in df.select("fold").dropna().distinct().collect())
-    means = materialize(held_out_means(df, features, label, [[], *([fold] for fold in folds)]))
+    each = F.array(*(F.expr(held_out_mean("totals", folds, str(own))) for own in ["NULL", *folds]))
+    means = materialize(fold_totals(df, features, label, folds).select(*ENTRY_KEY, each.alias("means")))
     slots = (F.when(F.col("fold") == fold, slot) for slot, fold in enumerate(folds, 1))
     found = Dictionary(means, "means").apply(df, features, "mean_", row_key)
     found = found.withColumn("_slot", F.coalesce(*slots, F.lit(0)))
