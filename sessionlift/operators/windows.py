@@ -46,6 +46,13 @@ class SplitWindow:
         offset = self._carry(F.sum(self._summary(F.count("*"))).over(earlier))
         return F.coalesce(offset, F.lit(0)) + F.row_number().over(self._piece) - 1
 
+    def running_sum(self, column: str) -> Column:
+        """The sum of a column without nulls over the group's rows up to and including this one."""
+        earlier = self._pieces.rowsBetween(Window.unboundedPreceding, -1)
+        carried = self._carry(F.sum(self._summary(F.sum(column))).over(earlier))
+        so_far = self._piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.coalesce(carried, F.lit(0)) + F.sum(column).over(so_far)
+
     def lag(self, column: str) -> Column:
         """The value in the group's previous row."""
         boxed = F.struct(F.col(column).alias("value"))
