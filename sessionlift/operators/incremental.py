@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlift.operators.aggregates import share_of_day, visitor_rollup
-from sessionlift.operators.joins import filter_by_keys, may_match
+from sessionlift.operators.joins import filter_by_keys, read_matching
 from sessionlift.operators.rows import latest_rows
 from sessionlift.schema import DAY, ROW_ID, SESSION_KEY, VISITOR
 from sessionlift.storage.scratch import materialize
@@ -34,7 +34,7 @@ def newer_versions(table: KeyedTable | PartitionedTable, feed: DataFrame, carry:
     ``previous`` is null for a new session. Both sides of the join hold a session once, so it cannot be skewed.
     """
     latest = materialize(latest_rows(feed, SESSION_KEY, DELIVERY_ORDER))
-    stored = table.read(may_match(latest, SESSION_KEY)) if table.exists() else latest.limit(0)
+    stored = read_matching(table, latest, SESSION_KEY) if table.exists() else latest.limit(0)
     previous = stored.select(*SESSION_KEY, F.struct(*DELIVERY_ORDER, *carry).alias("previous"))
     paired = latest.join(previous, list(SESSION_KEY), "left")
     return paired.where(F.struct(*DELIVERY_ORDER) > F.struct(*(f"previous.{name}" for name in DELIVERY_ORDER)))
@@ -60,7 +60,7 @@ def refresh_visitors(visitors: KeyedTable, sessions: KeyedTable, feed: DataFrame
     """
     merge_feed(sessions, feed)
     touched = materialize(feed.select(VISITOR).distinct())
-    concerned = filter_by_keys(sessions.read(may_match(touched, [VISITOR])), touched, [VISITOR])
+    concerned = filter_by_keys(read_matching(sessions, touched, [VISITOR]), touched, [VISITOR])
     visitors.upsert(visitor_rollup(concerned, [VISITOR], ACTIVITY).withColumn("refreshed", F.lit(True)))
 
 

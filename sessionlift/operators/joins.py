@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from sessionlift.operators.bloom import bloom_filter
 from sessionlift.operators.skew import hot_keys
 from sessionlift.schema import ROW_ID
 from sessionlift.storage.scratch import materialize
-from sessionlift.storage.tables import RowFilter, all_rows
+from sessionlift.storage.tables import KeyedTable, PartitionedTable, RowFilter
 
 BROADCAST_BYTES = "spark.sessionlift.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -62,11 +63,14 @@ def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
     The lookup is measured while it is stored. It is broadcast if it is within :func:`broadcast_limit`, and goes
     through :func:`salted_join` otherwise. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    Where rows without a match are dropped anyway, a Bloom filter keeps most of them out of that shuffle.
     """
     size = Observation()
     lookup = materialize(lookup.observe(size, F.sum(row_bytes(lookup)).alias("bytes")))
     if (size.get["bytes"] or 0) <= broadcast_limit(lookup.sparkSession):
         return null_safe_join(df, F.broadcast(lookup), keys, how)
+    if how in ("inner", "left_semi"):
+        df = bloom_filter(lookup, keys, broadcast_limit(lookup.sparkSession))(df)
     return salted_join(df, lookup, keys, how)
 
 
@@ -76,16 +80,24 @@ def filter_by_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> Da
 
 
 def may_match(stored: DataFrame, keys: Sequence[str]) -> RowFilter:
-    """A filter ahead of a join with ``stored``: it drops the rows of other keys, if those of ``stored`` are few.
+    """A filter ahead of a join with ``stored`` that drops the rows of other keys before any shuffle.
 
-    A small batch against a large table then costs a scan of the table, but no shuffle of it.
+    It is exact while the keys can be broadcast. Beyond that it is a Bloom filter, which lets a few other rows through.
     """
     wanted = stored.select(*keys)
     if not fits_broadcast(wanted):
-        return all_rows
+        return bloom_filter(wanted, keys, broadcast_limit(stored.sparkSession))
     return lambda df: null_safe_join(df, F.broadcast(wanted), keys, "left_semi")
 
 
+def read_matching(table: KeyedTable | PartitionedTable, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`may_match` a stored batch. Of a keyed table, only the batch's buckets are read."""
+    narrow = may_match(stored, keys)
+    if isinstance(table, KeyedTable) and set(table.bucket_keys) <= set(keys):
+        return table.read(narrow, near=stored)
+    return table.read(narrow)
+
+
 def attach_by_row(df: DataFrame, other: DataFrame, row_key: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``other`` row for row. The key is unique on both sides, so it cannot be skewed."""
     return df.join(other, list(row_key), how)

@@ -39,7 +39,7 @@ def refresh_visitor_rollup(spark: SparkSession, data_dir: str, output: str | Non
     """Bring the stored visitor table up to date, recomputing only the visitors that the feed touches."""
     folder = output_folder(spark, output, "refresh")
     columns = [*SESSION_KEY, *ACTIVITY, REVENUE]
-    sessions = KeyedTable(spark, f"{folder}/session_totals", SESSION_KEY)
+    sessions = KeyedTable(spark, f"{folder}/session_totals", SESSION_KEY, bucket_keys=[VISITOR])
     visitors = KeyedTable(spark, f"{folder}/visitor_totals", [VISITOR])
     if not sessions.exists():
         sessions.write(_exported(spark, data_dir, columns))

@@ -15,19 +15,21 @@ from functools import reduce
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionlift.functions.text import quoted
 from sessionlift.session import shuffle_partitions
-from sessionlift.storage.files import create_json, exists, list_names, read_json, stored_bytes
+from sessionlift.storage.files import create_json, exists, list_names, move, read_json, stored_bytes, temporary_folder
 
 Notes = Mapping[str, Any]
 RowFilter = Callable[[DataFrame], DataFrame]
 
 _OWN_ENTRY = re.compile(r"_commits|v\d+-[0-9a-f]{8}")
 _FOLDED_SHARE = 0.25
+_MAX_KEY_BUCKETS = 2**16
+_BUCKETS_MARK = "/buckets-"
 
 
 def all_rows(df: DataFrame) -> DataFrame:
@@ -172,32 +174,107 @@ class KeyedTable(Table):
 
     Changes are laid over the older rows on reading. Once ``max_layers`` have piled up they are merged with each other,
     and the older rows are rewritten only when the changes have reached a quarter of their size.
+
+    A layer of several times ``bucket_bytes`` has one folder of about that size per hash of the ``bucket_keys``, which
+    are all the keys by default. A batch then needs only the folders of its own keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_layers: int = 16,
+        bucket_keys: Sequence[str] | None = None,
+        bucket_bytes: int = 16 * 2**20,
+    ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.max_layers = max_layers
+        self.bucket_keys = list(bucket_keys or keys)
+        self.bucket_bytes = bucket_bytes
+
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None) -> DataFrame:
+        """Replace the table and return it as stored. Its buckets are its only partitions."""
+        if partition_by:
+            raise ValueError("A keyed table is partitioned by its buckets alone")
+        part = self._write_layer(df)
+        self._commit_parts(part, [part], df.schema, notes)
+        return self.read()
 
     def upsert(self, changes: DataFrame, notes: Notes | None = None) -> None:
         """Insert or replace the rows of ``changes``, which holds each key at most once."""
-        part = self._write_part(changes)
+        part = self._write_layer(changes)
         layers = [*self._parts(), part]
         self._commit_parts(part, layers, changes.schema, notes)
         if len(layers) > self.max_layers:
             self._compact(layers[0], layers[1:], changes.schema, notes)
 
-    def read(self, narrow: RowFilter = all_rows) -> DataFrame:
-        """The newest row of every key. ``narrow`` may look at keys only, as it runs before the layers are merged."""
+    def read(self, narrow: RowFilter = all_rows, near: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key. ``narrow`` may look at keys only, as it runs before the layers are merged.
+
+        ``near`` is a stored table with the bucket keys. Only the rows of its keys are then sure to be there and
+        current.
+        """
         notes = self.notes()
         schema = StructType.fromJson(notes["schema"])
-        base, *layers = (narrow(self._scan([part], schema)) for part in notes["parts"])
+        base, *layers = (narrow(self._scan(own, schema)) for own in self._folders_near(near, notes["parts"], schema))
         if not layers:
             return base
         changes = reduce(DataFrame.union, layers)
         untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         return untouched.union(self._newest(layers))
 
+    def _bucket(self, buckets: int, schema: StructType) -> Column:
+        values = (F.col(key).cast(schema[key].dataType) for key in self.bucket_keys)
+        return F.pmod(F.xxhash64(*values), F.lit(buckets)).alias("key_bucket")
+
+    def _layout(self, buckets: int) -> str:
+        """The end of a bucketed layer's name, which says how it was dealt out."""
+        return f"{_BUCKETS_MARK}{buckets}-by-{'-'.join(self.bucket_keys)}"
+
+    def _buckets_of(self, part: str) -> int:
+        """A layer's number of buckets; 1 if it has none, or has them by other keys."""
+        buckets = int(part.partition(_BUCKETS_MARK)[2].partition("-")[0] or 1)
+        return buckets if part.endswith(self._layout(buckets)) else 1
+
+    def _folders_near(self, near: DataFrame | None, parts: Sequence[str], schema: StructType) -> list[list[str]]:
+        """For each layer, the folders to read. Bucket counts are powers of two, so the finest implies all others."""
+        finest = max(map(self._buckets_of, parts))
+        if near is None or finest == 1:
+            return [[part] for part in parts]
+        touched = [row[0] for row in near.select(self._bucket(finest, schema)).distinct().collect()]
+
+        def folders(part: str) -> list[str]:
+            buckets = self._buckets_of(part)
+            names = sorted({f"{part}/key_bucket={bucket % buckets}" for bucket in touched})
+            if len(names) == buckets:
+                return [part]
+            return [name for name in names if exists(self.spark, f"{self.path}/{name}")]
+
+        return list(map(folders, parts))
+
+    def _write_layer(self, df: DataFrame, expected_bytes: int = 0) -> str:
+        """Write a part, in buckets if it is large. Unless that is expected, a draft shows how large it is."""
+        part = self.begin()
+        if expected_bytes >= 2 * self.bucket_bytes:
+            return self._write_buckets(df, part, expected_bytes)
+        with temporary_folder(self.spark, self.path, "draft") as folder:
+            draft = f"{folder}/rows"
+            df.write.parquet(draft)
+            size = stored_bytes(self.spark, draft)
+            if size >= 2 * self.bucket_bytes:
+                return self._write_buckets(self.spark.read.schema(df.schema).parquet(draft), part, size)
+            move(self.spark, draft, f"{self.path}/{part}")
+            return part
+
+    def _write_buckets(self, df: DataFrame, part: str, size: int) -> str:
+        buckets = min(2 ** ((size // self.bucket_bytes).bit_length() - 1), _MAX_KEY_BUCKETS)
+        # Rebalancing gives a small bucket one file, and splits that of a dominant visitor over several tasks.
+        spread = df.select("*", self._bucket(buckets, df.schema)).hint("rebalance", "key_bucket")
+        spread.write.partitionBy("key_bucket").parquet(f"{self.path}/{part}{self._layout(buckets)}")
+        return part + self._layout(buckets)
+
     def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
         rows = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
         newest = F.max_by(F.struct(*layers[0].columns), "_layer").alias("_row")
@@ -206,10 +283,11 @@ class KeyedTable(Table):
     def _compact(self, base: str, layers: Sequence[str], schema: StructType, notes: Notes | None) -> None:
         base_bytes, *layer_bytes = (stored_bytes(self.spark, f"{self.path}/{part}") for part in (base, *layers))
         if self.max_layers < 2 or sum(layer_bytes) >= _FOLDED_SHARE * base_bytes:
-            self.write(self.read(), notes=notes)
+            parts = [self._write_layer(self.read(), base_bytes + sum(layer_bytes))]
         else:
-            merged = self._write_part(self._newest([self._scan([layer], schema) for layer in layers]))
-            self._commit_parts(merged, [base, merged], schema, notes)
+            newest = self._newest([self._scan([layer], schema) for layer in layers])
+            parts = [base, self._write_layer(newest, sum(layer_bytes))]
+        self._commit_parts(parts[-1], parts, schema, notes)
 
 
 class PartitionedTable(_ParquetFolder):
