@@ -119,13 +119,7 @@ def json_leaves(cell: Column) -> Column:
     return F.when(_has_inner_brace(cell), deep).otherwise(_parse(cell, _TEXT_MAP, flat))
 
 
-def json_leaf_texts(cell: Column, paths: Sequence[str]) -> Column:
-    """Like :func:`json_fields`, for paths of any depth."""
-
-    def texts(leaves: Column) -> Column:
-        def text(path: Column) -> Column:
-            return F.get(leaves["texts"], (F.array_position(leaves["paths"], path) - 1).cast("int"))
-
-        return F.transform(text_array(paths), text)
-
-    return _once(json_leaves(cell), texts)
+def leaf_texts(leaves: Column, paths: Column) -> Column:
+    """The texts at some ``paths`` among a cell's :func:`json_leaves`. Of a path that comes twice, the first counts."""
+    found, texts = leaves["paths"], leaves["texts"]
+    return F.transform(paths, lambda path: F.get(texts, F.array_position(found, path).cast("int") - 1))

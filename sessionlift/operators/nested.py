@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlift.functions.json_cells import json_fields, json_leaf_texts, json_leaves, json_nested_keys
-from sessionlift.functions.text import flag, literal, quoted, whole_number
+from sessionlift.functions.json_cells import json_fields, json_leaves, json_nested_keys, leaf_texts
+from sessionlift.functions.text import flag, literal, quoted, text_array, whole_number
+from sessionlift.operators.joins import attach_by_row, lookup_join
+from sessionlift.operators.windows import with_position
 from sessionlift.schema import CORE_FIELDS, DECLARED_FIELDS, FLAGS, TOTALS, Field
+from sessionlift.storage.scratch import bucketed, materialize
+
+_PATH_KEY = ["cell", "path"]
 
 
 def _keys_by_cell(fields: Mapping[str, Field]) -> dict[str, list[str]]:
@@ -65,41 +69,78 @@ def nested_fields(marked: DataFrame, fields: Mapping[str, Field] = DECLARED_FIEL
     return [name for name, is_nested in zip(fields, marked.selectExpr(*tests).first()) if is_nested]
 
 
-def json_paths(df: DataFrame, cells: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(cell, path)`` row, with the ``keep`` columns, for every distinct leaf path of every input row."""
-    texts = df.unpivot(list(keep), list(cells), "cell", "_json")
-    paths = F.array_distinct(json_leaves(F.col("_json"))["paths"])
-    return texts.select(*keep, "cell", F.explode(paths).alias("path"))
+def store_leaves(df: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Replace each cell by the paths and texts of its leaves, and store that. No later step parses any JSON."""
+    return materialize(df.withColumns({cell: json_leaves(F.col(cell)) for cell in cells}))
+
+
+def json_paths(leaves: DataFrame, cells: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One ``(cell, path)`` row, with the ``keep`` columns, for every distinct path of every row of stored leaves."""
+    paths = leaves.select(*keep, *(F.col(cell)["paths"].alias(cell) for cell in cells))
+    listed = paths.unpivot(list(keep), list(cells), "cell", "_paths")
+    return listed.select(*keep, "cell", F.explode(F.array_distinct("_paths")).alias("path"))
 
 
 def flatten_json(
-    df: DataFrame,
-    cells: Sequence[str],
-    row_key: Sequence[str],
-    paths: DataFrame | None = None,
-    group_columns: int = 500,
+    df: DataFrame, cells: Sequence[str], row_key: Sequence[str], group_columns: int = 500
 ) -> Iterator[DataFrame]:
     """Replace cells by one text column per leaf path, named ``<cell>_<path>`` with ``_`` for punctuation.
 
-    ``paths`` holds each ``cell`` and ``path``; by default they are found in ``df``. Keys that are really data can give
-    more paths than one table can have columns, so the columns come in groups of ``group_columns``. The first group also
-    has the other columns of ``df``, and each further one has the ``row_key``.
+    Keys that are really data can give more paths than one table can have columns, so the columns come in groups of
+    ``group_columns``. The first group also has the other columns of ``df``, and each further one has the ``row_key``.
+    However many there are, the cells are parsed once.
     """
-    paths = json_paths(df, cells).distinct() if paths is None else paths
-    remaining = paths.select("cell", "path").orderBy("cell", "path").toLocalIterator()
-    taken = {name.lower() for name in df.columns}
+    leaves = store_leaves(df, cells)
+    return flatten_leaves(leaves, cells, row_key, materialize(json_paths(leaves, cells).distinct()), group_columns)
 
-    def next_fields() -> dict[str, Field]:
-        group = islice(remaining, group_columns)
-        return {claim_name(f"{cell}_{path}", taken): Field(cell, path) for cell, path in group}
 
-    def flatten(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-        texts = {cell: json_leaf_texts(F.col(cell), wanted) for cell, wanted in _keys_by_cell(fields).items()}
-        return _unpack(rows.withColumns(texts), fields).drop(*cells)
-
-    yield flatten(df, next_fields())
-    while fields := next_fields():
-        yield flatten(df.select(*row_key, *cells), fields)
+def flatten_leaves(
+    leaves: DataFrame, cells: Sequence[str], row_key: Sequence[str], paths: DataFrame, group_columns: int = 500
+) -> Iterator[DataFrame]:
+    """Finish :func:`flatten_json` for a caller that has stored the leaves and their distinct ``paths`` already."""
+    listed = paths.select(*_PATH_KEY).orderBy(*_PATH_KEY).take(group_columns + 1)
+    taken = {name.lower() for name in leaves.columns}
+    fields = {claim_name(f"{cell}_{path}", taken): Field(cell, path) for cell, path in listed[:group_columns]}
+    texts = {cell: leaf_texts(F.col(cell), text_array(wanted)) for cell, wanted in _keys_by_cell(fields).items()}
+    yield _unpack(leaves.withColumns(texts), fields).drop(*cells)
+    if len(listed) > group_columns:
+        yield from _further_groups(leaves, cells, row_key, _column_places(paths, group_columns), taken)
+
+
+def _column_places(paths: DataFrame, group_columns: int) -> DataFrame:
+    """The ``_group``, ``_slot`` and ``_name`` of every path beyond the first group. Like names are numbered."""
+    stem = F.regexp_replace(F.concat_ws("_", *_PATH_KEY), r"(?U)\W", "_")
+    stems = paths.select(*_PATH_KEY, stem.alias("_stem"), F.lower(stem).alias("_folded"))
+    placed = materialize(with_position(stems, _PATH_KEY, "_place"))
+    places = with_position(placed, ["_place"], "_copy", keys=["_folded"]).selectExpr(
+        *_PATH_KEY,
+        f"_place DIV {group_columns} AS _group",
+        f"int(_place % {group_columns}) AS _slot",
+        "concat_ws('_', _stem, string(nullif(_copy, 0) + 1)) AS _name",
+    )
+    return materialize(places.where("_group > 0"))
+
+
+def _further_groups(
+    leaves: DataFrame, cells: Sequence[str], row_key: Sequence[str], places: DataFrame, taken: set[str]
+) -> Iterator[DataFrame]:
+    """The leaves are stored once more, as a long table with a folder per group. Each group then reads only its own."""
+    by_cell = leaves.unpivot(list(row_key), list(cells), "cell", "_leaves")
+    pairs = F.expr("zip_with(_leaves.paths, _leaves.texts, (path, text) -> named_struct('path', path, '_text', text))")
+    long = by_cell.select(*row_key, "cell", F.posexplode(pairs).alias("_order", "_leaf")).select("*", "_leaf.*")
+    located = lookup_join(long, places.drop("_name"), _PATH_KEY, "inner")
+    located = located.select(*row_key, "_slot", "_order", "_text", "_group").hint("rebalance", "_group")
+    stored, rows = materialize(located, partition_by=["_group"]), bucketed(leaves.select(*row_key), row_key)
+    found = F.sort_array(F.collect_list(F.struct("_order", "_slot", "_text"))).alias("_found")
+
+    for group in range(1, places.agg(F.max("_group")).first()[0] + 1):
+        is_own, reserved = F.col("_group") == group, set(taken)
+        by_row = stored.where(is_own).groupBy(*row_key).agg(found).select(*row_key, "_found._slot", "_found._text")
+        columns = [
+            f"get(_text, int(array_position(_slot, {slot})) - 1) AS {quoted(claim_name(name, reserved))}"
+            for slot, name in sorted(places.where(is_own).select("_slot", "_name").collect())
+        ]
+        yield attach_by_row(rows, by_row, row_key, "left").selectExpr(*map(quoted, row_key), *columns)
 
 
 def claim_name(wanted: str, taken: set[str]) -> str:

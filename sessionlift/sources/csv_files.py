@@ -7,15 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sessionlift.functions.text import whole_number
-from sessionlift.operators.windows import with_position
 from sessionlift.schema import FULL_EXPORT_HEADER, ROW_ID, SPLIT, VISITOR
 from sessionlift.sources.inputs import SCHEMAS, SchemaError
-from sessionlift.storage.scratch import materialize
+from sessionlift.sources.records import scan_records
 from sessionlift.storage.tables import VersionedFolder
 
 # The header of a final prediction file, and the columns that it stands for.
@@ -56,10 +54,14 @@ def write_report_csv(df: DataFrame, path: str, per: Sequence[str] = ()) -> None:
     write_csv(df.repartition(*per) if per else df.repartition(1), path, per)
 
 
-def _scan(reader: DataFrameReader, spark: SparkSession, path: str) -> DataFrame:
+def _current_paths(spark: SparkSession, path: str) -> list[str]:
     folder = VersionedFolder(spark, path)
+    return folder.folders() if folder.exists() else [path]
+
+
+def _scan(reader: DataFrameReader, spark: SparkSession, path: str) -> DataFrame:
     strict = reader.options(**DOUBLED_QUOTES, header=True, enforceSchema=False, mode="FAILFAST")
-    return strict.csv(folder.folders() if folder.exists() else path)
+    return strict.csv(_current_paths(spark, path))
 
 
 def scan_csv_as_strings(
@@ -67,7 +69,8 @@ def scan_csv_as_strings(
 ) -> DataFrame:
     """Read every column as text. Reading fails on any file whose header is not ``columns``.
 
-    A file whose cells may hold line breaks cannot be split; pass ``multiline=False`` for large files without them.
+    Spark gives each file to one task unless ``multiline`` is false, which suits the part files of :func:`write_csv`.
+    :func:`~sessionlift.sources.records.scan_records` splits large files whose cells hold line breaks.
     """
     reader = spark.read.option("multiLine", multiline)
     if columns is not None:
@@ -86,20 +89,30 @@ def scan_submission(spark: SparkSession, path: str) -> DataFrame:
     return typed.withColumnsRenamed(SUBMISSION_HEADER)
 
 
-def scan_sessions_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read session exports as a raw session table whose ``row_id`` follows file name and file order.
+def _bigint(text: Column, name: str) -> Column:
+    """Any whole number that a bigint holds. Other text is an error, as a silent null would spoil the features."""
+    number = F.when(text.rlike(r"\A-?[0-9]+\z"), text).try_cast("long")
+    problem = F.format_string(f"The {name} in line %d of %s is no whole number", "first_line", "file")
+    return F.when(text.isNotNull(), F.coalesce(number, F.raise_error(problem)))
+
+
+def scan_sessions_csv(
+    spark: SparkSession, path: str, header: Sequence[str] | None = None, range_bytes: int | None = None
+) -> DataFrame:
+    """Read session exports, of any size, as a raw session table whose ``row_id`` follows file name and file order.
 
-    Other columns are ignored, and a malformed record stops the read. :mod:`sessionlift.sources.lines` sets bad
-    records aside instead.
+    Every file must have exactly the ``header``, by default that of a full export. Another one may leave out the session
+    id and the page trail, and may have further columns, which are ignored. Each session also gets its place in its
+    file, as :func:`~sessionlift.sources.records.scan_records` gives it. A malformed record stops the read;
+    :mod:`sessionlift.sources.lines` sets bad records aside instead.
     """
-    export = scan_csv_as_strings(spark, path, multiline=multiline)
-    headers = {name: header for header, name in FULL_EXPORT_HEADER.items() if header in export.columns}
+    header = list(header or FULL_EXPORT_HEADER)
+    slots = {FULL_EXPORT_HEADER.get(name): slot for slot, name in enumerate(header)}
     columns = []
     for field in StructType.fromDDL(SCHEMAS["sessions_train"])[1:]:
-        if field.name not in headers and field.name not in _OPTIONAL_EXPORT_COLUMNS:
-            raise SchemaError(f"{path} has no column for {field.name}")
-        text = export[headers[field.name]] if field.name in headers else F.lit(None).cast("string")
-        columns.append((text if field.dataType == StringType() else whole_number(text)).alias(field.name))
-    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
-    sessions = materialize(export.select(*columns, origin.alias("_origin")))
-    return with_position(sessions, ["_origin"], ROW_ID).select(ROW_ID, *sessions.drop("_origin").columns)
+        if field.name not in slots and field.name not in _OPTIONAL_EXPORT_COLUMNS:
+            raise SchemaError(f"The header has no column for {field.name}")
+        text = F.col("fields")[slots[field.name]] if field.name in slots else F.lit(None).cast("string")
+        columns.append((text if field.dataType == StringType() else _bigint(text, field.name)).alias(field.name))
+    records = scan_records(spark, _current_paths(spark, path), header, columns, range_bytes)
+    return records.withColumnRenamed("row_no", ROW_ID)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from itertools import product
 
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from sessionlift.operators import nested
 from sessionlift.schema import Field
-from tests.support import column, strictly_parsed
+from tests.support import column, plan, strictly_parsed
 
 FIELDS = {"a": Field("cell", "a"), "b": Field("cell", "b")}
 
@@ -51,14 +52,28 @@ def test_flattening_gives_every_path_its_own_column(spark):
     assert sorted(flat.collect()) == [(0, "[1]", "1.0", "{}"), (1, None, None, None), (2, None, None, None)]
 
 
-def test_thousands_of_paths_each_get_a_column(spark):
+def test_thousands_of_paths_each_get_a_column_from_one_parse(spark):
     texts = [json.dumps({f"k{n}": n for n in range(2500)}), '{"k7": "other"}']
-    groups = [group.orderBy("id").collect() for group in nested.flatten_json(cells(spark, texts), ["cell"], ["id"])]
+    tables = list(nested.flatten_json(cells(spark, texts), ["cell"], ["id"]))
+    plans = [plan(table) for table in tables]
+    assert not any("from_json" in text for text in plans)
+    assert all(re.search(rf"PartitionFilters: \[.*_group#\w+ = {n}\)", plans[n]) for n in range(1, 5))
+    groups = [sorted(table.collect(), key=lambda row: row.id) for table in tables]
     first, second = ({k: v for row in rows for k, v in row.asDict().items() if v is not None} for rows in zip(*groups))
     assert first == {"id": 0} | {f"cell_k{n}": str(n) for n in range(2500)}
     assert second == {"id": 1, "cell_k7": "other"}
 
 
+def test_column_groups_change_neither_names_nor_values(spark):
+    df = cells(spark, ['{"a": {"b": 1}, "A": {"b": 2}, "a.b": 3, "a_b": null, "c": 4}', '{"a_b": 5}', None])
+
+    def values(group_columns):
+        groups = nested.flatten_json(df, ["cell"], ["id"], group_columns)
+        return {(row.id, *item) for group in groups for row in group.collect() for item in row.asDict().items()}
+
+    assert values(1) == values(500)
+
+
 def test_a_cell_cannot_close_its_envelope(spark):
     # Corrupted on purpose: each cell ends as the envelope around it does.
     texts = ['{"a":"3"},null]}', '{"a":"3"},null],"seal":0}', '{"a":"3"},null],"x":[1', '1],"items":[{"a":"3"}']
@@ -75,7 +90,7 @@ def test_damaged_cells_are_readable_exactly_when_they_are_still_json(spark):
         for n in range(len(text) + 1)
     ]
     df = cells(spark, texts)
-    with_paths = set(column(nested.json_paths(df, ["cell"], ["id"]), "id"))
+    with_paths = set(column(nested.json_paths(nested.store_leaves(df, ["cell"]), ["cell"], ["id"]), "id"))
     for n, (text, fields) in enumerate(zip(texts, column(nested.parse_cells(df, FIELDS), "cell"), strict=True)):
         expected = strictly_parsed(text)
         assert (fields is not None) == (n in with_paths) == (expected is not None), text
@@ -103,5 +118,6 @@ objects = st.dictionaries(
 @given(st.lists(objects, min_size=15, max_size=30))
 def test_paths_match_a_recursive_walk(spark, documents):
     documents = [*documents, json.loads('{"k":' * 40 + "1" + "}" * 40)]
-    found = nested.json_paths(cells(spark, map(json.dumps, documents)), ["cell"], ["id"]).select("id", "path")
+    leaves = nested.store_leaves(cells(spark, map(json.dumps, documents)), ["cell"])
+    found = nested.json_paths(leaves, ["cell"], ["id"]).select("id", "path")
     assert sorted(found.collect()) == sorted((n, path) for n, doc in enumerate(documents) for path in leaf_paths(doc))

@@ -131,7 +131,7 @@ def test_exports_are_numbered_in_file_order(spark, tmp_path):
     for name, starts in {"b.csv": range(3, 400), "a.csv": range(3)}.items():
         lines = [",".join(EXPORT_HEADER).encode(), *(csv_line(session("007", start, city='a"b')) for start in starts)]
         (tmp_path / name).write_bytes(b"\r\n".join(lines))
-    sessions = csv_files.scan_sessions_csv(spark, str(tmp_path))
+    sessions = csv_files.scan_sessions_csv(spark, str(tmp_path), EXPORT_HEADER)
     assert keyed(sessions, "row_id", "visit_start_time") == {n: n for n in range(400)}
     assert keyed(sessions, "full_visitor_id", "geo_network") == {"007": '{"city": "a\\"b"}'}
 
