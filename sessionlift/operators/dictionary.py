@@ -39,23 +39,23 @@ class Dictionary:
     def apply(self, df: DataFrame, features: Sequence[str], prefix: str, row_key: Sequence[str]) -> DataFrame:
         """Add ``<prefix><feature>`` for each feature, null where the dictionary lacks the row's category."""
         large = self._beyond(broadcast_limit(df.sparkSession), features)
-        shared = self._entries_of([feature for feature in features if feature not in large])
-        rows, values = df, {feature: f"_value_{n}" for n, feature in enumerate(features, 1)}
+        in_memory = [feature for feature in features if feature in self._bytes and feature not in large]
+        rows, shared, sources = df, self._entries_of(in_memory), {feature: [] for feature in features}
         if large:
-            hot_entries, tails = self._split_large(df, large, row_key)
-            shared, rows = materialize(shared.union(hot_entries)), attach_by_row(df, tails, row_key, "left")
-            values |= {feature: f"coalesce({values[feature]}, _tail[{n}])" for n, feature in enumerate(large, 1)}
-        added = (f"{value} AS {quoted(prefix + feature)}" for feature, value in values.items())
-        return _broadcast_lookup(rows, features, shared).selectExpr(*map(quoted, df.columns), *added)
-
-    def _split_large(self, df: DataFrame, large: list[str], row_key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The entries of the hot categories, and per row a ``_tail`` with its other values by feature number."""
-        wanted, entries = category_values(df, large, row_key), self._entries_of(large)
-        hot = F.broadcast(materialize(hot_keys(wanted, ENTRY_KEY)))
-        found = null_safe_join(null_safe_join(wanted, hot, ENTRY_KEY, "left_anti"), entries, ENTRY_KEY, "inner")
-        numbered = F.struct(F.array_position(text_array(large), F.col("feature")).cast("int"), "_value")
-        tails = found.groupBy(*row_key).agg(F.map_from_entries(F.collect_set(numbered)).alias("_tail"))
-        return null_safe_join(entries, hot, ENTRY_KEY, "left_semi"), bucketed(tails, row_key)
+            wanted, entries = category_values(df, large, row_key), self._entries_of(large)
+            hot = F.broadcast(materialize(hot_keys(wanted, ENTRY_KEY)))
+            shared = materialize(shared.union(null_safe_join(entries, hot, ENTRY_KEY, "left_semi")))
+            in_memory = sorted(row[0] for row in shared.select("feature").distinct().collect())
+            found = null_safe_join(null_safe_join(wanted, hot, ENTRY_KEY, "left_anti"), entries, ENTRY_KEY, "inner")
+            rows = attach_by_row(df, _tails_by_row(found, large, row_key), row_key, "left")
+        for template, listed in (("_value_{}", in_memory), ("_tail[{}]", large)):
+            for number, feature in enumerate(listed, 1):
+                sources[feature].append(template.format(number))
+
+        # A feature without broadcast entries gets no join. Spark would drop such joins singly, planning anew each time.
+        nothing = f"cast(NULL AS {self._entries.schema['_value'].dataType.simpleString()})"
+        added = (f"coalesce({', '.join(own) or nothing}) AS {quoted(prefix + name)}" for name, own in sources.items())
+        return _broadcast_lookup(rows, in_memory, shared).selectExpr(*map(quoted, df.columns), *added)
 
     def _beyond(self, limit: int, features: Sequence[str]) -> list[str]:
         """The features that are left over when the smallest ones have filled ``limit`` bytes."""
@@ -67,11 +67,19 @@ class Dictionary:
         return self._entries.where(F.col("feature").isin(features))
 
 
+def _tails_by_row(found: DataFrame, features: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+    """Per row, a ``_tail`` that maps n to the value found for the n-th feature."""
+    numbered = F.struct(F.array_position(text_array(features), F.col("feature")).cast("int"), "_value")
+    return bucketed(found.groupBy(*row_key).agg(F.map_from_entries(F.collect_set(numbered)).alias("_tail")), row_key)
+
+
 def _broadcast_lookup(df: DataFrame, features: Sequence[str], entries: DataFrame) -> DataFrame:
     """Add ``_value_<n>`` for the n-th feature.
 
     With the feature and the category in a single key, every join has the same build side, which Spark sends once.
     """
+    if not features:
+        return df
     key = F.concat_ws("=", F.array_position(text_array(features), F.col("feature")), "category")
     keyed = F.broadcast(entries.select(key, "_value"))
     for n, feature in enumerate(features, 1):
