@@ -26,6 +26,8 @@ def read_tree_nodes(spark: SparkSession, folder: str, steps: Mapping[int, float]
     step = F.create_map(*(F.lit(value) for entry in steps.items() for value in entry))[F.col("fold")]
     weight, to_residual = F.when(is_first, 1.0).otherwise(step), F.when(is_first, 1.0).otherwise(0.5)
     left_over = (to_residual - weight) * F.col("prediction")
+    # MLlib stores -1 as the impurity of a leaf that had no valid split, but its sums are always there.
+    variance = F.greatest(F.try_divide(F.col("impurityStats")[2], rows) - F.col("prediction") ** 2, F.lit(0.0))
     threshold = F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0))
     return nodes.select(
         "fold",
@@ -37,7 +39,7 @@ def read_tree_nodes(spark: SparkSession, folder: str, steps: Mapping[int, float]
         (threshold >= MISSING).alias("missing_left"),
         rows.cast("long").alias("sessions"),
         (weight * F.col("prediction")).alias("node_value"),
-        (rows * (to_residual**2 * F.greatest("impurity", F.lit(0.0)) + left_over**2)).alias("squared_error"),
+        (rows * (to_residual**2 * variance + left_over**2)).alias("squared_error"),
         F.when(is_split, rows * F.col("gain") * weight * (2 * to_residual - weight)).otherwise(0.0).alias("gain"),
     )
 
