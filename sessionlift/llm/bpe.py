@@ -6,7 +6,7 @@ import base64
 import json
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -18,22 +18,23 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from sessionlift.llm.arrays import as_lists, from_blobs, offsets_of
+from sessionlift.llm.arrays import as_lists, from_blobs, offsets_of, owners_of
 from sessionlift.llm.documents import text_bytes, utf8, with_results, working_copy
-from sessionlift.llm.shards import Columns, arrow_schema, as_batch, map_shards
+from sessionlift.llm.shards import Columns, map_shards
 from sessionlift.llm.steps import join_bytes, let
 
 # Contractions; runs of letters, digits or other marks with one leading space; runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 12 * 2**20
 _COMMON_WORD_BYTES, _SAMPLE_BYTES_PER_COMMON_WORD, _MAX_COMMON_WORD_TASKS = 32, 200, 64
-_ROWS_PER_BATCH = 256
-_SHORT_WORD_BYTES = 128
-_BUCKET_SHIFT, _POSITION_SHIFT, _RANK_SHIFT = 7, 24, 32
-_MAX_ID, _NO_RANK = 2**_POSITION_SHIFT - 1, 2**62
+# A long word is folded in windows. Tokens that start in a window's last bytes are left to the next one.
+_WINDOW_BYTES, _SETTLED_BYTES = 128, 96
+_BUCKET_SHIFT, _OFFSET_SHIFT, _RANK_SHIFT = 7, 24, 32
+_NO_ID, _NO_RANK = 2**_OFFSET_SHIFT - 1, 2**62
+_RANK_MAP_TYPE = "array<map<long, long>>"
+_SPLIT_SCHEMA = "words array<array<smallint>>, word_numbers array<int>, known_runs array<array<int>>"
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ class Vocabulary:
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int]) -> Vocabulary:
         """Recover the merges: a token comes from the two parts that the lower ranks leave of its bytes."""
-        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) > _MAX_ID:
-            raise ValueError(f"Every single byte needs a rank, and no rank may exceed {_MAX_ID}")
+        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= _NO_ID:
+            raise ValueError(f"Every single byte needs a rank, and every rank must be below {_NO_ID}")
         merges = {}
         for piece, rank in ranks.items():
             parts = [piece[index : index + 1] for index in range(len(piece))]
@@ -78,8 +79,25 @@ def _literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _id_of(cell: Column) -> Column:
+    return cell.bitwiseAND(_NO_ID)
+
+
+def _offset_of(cell: Column) -> Column:
+    return F.shiftright(cell, _OFFSET_SHIFT).bitwiseAND(_WINDOW_BYTES - 1)
+
+
+def _spelled(tokens: Column) -> Column:
+    """Ids as text. Spark copies a fold's state at every step, unless it is binary, so long states are kept this way."""
+    return F.concat(F.lit("<"), F.array_join(tokens.cast("array<string>"), "><"), F.lit(">"))
+
+
+def _parsed(text: Column) -> Column:
+    return F.regexp_extract_all(text.cast("string"), F.lit("[0-9]+"), 0).cast("array<long>")
+
+
 class _Merger:
-    """The merges of one word, over an array of cells: ``rank with the next token | position | id`` in one long each.
+    """The merges of one word, over an array of cells: ``rank with the next token | byte offset | id`` in a long each.
 
     The smallest cell is therefore the next merge. ``table`` is the rank map that :meth:`rank_map` builds.
     """
@@ -93,46 +111,76 @@ class _Merger:
 
         There is a bucket for every id, so within a bucket the left id tells the pairs apart.
         """
-        lefts, ranks, mask = defaultdict(list), defaultdict(list), vocabulary.id_mask
+        buckets, mask = defaultdict(dict), vocabulary.id_mask
         for (left, right), rank in vocabulary.merges.items():
-            bucket = (left << _BUCKET_SHIFT ^ right) & mask
-            lefts[bucket].append(left)
-            ranks[bucket].append(rank << _RANK_SHIFT)
-        sides = (_literal(list(map(side.get, range(mask + 1))), "array<array<long>>") for side in (lefts, ranks))
-        return F.zip_with(*sides, lambda keys, values: F.map_from_arrays(keys, values))
+            buckets[(left << _BUCKET_SHIFT ^ right) & mask][left] = rank << _RANK_SHIFT
+        return _literal(list(map(buckets.get, range(mask + 1))), "array<map<string, long>>").cast(_RANK_MAP_TYPE)
 
     def _rank(self, left: Column, right: Column) -> Column:
         return self._table[F.shiftleft(left, _BUCKET_SHIFT).bitwiseXOR(right).bitwiseAND(self._mask)][left]
 
-    def _cell(self, token: Column, position: Column, following: Column) -> Column:
-        rank = F.coalesce(self._rank(token, following), F.lit(_NO_RANK))
-        return rank.bitwiseOR(F.shiftleft(position, _POSITION_SHIFT)).bitwiseOR(token)
+    def _ranked(self, cell: Column, following: Column) -> Column:
+        """A cell without a rank, given the one of its token and the ``following`` one."""
+        return F.coalesce(self._rank(_id_of(cell), following), F.lit(_NO_RANK)).bitwiseOR(cell)
 
     def _merge_at(self, cells: Column, at: Column) -> Column:
-        merged = F.shiftright(cells[at], _RANK_SHIFT)
-
-        def update(cell: Column, position: Column) -> Column:
-            return (
-                F.when(position > at, cell - 2**_POSITION_SHIFT)
-                .when(position < at - 1, cell)
-                .when(position < at, self._cell(cell.bitwiseAND(_MAX_ID), position, merged))
-                .otherwise(self._cell(merged, at, F.get(cells, at + 2).bitwiseAND(_MAX_ID)))
-            )
+        merged, unranked = F.shiftright(cells[at], _RANK_SHIFT), 2**_RANK_SHIFT - 1
+        before = self._ranked(cells[at - 1].bitwiseAND(unranked), merged)
+        joined = self._ranked(cells[at].bitwiseAND(unranked - _NO_ID).bitwiseOR(merged), _id_of(F.get(cells, at + 2)))
+        return F.concat(F.slice(cells, 1, at - 1), F.array(before, joined), F.slice(cells, at + 3, _WINDOW_BYTES))
 
-        shorter = F.filter(cells, lambda _, position: position != at)
-        return F.when(cells[at] < _NO_RANK, F.transform(shorter, update)).otherwise(cells)
-
-    def fold_short(self, ids: Column) -> Column:
+    def _folded_cells(self, ids: Column) -> Column:
         """One merge per step, after which only the two ranks beside it are looked up again."""
 
+        def cell(token: Column, offset: Column) -> Column:
+            return self._ranked(F.shiftleft(offset, _OFFSET_SHIFT).bitwiseOR(token), F.get(ids, offset + 1))
+
         def step(cells: Column, _: Column) -> Column:
-            lowest = F.shiftright(F.array_min(cells), _POSITION_SHIFT).bitwiseAND(_SHORT_WORD_BYTES - 1)
-            return let(lowest.cast("int"), lambda at: self._merge_at(cells, at))
+            lowest = F.array_min(cells)
+            at = (F.array_position(cells, lowest) - 1).cast("int")
+            return F.when(lowest < _NO_RANK, let(at, lambda index: self._merge_at(cells, index))).otherwise(cells)
 
-        start = F.transform(ids, lambda token, position: self._cell(token, position, F.get(ids, position + 1)))
-        return F.aggregate(ids, start, step, lambda cells: F.transform(cells, lambda cell: cell.bitwiseAND(_MAX_ID)))
+        # A first cell that merges with nothing gives every merge a left neighbour.
+        start = F.concat(F.array(F.lit(_NO_RANK | _NO_ID)), F.transform(ids, cell))
+        return F.slice(F.aggregate(ids, start, step), 2, _WINDOW_BYTES)
+
+    def fold_short(self, ids: Column) -> Column:
+        """The tokens of a word that fits into one window."""
+        return F.transform(self._folded_cells(ids), _id_of)
 
     def fold_long(self, ids: Column) -> Column:
+        """The tokens of a word of any length, from windows that each begin with the last token settled so far.
+
+        A sequence is the right one exactly if each pair of neighbours is what its own bytes fold to. So windows can be
+        joined if each confirms the token that it began with. If one does not, the word is folded whole.
+        """
+
+        def state_of(settled: Column, start: Column, first: Column) -> Column:
+            return F.struct(settled.alias("settled"), start.cast("int").alias("start"), first.alias("first"))
+
+        def step(state: Column, _: Column) -> Column:
+            start = state["start"]
+            is_last = start + _WINDOW_BYTES >= F.size(ids)
+
+            def settle(cells: Column) -> Column:
+                last = F.element_at(cells, -1)
+                is_stuck = (_id_of(cells[0]) != state["first"]) | (~is_last & (F.size(cells) == 1))
+                following = F.when(is_stuck, -1).when(is_last, F.size(ids)).otherwise(start + _offset_of(last))
+                tokens = _spelled(F.transform(F.slice(cells, 1, F.size(cells) - 1), _id_of))
+                return state_of(F.concat(state["settled"], tokens.cast("binary")), following, _id_of(last))
+
+            window = F.transform(F.sequence(start, F.least(start + _WINDOW_BYTES, F.size(ids)) - 1), lambda n: ids[n])
+            folded = let(window, self._folded_cells)
+            kept = F.filter(folded, lambda cell: is_last | (_offset_of(cell) <= _SETTLED_BYTES))
+            return F.when(start.between(0, F.size(ids) - 1), let(kept, settle)).otherwise(state)
+
+        def finish(state: Column) -> Column:
+            tokens = F.concat(_parsed(state["settled"]), F.array(state["first"]))
+            return F.when(state["start"] < 0, self._fold_whole(ids)).otherwise(tokens)
+
+        return F.aggregate(ids, state_of(F.lit(b""), F.lit(0), F.lit(None).cast("long")), step, finish)
+
+    def _fold_whole(self, ids: Column) -> Column:
         """All occurrences of a pair per step, by replacing text, which goes from left to right as merges do."""
 
         def state_of(tokens: Column) -> Column:
@@ -142,23 +190,16 @@ class _Merger:
             return F.struct(tokens.alias("ids"), F.array_min(F.transform(tokens, pair)).alias("best"))
 
         def step(state: Column, _: Column) -> Column:
-            return F.when(state["done"], state).otherwise(let(let(parse(state["text"]), state_of), replace))
+            return F.when(state["done"], state).otherwise(let(let(_parsed(state["text"]), state_of), replace))
 
         def replace(ranked: Column) -> Column:
-            tokens, best = ranked["ids"], ranked["best"]
-            pair = F.slice(tokens, best.bitwiseAND(2**31 - 1).cast("int") + 1, 2)
-            merged = F.replace(spell(tokens), spell(pair), spell(F.array(F.shiftright(best, _RANK_SHIFT))))
-            return F.struct(F.coalesce(merged, spell(tokens)).cast("binary").alias("text"), best.isNull().alias("done"))
-
-        def spell(tokens: Column) -> Column:
-            return F.concat(F.lit("<"), F.array_join(tokens.cast("array<string>"), "><"), F.lit(">"))
+            text, best = _spelled(ranked["ids"]), ranked["best"]
+            pair = F.slice(ranked["ids"], best.bitwiseAND(2**31 - 1).cast("int") + 1, 2)
+            merged = F.replace(text, _spelled(pair), _spelled(F.array(F.shiftright(best, _RANK_SHIFT))))
+            return F.struct(F.coalesce(merged, text).cast("binary").alias("text"), best.isNull().alias("done"))
 
-        def parse(text: Column) -> Column:
-            return F.regexp_extract_all(text.cast("string"), F.lit("[0-9]+"), 0).cast("array<long>")
-
-        # Spark copies a fold's state at every step, unless it is binary.
-        start = F.struct(spell(ids).cast("binary").alias("text"), F.lit(False).alias("done"))
-        return F.aggregate(ids, start, step, lambda state: parse(state["text"]))
+        start = F.struct(_spelled(ids).cast("binary").alias("text"), F.lit(False).alias("done"))
+        return F.aggregate(ids, start, step, lambda state: _parsed(state["text"]))
 
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
@@ -168,7 +209,7 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
 
     def encode(word: Column, merger: _Merger) -> Column:
         def fold(ids: Column) -> Column:
-            return F.when(F.size(ids) <= _SHORT_WORD_BYTES, merger.fold_short(ids)).otherwise(merger.fold_long(ids))
+            return F.when(F.size(ids) <= _WINDOW_BYTES, merger.fold_short(ids)).otherwise(merger.fold_long(ids))
 
         return let(F.transform(word, lambda value: byte_ids[value]), fold)
 
@@ -206,12 +247,8 @@ def _matches(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.array(list(numbers), pa.string()).cast(pa.binary()), matches.flatten().to_numpy(), counts
 
 
-def _one_row(values: pa.Array) -> pa.ListArray:
-    return as_lists(values, np.array([len(values)]))
-
-
 def _byte_arrays(words: pa.Array) -> pa.ListArray:
-    return _one_row(as_lists(from_blobs(words, np.uint8), pc.binary_length(words).to_numpy()))
+    return as_lists(from_blobs(words, np.uint8), pc.binary_length(words).to_numpy())
 
 
 def _common_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[pa.Array, pa.Array]:
@@ -221,70 +258,61 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple
         words, matches, _ = _matches(shard["text"])
         return {"word": words, "seen": np.bincount(matches)}
 
-    def gather(shard: pa.RecordBatch) -> Columns:
-        return {"words": _one_row(shard["word"]), "bytes": _byte_arrays(shard["word"])}
+    def spell_out(shard: pa.RecordBatch) -> Columns:
+        return {"word": shard["word"], "bytes": _byte_arrays(shard["word"])}
 
     sample = texts.sample(min(1.0, _SAMPLE_BYTES_PER_COMMON_WORD * limit / max(text_bytes(texts), 1)), seed=0)
-    tallies = map_shards(sample, tally, "word binary, seen long", shard_bytes=_BLOCK_BYTES)
+    tallies = map_shards(sample, tally, "word binary, seen long")
     counted = tallies.where(F.length("word") <= _COMMON_WORD_BYTES).groupBy("word").agg(F.sum("seen").alias("seen"))
     common = counted.orderBy(F.desc("seen"), "word").limit(limit)
     spread = common.repartition(min(texts.sparkSession.sparkContext.defaultParallelism, _MAX_COMMON_WORD_TASKS))
-    groups = map_shards(spread, gather, "words array<binary>, bytes array<array<smallint>>", "word")
-    encoded = groups.select("words", encode_words(F.col("bytes"), vocabulary).alias("ids")).toArrow()
-    return encoded["words"].combine_chunks().flatten(), encoded["ids"].combine_chunks().flatten()
-
-
-def _split(shard: pa.RecordBatch, common_words: pa.Array) -> Columns:
-    """One row for a block of texts. Its ``matches`` index the common words followed by the block's other ``words``."""
-    words, matches, counts = _matches(shard["text"])
-    slots = pc.index_in(words, common_words).fill_null(-1).to_numpy().copy()
-    others = np.flatnonzero(slots < 0)
-    slots[others] = len(common_words) + np.arange(len(others))
+    spelled = map_shards(spread, spell_out, "word binary, bytes array<smallint>", "word")
+    encoded = spelled.select("word", encode_words(F.array("bytes"), vocabulary)[0].alias("ids")).toArrow()
+    return encoded["word"].combine_chunks(), encoded["ids"].combine_chunks()
+
+
+def _split(texts: pa.Array, common_words: pa.Array, common_ids: pa.Array) -> Columns:
+    """Per text, its distinct uncommon ``words``, their ``word_numbers`` in order, and the ``known_runs`` between."""
+    words, matches, counts = _matches(texts)
+    slots = pc.index_in(words, common_words)
+    known, bounds = common_ids.take(slots).take(matches), offsets_of(counts)
+    uncommon = np.flatnonzero(slots.is_null().to_numpy(zero_copy_only=False)[matches])
+    per_text = np.diff(np.searchsorted(uncommon, bounds))
+    owners = owners_of(per_text)
+    pairs, numbers = np.unique(owners * len(words) + matches[uncommon], return_inverse=True)
+    firsts = np.searchsorted(pairs, np.arange(len(bounds)) * len(words))
+    run_bounds = known.offsets.to_numpy()[np.sort(np.append(bounds, uncommon))]
     return {
-        "words": _byte_arrays(words.take(others)),
-        "matches": [slots[matches].tobytes()],
-        "counts": [counts.tobytes()],
-        "rows": _one_row(shard.drop_columns("text").to_struct_array()),
+        "words": as_lists(_byte_arrays(words.take(pairs % max(len(words), 1))), np.diff(firsts)),
+        "word_numbers": as_lists(numbers - firsts[owners], per_text),
+        "known_runs": as_lists(as_lists(known.flatten(), np.diff(run_bounds)), per_text + 1),
     }
 
 
-def _assemble(block: Mapping[str, pa.Scalar], common_ids: pa.Array) -> Iterator[Columns]:
-    """The rows of a block again, each with the ids of its matches in order."""
-    matches, counts = (np.frombuffer(block[name].as_buffer(), np.int32) for name in ("matches", "counts"))
-    offsets, word_ids = offsets_of(counts), pa.concat_arrays([common_ids, block["words"].values.cast(common_ids.type)])
-    for start in range(0, len(counts), _ROWS_PER_BATCH):
-        rows = block["rows"].values.slice(start, _ROWS_PER_BATCH)
-        bounds = offsets[start : start + _ROWS_PER_BATCH + 1]
-        ids = word_ids.take(matches[bounds[0] : bounds[-1]])
-        token_ids = as_lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[bounds - bounds[0]]))
-        yield {**dict(zip(rows.type.names, rows.flatten())), "token_ids": token_ids}
-
-
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 400_000) -> DataFrame:
     """Replace ``text`` by its ``token_ids``. Matches of :data:`SPLIT_PATTERN` are encoded apart; no token is special.
 
     Spark folds the merges over distinct words only. Up to ``common_words`` short ones are folded once and broadcast,
-    which changes no result. All others are folded once per block of some megabytes, so no text is shuffled.
+    which changes no result. All others are folded once per text, so no text is shuffled, no row is larger than its
+    document, and a task needs one Python worker, for the split pattern.
 
     A null or empty text has no ids. Repeated rows and other columns follow :mod:`sessionlift.llm`.
     """
     work = working_copy(docs).withColumn("text", utf8())
-    common = _common_words(work.select("text"), vocabulary, common_words)
-    words, ids = map(docs.sparkSession.sparkContext.broadcast, common)
+    common = docs.sparkSession.sparkContext.broadcast(_common_words(work.select("text"), vocabulary, common_words))
     others = work.drop("text").schema.toNullable()
-    block_schema = StructType.fromDDL("words array<array<smallint>>, matches binary, counts binary")
-    block_schema.add("rows", ArrayType(others))
-    row_schema = StructType(list(others)).add("token_ids", ArrayType(IntegerType()))
-    declared = arrow_schema(row_schema)
-
-    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_struct_array():
-                yield from (as_batch(columns, declared) for columns in _assemble(block, ids.value))
-
-    blocks = map_shards(work, lambda shard: _split(shard, words.value), block_schema, shard_bytes=_BLOCK_BYTES)
-    encoded = blocks.withColumn("words", encode_words(F.col("words"), vocabulary)).mapInArrow(assemble, row_schema)
-    return with_results(docs, encoded, {"token_ids": F.col("token_ids")})
+
+    def split(shard: pa.RecordBatch) -> Columns:
+        return {**{name: shard[name] for name in others.names}, **_split(shard["text"], *common.value)}
+
+    def interleave(folded: Column) -> Column:
+        def run_and_word(run: Column, number: Column) -> Column:
+            return F.when(number.isNull(), run).otherwise(F.concat(run, folded[number]))
+
+        return F.flatten(F.zip_with("known_runs", "word_numbers", run_and_word))
+
+    pieces = map_shards(work, split, StructType([*others, *StructType.fromDDL(_SPLIT_SCHEMA)]))
+    return with_results(docs, pieces, {"token_ids": let(encode_words(F.col("words"), vocabulary), interleave)})
 
 
 def _spell(token_ids: Column, pieces: Sequence[bytes]) -> Column:

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+import string
 import struct
+import time
 
 import pytest
 import tiktoken
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts, pack_ids
 from sessionlift.llm.queries import standard_vocabulary
-from tests.llm.corpora import ODD_ROWS, collected, frame, long_text
+from tests.llm.corpora import ODD_ROWS, collected, frame, long_text, physical_plan
 
 BYTE_RANKS = {bytes([value]): value for value in range(256)}
 
@@ -37,6 +39,31 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark):
         assert row["packed"] == struct.pack(f"<{len(expected)}I", *expected)
 
 
+def test_very_long_words_take_seconds_and_one_python_step(spark):
+    generator, vocabulary = random.Random(12), standard_vocabulary()
+    letters = "".join(generator.choices(string.ascii_lowercase, k=100_000))
+    joined = "".join(generator.choices(["inter", "nation", "al", "the", "aaaaaaa" * 30, "漢字", "ization"], k=900))
+    texts = [letters, joined, "-" * 1000, *(letters[:size] for size in (127, 128, 129, 224, 225))]
+    encoded, began = encode_texts(frame(spark, enumerate(texts)), vocabulary), time.monotonic()
+    found = {row["doc_id"]: row["token_ids"] for row in collected(encoded)}
+    assert time.monotonic() - began < 60
+    assert found == dict(enumerate(map(library_encoder(vocabulary), texts)))
+    assert physical_plan(encoded).partition("Initial Plan")[0].count("MapInArrow") == 1
+
+
+def test_a_last_byte_may_change_every_token_before_it(spark):
+    # Pairs further right merge first, so the parity of the word's length decides all of them.
+    letters = string.ascii_letters
+    word = "".join(first + second for number, first in enumerate(letters[:3]) for second in letters[number + 1 :])
+    pairs = [word[start : start + 2].encode() for start in reversed(range(len(word) - 1))]
+    vocabulary = Vocabulary.from_ranks(BYTE_RANKS | {pair: rank for rank, pair in enumerate(pairs, 256)})
+    texts = [word, word[:-1]]
+    encoded = encode_texts(frame(spark, enumerate(texts)), vocabulary)
+    found = {row["doc_id"]: row["token_ids"] for row in collected(encoded)}
+    assert found == dict(enumerate(map(library_encoder(vocabulary), texts)))
+    assert found[0][0] != found[1][0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert encode_texts(frame(spark, []), Vocabulary.from_ranks(BYTE_RANKS)).collect() == []
 
