@@ -5,7 +5,8 @@ the light ones, enumerate its two-element subsets and meet on those. Heavy sets
 and count. The boundary between them is the one of least estimated cost, and every candidate is verified exactly.
 
 A large group of near copies would make all its pairs candidates. So each crowded list has a leader, sets are tried
-against their best leader first, and followers of the same leader are never paired: they are connected already.
+against their best leader first, and followers of the same leader are never paired: they are connected already. Only
+the lists that still hold two groups go on, so the boundary is chosen from the work that is really left.
 """
 
 from __future__ import annotations
@@ -13,14 +14,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlift.llm.steps import join_totals
+from sessionlift.llm.steps import join_totals, tile_numbers
 from sessionlift.storage.scratch import materialize
 
 _OVERLAP = 2
 _CROWDED_LIST = 8
+_SETS_PER_TILE = 2048
+# A subset is a row that is counted, shuffled and sorted. A step of a scan is one comparison within a join.
+_SCAN_STEPS_PER_SUBSET = 16
 
 
 def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -45,73 +49,125 @@ def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     return prefixes.where(100 * F.col("reach") >= min_percent * F.col("size"))
 
 
-def _prefixes(postings: DataFrame) -> DataFrame:
-    """Per set, its ``prefix`` with each list's leader, the best of those leaders, and the cost of its scans."""
-    crowded = postings.where(F.col("holders") > _CROWDED_LIST)
-    leaders = crowded.groupBy("element").agg(F.min(F.struct("oddity", "node")).alias("leading"))
-    entry = F.struct("rank", "element", "reach", F.col("leading.node").alias("leader"))
-    prefixes = join_totals(postings, leaders, "element", "left").groupBy("node", "size")
-    return prefixes.agg(
-        F.sort_array(F.collect_list(entry)).alias("prefix"),
-        F.min("leading")["node"].alias("best_leader"),
-        F.sum("holders").alias("scan_cost"),
-    ).where(F.size("prefix") >= _OVERLAP)
+def _may_link(reach: Column, sizes: Column, min_percent: int) -> Column:
+    """Whether an overlap of ``reach`` is enough for two sets whose sizes add up to ``sizes``."""
+    return (100 + min_percent) * reach >= min_percent * sizes
+
+
+def _prefixes(postings: DataFrame, min_percent: int) -> DataFrame:
+    """Per set, its ``prefix`` without the lists whose smallest set is out of reach, and their best leader."""
+    leading = F.min(F.when(F.col("holders") > _CROWDED_LIST, F.struct("oddity", "node"))).alias("leading")
+    lists = postings.groupBy("element").agg(F.count("*").alias("length"), F.min("size").alias("smallest"), leading)
+    entries = join_totals(postings, lists.where(F.col("length") > 1), "element")
+    useful = entries.where(_may_link(F.col("reach"), F.col("size") + F.col("smallest"), min_percent))
+    prefix = F.collect_list(F.struct("rank", "element", "reach")).alias("prefix")
+    prefixes = useful.groupBy("node", "size").agg(prefix, F.min("leading")["node"].alias("best_leader"))
+    return prefixes.where(F.size("prefix") >= _OVERLAP)
+
+
+def _contested(entries: DataFrame, key: str) -> DataFrame:
+    """The entries of the lists that hold two groups or more, with the list's ``length`` and its number of ``probes``.
+
+    A list's largest group ``waits``: its sets do not probe the list, so they cost nothing among themselves.
+    """
+    groups = entries.groupBy(key, "group").count().groupBy(key)
+    totals = groups.agg(F.sum("count").alias("length"), F.max(F.struct("count", "group")).alias("largest"))
+    totals = totals.withColumn("probes", F.col("length") - F.col("largest.count")).where(F.col("probes") > 0)
+    return join_totals(entries, totals, key).withColumn("waits", F.col("group") == F.col("largest.group"))
+
+
+def _open_prefixes(members: DataFrame) -> DataFrame:
+    """Per set, the contested part of its ``prefix``, in order, and its half of the comparisons in those lists."""
+    entries = _contested(members.select("node", "size", "group", F.inline("prefix")), "element")
+    prefix = F.sort_array(F.collect_list(F.struct("rank", "element", "reach", "length", "probes", "waits")))
+    scan_cost = F.sum(F.when(F.col("waits"), F.col("probes")).otherwise(F.col("length")) / 2)
+    prefixes = entries.groupBy("node", "size", "group").agg(prefix.alias("prefix"), scan_cost.alias("scan_cost"))
+    return prefixes.where(F.size("prefix") >= _OVERLAP)
 
 
 def cheapest_boundary(lengths: np.ndarray, sets: np.ndarray, scan_costs: np.ndarray) -> int:
     """The longest prefix that counts as light, given the number of sets and their total scan cost by prefix length."""
     order = np.argsort(lengths)
-    subset_costs = sets * (lengths * (lengths - 1.0) / 2)
+    subset_costs = sets * (lengths * (lengths - 1.0) / 2) * (_SCAN_STEPS_PER_SUBSET + lengths)
     extra_costs = np.cumsum((subset_costs - scan_costs)[order])
     return int(np.append(0, lengths[order])[np.append(0, extra_costs).argmin()])
 
 
 def _measured_boundary(prefixes: DataFrame) -> int:
-    by_length = prefixes.groupBy(F.size("prefix")).agg(F.count("*"), F.sum(F.col("scan_cost").cast("double")))
+    by_length = prefixes.groupBy(F.size("prefix")).agg(F.count("*"), F.sum("scan_cost"))
     return cheapest_boundary(*(column.to_numpy() for column in by_length.toArrow().columns))
 
 
 def _meetings(probes: DataFrame, entries: DataFrame, keys: Sequence[str], min_percent: int) -> DataFrame:
-    """A row for each list in which two sets meet that are not yet connected and can still overlap enough.
+    """The entries ``a`` and ``b`` of each list in which two sets meet that are not connected and can overlap enough.
 
-    The followers of a list's leader do not probe it, so they cost nothing among themselves.
+    A long list is cut into tiles, each of which can go to another task.
     """
-    follows = F.col("group").eqNullSafe(F.col("leader"))
-    fields = F.struct("node", "size", "reach", "group", follows.alias("follows"))
-    met = probes.where(~follows).select(*keys, fields.alias("a")).join(entries.select(*keys, fields.alias("b")), keys)
+    blocks = (F.ceil(F.col(name) / _SETS_PER_TILE) for name in ("probes", "length"))
+    columns, lines = (F.explode(tiles).alias("tile") for tiles in tile_numbers(F.xxhash64("node"), *blocks))
+    fields = F.struct(*(name for name in entries.columns if name not in (*keys, "rank", "length", "probes", "largest")))
+    asking = probes.where(~F.col("waits")).select(*keys, columns, fields.alias("a"))
+    met = asking.join(entries.select(*keys, lines, fields.alias("b")), [*keys, "tile"])
     a, b = F.col("a"), F.col("b")
-    may_link = (100 + min_percent) * F.least(a["reach"], b["reach"]) >= min_percent * (a["size"] + b["size"])
-    is_new = (a["group"] != b["group"]) & (b["follows"] | (a["node"] < b["node"]))
-    ends = F.least(a["node"], b["node"]).alias("node"), F.greatest(a["node"], b["node"]).alias("partner")
-    return met.where(is_new & may_link).select(*ends)
-
-
-def _light_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of light sets that have a two-element subset of their prefixes in common."""
-    firsts = members.where(~F.col("heavy")).select("*", F.posexplode("prefix").alias("index", "first"))
-    rest = F.slice("prefix", F.col("index") + 2, F.size("prefix"))
-    subsets = firsts.select("*", F.explode(rest).alias("second")).select(
-        "node", "size", "group", "first.leader", "second.reach", "first.element", F.col("second.element").alias("next")
+    is_new = (a["group"] != b["group"]) & (b["waits"] | (a["node"] < b["node"]))
+    return met.where(is_new & _may_link(F.least(a["reach"], b["reach"]), a["size"] + b["size"], min_percent))
+
+
+def _ends() -> tuple[Column, Column]:
+    return F.least("a.node", "b.node").alias("node"), F.greatest("a.node", "b.node").alias("partner")
+
+
+def _light_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of light sets whose prefixes share a two-element subset, each from the first such subset only."""
+    elements, first, second = F.col("prefix.element"), F.col("first"), F.col("second")
+    light = prefixes.where(~F.col("heavy"))
+    seconds = light.withColumn("second", F.explode(F.sequence(F.lit(1), F.size("prefix") - 1)))
+    subsets = seconds.withColumn("first", F.explode(F.sequence(F.lit(0), second - 1))).select(
+        "node",
+        "size",
+        "group",
+        F.xxhash64(elements[first], elements[second]).alias("subset"),
+        F.col("prefix.reach")[second].alias("reach"),
+        F.array_remove(F.slice(elements, 1, second), elements[first]).alias("skipped"),
     )
-    return _meetings(subsets, subsets, ["element", "next"], min_percent).distinct()
+    subsets = materialize(_contested(subsets, "subset"))
+    met = _meetings(subsets, subsets, ["subset"], min_percent)
+    return met.where(~F.arrays_overlap("a.skipped", "b.skipped")).select(*_ends())
 
 
-def _heavy_pairs(members: DataFrame, min_percent: int) -> DataFrame:
+def _heavy_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
     """Pairs with a heavy set that meet in two inverted lists. Light sets probe only the heavy part of a list."""
-    lists = members.select("node", "size", "group", "heavy", F.inline("prefix"))
+    lists = prefixes.select("node", "size", "group", "heavy", F.inline("prefix"))
     parts = F.when(F.col("heavy"), F.lit([True, False])).otherwise(F.lit([True]))
     met = _meetings(lists.withColumn("heavy", F.explode(parts)), lists, ["element", "heavy"], min_percent)
-    return met.groupBy("node", "partner").count().where(F.col("count") >= _OVERLAP).drop("count")
+    return met.groupBy(*_ends()).count().where(F.col("count") >= _OVERLAP).drop("count")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     partners = sets.select(*(F.col(name).alias(f"partner_{name}") for name in ("node", "name", "size", "elements")))
     both = pairs.join(sets, "node").join(partners, F.col("partner") == F.col("partner_node"))
     overlap = F.size(F.array_intersect("elements", "partner_elements")).cast("long")
-    is_link = (100 + min_percent) * overlap >= min_percent * (F.col("size") + F.col("partner_size"))
+    is_link = _may_link(overlap, F.col("size") + F.col("partner_size"), min_percent)
     return both.where(is_link).select("node", "partner", "name", "partner_name")
 
 
+def _members(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The prefixes with their ``group``: their best leader, as ``partner``, if it is similar, or else themselves."""
+    prefixes = materialize(_prefixes(materialize(_prefix_postings(sets, min_percent)), min_percent))
+    trials = prefixes.select("node", F.col("best_leader").alias("partner")).where(F.col("node") != F.col("partner"))
+    members = prefixes.join(_verified(trials, sets, min_percent), "node", "left")
+    return materialize(members.withColumn("group", F.coalesce("partner", "node")))
+
+
+def _candidates(members: DataFrame, min_percent: int, boundary: int | None) -> DataFrame:
+    """Every pair of different groups that may be similar, once."""
+    prefixes = materialize(_open_prefixes(members))
+    boundary = _measured_boundary(prefixes) if boundary is None else boundary
+    prefixes = prefixes.withColumn("heavy", F.size("prefix") > boundary)
+    heavy = _heavy_pairs(prefixes, min_percent)
+    return heavy if boundary < _OVERLAP else heavy.unionByName(_light_pairs(prefixes, min_percent))
+
+
 def spanning_links(sets: DataFrame, min_percent: int, boundary: int | None = None) -> DataFrame:
     """Pairs (``name``, ``partner_name``) with a Jaccard similarity of ``min_percent`` or more, which is over 50.
 
@@ -119,13 +175,7 @@ def spanning_links(sets: DataFrame, min_percent: int, boundary: int | None = Non
     long ``node``, any ``name``, their long ``size`` and their long ``elements``. ``boundary`` overrides the longest
     light prefix, and changes only the cost.
     """
-    prefixes = materialize(_prefixes(materialize(_prefix_postings(sets, min_percent))))
-    boundary = _measured_boundary(prefixes) if boundary is None else boundary
-    trials = prefixes.select("node", F.col("best_leader").alias("partner")).where(F.col("node") != F.col("partner"))
-    members = prefixes.join(_verified(trials, sets, min_percent), "node", "left")
-    roles = {"group": F.coalesce("partner", "node"), "heavy": F.size("prefix") > boundary}
-    members = materialize(members.withColumns(roles))
-
-    candidates = _light_pairs(members, min_percent).unionByName(_heavy_pairs(members, min_percent))
+    members = _members(sets, min_percent)
     followed = members.where(F.col("partner").isNotNull()).select("name", "partner_name")
-    return _verified(candidates, sets, min_percent).select("name", "partner_name").unionByName(followed)
+    found = _verified(_candidates(members, min_percent, boundary), sets, min_percent)
+    return found.select("name", "partner_name").unionByName(followed)
