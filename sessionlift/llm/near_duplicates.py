@@ -106,8 +106,11 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """The earliest document of each group of :func:`jaccard_components`, with all its columns.
 
-    Of rows with the same id and text, one stays. Null and blank texts are groups of their own.
+    Of rows with the same id and text, the one stays whose other columns come first when written as JSON. Null and blank
+    texts are groups of their own.
     """
     groups = _groups(docs, shingle_words, min_percent, None)
     firsts = groups.where(F.struct(*DOCUMENT_KEY) == F.col("earliest")).select(*DOCUMENT_KEY)
-    return with_results(docs, keyed(docs).join(firsts, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY), {})
+    kept = keyed(docs).join(firsts, DOCUMENT_KEY, "left_semi")
+    row = F.min_by(F.struct(*kept.columns), F.to_json(F.struct(*kept.drop("text").columns))).alias("row")
+    return with_results(docs, kept.groupBy(*DOCUMENT_KEY).agg(row).select("row.*"), {})

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
+from sessionlift.llm import overlap_join
 from sessionlift.llm.components import connected_components
-from sessionlift.llm.near_duplicates import jaccard_components
-from sessionlift.llm.overlap_join import spanning_links
+from sessionlift.llm.near_duplicates import drop_near_duplicates, jaccard_components
+from sessionlift.llm.overlap_join import _candidates, _members, _open_prefixes, cheapest_boundary, spanning_links
 from sessionlift.storage.scratch import small_table
 from tests.llm.corpora import ODD_ROWS, edited_copies, frame, long_text, lowered, words
 
@@ -26,10 +28,13 @@ def groups(count, links):
     return labels
 
 
-def linked(spark, sets, percent, boundary=None):
+def as_table(spark, sets):
     rows = [(number, number, len(elements), sorted(elements)) for number, elements in enumerate(sets)]
-    table = small_table(spark, rows, "node long, name long, size long, elements array<long>")
-    return [tuple(sorted(row)) for row in spanning_links(table, percent, boundary).collect()]
+    return small_table(spark, rows, "node long, name long, size long, elements array<long>")
+
+
+def linked(spark, sets, percent, boundary=None):
+    return [tuple(sorted(row)) for row in spanning_links(as_table(spark, sets), percent, boundary).collect()]
 
 
 def test_components_equal_those_of_all_pairs(spark):
@@ -63,6 +68,32 @@ def test_a_large_group_of_near_copies_needs_one_link_per_member(spark):
     assert set(groups(500, links)) == {0}
 
 
+def test_followers_and_copies_out_of_reach_leave_no_list_to_search(spark):
+    near = [{*range(200), 1000 + number} for number in range(250)]
+    far = [{*range(170), *range(2000 + 30 * number, 2030 + 30 * number)} for number in range(250)]
+    assert _open_prefixes(_members(as_table(spark, near + far), 80)).isEmpty()
+
+
+def test_light_and_heavy_sets_give_each_candidate_once_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(overlap_join, "_SETS_PER_TILE", 5)
+    generator = random.Random(6)
+    sets = list({frozenset(generator.sample(range(60), 48)) for _ in range(100)})
+    members = _members(as_table(spark, sets), 80)
+    heavy, light = (sorted(_candidates(members, 80, boundary).collect()) for boundary in (0, 1000))
+    assert light == heavy == sorted(set(heavy)) != []
+
+
+def test_only_short_prefixes_in_long_lists_are_light():
+    lengths, sets = np.array([40, 2, 5]), np.full(3, 1000)
+    assert [cheapest_boundary(lengths, sets, sets * lengths * probed) for probed in (1, 20, 300)] == [0, 2, 5]
+
+
+def test_the_same_row_stays_of_those_that_tie(spark):
+    rows = [(1, "same text", source) for source in "cab"]
+    docs = small_table(spark, rows, "doc_id long, text string, source string").repartition(3)
+    assert drop_near_duplicates(docs).collect() == [(1, "same text", "a")]
+
+
 def test_a_shuffled_chain_and_a_star_are_two_components(spark):
     chain = random.Random(5).sample(range(24), 24)
     links = [*pairwise(chain), *((200, leaf) for leaf in range(100, 200)), (7, 7)]
