@@ -2,44 +2,90 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+from itertools import product
+from typing import NamedTuple
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+
+class Template(NamedTuple):
+    """A wording of a licence, and the phrases of it, such as its name and version, that a match cannot do without."""
+
+    license: str
+    text: str
+    required: tuple[str, ...] = ()
+
+
 # Common wordings of a one-line notice.
 _NOTICES = (
     "Licensed under {}",
     "Released under {}",
     "Distributed under {}",
+    "Available under {}",
     "This work is licensed under {}",
+    "Licensed under the terms of {}",
     "This project is licensed under the terms of {}",
 )
 
-# The names by which notices call each licence.
+# The GNU licences by identifier, with their name and version.
+_GNU_LICENSES = {
+    "GPL-1.0": ("General Public License", "1"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+
+# The terms of the Creative Commons licences, and their versions with the word that follows each.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The names by which notices call each licence. What follows a bar may be missing from a match.
 _NAMES = {
     "MIT": ("the MIT License",),
     "ISC": ("the ISC License",),
     "Unlicense": ("the Unlicense",),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GPLv3"),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
+    "BSD-2-Clause": ("the BSD 2-Clause| License",),
+    "BSD-3-Clause": ("the BSD 3-Clause| License",),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0| License"),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0| Universal"),
+    **{
+        license_id: (f"the GNU {name}, version {version}", f"the {license_id.partition('-')[0]}v{version}")
+        for license_id, (name, version) in _GNU_LICENSES.items()
+    },
+    **{
+        f"CC-{short}-{version}": (f"CC {short} {version}", f"a Creative Commons {terms} {version}| {scope} License")
+        for (short, terms), (version, scope) in product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS.items())
+    },
+}
+
+# The licences whose whole public text is in license_texts, with the title that it begins with.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0-Perl": 'The "Artistic License" Preamble',
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
 # The public wording of short licences, and the standard headers of long ones.
@@ -87,6 +133,10 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission."""
 
+_BSD_ADVERTISING_CLAUSE = """
+3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by the copyright holder."""
+
 _APACHE = """\
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at
@@ -108,19 +158,39 @@ _MOZILLA = """\
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("MIT", MIT),
-    ("ISC", _ISC),
-    ("BSD-2-Clause", _BSD.format("")),
-    ("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
-    ("Apache-2.0", _APACHE),
-    ("MPL-2.0", _MOZILLA),
-    ("GPL-2.0", _GNU.format(name="General Public License", version="2")),
-    ("GPL-3.0", _GNU.format(name="General Public License", version="3")),
-    ("LGPL-2.1", _GNU.format(name="Lesser General Public License", version="2.1")),
-    ("LGPL-3.0", _GNU.format(name="Lesser General Public License", version="3")),
-    ("AGPL-3.0", _GNU.format(name="Affero General Public License", version="3")),
-    (ALL_RIGHTS_RESERVED, "All rights reserved"),
-    *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
-    *((license_id, notice.format(name)) for license_id in _NAMES for name in _NAMES[license_id] for notice in _NOTICES),
+_MIT_GRANT = ("Permission is hereby granted", "to deal in the Software without restriction")
+_BSD_GRANT = ("Redistribution and use in source", "Redistributions in binary form")
+
+
+def full_text(license_id: str) -> str:
+    """The whole text of one of the long licences."""
+    return files(__package__).joinpath("license_texts").joinpath(f"{license_id}.txt").read_text("utf-8")
+
+
+def _notice(license_id: str, wording: str, name: str) -> Template:
+    essential = name.partition("|")[0].removeprefix("a ")
+    return Template(license_id, wording.format(name.replace("|", "")), (essential,))
+
+
+TEMPLATES: tuple[Template, ...] = (
+    Template("MIT", MIT, _MIT_GRANT),
+    Template("MIT", MIT.partition("\n\n")[0], _MIT_GRANT),
+    Template("ISC", _ISC, ("with or without fee", "permission notice appear in all copies")),
+    Template("BSD-2-Clause", _BSD.format(""), _BSD_GRANT),
+    Template("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE), (*_BSD_GRANT, "endorse or promote")),
+    Template(
+        "BSD-4-Clause",
+        _BSD.format(_BSD_ADVERTISING_CLAUSE + _BSD_THIRD_CLAUSE.replace("3.", "4.")),
+        (*_BSD_GRANT, "All advertising materials"),
+    ),
+    Template("Apache-2.0", _APACHE, ("Apache License, Version 2.0",)),
+    Template("MPL-2.0", _MOZILLA, ("Mozilla Public License, v. 2.0",)),
+    Template(ALL_RIGHTS_RESERVED, "All rights reserved", ("All rights reserved",)),
+    *(Template(license_id, full_text(license_id), (title,)) for license_id, title in _TITLES.items()),
+    *(
+        Template(license_id, _GNU.format(name=name, version=version), (f"either version {version}", f"GNU {name}"))
+        for license_id, (name, version) in _GNU_LICENSES.items()
+    ),
+    *(Template(name, f"SPDX-License-Identifier: {name}", (f"Identifier: {name}",)) for name in _NAMES | _TITLES),
+    *(_notice(license_id, *form) for license_id, names in _NAMES.items() for form in product(_NOTICES, names)),
 )

@@ -2,103 +2,170 @@
 
 from __future__ import annotations
 
-import json
-import re
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlift.llm.documents import DOCUMENT_KEY, keyed, with_results
-from sessionlift.llm.license_templates import TEMPLATES
-from sessionlift.llm.steps import let
+from sessionlift.llm.license_templates import TEMPLATES, Template
+from sessionlift.llm.steps import let, stored_steps
+from sessionlift.operators.joins import lookup_join, may_match
+from sessionlift.storage.scratch import materialize, small_table
 
-MAX_TEMPLATE_CHARS = 8 * 2**20
-
-_MIN_PARAGRAPH_WORDS = 25
-_PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
 _COPYRIGHT_STATEMENT = r"copyright (?:\(c\)|©|\d{4})[^\n.]{0,80}?(?=all rights reserved|[\n.]|$)"
+# "version 2.0", "v. 2" and "GPLv2" all leave the word "2".
+_VERSION_DRESSING = r"v(?<!\wv)(?:ersion\b|\b|(?=[0-9]))|v(?<=gplv)(?=[0-9])|\.0(?<=[0-9]\.0)(?![0-9])"
+_WORD = r"[0-9]++(?:\.[0-9]++)++|[\p{L}\p{N}]+"
+_STRETCH_BIGRAMS = 256
 _MATCHES_TYPE = "array<struct<license: string, dice: double, shared_bigrams: long>>"
 
 
-def _bigrams(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
-    """The distinct word pairs of a text without case, punctuation, copyright holders and spelling variants."""
-    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+def _tokens(text: Column, pattern: str = _WORD) -> Column:
+    """The words of a text without case, punctuation, copyright holders and spelling variants."""
+
+    def without_holders(plain: Column) -> Column:
+        return F.when(plain.contains("copyright "), F.regexp_replace(plain, _COPYRIGHT_STATEMENT, "")).otherwise(plain)
+
+    plain = let(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), without_holders)
+    return F.regexp_extract_all(F.regexp_replace(plain, _VERSION_DRESSING, " "), F.lit(pattern), 0)
+
+
+def _pairs(items: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """``pair`` of every two neighbours in an array. For words, these are by default the hashes of the bigrams."""
+    return let(items, lambda own: F.transform(F.slice(own, 2, F.size(own)), lambda item, n: pair(own[n], item)))
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
-    def words_of(plain: Column) -> Column:
-        plain = F.when(plain.contains("copyright "), F.regexp_replace(plain, _COPYRIGHT_STATEMENT, "")).otherwise(plain)
-        return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    def pairs_of(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, index: pair(words[index], word))
+def _passages(tokens: Column) -> Column:
+    """From words and line feeds: a text's ``bigrams``, and the ``spans`` of the whole, its paragraphs and its lines."""
 
-    return F.array_distinct(let(let(plain, words_of), pairs_of))
+    def between(cuts: Column, words: Column) -> Column:
+        bounds = F.array_distinct(F.concat(F.array(F.lit(0)), cuts, F.array(words)))
+        return _pairs(bounds, lambda start, end: _span(start, end - 1))
 
+    def spans(cuts: Column) -> Column:
+        at_wordless_lines = F.filter(cuts, lambda cut, n: F.get(cuts, n + 1) == cut)
+        kinds = F.slice(cuts, 1, 0), at_wordless_lines, cuts
+        return F.array_distinct(F.concat(*(between(kind, F.size(tokens) - F.size(cuts)) for kind in kinds)))
 
-def _passages(text: Column) -> Column:
-    """The whole text, its paragraphs and its lines."""
-    return F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")))
+    line_feeds = F.array_compact(F.transform(tokens, lambda token, n: F.when(token == "\n", n)))
+    words_before = F.transform(line_feeds, lambda position, n: position - n)
+    return F.struct(_pairs(F.array_remove(tokens, "\n")).alias("bigrams"), let(words_before, spans).alias("spans"))
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """A row per template and bigram, ranked longest first. A long paragraph of only one licence is a template too."""
+def _catalogue(spark: SparkSession, templates: Sequence[Sequence], min_percent: int) -> DataFrame:
+    """A row per template, with a ``signature``: bigrams of which every match has at least one.
+
+    With required phrases, that is the ``anchor`` that ends the first of them. Otherwise the size bound says how many
+    bigrams a match may lack, and one more are taken: the longest, as the least likely to occur by chance.
+    """
 
     def with_length(first: Column, second: Column) -> Column:
         return F.struct(F.length(first) + F.length(second), F.xxhash64(first, second).alias("hash"))
 
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"The templates are broadcast, and may have {MAX_TEMPLATE_CHARS} characters in all")
-    holders = defaultdict(set)
-    for license_id, text in templates:
-        for paragraph in re.split(_PARAGRAPH_BREAK, text):
-            if len(paragraph.split()) >= _MIN_PARAGRAPH_WORDS:
-                holders[paragraph].add(license_id)
-    telling = [(*licenses, paragraph) for paragraph, licenses in holders.items() if len(licenses) == 1]
-    entries = F.from_json(F.lit(json.dumps(sorted({*templates, *telling}))), "array<array<string>>")
-    table = spark.range(1, numPartitions=1).select(F.posexplode(entries).alias("template", "entry"))
-    longest_first = F.sort_array(_bigrams(F.col("entry")[1], with_length), asc=False)["hash"]
-    return table.withColumns({"license": F.col("entry")[0], "bigrams": longest_first}).select(
-        "template", "license", F.size("bigrams").alias("expected"), F.posexplode("bigrams").alias("rank", "bigram")
+    rows = ((number, *Template(*template)) for number, template in enumerate(templates))
+    table = small_table(spark, rows, "template int, license string, text string, phrases array<string>")
+    table = table.select(
+        "template",
+        "license",
+        _pairs(_tokens(F.col("text")), with_length).alias("in_order"),
+        F.transform("phrases", lambda phrase: _pairs(_tokens(phrase))).alias("phrases"),
+    )
+    own = F.sort_array(F.array_distinct("in_order"), asc=False)["hash"]
+    anchor = F.try_element_at(F.get("phrases", 0), F.lit(-1))
+    may_lack = F.size(own) - F.ceil(F.size(own) * min_percent / (200 - min_percent)).cast("int")
+    return table.select(
+        "template",
+        "license",
+        own.alias("expected"),
+        F.flatten("phrases").alias("required"),
+        anchor.alias("anchor"),
+        (F.array_position("in_order.hash", anchor) - 1).cast("int").alias("before_anchor"),
+        F.size("in_order").alias("length"),
+        F.when(anchor.isNull(), F.slice(own, 1, may_lack + 1)).otherwise(F.array(anchor)).alias("signature"),
     )
 
 
-def _candidates(work: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
-    """The documents in which some passage may match, found in one pass that loses none.
+def _candidates(work: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each document with the ``templates`` that it may match, found in one pass that loses none."""
+    signatures = catalogue.select("template", F.explode("signature").alias("bigram"))
+    signatures = signatures.groupBy("bigram").agg(F.collect_list("template").alias("templates"))
+    bigrams = work.select(*DOCUMENT_KEY, F.explode_outer(_pairs(_tokens(F.col("text")))).alias("bigram"))
+    hits = lookup_join(bigrams, signatures, ["bigram"], "inner").groupBy(*DOCUMENT_KEY)
+    return hits.agg(F.array_distinct(F.flatten(F.collect_set("templates"))).alias("templates"))
 
-    The size bound says how many bigrams of a template a match must share, and so how many it may lack. It has at
-    least one of any more than that. The longest are taken, as the least likely to occur by chance.
-    """
-    fewest_shared = F.ceil(F.col("expected") * min_percent / (200 - min_percent))
-    signature = index.where(F.col("rank") <= F.col("expected") - fewest_shared).agg(F.collect_set("bigram")).first()[0]
-    return work.where(F.exists(_bigrams(F.col("text")), lambda bigram: bigram.isin(signature)))
-
-
-def _passage_matches(work: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
-    """The best template of each passage that is similar enough to any."""
-    passages = work.select(*DOCUMENT_KEY, F.posexplode(_passages(F.col("text"))).alias("passage", "text"))
-    passages = passages.withColumn("bigrams", _bigrams(F.col("text")))
-    # With a nullable size or an inner explode, the optimizer computes the bigrams again just to filter on them.
-    found = F.coalesce(F.size("bigrams"), F.lit(0)).alias("found")
-    bigrams = passages.select(*DOCUMENT_KEY, "passage", found, F.explode_outer("bigrams").alias("bigram"))
-    sizes = F.col("found").cast("long") + F.col("expected")
-    sizes_allow = 200 * F.least("found", "expected").cast("long") >= min_percent * sizes
-    hits = bigrams.join(F.broadcast(index), "bigram").where(sizes_allow)
-    pairs = hits.groupBy(*DOCUMENT_KEY, "passage", "found", "template", "license", "expected")
-    scored = pairs.agg(F.size(F.collect_set("bigram")).cast("long").alias("shared"))
-    similar = scored.where(200 * F.col("shared") >= min_percent * sizes)
-    best = F.min(F.struct((-2 * F.col("shared") / sizes).alias("negated"), "license", "shared")).alias("best")
-    return similar.groupBy(*DOCUMENT_KEY, "passage").agg(best).select(*DOCUMENT_KEY, "best.*")
-
-
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_percent: int = 80
-) -> DataFrame:
-    """Compare each text as a whole, by paragraph and by line with ``templates``: pairs of a licence id and a text.
-
-    A passage matches the template with the highest Dice coefficient, if that is ``min_percent`` or more. Templates
-    whose number of bigrams rules this out are pruned before any overlap is counted, and a document is cut into
-    passages only if it has a bigram that a match cannot do without.
+
+def _similar_spans(min_percent: int) -> Column:
+    """For a row with a document's passages and a template, the spans that match with their ``shared`` and ``dice``."""
+    bigrams, expected = F.col("passages.bigrams"), F.size("expected").cast("long")
+
+    def is_enough(shared: Column, found: Column) -> Column:
+        return 200 * shared.cast("long") >= min_percent * (found + expected)
+
+    def window(bigram: Column, position: Column) -> Column:
+        start = position - F.col("before_anchor")
+        whole = _span(F.greatest(start, F.lit(0)), F.least(start + F.col("length"), F.size(bigrams)))
+        return F.when(bigram == F.col("anchor"), whole)
+
+    def compared(span: Column) -> Column:
+        def scored(own: Column) -> Column:
+            def match(shared: Column) -> Column:
+                dice = (2 * shared / (F.size(own) + expected)).alias("dice")
+                found = F.struct(span.alias("span"), shared.alias("shared"), dice)
+                return F.when(is_enough(shared, F.size(own)), found)
+
+            is_possible = is_enough(F.least(F.size(own), expected), F.size(own))
+            is_possible &= F.forall("required", lambda bigram: F.array_contains(own, bigram))
+            return F.when(is_possible, let(F.size(F.array_intersect(own, "expected")), match))
+
+        held = F.transform(F.sequence(span["start"], span["end"] - 1), lambda position: bigrams[position])
+        return F.when(span["start"] < span["end"], let(F.array_distinct(held), scored))
+
+    windows = F.array_compact(F.transform(bigrams, window))
+    spans = F.when(F.col("anchor").isNull(), F.col("passages.spans")).otherwise(windows)
+    return F.array_compact(F.transform(spans, compared))
+
+
+def _span_matches(work: DataFrame, catalogue: DataFrame, min_percent: int) -> DataFrame:
+    """The most similar template of each span that is similar enough to any."""
+    candidates = materialize(_candidates(work, catalogue))
+    passages = let(_tokens(F.col("text"), rf"{_WORD}|\n"), _passages).alias("passages")
+    cut = may_match(candidates, DOCUMENT_KEY)(work).select(*DOCUMENT_KEY, passages).join(candidates, DOCUMENT_KEY)
+    pairs = cut.select(*DOCUMENT_KEY, "passages", F.explode("templates").alias("template"))
+    compared = lookup_join(pairs, catalogue.drop("signature"), ["template"])
+    similar = compared.select(*DOCUMENT_KEY, "license", F.inline(_similar_spans(min_percent)))
+    best = F.min(F.struct(-F.col("dice"), "license", "shared", "dice")).alias("best")
+    fields = ["span.*", "best.license", "best.shared", "best.dice"]
+    return similar.groupBy(*DOCUMENT_KEY, "span").agg(best).select(*DOCUMENT_KEY, *fields)
+
+
+def _outermost(matches: DataFrame) -> DataFrame:
+    """The matches whose middle lies in no weightier one. Only those in the same stretch of a text are compared."""
+
+    def stretch(position: Column) -> Column:
+        return F.floor(position / _STRETCH_BIGRAMS)
+
+    start, end, weight = F.col("start"), F.col("end"), F.col("shared") * F.col("dice")
+    middle, covered = (start + end) / 2, F.explode(F.sequence(stretch(start), stretch(end)))
+    rivals = matches.select(*DOCUMENT_KEY, covered.alias("stretch"), start, end, weight.alias("weight"))
+    rivals = rivals.toDF(*(f"rival_{name}" for name in rivals.columns))
+    same_text = (F.col(key) == F.col(f"rival_{key}") for key in DOCUMENT_KEY)
+    is_outweighed = middle.between(F.col("rival_start"), F.col("rival_end")) & (F.col("rival_weight") > weight)
+    return matches.join(rivals, [*same_text, stretch(middle) == F.col("rival_stretch"), is_outweighed], "left_anti")
+
+
+def scan_licenses(docs: DataFrame, templates: Sequence[Sequence] = TEMPLATES, min_percent: int = 80) -> DataFrame:
+    """Find the passages of each text whose distinct word bigrams have a Dice coefficient of ``min_percent`` or more.
+
+    ``templates`` hold the fields of a :class:`~sessionlift.llm.license_templates.Template`, and may be of any number
+    and size. One with required phrases is compared with a window of its own length wherever the first of them could
+    end, and matches only if all their bigrams are there: a licence of another name or version is never taken for it.
+    One without is compared with the whole text, its paragraphs and its lines. Size bounds rule templates out before any
+    overlap is counted. A passage counts for its most similar template, and what it quotes or resembles less does not.
 
     Adds ``license_matches``, which lists each licence found with its best ``dice`` and its most ``shared_bigrams``,
     and the ``license`` and ``dice`` of the first of them. Longer matches come first, and ties go by licence id. A text
@@ -107,14 +174,16 @@ def scan_licenses(
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    work, index = keyed(docs), _template_index(docs.sparkSession, templates)
-    matches = _passage_matches(_candidates(work, index, min_percent), index, min_percent)
-    by_license = matches.groupBy(*DOCUMENT_KEY, "license").agg(
-        (-F.min("negated")).alias("dice"), (-F.max("shared")).alias("shortness")
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("shortness", "license", "dice")))
-    listed = F.transform(ranked, lambda match: F.struct(match["license"], match["dice"], -match["shortness"]))
-    by_document = by_license.groupBy(*DOCUMENT_KEY).agg(listed.cast(_MATCHES_TYPE).alias("matches"))
+    work = keyed(docs)
+    with stored_steps(docs.sparkSession) as keep:
+        catalogue = materialize(_catalogue(docs.sparkSession, templates, min_percent))
+        matches = _outermost(materialize(_span_matches(work, catalogue, min_percent)))
+        by_license = matches.groupBy(*DOCUMENT_KEY, "license").agg(
+            F.max("dice").alias("dice"), (-F.max("shared")).alias("shortness")
+        )
+        ranked = F.sort_array(F.collect_list(F.struct("shortness", "license", "dice")))
+        listed = F.transform(ranked, lambda match: F.struct(match["license"], match["dice"], -match["shortness"]))
+        by_document = keep(by_license.groupBy(*DOCUMENT_KEY).agg(listed.cast(_MATCHES_TYPE).alias("matches")))
     first = F.get("matches", 0)
     results = {
         "license": first["license"],

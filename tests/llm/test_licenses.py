@@ -1,18 +1,19 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import pairwise
 
 import pytest
 
-from sessionlift.llm.license_templates import ALL_RIGHTS_RESERVED, MIT, TEMPLATES
+from sessionlift.llm.license_templates import ALL_RIGHTS_RESERVED, MIT, TEMPLATES, Template, full_text
 from sessionlift.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_ROWS, collected, frame, long_text, physical_plan
 
 
 def test_notices_and_whole_licences_are_recognized(spark):
     # The copyright holders are made up for the test.
-    bsd = next(text for license_id, text in TEMPLATES if license_id == "BSD-3-Clause")
+    bsd = next(text for license_id, text, _ in TEMPLATES if license_id == "BSD-3-Clause")
     expected = {
         f"Copyright (c) 2020 Some Body\n\n{MIT.upper()}": ["MIT"],
         f"{long_text(50_000)}\n\n# " + bsd.replace("\n", "\n# ") + "\n\nmore code": ["BSD-3-Clause"],
@@ -33,6 +34,79 @@ def test_notices_and_whole_licences_are_recognized(spark):
         assert (row["license"], row["dice"]) == ((licenses[0], 1) if licenses else (None, 0))
 
 
+def test_a_text_gets_its_own_licence_and_version_or_none(spark):
+    whole = ["GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Apache-2.0"]
+    expected = {full_text(name): [name] for name in [*whole, "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "Artistic-1.0-Perl"]}
+    bsd = {license_id: text for license_id, text, _ in reversed(TEMPLATES)}
+    expected |= {
+        " ".join(["Read this.", *full_text("GPL-2.0").split()[:-300], "The end."]): ["GPL-2.0"],
+        f"{bsd['BSD-2-Clause']} {MIT}": ["BSD-2-Clause", "MIT"],
+        bsd["BSD-4-Clause"]: ["BSD-4-Clause"],
+        "Licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Licensed under the GNU General Public License, version 4.": [],
+        "Distributed under the GNU Lesser General Public License v2.1": ["LGPL-2.1"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 1.0 Generic License.": [],
+        "This small library parses dates and times. It is released under the MIT License. Patches are welcome.": [
+            "MIT"
+        ],
+    }
+    found = collected(scan_licenses(frame(spark, enumerate(expected))))
+    licenses = {row["doc_id"]: [match["license"] for match in row["license_matches"]] for row in found}
+    assert licenses == dict(enumerate(expected.values()))
+
+
+def normal_words(text):
+    spelled = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower().replace("licence", "license"))
+    return [word.removesuffix(".0") for word in spelled if word not in ("version", "v")]
+
+
+def brute_force(text, templates, percent):
+    bigrams, lines = list(pairwise(normal_words(text))), [len(normal_words(line)) for line in text.split("\n")]
+    cuts = [sum(lines[:n]) for n in range(len(lines) + 1)]
+    paragraphs = [0, *(cut for cut, size in zip(cuts, lines) if not size), cuts[-1]]
+    passages = {(start, end - 1) for bounds in (cuts, paragraphs, [0, cuts[-1]]) for start, end in pairwise(bounds)}
+    best = {}
+    for name, wording, phrases in sorted(templates):
+        theirs, required = list(pairwise(normal_words(wording))), [list(pairwise(normal_words(own))) for own in phrases]
+        starts = [n - theirs.index(own) for n, own in enumerate(bigrams) if required and own == required[0][-1]]
+        windows = [(max(start, 0), min(start + len(theirs), len(bigrams))) for start in starts]
+        for start, end in windows if required else passages:
+            ours = set(bigrams[start : max(end, 0)])
+            shared, sizes = len(ours & set(theirs)), len(ours) + len(set(theirs))
+            if 200 * shared >= percent * sizes and ours >= set(sum(required, [])):
+                match = 2 * shared / sizes, shared, name
+                best[start, end] = max(best.get((start, end), (0,)), match, key=lambda own: own[0])
+    found = {}
+    for span, (dice, shared, name) in best.items():
+        if not any(start <= sum(span) / 2 <= end and d * s > dice * shared for (start, end), (d, s, _) in best.items()):
+            found[name] = tuple(map(max, zip((dice, shared), found.get(name, (0, 0)))))
+    return found
+
+
+def test_matches_equal_brute_force_even_if_no_template_can_be_broadcast(spark, no_broadcast):
+    # These licences are made up for the test.
+    generator, terms = random.Random(11), "you may copy this work and give it to any friend who asks for it"
+    templates = [
+        *(Template(f"Kind-{n}", f"Kind License version {n}: {terms}", (f"Kind License {n}",)) for n in ("2.0", "2.1")),
+        Template("Plain", terms),
+        Template("Short", "keep out of reach", ("out of",)),
+    ]
+    titles = ["KIND LICENCE v2", "Kind license, Version 2.0", "kind License v. 2.1", "Kind License 3", ""]
+
+    def passage():
+        wording = generator.choice([f"{generator.choice(titles)} {terms}", "Keep out -- of reach!", "other words"])
+        return " ".join(word for word in wording.split() if generator.random() < 0.95)
+
+    texts = ["".join(passage() + generator.choice([" ", "\n", "\n#\n"]) for _ in range(4)) for _ in range(80)]
+    found = collected(scan_licenses(frame(spark, enumerate(texts)), templates))
+    for row in found:
+        matches = {match["license"]: (match["dice"], match["shared_bigrams"]) for match in row["license_matches"]}
+        assert matches == brute_force(row["text"], templates, 80)
+    assert {row["license"] for row in found} >= {template.license for template in templates}
+
+
 def test_size_bounds_prune_no_template_that_would_match(spark):
     generator = random.Random(10)
     base = [f"w{number}" for number in range(24)]
