@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,10 @@ from sessionlift.llm.shards import SHARD_BYTES, Columns, per_row
 from sessionlift.llm.words import Words, extend_hashes
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
-_FEATURE_BITS = 17
+# Features are hashed into fewer slots as languages are added, so that the weights stay within this number.
+_WEIGHTS = 2**23
+_FEWEST_FEATURE_BITS, _MOST_FEATURE_BITS = 10, 17
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _GRAM, _PREFIX, _SUFFIX, _LEXICON = np.arange(1, 5, dtype=np.uint64) << np.uint64(32)
 _LEXICON_MIN_COUNT = 3
@@ -51,7 +52,7 @@ def _forms(words: Words) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()[words.ids]
 
 
-def _features(forms: pa.Array, lexicons: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
+def _features(forms: pa.Array, tagger: LanguageTagger) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a form and one of its hashed features: character n-grams, prefixes, suffixes and lexicon membership."""
     letters = np.frombuffer("".join(forms.to_pylist()).encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(forms).to_numpy()
@@ -65,11 +66,11 @@ def _features(forms: pa.Array, lexicons: Sequence[Sequence[str]]) -> tuple[np.nd
         if size <= _LONGEST_GRAM:
             inside = np.flatnonzero(owners[: len(grams)] == owners[size - 1 :])
             found.append((owners[inside], extend_hashes(grams[inside], _GRAM)))
-    for language, lexicon in enumerate(lexicons):
+    for language, lexicon in enumerate(tagger.lexicons):
         listed = np.flatnonzero(pc.is_in(forms, pa.array(lexicon, pa.string())).to_numpy(zero_copy_only=False))
         found.append((listed, extend_hashes(np.full(len(listed), language, np.uint64), _LEXICON)))
     holders, hashes = map(np.concatenate, zip(*found))
-    return holders, (hashes >> (64 - _FEATURE_BITS)).astype(np.intp)
+    return holders, (hashes >> (65 - tagger.features.shape[1].bit_length())).astype(np.intp)
 
 
 def _lattice(
@@ -85,9 +86,7 @@ def _sample_phrases(docs: DataFrame, sample_phrases: int) -> pa.Table:
     """An equal share of distinct phrases per language, drawn by hash from anywhere in its texts."""
     has_letter = F.col("text").rlike(r"\p{L}")
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & has_letter)
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect()
     if not sizes:
         return pa.table({"lang": [UNDETERMINED], "text": [b""]})
     share = max(sample_phrases // len(sizes), 1)
@@ -107,6 +106,28 @@ def _splice(phrases: pa.Table, seed: int) -> pa.Table:
     return phrases.take(np.argsort(shuffled[stretches], kind="stable"))
 
 
+class _Sample(NamedTuple):
+    """Labelled word sequences that lie end to end: each word's index among the ``forms``, and its language's."""
+
+    features: tuple[np.ndarray, np.ndarray]
+    forms: int
+    ids: np.ndarray
+    labels: np.ndarray
+    lengths: np.ndarray
+
+
+def _gradients(tagger: LanguageTagger, sample: _Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of the labels' conditional log-likelihood by the feature and by the transition weights."""
+    (holders, hashed), forms, ids, labels, lengths = sample
+    positions, marginals, flows = _lattice(tagger, sample.features, forms, ids, lengths).posteriors()
+    form_surprise, step_surprise = -sum_by(ids[positions], marginals, forms), -flows
+    steps = np.flatnonzero(~changes(owners_of(lengths)))
+    np.add.at(form_surprise, (labels, ids), 1)
+    np.add.at(step_surprise, (labels[steps - 1], labels[steps]), 1)
+    slots = tagger.features.shape[1]
+    return np.stack([np.bincount(hashed, row[holders], slots) for row in form_surprise]).astype(float), step_surprise
+
+
 def fit_language_tagger(
     docs: DataFrame, sample_phrases: int = 10_000, iterations: int = 30, seed: int = 0
 ) -> LanguageTagger:
@@ -114,7 +135,8 @@ def fit_language_tagger(
 
     Documents have one label each, so phrases of different languages are spliced into code-switched sequences. Their
     conditional likelihood is maximized by AdaGrad. Rows with a null ``lang`` or without a letter are left out, and
-    copies count once. With nothing to learn from, the only language is ``und``.
+    copies count once. With nothing to learn from, the only language is ``und``. There may be any number of languages;
+    they share the sample equally, and each gets at least one phrase.
     """
     phrases = _splice(_sample_phrases(docs, sample_phrases), seed)
     languages, labels = np.unique(np.array(phrases["lang"].to_pylist(), object), return_inverse=True)
@@ -125,20 +147,14 @@ def fit_language_tagger(
 
     usage = [Counter(forms.take(ids[labels == label]).to_pylist()) for label in range(size)]
     lexicons = [[form for form, count in used.items() if form and count >= _LEXICON_MIN_COUNT] for used in usage]
-    tagger = LanguageTagger(list(languages), lexicons, np.zeros((size, 2**_FEATURE_BITS)), np.zeros((size, size)))
-    features = holders, hashed = _features(forms, lexicons)
-    seen_forms, seen_steps = np.zeros((size, len(forms))), np.zeros((size, size))
-    np.add.at(seen_forms, (labels, ids), 1)
-    steps = np.flatnonzero(~changes(owners_of(lengths)))
-    np.add.at(seen_steps, (labels[steps - 1], labels[steps]), 1)
+    slots = 2 ** min(max((_WEIGHTS // size).bit_length() - 1, _FEWEST_FEATURE_BITS), _MOST_FEATURE_BITS)
+    tagger = LanguageTagger(list(languages), lexicons, np.zeros((size, slots)), np.zeros((size, size)))
+    sample = _Sample(_features(forms, tagger), len(forms), ids, labels, lengths)
 
     parameters, rates = (tagger.features, tagger.transitions), (_FEATURE_RATE, _TRANSITION_RATE)
     histories = [np.full_like(weights, 1e-8) for weights in parameters]
     for _ in range(iterations):
-        positions, marginals, flows = _lattice(tagger, features, len(forms), ids, lengths).posteriors()
-        surprise = seen_forms - sum_by(ids[positions], marginals, len(forms))
-        gradients = sum_by(hashed, surprise.take(holders, axis=1), 2**_FEATURE_BITS), seen_steps - flows
-        for weights, gradient, history, rate in zip(parameters, gradients, histories, rates):
+        for weights, gradient, history, rate in zip(parameters, _gradients(tagger, sample), histories, rates):
             gradient -= _L2_PENALTY * weights
             history += gradient**2
             weights += rate * gradient / np.sqrt(history)
@@ -148,7 +164,7 @@ def fit_language_tagger(
 def _tag(shard: pa.RecordBatch, tagger: LanguageTagger) -> Columns:
     words, names = Words(shard["text"]), pa.array([*tagger.languages, UNDETERMINED])
     (forms, ids), texts = _forms(words), owners_of(words.counts)
-    lattice = _lattice(tagger, _features(forms, tagger.lexicons), len(forms), ids, words.counts)
+    lattice = _lattice(tagger, _features(forms, tagger), len(forms), ids, words.counts)
     positions, marginals, _ = lattice.posteriors()
     labels = np.empty(len(ids), np.int64)
     labels[positions] = marginals.argmax(axis=0)
