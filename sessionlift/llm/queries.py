@@ -108,8 +108,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     folder = output or scratch_path(spark)
     write_warc(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=100)
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
-    records = read_warc(spark, folder).withColumns(measures)
-    records = records.select("record_id", "record_type", "refers_to", "page_id", *measures)
+    records = read_warc(spark, folder, measures).select("record_id", "record_type", "refers_to", "page_id", *measures)
     refers_to = F.col("original_page_id").alias("refers_to")
     return resolve_revisits(records, list(measures)).select("page_id", *measures, "record_type", refers_to)
 
@@ -144,7 +143,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_list = materialize(rows.select("embedding").distinct())
     model = fit_whitening(fit_list, components=4)
     shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
-    whitened = whiten(rows, model).select("vec_id", "whitened", _exact_deviation(fit_list, model.rows).alias("deviation"))
+    whitened = whiten(rows, model).withColumn("deviation", _exact_deviation(fit_list, model.rows))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
         "vec_id",
         (F.col("index") + 1).alias("component"),
@@ -168,4 +167,5 @@ def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings found to have the largest inner product with every twentieth one."""
     rows = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(rows, max_neighbours=20), rows.where(F.col("vec_id") % 20 == 0), neighbours=20)
+    index = build_index(rows, max_neighbours=20)
+    return nearest_neighbours(index, rows.where(F.col("vec_id") % 20 == 0), neighbours=20)

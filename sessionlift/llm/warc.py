@@ -10,7 +10,7 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlift.llm.documents import utf8
@@ -46,7 +46,7 @@ _RECORD_SCHEMA = (
     "record_id string, record_type string, page_id long, url string, date string, content_type string, "
     "refers_to string, archive string, problem string, payload binary"
 )
-_SEGMENT_SCHEMA = f"{_RECORD_SCHEMA}, origin_id string, segment long, total_length long"
+_SEGMENT_SCHEMA = f"{_RECORD_SCHEMA}, origin_id string, segment long, total_length long, is_segment boolean"
 
 Record = dict[str, Any]
 
@@ -89,16 +89,20 @@ def write_warc(
     min_revisit_bytes: int = 100,
     segment_bytes: int = 16 * 2**10,
     chunk_bytes: int = 4 * 2**10,
-    file_bytes: int = 64 * 2**20,
+    file_bytes: int = 256 * 2**20,
+    suffix: str | None = None,
 ) -> None:
-    """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) to ``.warc.gz`` files in a new folder.
+    """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) to gzipped archives in a new folder.
 
     The payload is the html in UTF-8, sent as a chunked HTTP response. A response of over ``segment_bytes`` goes on in
-    continuation records, maybe in the next file; a file holds at most ``file_bytes`` of blocks. Of pages with the same
+    continuation records, maybe in the next file; a file holds about ``file_bytes`` of blocks. Of pages with the same
     payload of ``min_revisit_bytes`` or more, those with the smallest id are responses and the others revisit them.
 
     Null html is an empty payload, a null or empty url is ``about:blank``, and a null id counts as the largest. Rows
     with the same id and payload are the same record, written once for each. Other columns are ignored.
+
+    Files keep the names that Spark gives them, as readers go by the content. A ``suffix`` such as ``.warc.gz`` costs a
+    rename per file.
     """
     if not 0 < segment_bytes <= _MAX_SEGMENT_BYTES or chunk_bytes < 1:
         raise ValueError(f"Chunks need at least one byte, and segments 1 to {_MAX_SEGMENT_BYTES}")
@@ -116,27 +120,28 @@ def write_warc(
         copies = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
         originals = materialize(copies.where(F.col("pages") > 1).drop("pages"))
         members = map_shards(pages.join(originals, "digest", "left"), serialize, "member binary", "html")
+        blocks = F.length("html") + len(HTTP_HEAD)
+        record_bytes = pages.agg(F.sum(blocks) / F.sum(F.ceil(blocks / segment_bytes))).first()[0] or segment_bytes
         # Spark's text writer commits safely on any file system but ends each row with a separator. A gzip member of
         # under 16 MiB ends in a zero byte, so that byte is left for the writer to add.
-        options = {"lineSep": "\0", "compression": "none", "maxRecordsPerFile": max(file_bytes // segment_bytes, 1)}
+        options = {"lineSep": "\0", "compression": "none", "maxRecordsPerFile": int(file_bytes / record_bytes) + 1}
         members.select(F.col("member").cast("string")).write.options(**options).text(path)
-    for name in list_names(spark, path):
+    for name in list_names(spark, path) if suffix else ():
         if name.endswith(".txt"):
-            move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+            move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")
 
 
-def _records(shard: pa.RecordBatch, segmented: bool) -> Iterator[Record]:
-    """Either the segments in some archives, or their whole records and a report of each damaged archive."""
+def _records(shard: pa.RecordBatch) -> Iterator[Record]:
+    """The raw segments and the decoded whole records of some archives, and a report of each damaged archive."""
     for archive, content in zip(shard["path"].to_pylist(), shard["content"]):
         try:
             for fields, block in parse_records(content.as_py()):
-                if (_NUMBER_FIELDS["segment"] in fields) == segmented:
-                    record = {name: fields.get(field) for name, field in _TEXT_FIELDS.items()}
-                    numbers = {name: _number(fields.get(field, "")) for name, field in _NUMBER_FIELDS.items()}
-                    yield record | numbers | {"archive": archive, "payload": block}
+                record = {name: fields.get(field) for name, field in _TEXT_FIELDS.items()}
+                record |= {name: _number(fields.get(field, "")) for name, field in _NUMBER_FIELDS.items()}
+                record |= {"archive": archive, "payload": block, "is_segment": _NUMBER_FIELDS["segment"] in fields}
+                yield record if record["is_segment"] else _decoded(record)
         except DamagedArchive:
-            if not segmented:
-                yield {"archive": archive, "problem": "damaged archive"}
+            yield {"archive": archive, "problem": "damaged archive", "is_segment": False}
 
 
 def _number(text: str) -> int | None:
@@ -173,7 +178,7 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     return whole.withColumn("problem", F.when(is_complete, wrong_length).otherwise("missing segment"))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, extract: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per record of the plain or gzipped archives under ``path``, each of which must fit into a task's memory.
 
     Continuation records are grouped by their origin, ordered by segment number and checked against the total length,
@@ -182,23 +187,27 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Nothing is dropped silently: ``problem`` is ``missing segment``, ``wrong total length`` or ``bad framing``, with a
     null payload, and an archive that breaks off gives its earlier records and a ``damaged archive`` row.
+
+    Archives are unpacked once, and their records are stored. ``extract`` names expressions that take the place of
+    ``payload``, so that only what is wanted of it is stored.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     record_schema, segment_schema = arrow_schema(_RECORD_SCHEMA), arrow_schema(_SEGMENT_SCHEMA)
 
-    def read_whole(shard: pa.RecordBatch) -> Columns:
-        return _columns(map(_decoded, _records(shard, segmented=False)), record_schema)
-
-    def read_segments(shard: pa.RecordBatch) -> Columns:
-        return _columns(_records(shard, segmented=True), segment_schema)
-
     def decode(shard: pa.RecordBatch) -> Columns:
         return _columns(map(_decoded, shard.to_pylist()), record_schema)
 
-    joined = _reassemble(materialize(map_shards(files, read_segments, _SEGMENT_SCHEMA, "content")))
-    joined = joined.select(*record_schema.names).withColumn("payload", F.coalesce("payload", F.lit(b"")))
-    whole = map_shards(files, read_whole, _RECORD_SCHEMA, "content")
-    return whole.unionByName(map_shards(joined, decode, _RECORD_SCHEMA, "payload"))
+    is_segment, wanted = F.col("is_segment"), extract or {"payload": F.col("payload")}
+    described = [name for name in record_schema.names if name != "payload"]
+    extracted = F.struct(*(value.alias(name) for name, value in wanted.items()))
+    parsed = map_shards(files, lambda shard: _columns(_records(shard), segment_schema), _SEGMENT_SCHEMA, "content")
+    reduced = {"extracted": F.when(~is_segment, extracted), "payload": F.when(is_segment, F.col("payload"))}
+    stored = materialize(parsed.withColumns(reduced), partition_by=["is_segment"])
+
+    joined = _reassemble(stored.where(is_segment))
+    joined = joined.select(*described, F.coalesce("payload", F.lit(b"")).alias("payload"))
+    reassembled = map_shards(joined, decode, _RECORD_SCHEMA, "payload").select(*described, extracted.alias("extracted"))
+    return stored.where(~is_segment).select(*reassembled.columns).union(reassembled).select(*described, "extracted.*")
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

@@ -29,7 +29,7 @@ def test_pages_survive_segments_chunks_and_revisits(spark, tmp_path):
         (-13, "u", long_text(20_000)),
     ]
     pages = small_table(spark, rows, SCHEMA).withColumns({"digest": F.lit(1), "original": F.lit(2)})
-    write_warc(pages, f"{tmp_path}/out", segment_bytes=300, chunk_bytes=77, file_bytes=60_000)
+    write_warc(pages, f"{tmp_path}/out", segment_bytes=300, chunk_bytes=77, file_bytes=60_000, suffix=".warc.gz")
     archives = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz")]
     assert sum(archive.startswith(b"WARC/1.1\r\nWARC-Type: continuation") for archive in archives) > 1
 
@@ -86,6 +86,14 @@ def test_chunk_framing(response, payload):
     assert http_payload(response) == payload
 
 
+def test_small_pages_fill_files_by_their_bytes(spark, tmp_path):
+    pages = small_table(spark, [(n, "u", f"{n:0113}") for n in range(1000)], SCHEMA).coalesce(1)
+    write_warc(pages, f"{tmp_path}/out", file_bytes=500 * (113 + len(HTTP_HEAD)))
+    assert len(list(tmp_path.glob("out/part-*"))) == 2
+    sizes = read_warc(spark, f"{tmp_path}/out", {"size": F.length("payload")}).groupBy("size").count()
+    assert sizes.collect() == [(113, 1000)]
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     write_warc(small_table(spark, [], SCHEMA), f"{tmp_path}/out")
     assert resolve_revisits(read_warc(spark, f"{tmp_path}/out")).collect() == []
