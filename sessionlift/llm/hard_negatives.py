@@ -28,7 +28,7 @@ from sessionlift.session import shuffle_partitions
 from sessionlift.storage.scratch import materialize
 
 _PAIR_SCHEMA = "anchor_id long, vec_id long, score long"
-_RESULT_SCHEMA = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
+_MINED_SCHEMA = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 _KEY_FORMAT = ">QQ?Q"
 _LOWEST = -(2**63)
 _SCORES_AT_ONCE = 2**18
@@ -174,10 +174,11 @@ def mine_hard_negatives(
         positives = materialize(_positives(anchors, rows, rule, block_rows))
         opened = positives.where(F.col("score") >= 0).groupBy(F.col("anchor_id").alias("vec_id"))
         asking = materialize(anchors.join(opened.agg(F.collect_set("score").alias("positive_scores")), "vec_id"))
-        keys = positives.select(sort_key(False)).union(_negatives(asking, rows, rule, block_rows).select(sort_key(True)))
+        negatives = _negatives(asking, rows, rule, block_rows)
+        keys = positives.select(sort_key(is_negative=False)).union(negatives.select(sort_key(is_negative=True)))
 
         in_order = keys.rdd.map(lambda row: (bytes(row[0]), None)).repartitionAndSortWithinPartitions(
             shuffle_partitions(spark), lambda key: zlib.crc32(key[:8])
         )
         mined = in_order.mapPartitions(lambda pairs: walk_sorted_pairs((key for key, _ in pairs), rule))
-        return keep(spark.createDataFrame(mined, _RESULT_SCHEMA, verifySchema=False))
+        return keep(spark.createDataFrame(mined, _MINED_SCHEMA, verifySchema=False))

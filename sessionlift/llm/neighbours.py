@@ -86,7 +86,7 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 class Found(NamedTuple):
-    """Per query, the best ``rows`` and their ``scores``, which are -inf in unused places, and the pairs ``verified``."""
+    """Per query, the best ``rows`` and their ``scores`` (-inf in unused places), and the pairs ``verified``."""
 
     rows: np.ndarray
     scores: np.ndarray
@@ -94,7 +94,12 @@ class Found(NamedTuple):
 
 
 def _shell(
-    tree: KdTree, members: list[np.ndarray], points: np.ndarray, probes: np.ndarray, inner: np.ndarray, outer: np.ndarray
+    tree: KdTree,
+    members: list[np.ndarray],
+    points: np.ndarray,
+    probes: np.ndarray,
+    inner: np.ndarray,
+    outer: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Leaf by leaf, the pairs of a probe and a point whose squared distance is over ``inner`` and at most ``outer``."""
     asking, leaves = tree.leaves_within(probes, outer)
@@ -211,19 +216,22 @@ def build_index(
         vectors = materialize(_distinct_vectors(rows, max_neighbours + 1))
         length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, entry: total + entry * entry))
         count, width, radius = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
-        projection = Projection(np.random.default_rng(seed).standard_normal(((width or 0) + 1, dimensions)), radius or 1)
+        gaussian = np.random.default_rng(seed).standard_normal(((width or 0) + 1, dimensions))
+        projection = Projection(gaussian, radius or 1)
         top = _top_levels(vectors, count, projection, min(math.ceil(count / cell_rows) or 1, MAX_CELLS))
 
         def locate(points: pa.Array) -> pa.Array:
             return pa.array(top.leaf_of(as_matrix(points, dimensions)), pa.int32())
 
-        placed = keep(vectors.select("*", _projected(projection)).withColumn("cell", F.arrow_udf(locate, "int")("point")))
+        projected = vectors.select("*", _projected(projection))
+        placed = keep(projected.withColumn("cell", F.arrow_udf(locate, "int")("point")))
 
     corners = (F.array(*(outermost(F.col("point")[n]) for n in range(dimensions))) for outermost in (F.min, F.max))
     lower, upper = np.full((top.leaves, dimensions), np.inf), np.full((top.leaves, dimensions), -np.inf)
     for cell, *box in placed.groupBy("cell").agg(*corners).collect():
         lower[cell], upper[cell] = box
-    return ProjectedIndex(placed.drop("point"), projection, top.with_leaf_boxes(lower, upper), cell_rows, max_neighbours)
+    cells = top.with_leaf_boxes(lower, upper)
+    return ProjectedIndex(placed.drop("point"), projection, cells, cell_rows, max_neighbours)
 
 
 def _routed(queries: DataFrame, index: ProjectedIndex, quantile: float, at_home: bool) -> DataFrame:
@@ -238,7 +246,8 @@ def _routed(queries: DataFrame, index: ProjectedIndex, quantile: float, at_home:
             probes = projection.of_queries(vectors)
             asking, cells = np.arange(len(part)), tree.leaf_of(probes)
             if not at_home:
-                asking, reached = tree.leaves_within(probes, projection.reach(vectors, part["floor"].to_numpy(), quantile))
+                radii = projection.reach(vectors, part["floor"].to_numpy(), quantile)
+                asking, reached = tree.leaves_within(probes, radii)
                 asking, cells = (values[reached != cells[asking]] for values in (asking, reached))
             yield part.take(asking).append_column("cell", pa.array(cells, pa.int32()))
 
@@ -276,7 +285,8 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id. Each true
     neighbour is found with a probability of at least ``confidence``, over the choice of the index's seed. There is no
-    limit on the rows that a query verifies: the nearer its neighbours are compared with other rows, the sooner it stops.
+    limit on the rows that a query verifies: the nearer its neighbours are compared with other rows, the sooner it
+    stops.
 
     A query never finds the row with its own ``vec_id``. Queries take part on the same terms as the rows of
     :func:`build_index`, and there may be any number of them.
@@ -290,6 +300,7 @@ def nearest_neighbours(
         if index.cells.leaves > 1:
             near = materialize(_ranked(found, neighbours))
             last = near.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"), "score")
-            asking = asking.join(last, "vec_id", "left").withColumn("floor", F.coalesce("score", no_floor)).drop("score")
+            floor = F.coalesce("score", no_floor).alias("floor")
+            asking = asking.join(last, "vec_id", "left").select("vec_id", "vector", floor)
             found = near.drop("rank").union(_search_cells(asking, index, neighbours + 1, quantile, at_home=False))
         return keep(_ranked(found, neighbours))

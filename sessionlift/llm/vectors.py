@@ -65,8 +65,8 @@ def map_tiles(
     """Call ``function`` on a block of queries and a block of rows, until each query has met each row of its cell once.
 
     Both are stored tables with a ``vec_id`` and an integer ``cell`` below :data:`MAX_CELLS`. A cell is cut into as many
-    blocks as its own size calls for, so a tile has about ``query_block`` queries and ``row_block`` rows at most, however
-    uneven the cells are. Neither side is broadcast.
+    blocks as its own size calls for, so a tile has about ``query_block`` queries and ``row_block`` rows at most,
+    however uneven the cells are. Neither side is broadcast.
     """
     counted = (side.groupBy("cell").count() for side in (queries, rows))
     layout, tiles = [], 0

@@ -34,7 +34,7 @@ _SUMMARY_SCHEMA = "part long, summary binary"
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``mean`` of some ``rows``, and their unit ``directions`` (one per row) with the largest ``variances`` first."""
+    """The ``mean`` of some ``rows``, and a matrix of unit ``directions`` with the largest ``variances`` first."""
 
     rows: int
     mean: np.ndarray

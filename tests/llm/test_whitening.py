@@ -19,7 +19,8 @@ def assert_decomposes(matrix, values, vectors):
 def test_secular_roots_lie_between_their_poles_even_if_a_weight_is_tiny():
     poles, weights = np.array([0, 1e-9, 0.5, 0.5 + 1e-13, 1]), np.array([0.3, 1e-26, 0.2, 1e-3, 1e-20])
     roots, differences = secular_roots(poles, weights)
-    np.testing.assert_allclose(roots, np.linalg.eigvalsh(np.diag(poles) + np.sqrt(np.outer(weights, weights))), atol=1e-15)
+    updated = np.diag(poles) + np.sqrt(np.outer(weights, weights))
+    np.testing.assert_allclose(roots, np.linalg.eigvalsh(updated), atol=1e-15)
     assert (np.diag(differences) < 0).all() and (np.diag(differences, 1) > 0).all()
 
 
