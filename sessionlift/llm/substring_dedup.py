@@ -1,13 +1,12 @@
 """Removing repeated passages with a suffix tree of the corpus that is built in memory-sized subtrees.
 
-The tree is over words and is cut off at the shortest length that counts as a repeat, so a suffix is a fixed-width
-record and no task needs the corpus itself. An internal node at that depth is a repeated window, and the overlapping
-windows under such nodes chain into the maximal repeats of each text.
+The tree is over words. It is cut off one word below the shortest length that counts as a repeat, so a leaf is a
+fixed-width record and no task needs the corpus itself.
 
 1. A lossless screen drops the suffixes that cannot lie under a deep node, which in most corpora is most of them.
 2. Prefixes are lengthened word by word until the suffixes under each one fit into memory.
-3. Suffixes are shuffled by prefix. Each group builds its subtrees and reports all but the earliest leaf of every
-   deep node.
+3. Suffixes are shuffled by prefix, and each group builds its :mod:`~sessionlift.llm.subtrees`. Their left-diverse deep
+   nodes say where a maximal repeat begins, and their branching ones where it ends: two rows, however long it is.
 """
 
 from __future__ import annotations
@@ -15,20 +14,22 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlift.llm.arrays import as_blobs, as_lists, changes, from_blobs, merge_spans, offsets_of, owners_of, ranges
-from sessionlift.llm.documents import DOCUMENT_KEY, keyed, text_bytes, utf8, with_results
+from sessionlift.llm.arrays import as_blobs, changes, from_blobs, merge_spans, offsets_of, owners_of, ranges
+from sessionlift.llm.documents import DOCUMENT_KEY, LAST_PLACE, keyed, text_bytes, utf8, with_results
 from sessionlift.llm.recurrence import owner, recurring_postings
 from sessionlift.llm.shards import BUCKET_SCHEMA, Columns, arrow_schema, as_batch, bucketed, map_shards, per_row
 from sessionlift.llm.steps import stored_steps
+from sessionlift.llm.subtrees import NO_WORD, leaf_type, repeat_ends
 from sessionlift.llm.words import SPANS_TYPE, Words, extend_hashes, gram_hashes
 from sessionlift.session import shuffle_partitions
 from sessionlift.storage.scratch import materialize
@@ -36,10 +37,14 @@ from sessionlift.storage.scratch import materialize
 _PREFIXES_PER_GROUP = 4
 # Groups reach tasks by hash. With just one each, a third of the tasks would get none and others several.
 _MIN_GROUPS_PER_TASK = 6
-_MAX_SPLIT_PREFIXES_PER_DEPTH = 2**20
+_MAX_LISTED_PREFIXES = 2**20
+# A shard sends a node this many leaves at most. Its further copies of so common a window are repeats for certain.
+_LEAVES_PER_NODE_AND_SHARD = 8
 _MIN_WAVE_BYTES = 256 * 2**20
 _PASSAGE_SHARD_BYTES = 2 * 2**20
-_LATER_SCHEMA = "place long, variant long, runs array<long>"
+_MARK_SCHEMA = "place long, variant long, mark long"
+
+Split = list[np.ndarray | None]
 
 
 def _pack(starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
@@ -80,8 +85,8 @@ def _candidate_runs(work: DataFrame, corpus_bytes: int, window: int) -> DataFram
 def _passages(work: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
     """Runs of ``suffixes`` candidates from word ``start`` on, with the hashes of the ``words`` that they span.
 
-    Equal suffixes are combined within a shard before any shuffle: only the earliest goes on to the tree, and the runs
-    of the others, which have no ``words``, are repeats already.
+    A passage that very many documents share would overload its nodes. So the runs of a shard's surplus copies stay
+    behind, without ``words``.
     """
 
     def extract(shard: pa.RecordBatch) -> Columns:
@@ -92,10 +97,11 @@ def _passages(work: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
         wanted = (starts < ends) & (changes(place) | changes(variant))[texts]
         starts, ends = merge_spans(starts[wanted], ends[wanted], words.bounds)
         positions = ranges(starts, ends - starts)
-        is_first = np.zeros(len(positions), bool)
-        is_first[np.unique(gram_hashes(hashes, window)[positions], return_index=True)[1]] = True
+        contents, limit = gram_hashes(hashes, window)[positions], _LEAVES_PER_NODE_AND_SHARD
+        order, is_surplus = np.argsort(contents, kind="stable"), np.zeros(len(positions), bool)
+        is_surplus[order[limit:]] = contents[order[limit:]] == contents[order[:-limit]]
 
-        parts = positions[is_first], positions[~is_first]
+        parts = positions[~is_surplus], positions[is_surplus]
         open_runs, later_runs = (merge_spans(part, part + 1, words.bounds) for part in parts)
         starts, ends = np.concatenate([open_runs, later_runs], axis=1)
         spanned = np.where(np.arange(len(starts)) < len(open_runs[0]), ends - starts + window - 1, 0)
@@ -118,18 +124,23 @@ def _suffixes(shard: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarra
     return from_blobs(shard["words"], np.uint64), ranges(offsets_of(counts + window - 1)[:-1], counts)
 
 
-def _descend(hashes: np.ndarray, positions: np.ndarray, split: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _descend(hashes: np.ndarray, positions: np.ndarray, split: Split) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each suffix's shortest prefix that is not split, and the suffixes that passed every depth."""
     prefixes, deeper = np.zeros(len(positions), np.uint64), np.arange(len(positions))
     for depth, crowded in enumerate(split):
-        deeper = deeper[pc.is_in(prefixes[deeper], pa.array(crowded)).to_numpy(zero_copy_only=False)]
+        if crowded is not None:
+            deeper = deeper[pc.is_in(prefixes[deeper], pa.array(crowded)).to_numpy(zero_copy_only=False)]
         prefixes[deeper] = extend_hashes(prefixes[deeper], hashes[positions[deeper] + depth])
     return prefixes, deeper
 
 
-def _split_prefixes(passages: DataFrame, window: int, limit: int) -> list[np.ndarray]:
-    """By depth, the hashes of the prefixes that have over ``limit`` suffixes and so give way to their extensions."""
-    split = [np.zeros(1, np.uint64)]
+def _split_prefixes(passages: DataFrame, window: int, limit: int, max_listed: int = _MAX_LISTED_PREFIXES) -> Split:
+    """By depth, the hashes of the prefixes that have over ``limit`` suffixes and so give way to their extensions.
+
+    Where more than ``max_listed`` do, the entry is ``None`` and all prefixes of that depth give way, which needs no
+    list.
+    """
+    split: Split = [None]
     while len(split) < window:
         known = passages.sparkSession.sparkContext.broadcast(split)
 
@@ -139,90 +150,104 @@ def _split_prefixes(passages: DataFrame, window: int, limit: int) -> list[np.nda
 
         counts = map_shards(passages, count, "prefix long, suffixes long", "words")
         totals = counts.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes")).where(F.col("suffixes") > limit)
-        crowded = totals.orderBy(F.desc("suffixes")).limit(_MAX_SPLIT_PREFIXES_PER_DEPTH).toArrow()["prefix"]
+        crowded = totals.limit(max_listed + 1).toArrow()["prefix"]
         known.destroy()
         if not len(crowded):
             break
-        split.append(crowded.to_numpy().view(np.uint64))
+        split.append(crowded.to_numpy().view(np.uint64) if len(crowded) <= max_listed else None)
     return split
 
 
-def _leaf_type(window: int) -> np.dtype:
-    """A path has 32 bits of each word's hash, and ends in a checksum of the other bits."""
-    return np.dtype([("path", np.uint32, window + 1), ("start", np.int32), ("place", np.int64), ("variant", np.int64)])
-
-
-def _deep_nodes(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Build the subtrees of some leaves. Returns the earliest leaf of each full-depth node, and the later ones.
-
-    A subtree is held as its leaves in path order with the depth at which each branches off from the one before it.
-    """
-    depth = leaves.dtype["path"].shape[0]
-    leaves = leaves.take(np.argsort(np.ascontiguousarray(leaves["path"]).view(f"S{4 * depth}").ravel()))
-    branching = np.zeros(len(leaves), np.int64)
-    differs = leaves["path"][1:] != leaves["path"][:-1]
-    branching[1:] = np.where(differs.any(axis=1), differs.argmax(axis=1), depth)
-    heads, nodes = np.flatnonzero(branching < depth), np.cumsum(branching < depth) - 1
-
-    is_earliest = np.ones(len(leaves), bool)
-    for field in (*DOCUMENT_KEY, "start"):
-        values = np.where(is_earliest, leaves[field], np.iinfo(leaves.dtype[field]).max)
-        is_earliest &= values == np.minimum.reduceat(values, heads)[nodes]
-    earliest = np.flatnonzero(is_earliest)
-    return leaves.take(earliest[changes(nodes[earliest])]), leaves.take(np.flatnonzero(~is_earliest))
-
-
-def _later_leaves(passages: DataFrame, window: int, split: Broadcast, groups: int, wave: range) -> DataFrame:
-    """The repeated windows that the groups in ``wave`` find, as runs per document."""
-    leaf_type, declared = _leaf_type(window), arrow_schema(_LATER_SCHEMA)
+def _leaves(
+    shard: pa.RecordBatch, hashes: np.ndarray, positions: np.ndarray, wanted: np.ndarray, window: int
+) -> np.ndarray:
+    """The ``wanted`` suffixes of some passages as leaves. At a passage's ends they have no neighbouring word."""
+    counts, positions = shard["suffixes"].to_numpy(), positions[wanted]
+    passages, steps = owners_of(counts)[wanted], ranges(np.zeros_like(counts), counts)[wanted]
+    leaves = np.empty(len(wanted), leaf_type(window))
+    leaves["path"][:, :window] = sliding_window_view(hashes.astype(np.uint32), window)[positions]
+    leaves["path"][:, window] = gram_hashes(hashes, window)[positions] >> 32
+    has_neighbour = np.column_stack([steps > 0, steps < counts[passages] - 1])
+    leaves["neighbours"] = np.where(has_neighbour, hashes.take(positions[:, None] + [-1, window], mode="clip"), NO_WORD)
+    leaves["undecided"] = True
+    leaves["start"] = shard["start"].to_numpy()[passages] + steps
+    for field in DOCUMENT_KEY:
+        leaves[field] = shard[field].to_numpy()[passages]
+    return leaves
+
+
+def _subtree_marks(passages: DataFrame, window: int, split: Broadcast, groups: int, wave: range) -> DataFrame:
+    """The ends of repeats that a ``wave`` of groups finds. A ``mark`` is twice a window's start, plus its side."""
+    declared = arrow_schema(_MARK_SCHEMA)
 
     def send(shard: pa.RecordBatch) -> Columns:
         hashes, positions = _suffixes(shard, window)
         targets = (_descend(hashes, positions, split.value)[0] >> 24).astype(np.int64) % groups
         wanted = np.flatnonzero((targets >= wave.start) & (targets < wave.stop))
-        counts, positions = shard["suffixes"].to_numpy(), positions[wanted]
-        leaves = np.empty(len(wanted), leaf_type)
-        leaves["path"][:, :window] = sliding_window_view(hashes.astype(np.uint32), window)[positions]
-        leaves["path"][:, window] = gram_hashes(hashes, window)[positions] >> 32
-        leaves["start"] = ranges(shard["start"].to_numpy(), counts)[wanted]
-        for field in DOCUMENT_KEY:
-            leaves[field] = np.repeat(shard[field].to_numpy(), counts)[wanted]
-        return bucketed(leaves, targets[wanted])
+        return bucketed(_leaves(shard, hashes, positions, wanted, window), targets[wanted])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = np.empty(0, leaf_type)
-        for batch in batches:
-            arrived = from_blobs(batch["records"], leaf_type)
-            tree, later = _deep_nodes(np.concatenate([tree, arrived]) if len(tree) else arrived)
-            order = np.argsort(later["place"])
-            place, variant = later["place"][order], later["variant"][order]
-            heads = np.flatnonzero(changes(place) | changes(variant))
-            runs = as_lists(_pack(later["start"][order], 1), np.diff(heads, append=len(order)))
-            yield as_batch({"place": place[heads], "variant": variant[heads], "runs": runs}, declared)
+        undecided = np.empty(0, leaf_type(window))
+        for batch, following in pairwise(chain(batches, [None])):
+            arrived = from_blobs(batch["records"], undecided.dtype)
+            leaves = np.concatenate([undecided, arrived]) if len(undecided) else arrived
+            ends, sides, undecided = repeat_ends(leaves, is_complete=following is None)
+            marks = 2 * ends["start"].astype(np.int64) + sides
+            yield as_batch({"place": ends["place"].copy(), "variant": ends["variant"].copy(), "mark": marks}, declared)
 
     leaves = map_shards(passages, send, BUCKET_SCHEMA, "words", _PASSAGE_SHARD_BYTES)
-    return leaves.groupBy("bucket").applyInArrow(build, _LATER_SCHEMA)
+    return leaves.groupBy("bucket").applyInArrow(build, _MARK_SCHEMA)
 
 
-def _repeated_windows(work: DataFrame, window: int, group_suffixes: int, wave_bytes: int | None) -> DataFrame:
-    """Per document, the runs of windows that also start earlier."""
+def _repeat_marks(work: DataFrame, window: int, group_suffixes: int, wave_bytes: int | None) -> DataFrame:
+    """The :func:`_subtree_marks` of all groups, and those of the surplus copies."""
     spark, corpus_bytes = work.sparkSession, text_bytes(work)
     candidates = materialize(_candidate_runs(work, corpus_bytes, window))
     passages = materialize(_passages(work, candidates, window))
-    is_open = F.length("words") > 0
-    run = F.shiftleft("start", 32) + F.col("suffixes")
-    found = [passages.where(~is_open).select(*DOCUMENT_KEY, F.array(run).alias("runs"))]
-    passages = passages.where(is_open)
+    has_words = F.length("words") > 0
+    both_ends = F.array(2 * F.col("start"), 2 * (F.col("start") + F.col("suffixes")) - 1)
+    found = [passages.where(~has_words).select(*DOCUMENT_KEY, F.explode(both_ends).alias("mark"))]
+    passages = passages.where(has_words)
 
     suffixes = passages.agg(F.sum("suffixes")).first()[0] or 0
     split = spark.sparkContext.broadcast(_split_prefixes(passages, window, group_suffixes // _PREFIXES_PER_GROUP))
-    waves = math.ceil(suffixes * _leaf_type(window).itemsize / (wave_bytes or max(corpus_bytes, _MIN_WAVE_BYTES)))
+    waves = math.ceil(suffixes * leaf_type(window).itemsize / (wave_bytes or max(corpus_bytes, _MIN_WAVE_BYTES)))
     for wave in range(waves):
         width = max(math.ceil(suffixes / waves / group_suffixes), _MIN_GROUPS_PER_TASK * shuffle_partitions(spark))
         groups = range(wave * width, (wave + 1) * width)
-        found.append(materialize(_later_leaves(passages, window, split, waves * width, groups)))
-    runs = F.flatten(F.collect_set("runs")).alias("runs")
-    return reduce(DataFrame.unionByName, found).groupBy(*DOCUMENT_KEY).agg(runs)
+        found.append(materialize(_subtree_marks(passages, window, split, waves * width, groups)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _repeated_windows(work: DataFrame, window: int, group_suffixes: int, wave_bytes: int | None) -> DataFrame:
+    """Per document, each maximal repeat as a packed run of windows. First and last marks alternate within a text."""
+    if window < 1:
+        raise ValueError("A window needs at least one word")
+
+    def run(first: Column, last: Column) -> Column:
+        return F.shiftleft(first, 31) + F.shiftright(last - first + 1, 1)
+
+    firsts, lasts = F.filter("marks", lambda mark: mark % 2 == 0), F.filter("marks", lambda mark: mark % 2 == 1)
+    with stored_steps(work.sparkSession) as keep:
+        marks = _repeat_marks(work, window, group_suffixes, wave_bytes).groupBy(*DOCUMENT_KEY)
+        in_order = marks.agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+        return keep(in_order.select(*DOCUMENT_KEY, F.zip_with(firsts, lasts, run).alias("runs")))
+
+
+def maximal_repeats(
+    docs: DataFrame, window: int = 20, group_suffixes: int = 2**18, wave_bytes: int | None = None
+) -> DataFrame:
+    """The passages that :func:`dedup_substrings` would remove: ``doc_id``, ``start`` from 0 and ``length``, in words.
+
+    Every ``window`` words of such a passage also start earlier, and it goes on as long as an earlier occurrence does.
+    Passages of one text may overlap. Repeated rows are listed once, and texts without a repeat not at all.
+    """
+    repeated = _repeated_windows(keyed(docs), window, group_suffixes, wave_bytes)
+    return repeated.select("place", F.explode("runs").alias("run")).select(
+        F.nullif("place", F.lit(LAST_PLACE)).alias("doc_id"),
+        F.shiftright("run", 32).alias("start"),
+        (F.col("run").bitwiseAND(2**32 - 1) + window - 1).alias("length"),
+    )
 
 
 def dedup_substrings(
@@ -233,18 +258,15 @@ def dedup_substrings(
     Words lie between ASCII white space and are compared unchanged, by 64-bit hashes. Repeats are judged on the input,
     may overlap their first occurrence, and never cross from one text into the next.
 
-    Adds ``n_words``, ``n_removed``, ``removed_spans`` (the maximal repeats, merged into half-open ranges of word
-    numbers from 0) and ``kept_text``, which is null for a null text. Ties, repeated rows and other columns follow
+    Adds ``n_words``, ``n_removed``, ``removed_spans`` (the :func:`maximal_repeats`, merged into half-open ranges of
+    word numbers from 0) and ``kept_text``, which is null for a null text. Ties, repeated rows and other columns follow
     :mod:`sessionlift.llm`.
 
     A task holds about ``group_suffixes`` distinct suffixes at a time. Groups are shuffled in waves of ``wave_bytes``,
     by default the size of the corpus, which bounds the disk used however much of it repeats. Neither changes a result.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word")
     work = keyed(docs)
-    with stored_steps(docs.sparkSession) as keep:
-        repeated = keep(_repeated_windows(work, window, group_suffixes, wave_bytes))
+    repeated = _repeated_windows(work, window, group_suffixes, wave_bytes)
 
     def cut(shard: pa.RecordBatch) -> Columns:
         words = Words(shard["text"])

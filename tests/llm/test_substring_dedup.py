@@ -3,7 +3,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sessionlift.llm.substring_dedup import _descend, _split_prefixes, dedup_substrings
+from sessionlift.llm.documents import keyed
+from sessionlift.llm.substring_dedup import _descend, _repeat_marks, _split_prefixes, dedup_substrings, maximal_repeats
+from sessionlift.llm.subtrees import NO_WORD, leaf_type, repeat_ends
 from sessionlift.storage.scratch import small_table
 from tests.llm.corpora import ODD_ROWS, as_spans, collected, edited_copies, frame, in_corpus_order, long_text, words
 
@@ -40,11 +42,46 @@ def test_later_windows_are_removed(spark, window, extra, limits):
         assert (row["kept_text"] is None) == (row["text"] is None)
 
 
-def test_a_word_with_half_of_all_suffixes_is_split_into_small_groups(spark):
+def test_a_long_copy_in_another_shard_is_two_rows_from_the_subtrees(spark, fixed_tasks):
+    passage = long_text(10_000)
+    work = keyed(frame(spark, [(1, f"one {passage} end"), (2, f"the other {passage} goes on")]))
+    marks = _repeat_marks(work, window=20, group_suffixes=500, wave_bytes=None).collect()
+    assert sorted((row.place, *divmod(row.mark, 2)) for row in marks) == [(2, 2, 0), (2, 9982, 1)]
+
+
+def test_repeats_end_where_their_earlier_occurrences_do(spark):
+    rows = [(1, "a b c d e x"), (2, "y d e f g"), (3, "a b c d e f g"), (3, "a b c d e f g"), (None, "z b c d")]
+    found = maximal_repeats(frame(spark, rows), window=3).orderBy("doc_id", "start").collect()
+    assert found == [(None, 1, 3), (3, 0, 5), (3, 3, 4)]
+
+
+def test_a_crowded_node_is_read_in_batches_with_the_same_result_and_little_memory():
+    generator = np.random.default_rng(1)
+    leaves = np.zeros(3000, leaf_type(2))
+    leaves["path"][:, 0], leaves["neighbours"] = generator.integers(2, size=3000), generator.integers(6, size=(3000, 2))
+    leaves["place"], leaves["undecided"] = generator.permutation(3000), True
+    seen, expected = set(), set()
+    for leaf in np.sort(leaves[["place", "path", "neighbours"]], order="place"):
+        node, contexts = leaf["path"][0], list(enumerate(leaf["neighbours"]))
+        for side, word in contexts:
+            if node in seen and (word == NO_WORD or (node, side, word) not in seen):
+                expected.add((leaf["place"], side))
+        seen |= {node, *((node, *context) for context in contexts)}
+
+    undecided, found = leaves[:0], []
+    for number, batch in enumerate(np.split(leaves, 10), 1):
+        ends, sides, undecided = repeat_ends(np.concatenate([undecided, batch]), is_complete=number == 10)
+        found += zip(ends["place"], sides)
+        assert len(undecided) <= 22
+    assert sorted(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("max_listed", [100, 0], ids=["listed prefixes", "too many to list"])
+def test_a_word_with_half_of_all_suffixes_is_split_into_small_groups(spark, max_listed):
     generator = np.random.default_rng(0)
     hashes = np.where(generator.random(5019) < 0.5, 7, generator.integers(2**62, size=5019)).astype(np.uint64)
     passages = small_table(spark, [(5000, hashes.tobytes())], "suffixes long, words binary")
-    split = _split_prefixes(passages, window=20, limit=500)
+    split = _split_prefixes(passages, window=20, limit=500, max_listed=max_listed)
     prefixes, _ = _descend(hashes, np.arange(5000), split)
     assert len(split) > 2
     assert np.unique(prefixes, return_counts=True)[1].max() <= 500
