@@ -8,7 +8,6 @@ from array import array
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
 from pathlib import Path
 from typing import Any
 
@@ -123,11 +122,19 @@ class _Merger:
         """A cell without a rank, given the one of its token and the ``following`` one."""
         return F.coalesce(self._rank(_id_of(cell), following), F.lit(_NO_RANK)).bitwiseOR(cell)
 
-    def _merge_at(self, cells: Column, at: Column) -> Column:
-        merged, unranked = F.shiftright(cells[at], _RANK_SHIFT), 2**_RANK_SHIFT - 1
-        before = self._ranked(cells[at - 1].bitwiseAND(unranked), merged)
-        joined = self._ranked(cells[at].bitwiseAND(unranked - _NO_ID).bitwiseOR(merged), _id_of(F.get(cells, at + 2)))
-        return F.concat(F.slice(cells, 1, at - 1), F.array(before, joined), F.slice(cells, at + 3, _WINDOW_BYTES))
+    def _merge(self, cells: Column, lowest: Column) -> Column:
+        """The cells after the ``lowest`` has been joined with the one that follows it."""
+        merged, unranked = F.shiftright(lowest, _RANK_SHIFT), 2**_RANK_SHIFT - 1
+        joined = lowest.bitwiseAND(unranked - _NO_ID).bitwiseOR(merged)
+
+        def update(cell: Column, index: Column) -> Column:
+            return (
+                F.when(cells[index] == lowest, self._ranked(joined, _id_of(F.get(cells, index + 2))))
+                .when(cells[index + 1] == lowest, self._ranked(cell.bitwiseAND(unranked), merged))
+                .otherwise(cell)
+            )
+
+        return F.transform(F.array_remove(cells, lowest), update)
 
     def _folded_cells(self, ids: Column) -> Column:
         """One merge per step, after which only the two ranks beside it are looked up again."""
@@ -136,13 +143,12 @@ class _Merger:
             return self._ranked(F.shiftleft(offset, _OFFSET_SHIFT).bitwiseOR(token), F.get(ids, offset + 1))
 
         def step(cells: Column, _: Column) -> Column:
-            lowest = F.array_min(cells)
-            at = (F.array_position(cells, lowest) - 1).cast("int")
-            return F.when(lowest < _NO_RANK, let(at, lambda index: self._merge_at(cells, index))).otherwise(cells)
+            def merged(lowest: Column) -> Column:
+                return F.when(lowest < _NO_RANK, self._merge(cells, lowest)).otherwise(cells)
+
+            return let(F.array_min(cells), merged)
 
-        # A first cell that merges with nothing gives every merge a left neighbour.
-        start = F.concat(F.array(F.lit(_NO_RANK | _NO_ID)), F.transform(ids, cell))
-        return F.slice(F.aggregate(ids, start, step), 2, _WINDOW_BYTES)
+        return F.aggregate(ids, F.transform(ids, cell), step)
 
     def fold_short(self, ids: Column) -> Column:
         """The tokens of a word that fits into one window."""
@@ -236,15 +242,18 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def _matches(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words that the split pattern finds, which of them each match is, and the matches per text."""
     stretches, per_text = _stretches(texts)
-    numbers, found, sizes = defaultdict(count().__next__), array("i"), array("i")
-    find_words = regex.compile(SPLIT_PATTERN).findall
-    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
+    is_word = pc.match_substring_regex(stretches.dictionary, "^ ?[A-Za-z]+$").to_numpy(zero_copy_only=False)
+    found, sizes, find_words = [], array("i", [1]) * int(is_word.sum()), regex.compile(SPLIT_PATTERN).findall
+    for stretch in stretches.dictionary.filter(~is_word).to_numpy(zero_copy_only=False):
         parts = find_words(stretch.decode(errors="replace"), concurrent=False)
-        found.extend(map(numbers.__getitem__, parts))
+        found += parts
         sizes.append(len(parts))
-    matches = as_lists(np.asarray(found), np.asarray(sizes)).take(stretches.indices)
+    both = stretches.dictionary.filter(is_word), pa.array(found, pa.string())
+    words = pa.concat_arrays([part.cast(pa.binary()) for part in both]).dictionary_encode()
+    places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+    matches = as_lists(words.indices, np.asarray(sizes)).take(places[stretches.indices.to_numpy()])
     counts = np.diff(matches.offsets.to_numpy()[offsets_of(per_text)])
-    return pa.array(list(numbers), pa.string()).cast(pa.binary()), matches.flatten().to_numpy(), counts
+    return words.dictionary, matches.flatten().to_numpy(), counts
 
 
 def _byte_arrays(words: pa.Array) -> pa.ListArray:
