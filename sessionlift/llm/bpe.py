@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from sessionlift.llm.arrays import as_lists, from_blobs, offsets_of, owners_of
 from sessionlift.llm.documents import text_bytes, utf8, with_results, working_copy
 from sessionlift.llm.shards import Columns, map_shards
-from sessionlift.llm.steps import join_bytes, let
+from sessionlift.llm.steps import join_bytes, let, packed_literal
 
 # Contractions; runs of letters, digits or other marks with one leading space; runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -113,7 +113,8 @@ class _Merger:
         buckets, mask = defaultdict(dict), vocabulary.id_mask
         for (left, right), rank in vocabulary.merges.items():
             buckets[(left << _BUCKET_SHIFT ^ right) & mask][left] = rank << _RANK_SHIFT
-        return _literal(list(map(buckets.get, range(mask + 1))), "array<map<string, long>>").cast(_RANK_MAP_TYPE)
+        table = _literal(list(map(buckets.get, range(mask + 1))), "array<map<string, long>>")
+        return packed_literal(table.cast(_RANK_MAP_TYPE))
 
     def _rank(self, left: Column, right: Column) -> Column:
         return self._table[F.shiftleft(left, _BUCKET_SHIFT).bitwiseXOR(right).bitwiseAND(self._mask)][left]
@@ -325,7 +326,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 40
 
 
 def _spell(token_ids: Column, pieces: Sequence[bytes]) -> Column:
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    binary = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    table = packed_literal(binary.cast("array<string>"))
     return join_bytes(F.transform(token_ids, lambda token: F.get(table, token)))
 
 

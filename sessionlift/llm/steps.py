@@ -49,6 +49,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def packed_literal(constant: Column) -> Column:
+    """A large constant array as a literal that is one block of bytes, where Spark would fold it into many objects.
+
+    Each task would have to rebuild those objects, and they would be spelled out in every description of the plan, of
+    which the application keeps several per query. Spark offers this form of a literal on its JVM side only.
+    """
+    spark = SparkSession.active()
+    one_row = spark.sql("VALUES (0)").select(constant.alias("constant"))._jdf
+    packed = one_row.queryExecution().executedPlan().executeCollect()[0].getArray(0)
+    literal = getattr(spark._jvm, "org.apache.spark.sql.catalyst.expressions.Literal")
+    as_column = getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column
+    return Column(as_column(literal(packed, one_row.schema().head().dataType())))
+
+
 def join_bytes(pieces: Column) -> Column:
     """The concatenation of an array of binary values, in linear time."""
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")

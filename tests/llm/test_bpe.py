@@ -64,6 +64,13 @@ def test_a_last_byte_may_change_every_token_before_it(spark):
     assert found[0][0] != found[1][0]
 
 
+def test_the_vocabulary_is_not_spelled_out_in_the_plan(spark):
+    vocabulary, ids = standard_vocabulary(), F.col("token_ids")
+    spelled = {"decoded": decode_ids(ids, vocabulary), "packed": pack_ids(ids, vocabulary)}
+    encoded = encode_texts(frame(spark, [(1, "a few words")]), vocabulary).withColumns(spelled)
+    assert len(physical_plan(encoded)) < 200_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert encode_texts(frame(spark, []), Vocabulary.from_ranks(BYTE_RANKS)).collect() == []
 
