@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionlift.llm.arrays import as_lists, from_blobs, offsets_of, owners_of
+from sessionlift.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, owners_of
 from sessionlift.llm.documents import text_bytes, utf8, with_results, working_copy
 from sessionlift.llm.shards import Columns, map_shards
 from sessionlift.llm.steps import join_bytes, let, packed_literal
@@ -144,10 +144,8 @@ class _Merger:
             return self._ranked(F.shiftleft(offset, _OFFSET_SHIFT).bitwiseOR(token), F.get(ids, offset + 1))
 
         def step(cells: Column, _: Column) -> Column:
-            def merged(lowest: Column) -> Column:
-                return F.when(lowest < _NO_RANK, self._merge(cells, lowest)).otherwise(cells)
-
-            return let(F.array_min(cells), merged)
+            lowest = F.array_min(cells)
+            return F.when(lowest < _NO_RANK, let(lowest, lambda chosen: self._merge(cells, chosen))).otherwise(cells)
 
         return F.aggregate(ids, F.transform(ids, cell), step)
 
@@ -336,6 +334,17 @@ def decode_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return _spell(token_ids, [vocabulary.pieces.get(token, b"") for token in range(max(vocabulary.pieces) + 1)])
 
 
-def pack_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """An array of the vocabulary's ids as little-endian unsigned 32-bit integers, the form that trainers map."""
-    return _spell(token_ids, [token.to_bytes(4, "little") for token in range(max(vocabulary.pieces) + 1)])
+def pack_ids(token_ids: Column) -> Column:
+    """An array of ids as little-endian unsigned 32-bit integers, the form that trainers map; null for null.
+
+    Arrow already lays the ids out like that, so no id is looked at on its own. Null ids stand for nothing.
+    """
+
+    def pack(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        owners = owners_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        sizes = np.bincount(owners[ids.is_valid().to_numpy(zero_copy_only=False)], minlength=len(lists))
+        packed = as_blobs(ids.drop_null().to_numpy().astype("<u4"), sizes).cast(pa.binary())
+        return pc.if_else(lists.is_valid(), packed, None)
+
+    return F.arrow_udf(pack, "binary")(token_ids.cast("array<int>"))

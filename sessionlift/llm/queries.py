@@ -119,7 +119,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return encode_texts(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(pack_ids(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(pack_ids(ids), 256).alias("ids_sha256"),
         F.sha2(decode_ids(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -28,7 +28,7 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark):
     texts += ["a" * 100_001, " " * 999 + "x", "=-" * 777, "".join(generator.choices("ehnrst", k=3000)), long_text(9000)]
     docs = frame(spark, [*enumerate(texts), *ODD_ROWS]).withColumn("original", F.col("text"))
     ids = F.col("token_ids")
-    spelled = {"decoded": decode_ids(ids, vocabulary), "packed": pack_ids(ids, vocabulary)}
+    spelled = {"decoded": decode_ids(ids, vocabulary), "packed": pack_ids(ids)}
     found = collected(encode_texts(docs, vocabulary, common_words=1000).withColumns(spelled))
     encode = library_encoder(vocabulary)
     assert len(found) == len(texts) + len(ODD_ROWS)
@@ -66,7 +66,7 @@ def test_a_last_byte_may_change_every_token_before_it(spark):
 
 def test_the_vocabulary_is_not_spelled_out_in_the_plan(spark):
     vocabulary, ids = standard_vocabulary(), F.col("token_ids")
-    spelled = {"decoded": decode_ids(ids, vocabulary), "packed": pack_ids(ids, vocabulary)}
+    spelled = {"decoded": decode_ids(ids, vocabulary), "packed": pack_ids(ids)}
     encoded = encode_texts(frame(spark, [(1, "a few words")]), vocabulary).withColumns(spelled)
     assert len(physical_plan(encoded)) < 200_000
 
@@ -75,6 +75,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert encode_texts(frame(spark, []), Vocabulary.from_ranks(BYTE_RANKS)).collect() == []
 
 
+def test_null_arrays_pack_to_null_and_null_ids_to_nothing(spark):
+    rows = spark.createDataFrame([([1, None, 70_000],), (None,), ([],), ([2],)], "ids array<int>").coalesce(1)
+    packed = [row[0] for row in rows.select(pack_ids(F.col("ids"))).collect()]
+    assert packed == [struct.pack("<2I", 1, 70_000), None, b"", struct.pack("<I", 2)]
+
+
 def test_unknown_ids_decode_to_nothing(spark):
     decoded = decode_ids(F.lit([104, -1, 999, 105]), Vocabulary.from_ranks(BYTE_RANKS))
     assert spark.range(1).select(decoded).first()[0] == b"hi"
