@@ -108,9 +108,11 @@ def boost(
                     residuals = data.store_residuals(_after(data, inputs, chunks, list(wanted)), list(wanted))
 
 
-def cv_score(data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False) -> CrossValidation:
-    """Boost all folds in step, until their mean held-out error stops improving."""
-    fits = boost(data, settings, common_stop=True, with_train_errors=with_train_errors)
+def cv_score(
+    data: TrainingSet, settings: TreeSettings, with_train_errors: bool = False, journal: FitJournal | None = None
+) -> CrossValidation:
+    """Boost all folds in step, until their mean held-out error stops improving. ``journal`` is as in :func:`boost`."""
+    fits = boost(data, settings, common_stop=True, with_train_errors=with_train_errors, journal=journal)
     valid = [fit.valid for fit in fits]
     return CrossValidation(valid, [fit.train for fit in fits], _mean_curve(valid), fits[0].best_round)
 

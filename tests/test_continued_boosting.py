@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -9,19 +10,21 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from sessionlift.models import boosting, ensemble
+from sessionlift.models import boosting, ensemble, tuning
 from sessionlift.models.chunks import FitJournal
 from sessionlift.models.explanations import explain_outputs
 from sessionlift.models.matrix import FeatureLayout, assemble_features, training_set
+from sessionlift.models.session_run import SessionRun
 from sessionlift.models.settings import TreeSettings
 from sessionlift.models.trees import number_nodes
 from sessionlift.operators.encoders import fold_totals
 from sessionlift.storage.scratch import materialize, rolling_scope
-from sessionlift.storage.tables import VersionedFolder
+from sessionlift.storage.tables import Table, VersionedFolder
 from tests.support import plan, walk_trees
 
 LAYOUT = FeatureLayout(["signal", "noise", "constant"])
 SETTINGS = TreeSettings(rate=0.9, patience=2, tree_depth=1)
+TWO_CHUNKS = replace(SETTINGS, rate=0.3, patience=1, max_rounds=3)
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +97,55 @@ def test_a_stopped_fit_resumes_to_the_same_result(spark, rows, models, tmp_path,
     assert FitJournal(folder, {"built_from": "v2"}).recall(0) is None
 
 
+@contextmanager
+def power_cut_after_one_chunk():
+    record = FitJournal.record
+
+    def record_and_stop(journal, chunks):
+        record(journal, chunks)
+        raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(FitJournal, "record", record_and_stop)
+        yield
+
+
+def test_a_search_resumes_within_the_trial_that_was_stopped(spark, rows, tmp_path, fitted_trees):
+    search = tuning.Search("leaf", {"leaf_rows": (1, 20)}, initial_trials=1, guided_trials=1)
+
+    def run(data, name):
+        journal = tuning.TrialJournal(VersionedFolder(spark, f"{tmp_path}/{name}"), "v1")
+        return tuning.search_parameters(data, search, TWO_CHUNKS, journal=journal).collect()
+
+    with training_set(rows, LAYOUT, "revenue", ["id"], 2) as data:
+        unbroken, every_tree = run(data, "unbroken"), sorted(fitted_trees)
+        fitted_trees.clear()
+        with power_cut_after_one_chunk():
+            run(data, "stopped")
+        assert run(data, "stopped") == unbroken
+    assert sorted(fitted_trees) == every_tree
+
+
+def test_session_jobs_share_one_fit_until_its_table_or_settings_change(spark, rows, tmp_path, fitted_trees):
+    keys = ["false AS is_test", "id AS row_id", "string(id div 3) AS full_visitor_id"]
+    sessions = rows.selectExpr(*keys, *LAYOUT.features, "revenue AS transaction_revenue")
+    features = Table(spark, f"{tmp_path}/features")
+    features.write(sessions, notes={"features": LAYOUT.features})
+
+    def newly_fitted(settings):
+        fitted_trees.clear()
+        assert len(SessionRun(features, str(tmp_path), settings, 2, resume=True).models().models) == 2
+        return sorted(fitted_trees)
+
+    with power_cut_after_one_chunk():
+        newly_fitted(TWO_CHUNKS)
+    assert newly_fitted(TWO_CHUNKS) == seeds_of([3, 3], skipped=2)
+    assert newly_fitted(TWO_CHUNKS) == []
+    assert newly_fitted(TWO_CHUNKS.limited(1)) == seeds_of([1, 1])
+    features.write(sessions, notes={"features": LAYOUT.features})
+    assert newly_fitted(TWO_CHUNKS.limited(1)) == seeds_of([1, 1])
+
+
 def test_staged_outputs_have_the_errors_of_their_rounds(rows, models):
     staged = ensemble.staged_outputs(rows, models).toPandas()
     for fold, own in zip(models.folds, models.fits):
