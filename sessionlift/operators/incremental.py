@@ -28,7 +28,7 @@ def exported_versions(sessions: DataFrame) -> DataFrame:
     return latest_rows(sessions, SESSION_KEY, [ROW_ID]).withColumns(never_delivered)
 
 
-def newer_versions(table: KeyedTable | PartitionedTable, feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def newer_versions(table: KeyedTable, feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The deliveries that supersede what is stored, each with the ``carry`` columns of its ``previous`` version.
 
     ``previous`` is null for a new session. Both sides of the join hold a session once, so it cannot be skewed.
@@ -69,9 +69,31 @@ def store_shares(shares: PartitionedTable, sessions: DataFrame) -> None:
     shares.write(share_of_day(materialize(sessions), [DAY], ACTIVITY).withColumn("day_touched", F.lit(False)))
 
 
-def refresh_shares(shares: PartitionedTable, feed: DataFrame) -> None:
-    """Rewrite, in one commit, the days that a feed adds sessions to or takes sessions from."""
-    changes = materialize(newer_versions(shares, feed, [DAY]))
+def locate_sessions(locations: KeyedTable, shares: PartitionedTable) -> None:
+    """Bring the table of each session's day and delivery level with ``shares``, from the days rewritten in between.
+
+    Its commit names the version of ``shares`` that it reflects, so a job may stop between the two tables' commits.
+    """
+    current = shares.notes()["id"]
+    reflected = locations.notes()["built_from"] if locations.exists() else ""
+    if reflected == current:
+        return
+    rewritten, origin = shares.partitions(since=reflected), {"built_from": current}
+    sessions = shares.read_partitions(rewritten).select(*SESSION_KEY, DAY, *DELIVERY_ORDER)
+    if rewritten == shares.partitions():
+        locations.write(sessions, notes=origin)
+    else:
+        locations.upsert(sessions.where(F.col("delivery_id").isNotNull()), origin)
+
+
+def refresh_shares(shares: PartitionedTable, locations: KeyedTable, feed: DataFrame) -> None:
+    """Rewrite, in one commit, the days that a feed adds sessions to or takes sessions from.
+
+    A correction does not say which day it takes a session from. That is looked up in the feed's buckets of
+    ``locations``, which :func:`locate_sessions` keeps, so the other days need not be searched.
+    """
+    locate_sessions(locations, shares)
+    changes = materialize(newer_versions(locations, feed, [DAY]))
     days = shares.partitions_of(changes.select(F.explode(F.array(DAY, f"previous.{DAY}")).alias(DAY)).dropna())
     if not days:
         return

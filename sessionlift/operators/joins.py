@@ -12,7 +12,7 @@ from sessionlift.operators.bloom import bloom_filter
 from sessionlift.operators.skew import hot_keys
 from sessionlift.schema import ROW_ID
 from sessionlift.storage.scratch import materialize
-from sessionlift.storage.tables import KeyedTable, PartitionedTable, RowFilter
+from sessionlift.storage.tables import KeyedTable, RowFilter
 
 BROADCAST_BYTES = "spark.sessionlift.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -90,12 +90,9 @@ def may_match(stored: DataFrame, keys: Sequence[str]) -> RowFilter:
     return lambda df: null_safe_join(df, F.broadcast(wanted), keys, "left_semi")
 
 
-def read_matching(table: KeyedTable | PartitionedTable, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that :func:`may_match` a stored batch. Of a keyed table, only the batch's buckets are read."""
-    narrow = may_match(stored, keys)
-    if isinstance(table, KeyedTable) and set(table.bucket_keys) <= set(keys):
-        return table.read(narrow, near=stored)
-    return table.read(narrow)
+def read_matching(table: KeyedTable, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`may_match` a stored batch. If ``keys`` decide the bucket, only the batch's are read."""
+    return table.read(may_match(stored, keys), near=stored if set(table.bucket_keys) <= set(keys) else None)
 
 
 def attach_by_row(df: DataFrame, other: DataFrame, row_key: Sequence[str], how: str = "inner") -> DataFrame:

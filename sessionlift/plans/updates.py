@@ -51,10 +51,12 @@ def refresh_visitor_rollup(spark: SparkSession, data_dir: str, output: str | Non
 
 def refresh_daily_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the days that the feed touches, so that every session's share of its day is right again."""
+    folder = output_folder(spark, output, "refresh")
     columns = [*SESSION_KEY, DAY, *ACTIVITY]
-    shares = PartitionedTable(spark, f"{output_folder(spark, output, 'refresh')}/daily_shares", DAY)
+    shares = PartitionedTable(spark, f"{folder}/daily_shares", DAY)
+    locations = KeyedTable(spark, f"{shares.path}/locations", SESSION_KEY)
     if not shares.exists():
         incremental.store_shares(shares, _exported(spark, data_dir, columns).drop(ROW_ID).fillna(0, ACTIVITY))
-    incremental.refresh_shares(shares, _feed(spark, data_dir, columns).fillna(0, ACTIVITY))
+    incremental.refresh_shares(shares, locations, _feed(spark, data_dir, columns).fillna(0, ACTIVITY))
     shown = [f"{kind}_{measure}" for measure in ACTIVITY for kind in ("daily", "share")]
     return shares.read().select(*SESSION_KEY, DAY, *shown, "day_touched")

@@ -301,7 +301,11 @@ class PartitionedTable(_ParquetFolder):
 
     def write(self, df: DataFrame) -> None:
         """Replace every partition."""
-        self.replace_partitions(df, {_partition(part) for part in self._parts()})
+        self.replace_partitions(df, self.partitions())
+
+    def partitions(self, since: str = "") -> set[str]:
+        """The current partitions: all, or those that were written after the commit with the id ``since``."""
+        return {_partition(part) for part in self._parts() if part.partition("/")[0] > since}
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that the rows of ``df`` belong to."""

@@ -6,8 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from sessionlift.operators import incremental
 from sessionlift.plans import updates
 from sessionlift.schema import DAY, SESSION_KEY
+from sessionlift.storage.scratch import small_table
 from sessionlift.storage.tables import KeyedTable, PartitionedTable, VersionedFolder
 from tests.support import keyed, numbered, session, write_inputs
 
@@ -78,3 +80,45 @@ def test_a_day_that_loses_its_sessions_goes_and_other_days_stay_as_they_are(spar
     assert (len(after), set(before) & set(after)) == (2, {before[2]})
     run(updates.refresh_daily_shares, delivery(5, visit_date="2", hits="3"))
     assert table.folders() == after
+
+
+def test_a_session_is_followed_from_day_to_day_without_reading_the_other_days(run, monkeypatch):
+    run(updates.refresh_daily_shares, delivery(5, visit_date="2", hits="3"))
+    days_read, scan = set(), PartitionedTable._scan
+
+    def watched(table, parts, schema):
+        days_read.update(part.rpartition("=")[2] for part in parts)
+        return scan(table, parts, schema)
+
+    def refresh(*tables_and_feed, unwatched=incremental.refresh_shares):
+        with monkeypatch.context() as patch:
+            patch.setattr(PartitionedTable, "_scan", watched)
+            unwatched(*tables_and_feed)
+
+    monkeypatch.setattr(incremental, "refresh_shares", refresh)
+    for feed in (delivery(7, visit_date="4", hits="2"), delivery(6, visit_date="3", hits="8")):
+        shares = keyed(run(updates.refresh_daily_shares, feed), "visit_start_time", DAY, "daily_hits")
+        assert shares == {1: ("4", 2), 2: ("2", 1), 3: ("3", 4)}
+    assert days_read == {"2", "4"}
+
+
+def test_locations_catch_up_with_several_commits_and_with_a_replaced_table(spark, tmp_path):
+    shares = PartitionedTable(spark, f"{tmp_path}/shares", DAY)
+    locations = KeyedTable(spark, f"{tmp_path}/locations", SESSION_KEY)
+
+    def sessions(*rows):
+        table = small_table(spark, rows, f"visit_start_time long, {DAY} string, delivery_id long")
+        return table.selectExpr("*", "'v' AS full_visitor_id", "CAST(NULL AS timestamp_ntz) AS received_at")
+
+    def located():
+        incremental.locate_sessions(locations, shares)
+        return sorted(locations.read().select("visit_start_time", DAY).collect())
+
+    shares.write(sessions((1, "1", None), (2, "2", None)))
+    assert located() == [(1, "1"), (2, "2")]
+    shares.replace_partitions(sessions((1, "3", 10)), ["1"])
+    shares.replace_partitions(sessions((4, "4", 11)))
+    assert located() == located() == [(1, "3"), (2, "2"), (4, "4")]
+    assert locations.version() == 2
+    shares.write(sessions((5, "2", None)))
+    assert located() == [(5, "2")]
