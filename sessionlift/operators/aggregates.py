@@ -51,16 +51,6 @@ def daily_activity(df: DataFrame, day: Sequence[str], sums: Sequence[str] = (),
     return df.groupBy(*day).agg(*counts, *map(total, sums))
 
 
-def daily_sessions(df: DataFrame, day: Sequence[str] = (DAY,)) -> DataFrame:
-    """Add ``daily_sessions``, the number of rows on the row's day."""
-    return lookup_join(df, df.groupBy(*day).agg(F.count("*").alias("daily_sessions")), day)
-
-
-def daily_visitors(df: DataFrame, day: Sequence[str] = (DAY,), visitor: str = VISITOR) -> DataFrame:
-    """Add ``daily_visitors``, the exact number of visitors on the row's day."""
-    return lookup_join(df, df.groupBy(*day).agg(F.count_distinct(visitor).alias("daily_visitors")), day)
-
-
 def share_of_day(
     df: DataFrame, day: Sequence[str], columns: Sequence[str], totals: DataFrame | None = None
 ) -> DataFrame:

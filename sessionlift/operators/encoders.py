@@ -99,13 +99,6 @@ def apply_codes(
     return fill_missing(coded, {f"code_{feature}": UNSEEN_CODE for feature in features})
 
 
-def factorize(
-    df: DataFrame, features: Sequence[str], order: Sequence[str], row_key: Sequence[str] = ROW_KEY
-) -> DataFrame:
-    """Add ``code_<feature>``, numbering the categories of ``df`` itself by first appearance."""
-    return apply_codes(df, materialize(first_seen_dictionary(df, features, order)), features, row_key)
-
-
 def calendar_crosses(
     df: DataFrame, pairs: Sequence[Sequence[str]] = CALENDAR_PAIRS, order: Sequence[str] = ROW_KEY
 ) -> DataFrame:

@@ -139,22 +139,3 @@ def previous_session_gap(
 ) -> DataFrame:
     """Add ``prev_gap``, the hours since the group's previous row."""
     return session_gaps(df, keys, time, order, fill).select(*df.columns, "prev_gap")
-
-
-def next_session_gap(
-    df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], fill: int | None = None
-) -> DataFrame:
-    """Add ``next_gap``, which is negative when the group's next row is later."""
-    return session_gaps(df, keys, time, order, fill).select(*df.columns, "next_gap")
-
-
-def visitor_mean(df: DataFrame, keys: Sequence[str], columns: Sequence[str], row_key: Sequence[str]) -> DataFrame:
-    """Put the group's mean of each column on its rows, as ``visitor_mean_<column>``."""
-    visits = SplitWindow(df, keys, row_key)
-    return visits.with_columns(**{f"visitor_mean_{column}": visits.mean(column) for column in columns})
-
-
-def visitor_max(df: DataFrame, keys: Sequence[str], columns: Sequence[str], row_key: Sequence[str]) -> DataFrame:
-    """Put the group's largest value of each column on its rows, as ``visitor_max_<column>``."""
-    visits = SplitWindow(df, keys, row_key)
-    return visits.with_columns(**{f"visitor_max_{column}": visits.max(column) for column in columns})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.functions.numeric import stable_sum
 from sessionlift.operators import aggregates, blending, metrics
+from sessionlift.operators.joins import lookup_join
 from sessionlift.plans.blending import blend_validation_score, blend_weight_search
 from tests.support import column
 
@@ -22,8 +23,9 @@ def test_a_day_that_totals_zero_has_no_shares(spark):
 def test_daily_counts_are_attached_to_every_row(spark):
     rows = [(0, "a", "7"), (1, "a", "7"), (2, "a", "07"), (3, "b", "7")]
     df = spark.createDataFrame(rows, "id long, day string, v string")
-    assert column(aggregates.daily_sessions(df, ["day"]), "daily_sessions") == [3, 3, 3, 1]
-    assert column(aggregates.daily_visitors(df, ["day"], "v"), "daily_visitors") == [2, 2, 2, 1]
+    attached = lookup_join(df, aggregates.daily_activity(df, ["day"], visitor="v"), ["day"])
+    assert column(attached, "sessions") == [3, 3, 3, 1]
+    assert column(attached, "visitors") == [2, 2, 2, 1]
 
 
 def test_the_rolling_mean_needs_seven_days_and_forgets_after_28(spark):

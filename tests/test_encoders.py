@@ -34,8 +34,8 @@ def test_small_features_are_broadcast_while_large_ones_are_shuffled(spark):
 
 def test_codes_follow_first_appearance(spark):
     train = categories(spark, "b", "a", None, "b")
-    assert column(encoders.factorize(train, ["x"], ["id"], ["id"]), "code_x") == [0, 1, -1, 0]
     dictionary = materialize(encoders.first_seen_dictionary(train, ["x"], ["id"]))
+    assert column(encoders.apply_codes(train, dictionary, ["x"], ["id"]), "code_x") == [0, 1, -1, 0]
     coded = encoders.apply_codes(categories(spark, "a", "z", None), dictionary, ["x"], ["id"])
     assert column(coded, "code_x") == [1, -1, -1]
 

@@ -66,14 +66,16 @@ def test_positions_over_the_whole_table_have_no_gaps(skewed, fixed_tasks):
 def test_gaps_round_down(spark):
     df = spark.createDataFrame([(0, "v", 0), (1, "v", 5400), (2, "v", 5400)], "id long, key string, t long")
     assert column(windows.previous_session_gap(df, ["key"], "t", ["t", "id"]), "prev_gap") == [None, 1, 0]
-    assert column(windows.next_session_gap(df, ["key"], "t", ["t", "id"], fill=-9), "next_gap") == [-2, 0, -9]
+    assert column(windows.session_gaps(df, ["key"], "t", ["t", "id"], fill=-9), "next_gap") == [-2, 0, -9]
 
 
 def test_visitor_statistics_skip_nulls(spark):
     rows = [(0, "v", 1), (1, "v", None), (2, "v", 4), (3, "w", None)]
     df = spark.createDataFrame(rows, "id long, key string, x long")
-    assert column(windows.visitor_mean(df, ["key"], ["x"], ["id"]), "visitor_mean_x") == [2.5, 2.5, 2.5, None]
-    assert column(windows.visitor_max(df, ["key"], ["x"], ["id"]), "visitor_max_x") == [4, 4, 4, None]
+    visits = windows.SplitWindow(df, ["key"], ["id"])
+    habits = visits.with_columns(mean_x=visits.mean("x"), max_x=visits.max("x"))
+    assert column(habits, "mean_x") == [2.5, 2.5, 2.5, None]
+    assert column(habits, "max_x") == [4, 4, 4, None]
 
 
 def test_hot_keys_are_found(skewed):
