@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlift.llm.arrays import as_lists, changes
@@ -29,6 +29,7 @@ from sessionlift.llm.shards import Columns
 from sessionlift.llm.steps import stored_steps
 from sessionlift.llm.vectors import MAX_CELLS, as_matrix, is_usable, map_tiles, one_per_id
 from sessionlift.storage.scratch import materialize
+from sessionlift.storage.tables import Table
 
 _LEAF_ROWS = 128
 _SAMPLE_ROWS_PER_CELL, _MAX_SAMPLE_ROWS = 256, 2**20
@@ -234,6 +235,26 @@ def build_index(
     return ProjectedIndex(placed.drop("point"), projection, cells, cell_rows, max_neighbours)
 
 
+def save_index(index: ProjectedIndex, path: str) -> None:
+    """Store an index as the next version at ``path``. Its vectors, projection and tree become visible together."""
+    notes = {
+        "matrix": index.projection.matrix.tolist(),
+        "radius": index.projection.radius,
+        "cells": [part.tolist() for part in index.cells],
+        "cell_rows": index.cell_rows,
+        "max_neighbours": index.max_neighbours,
+    }
+    Table(index.vectors.sparkSession, path).write(index.vectors, notes=notes)
+
+
+def load_index(spark: SparkSession, path: str) -> ProjectedIndex:
+    """Restore what :func:`save_index` stored. It finds the same neighbours, in this or any later application."""
+    table = Table(spark, path)
+    notes = table.notes()
+    projection, cells = Projection(np.array(notes["matrix"]), notes["radius"]), KdTree(*map(np.array, notes["cells"]))
+    return ProjectedIndex(table.read(), projection, cells, notes["cell_rows"], notes["max_neighbours"])
+
+
 def _routed(queries: DataFrame, index: ProjectedIndex, quantile: float, at_home: bool) -> DataFrame:
     """The queries with their own ``cell``, or else with each other cell that may hold a row above their ``floor``."""
     projection, shared = index.projection, queries.sparkSession.sparkContext.broadcast(tuple(index.cells))

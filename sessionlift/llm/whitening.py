@@ -18,16 +18,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlift.llm.arrays import as_lists
 from sessionlift.llm.spectrum import Spectrum
 from sessionlift.llm.vectors import as_matrix, is_usable
+from sessionlift.storage.tables import VersionedFolder, write_document
 
 _MERGED_AT_ONCE = 8
 _SPARE_DIRECTIONS = 8
-# A variance below this share of the largest cannot be told from rounding.
+# A variance below this share of the largest, or a deviation below this share of the mean, may be rounding alone.
 _NEGLIGIBLE_SHARE = 1e-12
 _SUMMARY_SCHEMA = "part long, summary binary"
 
@@ -122,12 +123,26 @@ def fit_whitening(df: DataFrame, components: int | None = None, vector: str = "e
     projected, total_variance = _projected_covariance(vectors, spectrum.mean, basis)
     variances, rotation = np.linalg.eigh(projected)
 
-    leading = np.flatnonzero(variances > _NEGLIGIBLE_SHARE * variances[-1])[::-1][:wanted]
+    rounding = max(_NEGLIGIBLE_SHARE * variances[-1], np.square(_NEGLIGIBLE_SHARE * spectrum.mean).sum())
+    leading = np.flatnonzero(variances > rounding)[::-1][:wanted]
     directions = (basis @ rotation[:, leading]).T
     signs = np.sign(np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], axis=1))
     return Whitening(rows, spectrum.mean, directions * signs, variances[leading], total_variance)
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model as the next version at ``path``, so that later vectors can be put into exactly the same space."""
+    write_document(spark, path, {name: np.asarray(value).tolist() for name, value in vars(model).items()})
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """Restore, to the last digit, what :func:`save_whitening` stored."""
+    notes = VersionedFolder(spark, path).notes()
+    mean, variances = np.array(notes["mean"]), np.array(notes["variances"])
+    directions = np.reshape(notes["directions"], (len(variances), len(mean)))
+    return Whitening(notes["rows"], mean, directions, variances, notes["total_variance"])
+
+
 def whiten(df: DataFrame, model: Whitening, vector: str = "embedding") -> DataFrame:
     """Add ``whitened``: the centred vector's coordinate on each component, divided by that component's deviation.
 

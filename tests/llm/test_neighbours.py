@@ -6,8 +6,17 @@ import numpy as np
 import pytest
 
 from sessionlift.llm.kd_tree import KdTree
-from sessionlift.llm.neighbours import Projection, build_index, chi_square_quantile, nearest_neighbours, search_block
+from sessionlift.llm.neighbours import (
+    Projection,
+    build_index,
+    chi_square_quantile,
+    load_index,
+    nearest_neighbours,
+    save_index,
+    search_block,
+)
 from sessionlift.llm.vectors import map_tiles
+from sessionlift.storage.scratch import scratch_scope
 from tests.llm.corpora import physical_plan
 from tests.llm.embeddings import UNUSABLE, clustered, frame, numbered, padded
 
@@ -80,6 +89,17 @@ def test_ties_go_to_smaller_ids_and_odd_rows_take_no_part(spark, count):
     assert found == exact_neighbours(rows, [row[0] for row in rows], 7)
 
 
+def test_a_saved_index_finds_the_same_once_its_scratch_tables_are_gone(spark, tmp_path):
+    table = frame(spark, numbered(clustered(10, 200, 6, 4, 0.5)))
+    queries = table.where("vec_id % 20 = 0")
+    with scratch_scope(spark):
+        index = build_index(table, max_neighbours=3, cell_rows=60)
+        expected = by_query(nearest_neighbours(index, queries, 3))
+        save_index(index, str(tmp_path))
+    assert by_query(nearest_neighbours(load_index(spark, str(tmp_path)), queries, 3)) == expected
+    assert len(expected) == 10 and index.cells.leaves == 4
+
+
 def test_nothing_is_found_in_an_empty_table(spark):
     index = build_index(frame(spark, []), max_neighbours=3)
     assert nearest_neighbours(index, frame(spark, [(1, [1.0], 0)]), 3).collect() == []

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sessionlift.llm.spectrum import Spectrum, rank_one_update, secular_roots
-from sessionlift.llm.whitening import fit_whitening, identity_error, whiten
+from sessionlift.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from tests.llm.embeddings import CLASHING, UNUSABLE, frame, numbered, padded
 
 
@@ -81,7 +81,18 @@ def test_short_vectors_go_on_with_zeros_and_equal_variances_are_whitened(spark):
         assert np.linalg.norm(row.whitened) == pytest.approx(np.linalg.norm(padded(row.embedding, 3)) / 0.4**0.5)
 
 
-@pytest.mark.parametrize("rows", [[], UNUSABLE, [(1, [0.1, 0.7], 0)] * 7], ids=["empty", "unusable", "copies"])
+def test_a_saved_model_comes_back_to_the_last_digit(spark, tmp_path):
+    table = frame(spark, numbered(np.random.default_rng(3).standard_normal((30, 5))), partitions=1)
+    for model in (fit_whitening(table, components=2), fit_whitening(table.limit(1)), fit_whitening(table.limit(0))):
+        save_whitening(spark, model, str(tmp_path))
+        np.testing.assert_equal(vars(load_whitening(spark, str(tmp_path))), vars(model))
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [[], UNUSABLE, [(1, [0.1, 0.7], 0)] * 7, [(1, [0.1, 0.7], 0)] * 5001],
+    ids=["empty", "unusable", "copies", "copies whose mean is rounded"],
+)
 def test_tables_without_variance_have_no_component(spark, rows):
     table = frame(spark, rows, partitions=2)
     whitened = whiten(table, fit_whitening(table, components=4))
