@@ -91,8 +91,7 @@ FROM split LEFT JOIN totals USING (id) WHERE NOT is_item
 
 MINED_NEGATIVES = """
 WITH usable AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-        list_transform(embedding, lambda entry: floor(256 * entry::DOUBLE)) AS vector
+    SELECT vec_id, label, list_transform(embedding, lambda entry: floor(256 * entry::DOUBLE)) AS vector
     FROM embeddings WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),
 scored AS (

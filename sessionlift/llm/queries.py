@@ -155,13 +155,15 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives for every fiftieth embedding, where every seventh row counts under the next of ten labels."""
-    number, label = F.col("vec_id"), F.col("label").cast("long")
-    rows = read_table(spark, data_dir, "embeddings")
-    rows = rows.withColumn("label", F.when(number % 7 == 0, (label + 1) % 10).otherwise(label))
+def negatives_of(rows: DataFrame) -> DataFrame:
+    """For every fiftieth labelled embedding and each of its five positives, three hard negatives among all rows."""
     rule = MiningRule(positives=5, negatives=3, min_percent=50, max_percent=95)
-    return mine_hard_negatives(rows, rows.where(number % 50 == 0), rule, scale=256)
+    return mine_hard_negatives(rows, rows.where(F.col("vec_id") % 50 == 0), rule, scale=256)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`negatives_of` the folder's embeddings."""
+    return negatives_of(read_table(spark, data_dir, "embeddings"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
