@@ -34,6 +34,7 @@ _BUCKET_SHIFT, _OFFSET_SHIFT, _RANK_SHIFT = 7, 24, 32
 _NO_ID, _NO_RANK = 2**_OFFSET_SHIFT - 1, 2**62
 _RANK_MAP_TYPE = "array<map<long, long>>"
 _SPLIT_SCHEMA = "words array<array<smallint>>, word_numbers array<int>, known_runs array<array<int>>"
+_PACKED_SCHEMA = ", packed_runs array<binary>"
 
 
 @dataclass(frozen=True)
@@ -282,9 +283,11 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple
 def _split(texts: pa.Array, common_words: pa.Array, common_ids: pa.Array) -> Columns:
     """Per text, its distinct uncommon ``words``, their ``word_numbers`` in order, and the ``known_runs`` between."""
     words, matches, counts = _matches(texts)
-    slots = pc.index_in(words, common_words)
-    known, bounds = common_ids.take(slots).take(matches), offsets_of(counts)
-    uncommon = np.flatnonzero(slots.is_null().to_numpy(zero_copy_only=False)[matches])
+    # Building the hash table costs more than probing it, so it is built from the shard's words, which are fewer.
+    slots = np.full(len(words) + 1, -1)
+    slots[pc.index_in(common_words, words).fill_null(len(words)).to_numpy()] = np.arange(len(common_words))
+    known, bounds = common_ids.take(pa.array(slots, mask=slots < 0)).take(matches), offsets_of(counts)
+    uncommon = np.flatnonzero((slots < 0)[matches])
     per_text = np.diff(np.searchsorted(uncommon, bounds))
     owners = owners_of(per_text)
     pairs, numbers = np.unique(owners * len(words) + matches[uncommon], return_inverse=True)
@@ -297,54 +300,70 @@ def _split(texts: pa.Array, common_words: pa.Array, common_ids: pa.Array) -> Col
     }
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 400_000) -> DataFrame:
+def _packed_runs(known_runs: pa.ListArray) -> pa.ListArray:
+    runs = known_runs.values
+    packed = as_blobs(runs.values.to_numpy().astype("<i4", copy=False), np.diff(runs.offsets.to_numpy()))
+    return pa.ListArray.from_arrays(known_runs.offsets, packed)
+
+
+def _interleaved(runs: Column, words: Column) -> Column:
+    """The pieces of a text in order: its ``runs``, and between them the ``words`` that its ``word_numbers`` name."""
+
+    def in_order(distinct: Column) -> Column:
+        def piece(place: Column) -> Column:
+            pair = F.shiftright(place, 1)
+            return F.when(place.bitwiseAND(1) == 0, runs[pair]).otherwise(distinct[F.col("word_numbers")[pair]])
+
+        return F.transform(F.sequence(F.lit(0), 2 * F.size("word_numbers")), piece)
+
+    return let(words, in_order)
+
+
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, common_words: int = 400_000, packed: bool = False
+) -> DataFrame:
     """Replace ``text`` by its ``token_ids``. Matches of :data:`SPLIT_PATTERN` are encoded apart; no token is special.
 
     Spark folds the merges over distinct words only. Up to ``common_words`` short ones are folded once and broadcast,
     which changes no result. All others are folded once per text, so no text is shuffled, no row is larger than its
-    document, and a task needs one Python worker, for the split pattern.
+    document, and a task needs one Python worker, for the split pattern. ``packed`` adds ``packed_ids``, the bytes of
+    :func:`pack_ids`, which are joined from whole runs of words instead of id by id.
 
     A null or empty text has no ids. Repeated rows and other columns follow :mod:`sessionlift.llm`.
     """
     work = working_copy(docs).withColumn("text", utf8())
     common = docs.sparkSession.sparkContext.broadcast(_common_words(work.select("text"), vocabulary, common_words))
     others = work.drop("text").schema.toNullable()
+    schema = StructType([*others, *StructType.fromDDL(_SPLIT_SCHEMA + (_PACKED_SCHEMA if packed else ""))])
 
     def split(shard: pa.RecordBatch) -> Columns:
-        return {**{name: shard[name] for name in others.names}, **_split(shard["text"], *common.value)}
-
-    def interleave(folded: Column) -> Column:
-        def run_and_word(run: Column, number: Column) -> Column:
-            return F.when(number.isNull(), run).otherwise(F.concat(run, folded[number]))
+        columns = {**{name: shard[name] for name in others.names}, **_split(shard["text"], *common.value)}
+        return columns | {"packed_runs": _packed_runs(columns["known_runs"])} if packed else columns
 
-        return F.flatten(F.zip_with("known_runs", "word_numbers", run_and_word))
+    pieces = map_shards(work, split, schema).withColumn("folded", encode_words(F.col("words"), vocabulary))
+    # Outside any lambda, flattening is compiled and copies plain integers instead of an object for each.
+    results = {"token_ids": F.flatten(_interleaved(F.col("known_runs"), F.col("folded")))}
+    if packed:
+        results["packed_ids"] = join_bytes(_interleaved(F.col("packed_runs"), F.transform("folded", pack_ids)))
+    return with_results(docs, pieces, results)
 
-    pieces = map_shards(work, split, StructType([*others, *StructType.fromDDL(_SPLIT_SCHEMA)]))
-    return with_results(docs, pieces, {"token_ids": let(encode_words(F.col("words"), vocabulary), interleave)})
 
-
-def _spell(token_ids: Column, pieces: Sequence[bytes]) -> Column:
+def decode_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that an array of ids stands for; null for null. Ids outside the vocabulary stand for nothing."""
+    pieces = (vocabulary.pieces.get(token, b"") for token in range(max(vocabulary.pieces) + 1))
     binary = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
     table = packed_literal(binary.cast("array<string>"))
     return join_bytes(F.transform(token_ids, lambda token: F.get(table, token)))
 
 
-def decode_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for; null for null. Ids outside the vocabulary stand for nothing."""
-    return _spell(token_ids, [vocabulary.pieces.get(token, b"") for token in range(max(vocabulary.pieces) + 1)])
-
-
 def pack_ids(token_ids: Column) -> Column:
     """An array of ids as little-endian unsigned 32-bit integers, the form that trainers map; null for null.
 
-    Arrow already lays the ids out like that, so no id is looked at on its own. Null ids stand for nothing.
+    Null ids stand for nothing.
     """
 
-    def pack(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        owners = owners_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        sizes = np.bincount(owners[ids.is_valid().to_numpy(zero_copy_only=False)], minlength=len(lists))
-        packed = as_blobs(ids.drop_null().to_numpy().astype("<u4"), sizes).cast(pa.binary())
-        return pc.if_else(lists.is_valid(), packed, None)
+    def four_bytes(token: Column) -> Column:
+        swapped = (F.shiftleft(F.shiftright(token, shift).bitwiseAND(255), 24 - shift) for shift in (0, 8, 16, 24))
+        return F.unhex(F.lpad(F.hex(sum(swapped)), 8, "0"))
 
-    return F.arrow_udf(pack, "binary")(token_ids.cast("array<int>"))
+    return join_bytes(F.transform(token_ids.cast("array<long>"), four_bytes))

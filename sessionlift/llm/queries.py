@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlift.llm.bpe import Vocabulary, decode_ids, encode_texts, pack_ids
+from sessionlift.llm.bpe import Vocabulary, decode_ids, encode_texts
 from sessionlift.llm.decontamination import decontaminate
 from sessionlift.llm.documents import read_table
 from sessionlift.llm.hard_negatives import MiningRule, mine_hard_negatives
@@ -116,10 +116,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
     vocabulary, ids = standard_vocabulary(tokenizer_dir), F.col("token_ids")
-    return encode_texts(_documents(spark, data_dir), vocabulary).select(
+    return encode_texts(_documents(spark, data_dir), vocabulary, packed=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(pack_ids(ids), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(decode_ids(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 

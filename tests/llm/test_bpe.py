@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from sessionlift.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts, pack_ids
-from sessionlift.llm.queries import standard_vocabulary
+from sessionlift.llm.queries import standard_vocabulary, token_round_trip
 from tests.llm.corpora import ODD_ROWS, collected, frame, long_text, physical_plan
 
 BYTE_RANKS = {bytes([value]): value for value in range(256)}
@@ -29,14 +29,14 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark):
     docs = frame(spark, [*enumerate(texts), *ODD_ROWS]).withColumn("original", F.col("text"))
     ids = F.col("token_ids")
     spelled = {"decoded": decode_ids(ids, vocabulary), "packed": pack_ids(ids)}
-    found = collected(encode_texts(docs, vocabulary, common_words=1000).withColumns(spelled))
+    found = collected(encode_texts(docs, vocabulary, common_words=1000, packed=True).withColumns(spelled))
     encode = library_encoder(vocabulary)
     assert len(found) == len(texts) + len(ODD_ROWS)
     for row in found:
         expected = encode(row["original"] or "")
         assert row["token_ids"] == expected
         assert row["decoded"] == (row["original"] or "").encode()
-        assert row["packed"] == struct.pack(f"<{len(expected)}I", *expected)
+        assert row["packed"] == row["packed_ids"] == struct.pack(f"<{len(expected)}I", *expected)
 
 
 def test_very_long_words_take_seconds_and_one_python_step(spark):
@@ -71,6 +71,14 @@ def test_the_vocabulary_is_not_spelled_out_in_the_plan(spark):
     assert len(physical_plan(encoded)) < 200_000
 
 
+def test_the_round_trip_needs_one_python_worker_and_folds_once(spark, tmp_path):
+    frame(spark, [(1, "a few words")]).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    round_trip = physical_plan(token_round_trip(spark, str(tmp_path)))
+    encoding = physical_plan(encode_texts(frame(spark, []), Vocabulary.from_ranks(BYTE_RANKS)))
+    assert round_trip.count("MapInArrow") == encoding.count("MapInArrow") and "EvalPython" not in round_trip
+    assert round_trip.count("array_remove") == encoding.count("array_remove") > 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert encode_texts(frame(spark, []), Vocabulary.from_ranks(BYTE_RANKS)).collect() == []
 
