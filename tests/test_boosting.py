@@ -233,3 +233,11 @@ def test_guided_draws_stay_in_range(seed):
     trials = [tuning.Trial(generator.random(), n, "initial", draw, 1) for n, draw in enumerate(draws)]
     for name, value in tuning.draw_settings(tuning.promising_ranges(ranges, trials), generator).items():
         assert ranges[name][0] <= value <= ranges[name][1]
+
+
+def test_folds_overlap_only_as_far_as_their_binned_rows_fit_in_memory(rows):
+    with training_set(rows, LAYOUT, "revenue", ["id"], 3) as data:
+        assert boosting.folds_at_once(data) >= 3
+        assert boosting.folds_at_once(replace(data, fold_rows=dict.fromkeys([1, 2, 3], 10**10))) == 1
+        with data.inputs([1]) as inputs:
+            assert inputs.storageLevel.useDisk and not inputs.storageLevel.useMemory
