@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sessionlift.plans import loading
@@ -173,3 +174,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_are_written_by_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    setting, limits, parquet = "spark.sql.codegen.hugeMethodLimit", [], DataFrameWriter.parquet
+    own_limit = spark.conf.get(setting)
+
+    def recording(writer, path):
+        limits.append(spark.conf.get(setting))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert Table(spark, str(tmp_path)).write(scratch.materialize(spark.range(3))).count() == 3
+    assert limits == ["8000", "8000"]
+    assert spark.conf.get(setting) == own_limit
