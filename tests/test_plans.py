@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlift.models import stacking
 from sessionlift.operators.feature_tables import RATE_ENCODED, build_session_features
 from sessionlift.operators.joins import lookup_join, may_match
 from sessionlift.operators.rows import head_rows
 from sessionlift.operators.skew import piece_count
 from sessionlift.plans import cleaning, evaluation, features, loading
 from sessionlift.session import using_settings
-from sessionlift.sources.sessions import raw_sessions
+from sessionlift.sources.sessions import raw_sessions, select_flat
 from sessionlift.storage.tables import KeyedTable
-from tests.support import plan
+from tests.support import keyed, numbered, plan, session, write_inputs
 
 
 @pytest.fixture
@@ -111,3 +113,19 @@ def test_a_salted_join_reads_only_the_row_id_besides_what_is_asked_for(spark, da
     raw = raw_sessions(spark, data_dir)
     joined = lookup_join(raw, raw.groupBy("full_visitor_id").count(), ["full_visitor_id"])
     assert not re.search("visit_date|totals|hit_log", plan(joined.select("count")))
+
+
+def test_scoring_with_saved_models_parses_only_the_totals_of_train_rows(spark, tmp_path, monkeypatch):
+    rows = numbered([session("001", 1, browser="Firefox", hits="3")])
+    raw = raw_sessions(spark, str(write_inputs(tmp_path, sessions_train=rows, sessions_test=rows)))
+    parsed = {}
+
+    def parse_and_stop(sessions, _):
+        parsed.update(keyed(select_flat(sessions, ["is_test", "browser", "hits"]), "is_test", "browser", "hits"))
+        raise RuntimeError("parsed")
+
+    monkeypatch.setattr(stacking, "load_fold_models", lambda *_: SimpleNamespace(dictionary=spark.range(0)))
+    monkeypatch.setattr(stacking, "build_session_features", parse_and_stop)
+    with pytest.raises(RuntimeError, match="parsed"):
+        stacking.score_two_level(raw, str(tmp_path))
+    assert parsed == {False: (None, 3), True: ("Firefox", 3)}
