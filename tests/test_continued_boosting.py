@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from sessionlift.models import boosting, ensemble, tuning
 from sessionlift.models.chunks import FitJournal
 from sessionlift.models.explanations import explain_outputs
-from sessionlift.models.matrix import FeatureLayout, assemble_features, training_set
+from sessionlift.models.matrix import MISSING, FeatureLayout, assemble_features, training_set
 from sessionlift.models.session_run import SessionRun
 from sessionlift.models.settings import TreeSettings
 from sessionlift.models.trees import number_nodes
-from sessionlift.operators.encoders import fold_totals
+from sessionlift.operators.encoders import fold_totals, held_out_mean
 from sessionlift.storage.scratch import materialize, rolling_scope
 from sessionlift.storage.tables import Table, VersionedFolder
 from tests.support import plan, walk_trees
@@ -198,3 +198,15 @@ def test_a_row_carries_two_numbers_per_category_and_fold(spark):
     row = matrix.select("totals", *layout.vectors([3])).first()
     assert np.shape(row.totals) == (1, 20)
     assert row.features_3[0] == pytest.approx(np.mean([n for n in range(2, 200, 3) if n % 10 + 1 not in (3, 5)]))
+
+
+def test_the_category_means_of_all_folds_take_one_step_and_equal_their_sql(spark):
+    df = spark.range(120).selectExpr("id", "int(nullif(id % 4, 0)) AS fold", "nullif(id % 7, 0) AS a", "id div 2 AS b")
+    layout, folds = FeatureLayout([], ["a", "b"], 3, ["id"]), [1, 2, 3]
+    totals = materialize(fold_totals(df.where("id < 100"), ["a", "b"], F.log1p("id"), folds))
+    matrix = assemble_features(layout.with_totals(df, totals), layout, "id", ["id", "fold"])
+    means = (f"transform(totals, own -> float({held_out_mean('own', folds, 'fold', fold)}))" for fold in folds)
+    for row in matrix.select(*layout.vectors(folds), *map(F.expr, means)).collect():
+        assert list(map(list, row[:3])) == [[MISSING if mean is None else mean for mean in own] for own in row[3:]]
+    text = plan(matrix.select(*layout.vectors(folds)))
+    assert text.count("divide(") == 1 and "lambdafunction" not in text
