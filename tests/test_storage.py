@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -188,3 +189,11 @@ def test_tables_are_written_by_methods_that_the_jvm_compiles(spark, tmp_path, mo
     assert Table(spark, str(tmp_path)).write(scratch.materialize(spark.range(3))).count() == 3
     assert limits == ["8000", "8000"]
     assert spark.conf.get(setting) == own_limit
+
+
+def test_exported_files_stay_small_however_much_one_task_writes(spark, tmp_path):
+    rows = numbered(session(f"{n:04d}", n, hit_log="page\n" * 200) for n in range(400))
+    data_dir = write_inputs(tmp_path / "data", sessions_train=rows)
+    copy = loading.session_csv_round_trip(spark, str(data_dir), str(tmp_path / "out"), file_bytes=10_000)
+    assert keyed(copy, "row_id", "hit_log") == {row["row_id"]: row["hit_log"] for row in rows}
+    assert max(len(gzip.decompress(file.read_bytes())) for file in (tmp_path / "out").rglob("part-*")) < 11_000
