@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionlift.operators import encoders
+from sessionlift.operators.dictionary import Dictionary, category_values
 from sessionlift.operators.joins import BROADCAST_BYTES
 from sessionlift.session import using_settings
 from sessionlift.storage.scratch import materialize
-from tests.support import column
+from tests.support import column, plan
 
 
 def categories(spark, *items):
@@ -55,3 +57,20 @@ def test_indicators_without_null(spark):
     df = categories(spark, "a", None)
     layout = encoders.one_hot_layout(df, ["x"], null_category=False)
     assert column(encoders.one_hot_positions(df, layout, ["x"], ["id"]), "ones") == [[0], []]
+
+
+@pytest.mark.parametrize("value", ["hash(feature, category)", "array(double(hash(feature, category)), 1D)"])
+@pytest.mark.parametrize("limit", ["10000", "40000"])
+def test_a_large_broadcast_is_searched_once_and_not_joined_per_feature(spark, value, limit):
+    kinds = ["id % 2 = 0", "nullif(repeat('é', int(id % 4)), 'é')", "id", *(f"id % {n}" for n in range(20, 29))]
+    df = spark.range(90).selectExpr("id", *(f"{kind} AS x{n}" for n, kind in enumerate(kinds)))
+    features = df.columns[1:]
+    entries = category_values(df.where("id < 60"), features).distinct().selectExpr("*", f"{value} AS value")
+    dictionary = Dictionary(materialize(entries), "value")
+    joined = dictionary.apply(df, features, "found_", ["id"])
+    with using_settings(spark, {BROADCAST_BYTES: limit}):
+        searched = dictionary.apply(df, features, "found_", ["id"])
+    assert plan(joined).count("BroadcastHashJoin") == len(features)
+    assert plan(searched).count("BroadcastHashJoin") <= 1
+    assert searched.dtypes == joined.dtypes
+    assert sorted(searched.collect()) == sorted(joined.collect())
