@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sessionlift.operators import joins, windows
+from sessionlift.operators import feature_tables, joins, windows
+from sessionlift.operators.aggregates import visitor_rollup
 from sessionlift.operators.skew import hot_keys
 from sessionlift.storage.scratch import materialize
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, plan
 
 ROWS = 12_000
 
@@ -95,3 +96,12 @@ def test_a_dominant_key_is_spread_over_the_join_tasks(skewed, no_broadcast, fixe
 
 def test_filtering_by_repeated_keys_doubles_nothing(skewed):
     assert joins.filter_by_keys(skewed, skewed.where("key = 'kiosk'"), ["key"]).count() == ROWS // 2
+
+
+def test_ordinary_visitors_are_shuffled_as_sessions_into_bounded_tasks(skewed, monkeypatch):
+    monkeypatch.setattr(feature_tables, "_ROLLED_UP_CELLS_PER_TASK", 2 * ROWS // 150)
+    sessions = skewed.selectExpr("key", "double(value) AS value", "id / 4 AS prediction", "id AS transaction_revenue")
+    visitors = feature_tables.build_visitor_features(sessions, ["value"], ["key"])
+    ordinary = plan(visitors).partition("LeftAnti")[0]
+    assert ordinary.count("Exchange") == 1 and ordinary.index("partial_sum") < ordinary.index(", 150), REPARTITION")
+    assert_same_rows(visitors.collect(), visitor_rollup(sessions, ["key"], ["value", "prediction"]).collect())
