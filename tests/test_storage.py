@@ -197,3 +197,11 @@ def test_exported_files_stay_small_however_much_one_task_writes(spark, tmp_path)
     copy = loading.session_csv_round_trip(spark, str(data_dir), str(tmp_path / "out"), file_bytes=10_000)
     assert keyed(copy, "row_id", "hit_log") == {row["row_id"]: row["hit_log"] for row in rows}
     assert max(len(gzip.decompress(file.read_bytes())) for file in (tmp_path / "out").rglob("part-*")) < 11_000
+
+
+def test_rows_are_not_sorted_to_be_stored_by_split(spark, tmp_path):
+    stored = Table(spark, str(tmp_path)).write(spark.range(99).selectExpr("id", "id % 3 = 0 AS is_test"), ["is_test"])
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executed = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in executed and "Sort" not in executed
+    assert keyed(stored, "id", "is_test") == {n: n % 3 == 0 for n in range(99)}
