@@ -18,6 +18,8 @@ from sessionlift.models.session_run import SessionRun
 from sessionlift.models.settings import TreeSettings
 from sessionlift.models.trees import number_nodes
 from sessionlift.operators.encoders import fold_totals, held_out_mean
+from sessionlift.operators.joins import BROADCAST_BYTES
+from sessionlift.session import using_settings
 from sessionlift.storage.scratch import materialize, rolling_scope
 from sessionlift.storage.tables import Table, VersionedFolder
 from tests.support import plan, walk_trees
@@ -210,3 +212,32 @@ def test_the_category_means_of_all_folds_take_one_step_and_equal_their_sql(spark
         assert list(map(list, row[:3])) == [[MISSING if mean is None else mean for mean in own] for own in row[3:]]
     text = plan(matrix.select(*layout.vectors(folds)))
     assert text.count("divide(") == 1 and "lambdafunction" not in text
+
+
+@pytest.fixture(scope="module")
+def coded(spark):
+    """Rows with a small category and a long-tailed one, and the totals of most of them."""
+    columns = ["int(id % 3 + 1) AS fold", "nullif(id % 7, 0) AS a", "IF(id < 40, NULL, id div 4) AS b"]
+    df = materialize(spark.range(120).selectExpr("id", *columns))
+    return df, materialize(fold_totals(df.where("id < 100"), ["a", "b"], F.log1p("id"), [1, 2, 3]))
+
+
+@pytest.mark.parametrize("limit", ["0", "1500", "1000000"])
+def test_category_totals_are_never_stored_or_shuffled_with_the_rows(spark, coded, fixed_tasks, limit):
+    (df, totals), layout = coded, FeatureLayout([], ["a", "b"], 3, ["id"])
+    with using_settings(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = assemble_features(layout.with_totals(df, totals), layout, "id", ["id", "fold"])
+        scored = scored.select("id", *layout.vectors([2, 3]))
+        assert "divide(look_up(" in plan(scored) and plan(scored).count("ArrowEvalPython") == 1
+        with training_set(df, layout, "id", ["id"], 3, totals) as data:
+            with data.inputs([2, 3]) as first:
+                residuals = data.store_residuals(first, [2, 3])
+            with data.inputs([2, 3], residuals) as later:
+                assert plan(later).count("ArrowEvalPython") == 1 and "Exchange" not in plan(later)
+                vectors = later.select(scored.columns).orderBy("id").collect()
+    assert vectors == scored.orderBy("id").collect()
+    everyone = df.orderBy("id").collect()
+    for row, found in zip(everyone, vectors, strict=True):
+        counted = [other for other in everyone[:100] if other.fold not in (2, row.fold)]
+        labels = [[np.log1p(other.id) for other in counted if other[name] == row[name]] for name in "ab"]
+        assert list(found.features_2) == pytest.approx([np.mean(own) if own else MISSING for own in labels])
