@@ -241,3 +241,16 @@ def test_category_totals_are_never_stored_or_shuffled_with_the_rows(spark, coded
         counted = [other for other in everyone[:100] if other.fold not in (2, row.fold)]
         labels = [[np.log1p(other.id) for other in counted if other[name] == row[name]] for name in "ab"]
         assert list(found.features_2) == pytest.approx([np.mean(own) if own else MISSING for own in labels])
+
+
+def test_a_fit_with_categories_reads_a_cache_of_its_own_fold_s_vectors(coded, fixed_tasks, monkeypatch):
+    caches, fit = [], GBTRegressor._fit
+
+    def noting(learner, dataset):
+        caches.append(plan(dataset).partition("InMemoryRelation [")[2].partition("]")[0])
+        return fit(learner, dataset)
+
+    monkeypatch.setattr(GBTRegressor, "_fit", noting)
+    ensemble.fit_categorical_models(coded[0], ["a", "b"], ["a", "b"], "id", ["id"], 3, TWO_CHUNKS)
+    names = {tuple(column.partition("#")[0] for column in cache.split(", ")) for cache in caches}
+    assert names == {("fold", "features", "label")}
