@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionlift.models import stacking
 from sessionlift.operators.feature_tables import RATE_ENCODED, build_session_features
+from sessionlift.operators.folds import group_kfold
 from sessionlift.operators.joins import lookup_join, may_match
 from sessionlift.operators.rows import head_rows
 from sessionlift.operators.skew import piece_count
@@ -129,3 +130,13 @@ def test_scoring_with_saved_models_parses_only_the_totals_of_train_rows(spark, t
     with pytest.raises(RuntimeError, match="parsed"):
         stacking.score_two_level(raw, str(tmp_path))
     assert parsed == {False: (None, 3), True: ("Firefox", 3)}
+
+
+def test_reused_rows_with_folds_are_copied_only_if_they_took_a_shuffle(spark, request):
+    rows = spark.range(40).selectExpr("id", "nullif(id % 9, 0) AS visitor")
+    broadcast = group_kfold(rows, ["visitor"], 3, only=F.col("id") < 30, reused=True)
+    assert "Range (" in plan(broadcast)
+    request.getfixturevalue("no_broadcast")
+    shuffled = group_kfold(rows, ["visitor"], 3, only=F.col("id") < 30, reused=True)
+    assert not re.search("Exchange|Join", plan(shuffled))
+    assert keyed(shuffled, "id", "fold") == keyed(broadcast, "id", "fold")
