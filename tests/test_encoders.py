@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,12 @@ def test_a_large_broadcast_is_searched_once_and_not_joined_per_feature(spark, va
     assert plan(searched).count("BroadcastHashJoin") <= 1
     assert searched.dtypes == joined.dtypes
     assert sorted(searched.collect()) == sorted(joined.collect())
+
+
+def test_a_batch_hashes_no_more_categories_than_it_has_rows(spark, monkeypatch):
+    entries = spark.range(500).selectExpr("'x' AS feature", "string(nullif(id, 7)) AS category", "id AS value")
+    find = Dictionary(entries, "value").batch_search(categories(spark, "3"), ["x"], ["id"]).find
+    hashed, index_in = [], pc.index_in
+    monkeypatch.setattr(pc, "index_in", lambda texts, among: hashed.append(len(among)) or index_in(texts, among))
+    assert find(pa.array(["499", None, "7", "3", "499", ""]))[0].to_pylist() == [499, 7, None, 3, 499, None]
+    assert hashed == [3]
