@@ -254,3 +254,12 @@ def test_a_fit_with_categories_reads_a_cache_of_its_own_fold_s_vectors(coded, fi
     ensemble.fit_categorical_models(coded[0], ["a", "b"], ["a", "b"], "id", ["id"], 3, TWO_CHUNKS)
     names = {tuple(column.partition("#")[0] for column in cache.split(", ")) for cache in caches}
     assert names == {("fold", "features", "label")}
+
+
+def test_a_session_fit_reads_the_stored_features_and_no_copy_of_them(spark, tmp_path):
+    keys = ["false AS is_test", "id AS row_id", "string(id div 3) AS full_visitor_id"]
+    features = Table(spark, f"{tmp_path}/features")
+    features.write(spark.range(12).selectExpr(*keys, "id AS signal"), notes={"features": ["signal"]})
+    train = SessionRun(features, str(tmp_path), SETTINGS, 2).train
+    assert set(features.read().inputFiles()) < set(train.inputFiles())
+    assert sorted(train.groupBy("fold").count().collect()) == [(1, 6), (2, 6)]
