@@ -14,7 +14,7 @@ from sessionlift.schema import REVENUE, ROW_ID, ROW_KEY, SESSION_KEY, SPLIT, TEX
 from sessionlift.sources.csv_files import write_csv
 from sessionlift.sources.inputs import read_input
 from sessionlift.sources.sessions import TEST, TRAIN, read_sessions
-from sessionlift.storage.scratch import materialize, output_folder
+from sessionlift.storage.scratch import bucketed, materialize, output_folder
 from sessionlift.storage.tables import Table
 
 
@@ -56,6 +56,6 @@ def out_of_fold_category_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every category and cross value, however rare, its mean log revenue in the other folds of an earlier run."""
     flat = read_sessions(spark, data_dir, [*ROW_KEY, REVENUE, *TEXT_CATEGORIES])
     folds = read_input(spark, data_dir, "session_oof").select(F.lit(False).alias(SPLIT), ROW_ID, "fold")
-    crossed = crossed_categories(materialize(attach_by_row(flat, folds, ROW_KEY, "left")))
+    crossed = crossed_categories(bucketed(attach_by_row(flat, folds, ROW_KEY, "left"), ROW_KEY))
     encoded = encoders.out_of_fold_means(crossed, CATEGORIES_AND_CROSSES, log_label(REVENUE))
     return encoded.select(*ROW_KEY, "fold", *(f"mean_{name}" for name in CATEGORIES_AND_CROSSES))

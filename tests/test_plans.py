@@ -14,7 +14,7 @@ from sessionlift.operators.folds import group_kfold
 from sessionlift.operators.joins import lookup_join, may_match
 from sessionlift.operators.rows import head_rows
 from sessionlift.operators.skew import piece_count
-from sessionlift.plans import cleaning, evaluation, features, loading
+from sessionlift.plans import cleaning, encoding, evaluation, features, loading
 from sessionlift.session import using_settings
 from sessionlift.sources.sessions import raw_sessions, select_flat
 from sessionlift.storage.tables import KeyedTable
@@ -140,3 +140,11 @@ def test_reused_rows_with_folds_are_copied_only_if_they_took_a_shuffle(spark, re
     shuffled = group_kfold(rows, ["visitor"], 3, only=F.col("id") < 30, reused=True)
     assert not re.search("Exchange|Join", plan(shuffled))
     assert keyed(shuffled, "id", "fold") == keyed(broadcast, "id", "fold")
+
+
+def test_rows_with_crosses_are_not_shuffled_for_their_out_of_fold_means(spark, tmp_path, no_broadcast, fixed_tasks):
+    rows = numbered(session(f"{n:03d}", n, browser=f"browser {n % 2}") for n in range(4))
+    folds = numbered({"fold": n // 2 + 1} for n in range(4))
+    data_dir = str(write_inputs(tmp_path, sessions_train=rows, sessions_test=rows, session_oof=folds))
+    text = plan(encoding.out_of_fold_category_means(spark, data_dir))
+    assert text.count("SortMergeJoin") == 1 and not re.search(r"\bExchange", text)
