@@ -85,3 +85,13 @@ def test_a_batch_hashes_no_more_categories_than_it_has_rows(spark, monkeypatch):
     monkeypatch.setattr(pc, "index_in", lambda texts, among: hashed.append(len(among)) or index_in(texts, among))
     assert find(pa.array(["499", None, "7", "3", "499", ""]))[0].to_pylist() == [499, 7, None, 3, 499, None]
     assert hashed == [3]
+
+
+def test_first_appearances_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
+    df = spark.range(600, numPartitions=1).selectExpr("id", "-id AS time", "id % 3 AS x", "nullif(id % 2, 0) AS y")
+    stored = []
+    monkeypatch.setattr(encoders, "_SORTED_VALUES_PER_TASK", 100)
+    monkeypatch.setattr(encoders, "materialize", lambda firsts: stored.append(plan(firsts)) or materialize(firsts))
+    codes = encoders.first_seen_dictionary(df, ["x", "y"], ["time", "id"])
+    assert sorted(codes.collect()) == [("x", "0", 2, 597), ("x", "1", 1, 598), ("x", "2", 0, 599), ("y", "1", 0, 599)]
+    assert ", 12), REPARTITION_BY_NUM" in stored[0].rpartition("Sort [")[2]
