@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import replace
+from threading import Lock
 
 import numpy as np
 import pytest
@@ -244,10 +245,11 @@ def test_category_totals_are_never_stored_or_shuffled_with_the_rows(spark, coded
 
 
 def test_a_fit_with_categories_reads_a_cache_of_its_own_fold_s_vectors(coded, fixed_tasks, monkeypatch):
-    caches, fit = [], GBTRegressor._fit
+    caches, fit, capturing = [], GBTRegressor._fit, Lock()
 
     def noting(learner, dataset):
-        caches.append(plan(dataset).partition("InMemoryRelation [")[2].partition("]")[0])
+        with capturing:
+            caches.append(plan(dataset).partition("InMemoryRelation [")[2].partition("]")[0])
         return fit(learner, dataset)
 
     monkeypatch.setattr(GBTRegressor, "_fit", noting)
