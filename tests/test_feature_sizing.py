@@ -39,3 +39,7 @@ def test_the_tasks_behind_the_correlations_follow_the_sessions(spread, awkward_d
 
 def test_the_tasks_follow_the_sessions_when_no_dictionary_fits(spread, awkward_dir, no_broadcast):
     assert_matches_sql(spread(features.session_features), "session_features", awkward_dir)
+
+
+def test_the_tasks_behind_the_drift_report_follow_the_sessions(spread, awkward_dir):
+    assert_matches_sql(spread(profiling.feature_drift_report), "feature_drift_report", awkward_dir)
