@@ -8,9 +8,10 @@ import pytest
 from sessionlift.operators import feature_tables
 from sessionlift.plans import features, profiling
 from sessionlift.session import shuffle_partitions, using_settings
+from sessionlift.sources.checkpoints import checkpoint_features, purchase_rates_of
 from sessionlift.sources.sessions import raw_sessions
 from sessionlift.storage.scratch import bucketed, materialize
-from tests.support import assert_matches_sql, expected_table
+from tests.support import assert_matches_sql, assert_same_rows, expected_table
 
 
 @pytest.fixture
@@ -43,3 +44,12 @@ def test_the_tasks_follow_the_sessions_when_no_dictionary_fits(spread, awkward_d
 
 def test_the_tasks_behind_the_drift_report_follow_the_sessions(spread, awkward_dir):
     assert_matches_sql(spread(profiling.feature_drift_report), "feature_drift_report", awkward_dir)
+
+
+def test_scoring_stores_no_train_session_and_gives_the_same_features(spark, awkward_dir, tmp_path, monkeypatch):
+    table, stored = checkpoint_features(spark, str(awkward_dir), str(tmp_path)), []
+    monkeypatch.setattr(feature_tables, "bucketed", lambda *given: stored.append(bucketed(*given)) or stored[-1])
+    scored = feature_tables.build_session_features(raw_sessions(spark, str(awkward_dir)), purchase_rates_of(table))
+    expected = table.read().where("is_test").select(scored.columns).collect()
+    assert_same_rows(scored.collect(), expected)
+    assert [context.count() for context in stored] == [len(expected)]
