@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from sessionlift.functions.text import quoted
 from sessionlift.operators.windows import SplitWindow
 from sessionlift.schema import SPLIT
+from sessionlift.session import sized_shuffles
 from sessionlift.storage.scratch import materialize, small_table
 
 _SIDES = ("train", "test")
+_VALUES_PER_TASK = 4_000_000
 
 
 def distribution_drift(df: DataFrame, features: Sequence[str], split: str = SPLIT) -> DataFrame:
@@ -23,11 +25,13 @@ def distribution_drift(df: DataFrame, features: Sequence[str], split: str = SPLI
 
     The rows are read once and reduced to a count per distinct value, so a value that most rows have weighs nothing.
     The running sums are split into even blocks, so neither does a feature whose values all differ.
+    The number of tasks follows the values, which bounds what one holds. ``df`` should read a stored table.
     """
     numbers = F.expr(f"array({', '.join(f'nanvl(double({quoted(name)}), NULL)' for name in features)})")
     values = df.select(F.col(split).alias("is_test"), F.posexplode(numbers).alias("slot", "value"))
     tallies = F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")
-    counts = materialize(values.groupBy("slot", "value").agg(*tallies))
+    with sized_shuffles(df, max(_VALUES_PER_TASK // max(len(features), 1), 1)):
+        counts = materialize(values.groupBy("slot", "value").agg(*tallies))
 
     is_present, statistics = F.col("value").isNotNull(), []
     for side in _SIDES:
@@ -41,10 +45,12 @@ def distribution_drift(df: DataFrame, features: Sequence[str], split: str = SPLI
     # One row per feature.
     totals = F.broadcast(materialize(counts.groupBy("slot").agg(*statistics)))
 
-    ascending = SplitWindow(counts.where(is_present), ["slot"], ["value"])
-    steps = ascending.with_columns(**{f"{side}_so_far": ascending.running_sum(side) for side in _SIDES})
     train, test = (F.try_divide(f"{side}_so_far", f"{side}_values") for side in _SIDES)
-    distances = steps.join(totals, "slot").groupBy("slot").agg(F.max(F.abs(train - test)).alias("distance"))
+    distance = F.max(F.abs(train - test)).alias("distance")
+    with sized_shuffles(counts, _VALUES_PER_TASK):
+        ascending = SplitWindow(counts.where(is_present), ["slot"], ["value"])
+        steps = ascending.with_columns(**{f"{side}_so_far": ascending.running_sum(side) for side in _SIDES})
+        distances = materialize(steps.join(totals, "slot").groupBy("slot").agg(distance))
 
     names = small_table(df.sparkSession, enumerate(features), "slot int, feature string")
     report = names.join(totals, "slot", "left").join(distances, "slot", "left")

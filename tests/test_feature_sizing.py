@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sessionlift.operators import feature_tables
+from sessionlift.operators import drift, feature_tables
 from sessionlift.plans import features, profiling
 from sessionlift.session import shuffle_partitions, sized_shuffles, using_settings
 from sessionlift.sources.checkpoints import checkpoint_features, purchase_rates_of
@@ -61,3 +61,13 @@ def test_tasks_that_were_sized_for_their_rows_are_not_merged_again(spark):
         with sized_shuffles(rows, 400_000):
             tasks = rows.distinct().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(task["count"] for task in tasks) < 1_000_000
+
+
+def test_the_tasks_that_count_and_sum_values_for_the_drift_follow_those_values(spark, monkeypatch):
+    rows, tasks = spark.range(100).selectExpr("id >= 50 AS is_test", "id AS apart", "id % 50 AS alike"), []
+    monkeypatch.setattr(drift, "_VALUES_PER_TASK", 50)
+    monkeypatch.setattr(drift, "materialize", lambda df: tasks.append(shuffle_partitions(spark)) or materialize(df))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        report = drift.distribution_drift(rows, ["apart", "alike"])
+    assert dict(report.select("feature", "distance").collect()) == {"apart": 1, "alike": 0}
+    assert tasks == [4, 1, 3]
